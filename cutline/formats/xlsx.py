@@ -20,6 +20,7 @@ MISSING_MARKERS = frozenset({"", "NA", "N/A", "NULL"})
 # that shape has its underscore spelled the same way.
 _SPELLED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2}|[Ff]{3}[EFef])_")
 _NEEDS_SPELLING = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
+_PRINTABLE_BYTES = b"\t\n" + bytes(range(0x20, 0x100))
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -57,6 +58,7 @@ _FIXED_PARTS = {
         f'Type="{_RELATIONS}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
     ),
 }
+_BYTES_PER_READ = 1 << 14
 _ROWS_PER_WRITE = 1000
 
 
@@ -86,11 +88,12 @@ def read_first_sheet(body: bytes | None) -> list[SheetRow]:
             ids = [value for tab in tabs for key, value in tab.items() if key.endswith("}id")]
             first_sheet = [sheets[sheet_id] for sheet_id in ids if sheet_id in sheets][0]
             strings = [
-                _string_of(item)
+                _string_of(item, item.tag.removesuffix("si"))
                 for part in _related_parts(package, book, "sharedStrings").values()
-                for item in _elements(package, part, "}si")
+                for item in _children(package, part, "{*}sst")
             ]
-            return list(_rows(_elements(package, first_sheet, "}row"), strings))
+            rows = _children(package, first_sheet, "{*}worksheet/{*}sheetData")
+            return list(_rows(rows, strings))
     except _DAMAGE as error:
         raise UnreadableWorkbook("damaged") from error
 
@@ -106,75 +109,95 @@ def _related_parts(package: zipfile.ZipFile, part: str, kind: str) -> dict[str,
     }
 
 
-def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _children(package: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """The children of the element at ``path`` in an XML part, which is never in memory whole."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    parent = None
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag):
-                yield element
-                element.clear()
-
-
-def _string_of(item: ElementTree.Element) -> str:
+        while block := stream.read(_BYTES_PER_READ):
+            parser.feed(block)
+            parent = document.find(path)
+            if parent is not None:
+                # The last child may still be open.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from () if parent is None else parent
+
+
+def _string_of(item: ElementTree.Element, namespace: str) -> str:
     """A string's text with its formatted runs joined and its phonetic hints left out."""
-    text = "".join(
-        node.text or ""
-        for piece in item
-        if not piece.tag.endswith("}rPh")
-        for node in piece.iter()
-        if node.tag.endswith("}t")
-    )
-    return _SPELLED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    text_tag = f"{namespace}t"
+    text = item.findtext(text_tag, "")
+    if len(item) > 1 or not text:
+        text += "".join(run.findtext(text_tag, "") for run in item.findall(f"{namespace}r"))
+    if "_x" in text:
+        return _SPELLED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return text
 
 
 def _rows(elements: Iterable[ElementTree.Element], strings: list[str]) -> Iterator[SheetRow]:
     row_no = 0
     for element in elements:
         row_no = int(element.get("r", row_no + 1))
-        row = SheetRow(row_no, [], [])
-        col_no = 0
-        for cell in element:
-            col_no = _column_number(cell.get("r", "")) or col_no + 1
-            if not (0 < row_no <= SHEET_ROWS and len(row.cells) < col_no <= SHEET_COLUMNS):
-                raise ValueError(f"cell out of place in row {row_no}")
-            text = _cell_text(cell, strings)
-            if text not in MISSING_MARKERS:
-                skipped = col_no - 1 - len(row.cells)
-                row.cells.extend([None] * skipped + [text])
-                row.numeric.extend([False] * skipped + [cell.get("t", "n") == "n"])
+        row = _row(element, row_no, strings)
         if row.cells:
             yield row
 
 
-def _column_number(address: str) -> int:
+def _row(element: ElementTree.Element, row_no: int, strings: list[str]) -> SheetRow:
+    namespace = element.tag.removesuffix("row")
+    value_tag, string_tag = f"{namespace}v", f"{namespace}is"
+    cells, numeric = [], []
+    col_no = 0
+    for cell in element:
+        address, kind = cell.get("r"), cell.get("t", "n")
+        col_no = _column_number(address.rstrip("0123456789")) if address else col_no + 1
+        inline = cell.find(string_tag)
+        text = cell.findtext(value_tag, "") if inline is None else _string_of(inline, namespace)
+        if kind == "s" and text:
+            text = strings[int(text)]
+        if text in MISSING_MARKERS:
+            continue
+        if not (0 < row_no <= SHEET_ROWS and len(cells) < col_no <= SHEET_COLUMNS):
+            raise ValueError(f"cell out of place in row {row_no}")
+        while len(cells) < col_no - 1:
+            cells.append(None)
+            numeric.append(False)
+        cells.append(text)
+        numeric.append(kind == "n")
+    return SheetRow(row_no, cells, numeric)
+
+
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
-def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str:
-    for value in cell:
-        if value.tag.endswith("}v") and value.text:
-            return strings[int(value.text)] if cell.get("t") == "s" else value.text
-        if value.tag.endswith("}is"):
-            return _string_of(value)
-    return ""
-
-
-def pack_workbook(rows: Iterable[str]) -> bytes:
-    """A workbook with one sheet, ``Sheet1``, from each row's ``<c>`` elements.
+def pack_workbook(rows: Iterable[bytes]) -> bytes:
+    """A workbook with one sheet, ``Sheet1``, from each row's ``<c>`` elements in UTF-8.
 
     No time of day is stored, so equal rows give equal bytes.
     """
-    elements = (f'<row r="{row_no}">{cells}</row>' for row_no, cells in enumerate(rows, start=1))
+    elements = (b'<row r="%d">%b</row>' % numbered for numbered in enumerate(rows, start=1))
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, content in _FIXED_PARTS.items():
             package.writestr(zipfile.ZipInfo(name), content)
         with package.open("xl/worksheets/sheet1.xml", "w") as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            while xml := "".join(islice(elements, _ROWS_PER_WRITE)):
-                spelled = _NEEDS_SPELLING.sub(lambda match: f"_x{ord(match[0]):04X}_", xml)
-                sheet.write(spelled.encode())
+            while xml := b"".join(islice(elements, _ROWS_PER_WRITE)):
+                sheet.write(_spelled(xml))
             sheet.write(b"</sheetData></worksheet>")
     return packed.getvalue()
+
+
+def _spelled(xml: bytes) -> bytes:
+    """Spell out what XML cannot hold. Three quick scans show that most text has none of it."""
+    if not (xml.translate(None, _PRINTABLE_BYTES) or b"_x" in xml or b"\xef\xbf" in xml):
+        return xml
+    return _NEEDS_SPELLING.sub(lambda match: f"_x{ord(match[0]):04X}_", xml.decode()).encode()

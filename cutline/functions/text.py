@@ -1,5 +1,7 @@
 """Cleaning and escaping text."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_WITHOUT_PADDING = r"(?sU)\S(?:.*\S)?"
 
 # From an opening bracket of any of four styles to the nearest closing one on the same line.
 _BRACKETED = r"[(\[（【][^)\]）】\n]*[)\]）】]"
@@ -17,7 +20,7 @@ _FILE_NAME_PART_LENGTH = 40
 
 def strip_text(text: Column) -> Column:
     """Trim Unicode white space, which includes no-break and ideographic spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _WITHOUT_PADDING, 0)
 
 
 def strip_brackets(name: Column) -> Column:
@@ -32,6 +35,15 @@ def escape_markup(text: Column) -> Column:
     return text
 
 
+def fill(template: str, *values: Column | str) -> Column:
+    """The template with each ``{}`` replaced by a column's value, or by nothing for a null.
+
+    ``format_string`` does the same, but reads its template again for every row.
+    """
+    first, *rest = map(F.lit, template.split("{}"))
+    return F.concat_ws("", first, *chain.from_iterable(zip(values, rest, strict=True)))
+
+
 def file_name_part(text: Column) -> Column:
     """Make free text short and harmless enough to stand in a file name. Null becomes empty."""
     shortened = F.substring(F.coalesce(text, F.lit("")), 1, _FILE_NAME_PART_LENGTH)

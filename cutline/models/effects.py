@@ -8,6 +8,9 @@ from cutline.schemas import MARKET_YEAR, PROGRAMME
 from cutline.sources.tables import read_table
 from cutline.storage import materialize
 
+# Passes within one plan share the shuffles of the cells. Then the lineage is cut.
+_PASSES_PER_PLAN = 4
+
 
 def school_major_effects(spark: SparkSession, data_dir: str, *, passes: int = 10) -> DataFrame:
     """Score schools and majors on one scale, each adjusted for the other and for the exam.
@@ -28,9 +31,11 @@ def school_major_effects(spark: SparkSession, data_dir: str, *, passes: int = 10
     hot_schools, hot_majors = (find_hot_keys(cells, [factor]) for factor in PROGRAMME)
 
     majors = None
-    for _ in range(passes):
+    for done in range(1, passes + 1):
         schools = _fit(cells, "school_name", majors, hot_majors)
-        majors = materialize(_fit(cells, "major_name", schools, hot_schools))
+        if done % _PASSES_PER_PLAN == 0 or done == passes:
+            schools = materialize(schools)
+        majors = _fit(cells, "major_name", schools, hot_schools)
 
     overall_mean = F.lit(cutoffs.agg(F.avg("cutoff_score")).first()[0]).cast("double")
     both = schools.withColumn("factor", F.lit("school")).union(majors.withColumn("factor", F.lit("major")))

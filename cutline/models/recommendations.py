@@ -88,7 +88,7 @@ def _cued(known: DataFrame) -> DataFrame:
         .join(cues.groupBy("cue").count(), "cue")
         .select("cue", "major_name", (F.col("n_seen") / (F.col("count") + _SMOOTHING)).alias("pull"))
     )
-    pulled = pair_join(cues.groupBy("student_id", "cue").count(), pointers, ["cue"])
+    pulled = pair_join(cues.groupBy("student_id", "cue").count(), pointers, ["cue"], "student_id")
     # Whole numbers add up the same in any order, which keeps ties, and so the lists, repeatable.
     return pulled.selectExpr("student_id", "major_name", "count * ceil(pull * 1e9) AS score")
 

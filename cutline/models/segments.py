@@ -1,5 +1,7 @@
 """Segments of schools that are alike in selectivity, price and track mix."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cutline.functions.tracks import PHYSICS
 from cutline.plans.inputs import read_pool
+from cutline.session import run_together
 from cutline.storage import materialize
 
 _FEATURES = ["mean_log_rank", "mean_log_tuition", "physics_share"]
@@ -38,9 +41,10 @@ def school_segments(
     if not scaled:
         return schools.withColumn("segment", F.lit(0))
     points = schools.withColumn("features", array_to_vector(F.array(*scaled)))
-    models = [
-        KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+    starts = [
+        partial(KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment").fit, points)
         for seed in range(n_starts)
     ]
+    models = run_together(spark, *starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -7,6 +7,7 @@ questions about the matches without listing them.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from cutline.operators.ordered import sum_before, with_position, with_running
 from cutline.operators.skew import lookup, pair_join
 from cutline.schemas import MARKET
+from cutline.session import run_together, task_count
 from cutline.storage import materialize
 
 BIN = "_bin"
@@ -53,13 +55,17 @@ def bin_ranks(programmes: DataFrame, rank: str) -> DataFrame:
 
 
 def band_join(
-    bands: DataFrame, programmes: DataFrame, keys: Sequence[str] = MARKET, rank: str = "pool_rank"
+    bands: DataFrame,
+    band_id: str,
+    programmes: DataFrame,
+    keys: Sequence[str] = MARKET,
+    rank: str = "pool_rank",
 ) -> DataFrame:
     """One row per band and programme with equal ``keys`` and a ``rank`` inside the band.
 
     A programme lies in exactly one bin, so no match is found twice.
     """
-    candidates = pair_join(bin_bands(bands), bin_ranks(programmes, rank), [*keys, BIN])
+    candidates = pair_join(bin_bands(bands), bin_ranks(programmes, rank), [*keys, BIN], band_id)
     return candidates.where(in_band(rank)).drop(BIN)
 
 
@@ -137,27 +143,31 @@ def with_rank_order(pool: DataFrame) -> DataFrame:
 
 
 def with_neighbours(
-    probes: DataFrame, pool: DataFrame, places: Mapping[str, str], reach: int
+    probes: DataFrame, probe_id: str, pool: DataFrame, starts: Mapping[str, Column], length: int
 ) -> DataFrame:
-    """Add arrays of the pool rows around places on the rank axis.
+    """Add arrays of consecutive pool rows of each probe's market, in order of rank.
 
-    ``places`` maps each new column to a count that ``with_totals`` gave for the same pool. The
-    array holds ``(pool_rank, pool_id)`` of at least the ``reach`` nearest rows on either side, as
-    far as they exist, and never more than ``3 * reach`` rows.
+    ``starts`` maps each new column to the place of its first row, usually worked out from a count
+    that ``with_totals`` gave for the same pool. The array holds ``(pool_rank, pool_id)`` for those
+    of the ``length`` places from there on that exist.
     """
-    own_block = F.floor(F.col("place") / reach)
+    # Blocks of twice the length that overlap by half: every run lies wholly within one of them.
+    own_block = F.floor(F.col("place") / length)
     blocks = (
         with_rank_order(pool.select(*MARKET, "pool_rank", "pool_id"))
-        .withColumn("_block", F.explode(F.sequence(own_block - 1, own_block + 1)))
+        .withColumn("_block", F.explode(F.array(own_block - 1, own_block)))
         .groupBy(*MARKET, "_block")
-        .agg(F.collect_list(F.struct("pool_rank", "pool_id")).alias("_rows"))
+        .agg(F.sort_array(F.collect_list(F.struct("pool_rank", "pool_id"))).alias("_rows"))
     )
-    probes = materialize(probes)
-    for name, place in places.items():
-        located = probes.withColumn("_block", F.floor(F.col(place) / reach))
+    spark = probes.sparkSession
+    probes, blocks = run_together(spark, partial(materialize, probes), partial(materialize, blocks))
+    probes = probes.repartition(task_count(spark), probe_id)
+    for name, start in starts.items():
+        first = F.greatest(start, F.lit(0))
+        run = F.slice("_rows", (first % length + 1).cast("int"), (start + length - first).cast("int"))
         probes = (
-            lookup(located, blocks, [*MARKET, "_block"])
-            .withColumn(name, F.coalesce("_rows", F.array()))
+            lookup(probes.withColumn("_block", F.floor(first / length)), blocks, [*MARKET, "_block"])
+            .withColumn(name, F.coalesce(run, F.array()))
             .drop("_block", "_rows")
         )
     return probes

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import pair_join
+from cutline.session import task_count
+from cutline.storage import materialize
 
 MAX_EDITS = 2
 
@@ -32,7 +34,9 @@ def close_names(typed: DataFrame, listed: DataFrame) -> DataFrame:
     Each input is one column of distinct names, and the two columns are named differently.
     """
     (typed_name,), (listed_name,) = typed.columns, listed.columns
-    candidates = pair_join(_keys(typed, _GROWTHS), _keys(listed, [(0, 0)]), ["_segments"])
+    typed = typed.repartition(task_count(typed.sparkSession), typed_name)
+    index = materialize(_keys(listed, [(0, 0)]))
+    candidates = pair_join(_keys(typed, _GROWTHS), index, ["_segments"], typed_name)
     distance = F.levenshtein(typed_name, listed_name, MAX_EDITS)
     measured = candidates.select(typed_name, listed_name, distance.alias("edit_distance"))
     return measured.where(F.col("edit_distance") >= 0).distinct()

@@ -1,11 +1,15 @@
 """Connected components and PageRank over edge tables with the columns ``src`` and ``dst``."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import HotKeys, find_hot_keys, lookup, split_join
 from cutline.storage import materialize
 
+# Passes within one plan share a single shuffle of the edges. Then the lineage is cut.
+_PASSES_PER_PLAN = 7
+_FLOW = ["src", "dst", "share"]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The lowest node of its component, as ``component``, for each ``node`` that is not that one.
@@ -50,24 +54,38 @@ def page_rank(edges: DataFrame, nodes: DataFrame, passes: int, damping: float) -
 
     A node hands out its score in proportion to the ``weight`` of its edges, or evenly to all nodes
     if it has none. The scores add up to 1.
-    """
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, ["src"]).selectExpr("src", "dst", "weight / outgoing AS share")
-    # A loop that carries nothing keeps nodes without incoming edges in every pass's result.
-    shares = materialize(shares.union(nodes.selectExpr("node", "node", "0D")))
-    hot = find_hot_keys(shares, ["src"])
 
+    What is spread evenly is kept once, at an extra *hub* node that stands for the amount every node
+    has on top of its own. A pass is then just a join and a sum, with no total to wait for.
+    """
     n_nodes = max(nodes.count(), 1)
-    scores = nodes.select(F.col("node").alias("src"), F.lit(1 / n_nodes).alias("score"))
-    for _ in range(passes):
-        handed_on = Observation()
-        received = materialize(
-            split_join(shares, scores, hot)
-            .groupBy("dst")
-            .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("received"))
-            .observe(handed_on, F.sum("received").alias("total"))
-        )
-        # Whatever did not travel along an edge is spread evenly.
-        even_share = (1 - (handed_on.get["total"] or 0)) / n_nodes
-        scores = received.select("dst", F.col("received") + even_share).toDF("src", "score")
-    return scores.withColumnRenamed("src", "node")
+    hub = _address(F.lit(None).cast(nodes.schema["node"].dataType))
+    node = _address(F.col("node"))
+    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    along_edges = lookup(edges, outgoing, ["src"]).select(
+        _address(F.col("src")), _address(F.col("dst")), damping * F.expr("weight / outgoing")
+    )
+    spread = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping) / n_nodes
+    to_hub = nodes.join(outgoing, F.expr("node = src"), "left").select(node, hub, spread)
+    flows = along_edges.union(to_hub).toDF(*_FLOW)
+    from_hub = flows.groupBy("dst").agg(F.sum("share").alias("share")).select(hub, "dst", "share")
+    flows = materialize(flows.union(from_hub))
+
+    hot = find_hot_keys(flows, ["src"])
+    amounts = nodes.sparkSession.range(1).select(hub.alias("src"), F.lit(1 / n_nodes).alias("amount"))
+    for done in range(1, passes + 1):
+        amounts = _hand_on(split_join(flows, amounts, hot))
+        if done % _PASSES_PER_PLAN == 0 or done == passes:
+            amounts = materialize(amounts)
+    own_and_hub = nodes.select(F.explode(F.array(node, hub)), node, F.lit(1.0)).toDF(*_FLOW)
+    scores = _hand_on(lookup(own_and_hub, amounts, ["src"], "inner"))
+    return scores.selectExpr("src[0] AS node", "amount AS score")
+
+
+def _address(node: Column) -> Column:
+    """Wrapped in an array, the hub's null id joins like any other."""
+    return F.array(F.when(node.isNotNull(), node))
+
+
+def _hand_on(flows: DataFrame) -> DataFrame:
+    return flows.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(amount * share) AS amount"))

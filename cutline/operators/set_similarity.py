@@ -41,7 +41,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     def copies(side: str) -> DataFrame:
         return sets.selectExpr(f"representative AS {side}", f"set_id AS set_{side}")
 
-    pairs = pair_join(links.join(copies("a"), "a"), copies("b"), ["b"])
+    pairs = pair_join(links.join(copies("a"), "a"), copies("b"), ["b"], "set_a")
     return pairs.where("a != b OR set_a < set_b").select(
         F.least("set_a", "set_b").alias("set_a"),
         F.greatest("set_a", "set_b").alias("set_b"),
@@ -76,7 +76,7 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     )
     first, second = (buckets.selectExpr("bucket", f"set_id {s}", f"size size_{s}") for s in "ab")
     return (
-        pair_join(first, second, ["bucket"])
+        pair_join(first, second, ["bucket"], "a")
         .where("a < b")
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         .drop("bucket")

@@ -1,9 +1,14 @@
 """Finding hot keys, and joins that split them over many tasks.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-goes by input bytes, not by the rows a key will produce. The joins here count rows per key first.
-If no key is hot they are plain joins, and Spark chooses their strategy. Either way the result is
-that of the plain join.
+goes by input bytes, not by the rows a key will produce. The joins here have three ways to run:
+
+* If the right side is within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. The left
+  rows are then never gathered by key, so no key can be hot.
+* Otherwise the rows per key are counted. If no key is hot, the join is a plain one.
+* Otherwise the hot keys, and only those, are salted.
+
+The result is always that of the plain join.
 """
 
 from collections.abc import Sequence
@@ -12,7 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.session import hot_key_rows, task_count
+from cutline.session import broadcast_bytes, estimated_bytes, hot_key_rows, task_count
+
+# What a row takes at the least in a compressed table.
+_BYTES_PER_ROW = 10
+_TILE_COLUMNS = ["_left_part", "_right_part", "_left_parts", "_right_parts"]
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -53,15 +62,17 @@ class HotKeys:
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], other: DataFrame | None = None) -> HotKeys:
-    """Find the keys with too many rows in ``df``, or in its join with ``other`` if that is given."""
+    """Find the keys with too many rows in ``df``, or in its join with ``other`` if given."""
     spark = df.sparkSession
     limit, tasks = hot_key_rows(spark), task_count(spark)
+    if other is None and estimated_bytes(df) <= limit * _BYTES_PER_ROW:
+        return HotKeys(keys)
     key = _key_hash(keys).alias("_key")
     rows = df.select(key, F.lit(True).alias("is_left"))
     if other is not None:
         rows = rows.union(other.select(key, F.lit(False)))
     sizes = rows.groupBy("_key").agg(
-        F.expr("greatest(count_if(is_left), 1D) AS n_left"),
+        F.expr("count_if(is_left) AS n_left"),
         F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
     )
     # A hot key's pairs form a rectangle. Near-square tiles copy the fewest rows.
@@ -77,60 +88,82 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], other: DataFrame | None =
     return HotKeys(keys, spark.createDataFrame(splits) if splits.num_rows else None)
 
 
-def split_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """Join on ``hot.keys`` (``inner`` or ``left``), with each hot key cut into tiles."""
-    return _tiled_join(left, right, hot, how, tasks=None)
+def _fits_broadcast(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= broadcast_bytes(df.sparkSession)
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    count_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts``, where a key may be hot, with a table that has few rows per key."""
-    return split_join(facts, dimension, find_hot_keys(facts, keys), how)
+    """Join ``facts``, where a key may be hot, with a table that has few rows per key.
 
+    If ``facts`` is costly, ``count_on`` can name a cheaper table with the same hot keys.
+    """
+    if _fits_broadcast(dimension):
+        return facts.join(dimension, list(keys), how)
+    hot = find_hot_keys(facts if count_on is None else count_on, keys)
+    return split_join(facts, dimension, hot, how)
 
-def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join that gives many more rows than it reads, so it always gets every task."""
-    hot = find_hot_keys(left, keys, right)
-    return _tiled_join(left, right, hot, "inner", task_count(left.sparkSession))
 
+def lookup_all(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side."""
+    if _fits_broadcast(right):
+        return left.join(right, list(keys), "left")
+    return split_join(left, right, find_hot_keys(left, keys, right), "left")
 
-def _tiled_join(
-    left: DataFrame, right: DataFrame, hot: HotKeys, how: str, tasks: int | None
-) -> DataFrame:
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
+    """An inner join that gives many more rows than it reads, so it always gets every task.
+
+    ``owner`` is a left column with few rows per value. If the right side is broadcast, the result is
+    partitioned by it, and grouping the pairs by their owner takes no shuffle.
+    """
+    tasks = task_count(left.sparkSession)
+    if _fits_broadcast(right):
+        return left.repartition(tasks, owner).join(F.broadcast(right), list(keys))
+    left, right, on = _tile_both(left, right, find_hot_keys(left, keys, right))
+    # Spark's estimates leave out the rows that an explode adds, so it must not broadcast by them.
+    pairs = left.repartition(tasks, *on).join(right.hint("merge"), on)
+    return pairs.drop(*_TILE_COLUMNS)
+
+
+def split_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join on ``hot.keys`` (``inner`` or ``left``), with each hot key cut into tiles."""
     if how not in ("inner", "left"):
         raise ValueError(f"cannot split a {how} join")
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in hot.keys):
-        raise TypeError(f"join keys {list(hot.keys)} need the same types on both sides")
-    on = list(hot.keys)
-    if hot:
-        on += ["_left_part", "_right_part"]
-        left = _tiles(left, hot, own="_left", other="_right")
-        right = _tiles(right, hot, own="_right", other="_left")
-        right = right.drop("_left_parts").withColumn("_matched", F.lit(True))
-    if tasks:
-        left = left.repartition(tasks, *on)
+    left, right, on = _tile_both(left, right, hot)
     joined = left.join(right, on, how)
     if not hot:
         return joined
     # A left row is copied only if its key has right rows, so an unmatched copy is not a miss.
-    wanted = F.col("_matched") | (F.col("_right_parts") == 1)
-    return joined.where(wanted).drop("_left_part", "_right_part", "_right_parts", "_matched")
+    return joined.where("_left_parts IS NOT NULL OR _right_parts = 1").drop(*_TILE_COLUMNS)
+
+
+def _tile_both(
+    left: DataFrame, right: DataFrame, hot: HotKeys
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their hot keys salted, and the columns to join them on."""
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in hot.keys):
+        raise TypeError(f"join keys {list(hot.keys)} need the same types on both sides")
+    if not hot:
+        return left, right, list(hot.keys)
+    on = [*hot.keys, "_left_part", "_right_part"]
+    return _tile(left, hot, "_left", "_right"), _tile(right, hot, "_right", "_left"), on
 
 
-def _tiles(df: DataFrame, hot: HotKeys, own: str, other: str) -> DataFrame:
+def _tile(df: DataFrame, hot: HotKeys, own: str, other: str) -> DataFrame:
     """Put each row in one part of its own side, and copy it to every part of the other side."""
+    # Unlike a random number, this salt is the same when a lost task runs again. The partition id
+    # keeps rows that are exact copies as widely spread as they came in.
+    salt = F.xxhash64(F.spark_partition_id(), *df.columns)
     return hot.with_parts(df).select(
         *df.columns,
         f"{other}_parts",
-        F.pmod(_salt(df), F.col(f"{own}_parts")).alias(f"{own}_part"),
+        F.pmod(salt, F.col(f"{own}_parts")).alias(f"{own}_part"),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
     )
-
-
-def _salt(df: DataFrame) -> Column:
-    """Unlike a random number, this is the same when a lost task runs again.
-
-    The partition id spreads rows that are exact copies as widely as they came in.
-    """
-    return F.xxhash64(F.spark_partition_id(), *df.columns)

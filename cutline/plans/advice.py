@@ -98,7 +98,7 @@ def nearest_programmes(spark: SparkSession, data_dir: str, *, k: int = 10) -> Da
 
     nearest = F.slice(F.sort_array(F.transform("around", by_distance)), 1, k)
     return (
-        with_neighbours(placed, pool, {"around": "n_own"}, reach=2 * k)
+        with_neighbours(placed, "student_id", pool, {"around": F.col("n_own") - 2 * k}, 3 * k)
         .select("student_id", F.posexplode(nearest).alias("at", "found"))
         .selectExpr("student_id", "at + 1 AS list_pos", "found.programme.pool_id", "found.rank_gap")
     )
@@ -121,16 +121,17 @@ def band_widening(
     bands = bands.where(has_band() & F.isnotnull("track"))
     flanked = with_neighbours(
         with_totals(bands, "student_id", pool, BAND_MARKS),
+        "student_id",
         pool,
-        {"around_lo": "n_lo", "around_hi": "n_hi"},
-        reach=min_programmes,
+        {"harder": F.col("n_lo") - min_programmes, "easier": F.col("n_hi")},
+        length=min_programmes,
     )
     gaps = F.concat(
-        F.transform("around_lo.pool_rank", lambda rank: F.col("rank_lo") - rank),
-        F.transform("around_hi.pool_rank", lambda rank: rank - F.col("rank_hi")),
+        F.transform("harder.pool_rank", lambda rank: F.col("rank_lo") - rank),
+        F.transform("easier.pool_rank", lambda rank: rank - F.col("rank_hi")),
     )
     n_lacking = min_programmes - _in_band("n")
-    last_gap = F.get(F.sort_array(F.filter(gaps, lambda gap: gap > 0)), (n_lacking - 1).cast("int"))
+    last_gap = F.get(F.sort_array(gaps), (n_lacking - 1).cast("int"))
     n_steps = F.when(n_lacking > 0, F.ceil(F.least(last_gap / step, F.lit(max_steps)))).otherwise(0)
     widening = F.col("n_rounds").cast("bigint") * step
     widened = flanked.withColumn("n_rounds", n_steps.cast("int")).select(

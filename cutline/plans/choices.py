@@ -103,7 +103,7 @@ def majors_chosen_together(
     )
     confidence = F.col("n_both") / F.col("n_a")
     return (
-        pair_join(first, second, ["student_id"])
+        pair_join(first.withColumn("wish", F.hash("*")), second, ["student_id"], "wish")
         .where("major_a < major_b")
         .groupBy("major_a", "major_b", "n_a", "n_b")
         .agg(F.count("*").alias("n_both"))

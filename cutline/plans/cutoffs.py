@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.functions.text import strip_brackets
 from cutline.operators.asof import best_at_or_above
-from cutline.operators.skew import find_hot_keys, lookup, split_join
+from cutline.operators.skew import lookup
 from cutline.schemas import MARKET, MARKET_YEAR, PROGRAMME, TABLES
 from cutline.sources.tables import read_table
 from cutline.storage import materialize
@@ -28,8 +28,8 @@ def read_programme_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     lowest = cutoffs.groupBy(*MARKET_YEAR, *PROGRAMME).agg(
         F.min("cutoff_score").alias("cutoff_score")
     )
-    hot = find_hot_keys(cutoffs, _AT_SCORE)
-    return split_join(lowest, ranks.withColumnRenamed("score", "cutoff_score"), hot)
+    ranks = ranks.withColumnRenamed("score", "cutoff_score")
+    return lookup(lowest, ranks, _AT_SCORE, "inner", count_on=cutoffs)
 
 
 def cutoff_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from cutline.functions.labels import tuition_label
 from cutline.functions.numbers import total
-from cutline.functions.text import strip_brackets
+from cutline.functions.text import fill, strip_brackets
 from cutline.functions.tracks import TRACKS, category_tracks, track_subject
-from cutline.operators.skew import find_hot_keys, lookup, split_join
+from cutline.operators.skew import lookup, lookup_all
 from cutline.plans.schools import build_school_dimension
 from cutline.schemas import MARKET_YEAR, PROGRAMME, PROGRAMME_COLUMNS, headers_of
-from cutline.sinks.database import Database
 from cutline.sinks.destination import Destination
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.tables import read_table
@@ -81,8 +80,7 @@ def join_school(plans: DataFrame, schools: DataFrame, scope: Sequence[str] = ())
 def join_rank(cutoffs: DataFrame, ranks: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add to each cutoff every ``score_rank`` listed for exactly its score within ``scope``."""
     ranks = ranks.select(*scope, F.col("score").alias("cutoff_score"), "score_rank")
-    hot = find_hot_keys(cutoffs, [*scope, "cutoff_score"], ranks)
-    return split_join(cutoffs, ranks, hot, "left")
+    return lookup_all(cutoffs, ranks, [*scope, "cutoff_score"])
 
 
 def join_cutoff(
@@ -95,22 +93,23 @@ def join_cutoff(
     """
     keys = [*scope, *PROGRAMME]
     ranked = join_rank(cutoffs.select(*keys, "cutoff_score"), ranks, scope)
-    return split_join(plans, ranked, find_hot_keys(plans, keys, ranked), "left")
+    return lookup_all(plans, ranked, keys)
 
 
-def write_plan_workbooks(
-    plans: DataFrame, folder: str, title: str, order: Sequence[str], columns: Sequence[str]
-) -> None:
+def write_plan_workbooks(plans: DataFrame, folder: str, title: str, row_order: str) -> None:
     """Write one workbook per area, year and track, as ``<area>/<year>_<subject>_<title>.xlsx``."""
-    subject = track_subject(F.col("track"))
-    name = F.concat("area_id", F.lit("/"), F.concat_ws("_", "exam_year", subject, F.lit(title)))
-    write_workbooks(plans, folder, name, order, headers_of(*columns))
+    name = fill("{}/{}_{}_" + title, "area_id", "exam_year", track_subject(F.col("track")))
+    cutoffs = [column for column in CUTOFF_COLUMNS if column in plans.columns]
+    headers = headers_of(*TRACK_PLAN_COLUMNS, *cutoffs)
+    write_workbooks(plans, folder, name, [row_order, *cutoffs], headers)
 
 
-def replace_plan_tables(database: Database, plans: DataFrame) -> None:
-    """Replace ``physics_plan`` and ``history_plan``, even if a track has no rows."""
-    for track, table in PLAN_TABLES.items():
-        database.replace(table, plans.where(F.col("track") == track).drop("track"))
+def plan_tables(plans: DataFrame) -> dict[str, DataFrame]:
+    """The rows of the SQL tables ``physics_plan`` and ``history_plan``, by name."""
+    return {
+        table: plans.where(F.col("track") == track).drop("track")
+        for track, table in PLAN_TABLES.items()
+    }
 
 
 def _read_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +139,7 @@ def track_plans(spark: SparkSession, data_dir: str, *, to: Destination | None =
     to = to or Destination(spark)
     with to.release("track_plans") as folder:
         plans = write_table(read_track_plans(spark, data_dir), child(folder, "rows"))
-        write_plan_workbooks(
-            plans, child(folder, "workbooks"), TRACK_PLAN_WORKBOOK, ["plan_id"], TRACK_PLAN_COLUMNS
-        )
+        write_plan_workbooks(plans, child(folder, "workbooks"), TRACK_PLAN_WORKBOOK, "plan_id")
     return plans
 
 
@@ -153,14 +150,8 @@ def enriched_plans(
     to = to or Destination(spark)
     with to.release("enriched_plans") as folder:
         plans = write_table(read_enriched_plans(spark, data_dir), child(folder, "rows"))
-        write_plan_workbooks(
-            plans,
-            child(folder, "workbooks"),
-            ENRICHED_PLAN_WORKBOOK,
-            ["plan_id", *CUTOFF_COLUMNS],
-            [*TRACK_PLAN_COLUMNS, *CUTOFF_COLUMNS],
-        )
-        replace_plan_tables(to.database, plans)
+        write_plan_workbooks(plans, child(folder, "workbooks"), ENRICHED_PLAN_WORKBOOK, "plan_id")
+        to.replace_tables(plan_tables(plans))
     return plans
 
 
@@ -190,10 +181,10 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     plans = read_eligible_plans(spark, data_dir)
-    hot = find_hot_keys(plans, [*MARKET_YEAR, *PROGRAMME])
+    described = join_school(plans, _read_schools(spark, data_dir))
     no_cutoff, no_rank = F.isnull("cutoff_score"), F.isnull("score_rank")
     return (
-        split_join(join_school(plans, _read_schools(spark, data_dir)), published, hot, "left")
+        lookup(described, published, [*MARKET_YEAR, *PROGRAMME], count_on=plans)
         .groupBy(*MARKET_YEAR)
         .agg(
             F.sum(_at_least_one("n_rows")).alias("n_rows"),

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.plans.enrichment import PLAN_TABLES, eligible_plans, replace_plan_tables, split_tracks
+from cutline.plans.enrichment import PLAN_TABLES, eligible_plans, plan_tables, split_tracks
 from cutline.schemas import PROGRAMME_COLUMNS, TABLES, UPLOAD_HEADERS, headers_of
 from cutline.sinks.destination import Destination
 from cutline.sinks.workbooks import book_number, write_workbooks
@@ -42,14 +42,14 @@ def plan_tables_replace(
 
     Every load replaces both tables, so readers only ever see one year's plan.
     """
-    database = (to or Destination(spark)).database
+    to = to or Destination(spark)
     plans = read_table(spark, data_dir, "admission_plans")
     rows = split_tracks(eligible_plans(plans)).select("track", *_TABLE_COLUMNS)
     years = sorted(row.exam_year for row in plans.select("exam_year").distinct().collect())
     for load in [rows.where(F.col("exam_year") == year) for year in years] or [rows]:
-        replace_plan_tables(database, load)
+        to.replace_tables(plan_tables(load))
     tables = [
-        database.read(table).select(F.lit(table).alias("table_name"), *_TABLE_COLUMNS)
+        to.database.read(table).select(F.lit(table).alias("table_name"), *_TABLE_COLUMNS)
         for table in PLAN_TABLES.values()
     ]
     return reduce(DataFrame.union, tables)

@@ -8,7 +8,7 @@ from cutline.operators.html import html_array_row, html_reports
 from cutline.plans.inputs import with_pool_rank
 from cutline.schemas import PROGRAMME_COLUMNS, headers_of
 from cutline.sinks.destination import Destination
-from cutline.sinks.files import join_text, write_files
+from cutline.sinks.files import write_files
 from cutline.sinks.workbooks import MAX_DATA_ROWS, write_workbooks
 from cutline.sources.workbooks import current_sheets, sheet_files, upload_rows
 from cutline.storage import child, materialize, write_table
@@ -36,7 +36,7 @@ def pool_html_report(
     with to.release("pool_html_report") as folder:
         reports = write_table(reports.drop("headers"), child(folder, "rows"))
         files = reports.withColumn("file_name", F.format_string("%d/%d.html", "area_id", "file_id"))
-        write_files(files, child(folder, "reports"), [], F.col("html"), join_text)
+        write_files(files, child(folder, "reports"), [], F.col("html"))
     return reports
 
 

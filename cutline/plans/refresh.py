@@ -11,7 +11,7 @@ from cutline.plans.enrichment import (
     eligible_plans,
     join_cutoff,
     join_school,
-    replace_plan_tables,
+    plan_tables,
     split_tracks,
     write_plan_workbooks,
 )
@@ -24,6 +24,7 @@ from cutline.plans.schools import (
 from cutline.plans.score_pages import SCRAPED_SCORES_TABLE, write_scraped_scores
 from cutline.plans.uploads import check_deliveries, delivered_sheets
 from cutline.schemas import MARKET
+from cutline.session import run_together
 from cutline.sinks.destination import Destination
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.workbooks import upload_rows
@@ -42,45 +43,43 @@ def yearly_refresh_from_files(
     every file is written, so the job can simply be run again after a stop.
     """
     to = to or Destination(spark)
-    sheets = materialize(delivered_sheets(spark, data_dir))
     with to.release("yearly_refresh") as folder:
-        scores = write_scraped_scores(spark, data_dir, child(folder, "scores"))
-        failures = check_deliveries(sheets).where(F.col("status") != "ok")
-        failures = write_table(failures, child(folder, "failed_areas"))
-        complete = sheets.join(failures, "area_id", "left_anti")
-        schools = _write_schools(complete, child(folder, "schools"))
-        plans = _write_track_plans(complete, schools, child(folder, "track_plans"))
-        enriched = _write_enriched_plans(complete, plans, child(folder, "enriched_plans"))
-
-        to.database.replace(SCRAPED_SCORES_TABLE, scores)
-        to.database.replace(SCHOOL_TABLE, schools)
-        replace_plan_tables(to.database, enriched)
+        scores, (schools, enriched) = run_together(
+            spark,
+            lambda: write_scraped_scores(spark, data_dir, child(folder, "scores")),
+            lambda: _write_schools_and_plans(spark, data_dir, folder),
+        )
+        tables = {SCRAPED_SCORES_TABLE: scores, SCHOOL_TABLE: schools, **plan_tables(enriched)}
+        to.replace_tables(tables)
     return enriched.drop("exam_year")
 
 
-def _write_schools(sheets: DataFrame, folder: str) -> DataFrame:
-    listings = upload_rows(sheets, "schools").withColumnRenamed("row_no", "listing_id")
-    schools = write_table(build_school_dimension(listings, ["area_id"]), child(folder, "rows"))
-    name = F.concat_ws("/", "area_id", F.lit(SCHOOL_WORKBOOK))
-    write_workbooks(schools, child(folder, "workbooks"), name, ["school_name"], SCHOOL_HEADERS)
-    return schools
-
+def _write_schools_and_plans(
+    spark: SparkSession, data_dir: str, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    delivered = materialize(delivered_sheets(spark, data_dir))
+    failures = check_deliveries(delivered).where(F.col("status") != "ok")
+    failures = write_table(failures, child(folder, "failed_areas"))
+    sheets = delivered.join(failures, "area_id", "left_anti")
 
-def _write_track_plans(sheets: DataFrame, schools: DataFrame, folder: str) -> DataFrame:
-    places = split_tracks(eligible_plans(upload_rows(sheets, "plan")))
-    plans = join_school(places, schools, ["area_id"]).select(*_ROW_KEYS, *TRACK_PLAN_COLUMNS)
-    plans = write_table(plans, child(folder, "rows"))
-    write_plan_workbooks(
-        plans, child(folder, "workbooks"), TRACK_PLAN_WORKBOOK, ["row_no"], TRACK_PLAN_COLUMNS
+    listings = upload_rows(sheets, "schools").withColumnRenamed("row_no", "listing_id")
+    schools, places, cutoffs, ranks = run_together(
+        spark,
+        lambda: write_table(build_school_dimension(listings, ["area_id"]), child(folder, "schools")),
+        lambda: materialize(split_tracks(eligible_plans(upload_rows(sheets, "plan")))),
+        lambda: materialize(upload_rows(sheets, "cutoffs")),
+        lambda: materialize(upload_rows(sheets, "ranks")),
     )
-    return plans
-
+    plans = join_school(places, schools, ["area_id"]).select(*_ROW_KEYS, *TRACK_PLAN_COLUMNS)
+    enriched = join_cutoff(plans, cutoffs, ranks, MARKET).select(*plans.columns, *CUTOFF_COLUMNS)
+    enriched = write_table(enriched, child(folder, "enriched_plans"))
 
-def _write_enriched_plans(sheets: DataFrame, plans: DataFrame, folder: str) -> DataFrame:
-    columns = [*TRACK_PLAN_COLUMNS, *CUTOFF_COLUMNS]
-    cutoffs, ranks = upload_rows(sheets, "cutoffs"), upload_rows(sheets, "ranks")
-    enriched = join_cutoff(plans, cutoffs, ranks, MARKET).select(*_ROW_KEYS, *columns)
-    enriched = write_table(enriched, child(folder, "rows"))
-    order = ["row_no", *CUTOFF_COLUMNS]
-    write_plan_workbooks(enriched, child(folder, "workbooks"), ENRICHED_PLAN_WORKBOOK, order, columns)
-    return enriched
+    workbooks = child(folder, "workbooks")
+    school_book = F.concat_ws("/", "area_id", F.lit(SCHOOL_WORKBOOK))
+    run_together(
+        spark,
+        lambda: write_workbooks(schools, workbooks, school_book, ["school_name"], SCHOOL_HEADERS),
+        lambda: write_plan_workbooks(plans, workbooks, TRACK_PLAN_WORKBOOK, "row_no"),
+        lambda: write_plan_workbooks(enriched, workbooks, ENRICHED_PLAN_WORKBOOK, "row_no"),
+    )
+    return schools, enriched

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.functions.times import utc_date
 from cutline.operators.bands import has_band, in_band
-from cutline.operators.skew import find_hot_keys, split_join
+from cutline.operators.skew import lookup
 from cutline.plans.inputs import with_track
 from cutline.schemas import MARKET
 from cutline.sinks.destination import Destination
@@ -37,12 +37,7 @@ def request_validation(
     requests = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("n_copies"))
     pools = read_table(spark, data_dir, "programme_pool").select(*MARKET).distinct()
     checked = (
-        split_join(
-            requests,
-            pools.withColumn("status", F.lit("ok")),
-            find_hot_keys(deliveries, MARKET),
-            "left",
-        )
+        lookup(requests, pools.withColumn("status", F.lit("ok")), MARKET, count_on=deliveries)
         .withColumn("status", F.coalesce(request_fault(), "status", F.lit("no_pool")))
         .withColumn("rank_in_band", F.when(has_band().isNotNull(), in_band("student_rank")))
         .withColumn("outcome", F.when(F.col("status") == "ok", "usable").otherwise("quarantined"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cutline.functions.numbers import total
 from cutline.operators.medians import median_per_key
-from cutline.operators.skew import find_hot_keys, lookup, split_join
+from cutline.operators.skew import lookup
 from cutline.plans.enrichment import read_eligible_plans, read_last_years, read_track_plans
 from cutline.plans.score_sheets import read_track_lines, with_bucket
 from cutline.schemas import MARKET_YEAR, PROGRAMME
@@ -39,7 +39,7 @@ def plan_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(now > before, "more_seats")
         .otherwise("fewer_seats")
     )
-    return split_join(changed, comparable, find_hot_keys(both_roles, area_year)).select(
+    return lookup(changed, comparable, area_year, "inner", count_on=both_roles).select(
         *area_year, *PROGRAMME, change_type.alias("change_type"), before, now
     )
 

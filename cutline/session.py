@@ -1,8 +1,11 @@
-"""Building a Spark session, and the session settings that the jobs read."""
+"""Building a Spark session, and what the jobs ask of it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS = "spark.cutline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -34,3 +37,26 @@ def task_count(spark: SparkSession) -> int:
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's work is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session broadcasts a side of a join; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``df``, from the sizes of the files it reads.
+
+    No job is run. Filters do not lower the figure, and a join counts as if all rows matched.
+    """
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps at once, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. If a step fails, the others still end before the error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -1,9 +1,12 @@
 """Where jobs publish their results."""
 
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cutline.session import run_together
 from cutline.sinks.database import CatalogDatabase, Database, JdbcDatabase
 from cutline.sinks.versions import Versions
 from cutline.storage import child, fresh_folder, unique_token
@@ -39,6 +42,10 @@ class Destination:
         versions = Versions(self._spark, self.path(output))
         return versions.writing(versions.next_number(), is_full=True)
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace SQL tables by name, loading them side by side."""
+        run_together(self._spark, *[partial(self.database.replace, *one) for one in tables.items()])
+
     def current(self, output: str, *names: str) -> str:
         """The folder of the latest release of ``output``, or the URI of something in it."""
         live = Versions(self._spark, self.path(output)).live()

@@ -16,6 +16,8 @@ from cutline.operators.ordered import Order
 from cutline.session import task_count
 from cutline.storage import child, qualified, unique_token, write_table
 
+Assembler = Callable[[Iterable[bytes]], bytes]
+
 _MANIFEST_FIELDS = pa.schema(
     {
         "file_name": pa.string(),
@@ -36,25 +38,25 @@ def write_files(
     folder: str,
     order: Order,
     part: Column,
-    assemble: Callable[[Iterable[Any]], bytes],
+    assemble: Assembler = b"".join,
     part_id: Column | None = None,
 ) -> DataFrame:
     """Write one file for each ``file_name`` of ``df``, a path relative to ``folder``.
 
     Spark groups the rows by file and sorts them by ``order``. ``assemble`` receives a file's
-    non-null ``part`` values one by one and returns its bytes. A task that runs again writes the same
-    files again, so a lost executor doubles nothing.
+    non-null ``part`` values one by one, text as UTF-8, and returns the file's bytes. A task that runs
+    again writes the same files again, so a lost executor doubles nothing.
 
     Returns the manifest: ``file_name``, ``n_bytes``, ``n_parts``, and the ``part_id`` of the first
     and last part as ``first_id`` and ``last_id``.
     """
     spark = df.sparkSession
     target = qualified(spark, folder)
-    part_id = F.lit(None) if part_id is None else part_id
+    part_id = (F.lit(None) if part_id is None else part_id).cast("bigint")
     parts = (
         df.repartition(task_count(spark), "file_name")
         .sortWithinPartitions("file_name", *order)
-        .select("file_name", part.alias("part"), part_id.cast("bigint").alias("part_id"))
+        .select("file_name", part.cast("binary").alias("part"), part_id.alias("part_id"))
     )
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,29 +73,24 @@ def write_files(
     return write_table(manifest, child(folder, "_manifests", unique_token()))
 
 
-def join_text(parts: Iterable[str]) -> bytes:
-    """Assemble a UTF-8 text file."""
-    return "".join(parts).encode()
-
-
 def _write_file(
     name: str,
     rows: Iterable[tuple],
-    assemble: Callable[[Iterable[Any]], bytes],
+    assemble: Assembler,
     put: Callable[[str, bytes], None],
 ) -> dict[str, Any]:
-    entry = {"file_name": name, "n_parts": 0}
+    part_ids = []
 
-    def counted_parts() -> Iterator[Any]:
+    def parts() -> Iterator[bytes]:
         for _, part, part_id in rows:
             if part is not None:
-                entry.setdefault("first_id", part_id)
-                entry.update(n_parts=entry["n_parts"] + 1, last_id=part_id)
+                part_ids.append(part_id)
                 yield part
 
-    content = assemble(counted_parts())
+    content = assemble(parts())
     put(name, content)
-    return {**entry, "n_bytes": len(content)}
+    ends = {"first_id": part_ids[0], "last_id": part_ids[-1]} if part_ids else {}
+    return {"file_name": name, "n_bytes": len(content), "n_parts": len(part_ids), **ends}
 
 
 def _file_writer(folder: str) -> Callable[[str, bytes], None]:

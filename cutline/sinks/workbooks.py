@@ -27,8 +27,8 @@ def _cell(value: Column, is_number: bool = False) -> Column:
     return F.coalesce(F.concat(F.lit(start), text, F.lit(end)), F.lit(_EMPTY_CELL))
 
 
-def _pack_under(header: str, rows: Iterable[str]) -> bytes:
-    return pack_workbook(chain([header], rows))
+def _pack_under(header: str, rows: Iterable[bytes]) -> bytes:
+    return pack_workbook(chain([header.encode()], rows))
 
 
 def book_number(file_name: Column) -> Column:

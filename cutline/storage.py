@@ -19,7 +19,7 @@ def unique_token() -> str:
 
 
 def _file_system_and_path(spark: SparkSession, uri: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 

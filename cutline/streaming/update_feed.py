@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.functions.times import micros, micros_between, utc_date
-from cutline.operators.bands import BIN, bin_bands, bin_ranks, in_band
+from cutline.operators.bands import band_join
 from cutline.plans.inputs import BAND, UPDATE_ORDER, read_pool, with_pool_rank
 from cutline.schemas import MARKET
 from cutline.sinks.destination import Destination
@@ -16,13 +16,19 @@ from cutline.storage import child, scratch_folder, write_table
 from cutline.streaming.request_feed import stream_requests
 from cutline.streaming.runner import catch_up
 
-ALERT_WINDOW = timedelta(days=1)
-
+_ALERT_DAYS = 1
 _MAJOR = [*MARKET, "major_name"]
 _POOL_ROWS = "pool_id bigint, area_id bigint, track string, major_name string, pool_rank double"
 _MAJOR_RANKS = (
     "area_id bigint, track string, major_name string, n_programmes bigint, mean_rank double"
 )
+_EVENTS = (
+    "area_id bigint, track string, day date, request_id bigint, student_id bigint, rank_lo bigint, "
+    "rank_hi bigint, submitted_at timestamp, update_id bigint, pool_id bigint, pool_rank double, "
+    "changed_at timestamp"
+)
+_REQUEST_COLUMNS = ["request_id", "student_id", *BAND, "submitted_at"]
+_UPDATE_COLUMNS = ["update_id", "pool_id", *MARKET, "pool_rank", "changed_at"]
 _ALERTS = (
     "request_id bigint, update_id bigint, student_id bigint, pool_id bigint, pool_rank double, "
     "changed_at timestamp"
@@ -83,37 +89,40 @@ def stream_update_alerts(
     spark: SparkSession,
     data_dir: str,
     *,
-    salts: int = 4,
     batch_bytes: int = DEFAULT_BATCH_BYTES,
     to: Destination | None = None,
 ) -> DataFrame:
     """Alert students when a programme in their band is corrected or added within a day of asking.
 
-    The two streams are joined on market, rank bin and day, so a row meets only the few stored rows
-    near it. The requests of one such key are further spread over ``salts`` keys, since many students
-    send the form's default band. ``salts`` must stay the same when the job is resumed.
+    Either side may come late, so a stream-stream join could never forget a row. Instead both streams
+    are logged in a table. Each batch meets itself and the logged rows of the days next to it, so a
+    pair is found exactly once: in the batch that brings the later of its two rows.
     """
     folder = (to or Destination(spark)).path("update_alerts")
     alerts = AppendTable(spark, child(folder, "rows"), _ALERTS)
-    asked = stream_requests(spark, data_dir, batch_bytes, "student_id", *BAND, "submitted_at")
-    requests = bin_bands(asked).withColumns(
-        {"day": utc_date(F.col("submitted_at")), "salt": F.pmod(F.hash("request_id"), F.lit(salts))}
-    )
-    changed = (
-        _stream_updates(spark, data_dir, batch_bytes)
-        .select("update_id", "pool_id", *MARKET, "pool_rank", "changed_at")
-        .dropDuplicates(["update_id"])
-    )
-    changed_on = utc_date(F.col("changed_at"))
-    updates = (
-        bin_ranks(changed, "pool_rank")
-        .withColumn("day", F.explode(F.sequence(F.date_sub(changed_on, ALERT_WINDOW.days), changed_on)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    delay = micros_between(F.col("submitted_at"), F.col("changed_at"))
-    matches = requests.join(updates, [*MARKET, BIN, "day", "salt"]).where(
-        in_band("pool_rank") & delay.between(1, micros(ALERT_WINDOW))
-    )
-    columns = ["request_id", "update_id", "student_id", "pool_id", "pool_rank", "changed_at"]
-    catch_up(matches.select(*columns), folder, alerts.append)
+    log = AppendTable(spark, child(folder, "log"), _EVENTS)
+
+    def alert(batch: DataFrame, batch_no: int) -> None:
+        first, last = batch.agg(F.min("day") - _ALERT_DAYS, F.max("day") + _ALERT_DAYS).first()
+        earlier = log.read().where(F.col("day").between(first, last))
+        found = _alerts(batch, earlier.unionByName(batch)).unionByName(_alerts(earlier, batch))
+        # The alerts go first: if the batch is replayed, they need the log as it was before.
+        alerts.append(found, batch_no)
+        log.append(batch, batch_no)
+
+    requests = stream_requests(spark, data_dir, batch_bytes, *_REQUEST_COLUMNS[1:])
+    updates = _stream_updates(spark, data_dir, batch_bytes).select(*_UPDATE_COLUMNS)
+    events = requests.unionByName(updates.dropDuplicates(["update_id"]), allowMissingColumns=True)
+    day = utc_date(F.coalesce("submitted_at", "changed_at"))
+    catch_up(events.withColumn("day", day), folder, alert)
     return alerts.read()
+
+
+def _alerts(with_requests: DataFrame, with_updates: DataFrame) -> DataFrame:
+    """Match the requests among some events with the updates among others, by market, day and band."""
+    requests = with_requests.where("request_id IS NOT NULL").select(*_REQUEST_COLUMNS, "day")
+    request_days = F.explode(F.sequence(F.col("day") - _ALERT_DAYS, F.col("day"))).alias("day")
+    updates = with_updates.where("update_id IS NOT NULL").select(*_UPDATE_COLUMNS, request_days)
+    delay = micros_between(F.col("submitted_at"), F.col("changed_at"))
+    matches = band_join(requests, "request_id", updates, [*MARKET, "day"])
+    return matches.where(delay.between(1, micros(timedelta(days=_ALERT_DAYS))))
