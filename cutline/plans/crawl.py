@@ -34,11 +34,13 @@ def score_page_fetch(
     fingerprinted = crawl.withColumn("last_digest", F.sha2("body", 256)).drop("body")
     urls = latest_per_key(fingerprinted, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
     numbered = with_position(materialize(urls), [], ["url"], "page_id")
-    replies = materialize(fetch_pages(numbered.withColumn("page_id", F.col("page_id") + last_id), fetch))
+    numbered = numbered.withColumn("page_id", F.col("page_id") + last_id)
+    replies = materialize(fetch_pages(numbered, fetch))
     added.append(replies, added.next_batch_no())
+    is_changed = F.sha2("body", 256) != F.coalesce("last_digest", F.lit(""))
     return replies.select(
-        *[name for name in crawl.columns if name != "body"],
+        *crawl.drop("body").columns,
         F.length("body").alias("n_bytes"),
-        (~F.sha2("body", 256).eqNullSafe(F.col("last_digest"))).alias("is_changed"),
+        is_changed.alias("is_changed"),
         "error",
     )
