@@ -17,6 +17,7 @@ from cutline.plans import (
     enrichment,
     plan_exports,
     pool,
+    pool_building,
     pool_workbooks,
     refresh,
     reports,
@@ -75,6 +76,8 @@ JOBS = {
         pool.top_schools_per_major,
         pool.pool_upsert,
         pool.pool_version_history,
+        pool_building.pool_from_plans,
+        pool_building.pool_rank_audit,
         requests.request_validation,
         requests.approx_active_students,
         shortlists.student_shortlist,
@@ -93,6 +96,7 @@ JOBS = {
         reports.chart_images,
         choices.choice_list_review,
         choices.seat_allocation,
+        choices.projected_cutoffs,
         choices.school_preference_scores,
         choices.majors_chosen_together,
         effects.school_major_effects,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cutline.operators.graph import connected_components
 from cutline.operators.ordered import sum_before, with_position, with_running
 from cutline.operators.skew import lookup
-from cutline.session import hot_key_rows, task_count
+from cutline.session import hot_key_rows, spread
 from cutline.storage import materialize
 
 _TURN = ["student_rank", "student_id"]
@@ -69,7 +69,7 @@ def _with_contests(claims: DataFrame) -> DataFrame:
 
 def _served_in_turn(claims: DataFrame) -> DataFrame:
     """The winning claims of contests that are known to be small enough for one task each."""
-    dealt = claims.select(*_CLAIM).repartition(task_count(claims.sparkSession), "contest")
+    dealt = spread(claims.select(*_CLAIM), "contest")
     return dealt.groupBy("contest").applyInArrow(_serve, dealt.schema)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cutline.operators.ordered import sum_before, with_position, with_running
 from cutline.operators.skew import lookup, pair_join
 from cutline.schemas import MARKET
-from cutline.session import run_together, task_count
+from cutline.session import run_together, spread
 from cutline.storage import materialize
 
 BIN = "_bin"
@@ -161,7 +161,7 @@ def with_neighbours(
     )
     spark = probes.sparkSession
     probes, blocks = run_together(spark, partial(materialize, probes), partial(materialize, blocks))
-    probes = probes.repartition(task_count(spark), probe_id)
+    probes = spread(probes, probe_id)
     for name, start in starts.items():
         first = F.greatest(start, F.lit(0))
         run = F.slice("_rows", (first % length + 1).cast("int"), (start + length - first).cast("int"))

@@ -69,6 +69,8 @@ def with_running(
     counted first, unless the caller has shown more cheaply that all of them are ``bounded``.
     """
     hot = HotKeys(keys) if bounded else find_hot_keys(df, keys)
+    if hot and not keys:
+        return _running_in_slices(df, keys, order, columns)
     ordinary = hot.without(df).withColumns(
         {
             name: column.combine(_over(column, column.value, keys, order), F.lit(None))

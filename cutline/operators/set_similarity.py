@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import lookup, pair_join
-from cutline.session import task_count
+from cutline.session import spread
 from cutline.storage import materialize
 
 _HASHES_PER_BAND = 5
@@ -67,9 +67,9 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs that agree in a whole band and whose sizes allow the similarity."""
     bands = math.ceil(math.log(_MISS_RATE_AT_THRESHOLD) / math.log1p(-(threshold**_HASHES_PER_BAND)))
     lowest = [F.min(F.xxhash64("band", F.lit(row), "hash")) for row in range(_HASHES_PER_BAND)]
+    hashed = members.select("set_id", "size", F.xxhash64("member").alias("hash"))
     buckets = materialize(
-        members.select("set_id", "size", F.xxhash64("member").alias("hash"))
-        .repartition(task_count(members.sparkSession), "set_id", _part_of_large_set())
+        spread(hashed, "set_id", _part_of_large_set())
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64("band", *lowest).alias("bucket"))

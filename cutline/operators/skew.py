@@ -13,15 +13,16 @@ The result is always that of the plain join.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.session import broadcast_bytes, estimated_bytes, hot_key_rows, task_count
+from cutline.session import broadcast_bytes, estimated_bytes, hot_key_rows, spread, task_count
 
-# What a row takes at the least in a compressed table.
+# A table that takes less than this for each row a task may hold is too small to be worth counting.
 _BYTES_PER_ROW = 10
-_TILE_COLUMNS = ["_left_part", "_right_part", "_left_parts", "_right_parts"]
+_TILE = ["_left_part", "_right_part"]
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -96,7 +97,7 @@ def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    how: str = "left",
+    how: Literal["left", "inner"] = "left",
     *,
     count_on: DataFrame | None = None,
 ) -> DataFrame:
@@ -107,14 +108,18 @@ def lookup(
     if _fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     hot = find_hot_keys(facts if count_on is None else count_on, keys)
-    return split_join(facts, dimension, hot, how)
+    facts, dimension, on = _tile_both(facts, dimension, hot)
+    return facts.join(dimension, on, how).drop(*_TILE)
 
 
 def lookup_all(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which a key may be hot on either side."""
-    if _fits_broadcast(right):
+    if _fits_broadcast(right) or not (hot := find_hot_keys(left, keys, right)):
         return left.join(right, list(keys), "left")
-    return split_join(left, right, find_hot_keys(left, keys, right), "left")
+    # A left row that is copied to several tiles cannot tell in any one of them that it has no match.
+    present = right.select(*keys, F.lit(True).alias("_present")).distinct()
+    unmatched = lookup(left, present, keys).where(F.isnull("_present")).drop("_present")
+    return split_join(left, right, hot).unionByName(unmatched, allowMissingColumns=True)
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
@@ -123,25 +128,18 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str
     ``owner`` is a left column with few rows per value. If the right side is broadcast, the result is
     partitioned by it, and grouping the pairs by their owner takes no shuffle.
     """
-    tasks = task_count(left.sparkSession)
     if _fits_broadcast(right):
-        return left.repartition(tasks, owner).join(F.broadcast(right), list(keys))
+        return spread(left, owner).join(F.broadcast(right), list(keys))
     left, right, on = _tile_both(left, right, find_hot_keys(left, keys, right))
     # Spark's estimates leave out the rows that an explode adds, so it must not broadcast by them.
-    pairs = left.repartition(tasks, *on).join(right.hint("merge"), on)
-    return pairs.drop(*_TILE_COLUMNS)
+    pairs = left.repartition(task_count(left.sparkSession), *on).join(right.hint("merge"), on)
+    return pairs.drop(*_TILE)
 
 
-def split_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """Join on ``hot.keys`` (``inner`` or ``left``), with each hot key cut into tiles."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"cannot split a {how} join")
+def split_join(left: DataFrame, right: DataFrame, hot: HotKeys) -> DataFrame:
+    """An inner join on ``hot.keys``, for loops that count the hot keys once and join many times."""
     left, right, on = _tile_both(left, right, hot)
-    joined = left.join(right, on, how)
-    if not hot:
-        return joined
-    # A left row is copied only if its key has right rows, so an unmatched copy is not a miss.
-    return joined.where("_left_parts IS NOT NULL OR _right_parts = 1").drop(*_TILE_COLUMNS)
+    return left.join(right, on).drop(*_TILE)
 
 
 def _tile_both(
@@ -152,7 +150,7 @@ def _tile_both(
         raise TypeError(f"join keys {list(hot.keys)} need the same types on both sides")
     if not hot:
         return left, right, list(hot.keys)
-    on = [*hot.keys, "_left_part", "_right_part"]
+    on = [*hot.keys, *_TILE]
     return _tile(left, hot, "_left", "_right"), _tile(right, hot, "_right", "_left"), on
 
 
@@ -163,7 +161,6 @@ def _tile(df: DataFrame, hot: HotKeys, own: str, other: str) -> DataFrame:
     salt = F.xxhash64(F.spark_partition_id(), *df.columns)
     return hot.with_parts(df).select(
         *df.columns,
-        f"{other}_parts",
         F.pmod(salt, F.col(f"{own}_parts")).alias(f"{own}_part"),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
     )

@@ -11,6 +11,7 @@ from cutline.operators.selection import first_per_key
 from cutline.operators.skew import find_hot_keys, lookup, pair_join
 from cutline.plans.inputs import CHOICE_ORDER, read_pool
 from cutline.schemas import MARKET
+from cutline.session import run_together
 from cutline.sources.tables import read_table
 from cutline.storage import materialize
 
@@ -64,6 +65,31 @@ def seat_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.join(seats, "student_id", "left")
 
 
+def projected_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project this year's cutoff rank of each programme from the lists filed so far.
+
+    It is the rank of the last student seated, and null while the programme has a seat left.
+    """
+    intakes = (
+        seat_allocation(spark, data_dir)
+        .groupBy("pool_id")
+        .agg(F.count("*").alias("n_seated"), F.max("student_rank").alias("last_rank"))
+    )
+    is_full = F.col("n_seated") == F.col("seats")
+    return (
+        read_pool(spark, data_dir)
+        .join(intakes, "pool_id", "left")
+        .select(
+            "pool_id",
+            *MARKET,
+            "seats",
+            F.zeroifnull("n_seated").alias("n_seated"),
+            "pool_rank",
+            F.when(is_full, F.col("last_rank")).alias("projected_rank"),
+        )
+    )
+
+
 def school_preference_scores(
     spark: SparkSession, data_dir: str, *, passes: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -89,24 +115,40 @@ def school_preference_scores(
 def majors_chosen_together(
     spark: SparkSession, data_dir: str, *, min_students: int = 5
 ) -> DataFrame:
-    """Find the pairs of majors that at least ``min_students`` students both have on their lists."""
+    """Find the pairs of majors that at least ``min_students`` students both have on their lists.
+
+    Two exact rules keep the pairs few. A major that is too rare itself is in no such pair. And such
+    a pair is always on some list other than the ``min_students - 1`` longest, so these, which are
+    the costly ones, form no pairs: they only add to the pairs found on the others.
+    """
     wishes = materialize(
         read_chosen(spark, data_dir, "major_name").select("student_id", "major_name").distinct()
     )
-    n_students = wishes.select("student_id").distinct().count()
-    # A pair cannot be more frequent than either of its majors.
-    frequent = wishes.groupBy("major_name").count().where(F.col("count") >= min_students)
-    kept = materialize(lookup(wishes, frequent, ["major_name"], "inner"))
+    lists = wishes.groupBy("student_id").count()
+    n_students, longest = run_together(
+        spark, lists.count, lambda: lists.orderBy(F.desc("count")).take(max(min_students - 1, 0))
+    )
+    is_long = F.col("student_id").isin([row.student_id for row in longest])
+    majors = (
+        wishes.groupBy("major_name")
+        .agg(
+            F.count("*").alias("n"),
+            F.sort_array(F.collect_list(F.when(is_long, F.col("student_id")))).alias("long"),
+        )
+        .where(F.col("n") >= min_students)
+    )
+    kept = materialize(lookup(wishes.where(~is_long), majors, ["major_name"], "inner"))
     first, second = (
-        kept.selectExpr("student_id", f"major_name AS major_{side}", f"count AS n_{side}")
-        for side in "ab"
+        kept.selectExpr("student_id", f"major_name major_{s}", f"n n_{s}", f"long long_{s}")
+        for s in "ab"
     )
+    n_both = F.count("*") + F.size(F.array_intersect("long_a", "long_b"))
     confidence = F.col("n_both") / F.col("n_a")
     return (
         pair_join(first.withColumn("wish", F.hash("*")), second, ["student_id"], "wish")
         .where("major_a < major_b")
-        .groupBy("major_a", "major_b", "n_a", "n_b")
-        .agg(F.count("*").alias("n_both"))
+        .groupBy("major_a", "major_b", "n_a", "n_b", "long_a", "long_b")
+        .agg(n_both.alias("n_both"))
         .where(F.col("n_both") >= min_students)
         .withColumn("lift", confidence * n_students / F.col("n_b"))
         .selectExpr(

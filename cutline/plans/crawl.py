@@ -7,17 +7,11 @@ from cutline.operators.ordered import with_position
 from cutline.operators.selection import latest_per_key
 from cutline.schemas import TABLES
 from cutline.sinks.destination import Destination
-from cutline.sinks.tables import AppendTable
 from cutline.sources.documents import PAGES
 from cutline.sources.pages import FETCH_ORDER
+from cutline.sources.tables import read_table, table_uri
 from cutline.sources.web import Fetcher, fetch_pages, http_get
-from cutline.storage import materialize
-
-
-def fetched_pages(spark: SparkSession, store: Destination) -> AppendTable:
-    """The fetches added so far: the columns of ``score_pages``, and the ``error`` of a failed one."""
-    schema = f"{TABLES[PAGES.name].toDDL()}, error string"
-    return AppendTable(spark, store.path("fetched_pages"), schema)
+from cutline.storage import exists, materialize
 
 
 def score_page_fetch(
@@ -25,18 +19,22 @@ def score_page_fetch(
 ) -> DataFrame:
     """Fetch every known url again and add the replies to the stored crawl under new page ids.
 
-    A site that is down gives a row with an ``error`` and no body, and does not stop the others.
-    Returns one row per url with the size of the reply and whether it differs from the last fetch.
+    They go to the table ``score_pages`` at the destination, which may be the data folder itself, so
+    the page jobs can read them from there. A site that is down is stored without a body and does not
+    stop the others. Returns each reply's size or ``error``, and whether the page has changed.
     """
-    added = fetched_pages(spark, to or Destination(spark))
-    crawl = PAGES.read(spark, data_dir).unionByName(added.read().drop("error"))
+    to = to or Destination(spark)
+    columns, stored_crawl = TABLES[PAGES.name].names, table_uri(to.uri, PAGES.name)
+    crawl = PAGES.read(spark, data_dir).select(*columns)
+    if exists(spark, stored_crawl):
+        crawl = crawl.union(read_table(spark, to.uri, PAGES.name).select(*columns))
     last_id = crawl.agg(F.max("page_id")).first()[0] or 0
     fingerprinted = crawl.withColumn("last_digest", F.sha2("body", 256)).drop("body")
     urls = latest_per_key(fingerprinted, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
     numbered = with_position(materialize(urls), [], ["url"], "page_id")
     numbered = numbered.withColumn("page_id", F.col("page_id") + last_id)
     replies = materialize(fetch_pages(numbered, fetch))
-    added.append(replies, added.next_batch_no())
+    replies.select(*columns).write.mode("append").parquet(stored_crawl)
     is_changed = F.sha2("body", 256) != F.coalesce("last_digest", F.lit(""))
     return replies.select(
         *crawl.drop("body").columns,

@@ -5,11 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 HOT_KEY_ROWS = "spark.cutline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+_BYTES_PER_COSTLY_TASK = 1 << 20
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,7 +30,7 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for a stage whose cost Spark cannot tell from its input size."""
+    """The number of tasks in a stage that uses the whole cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
@@ -52,11 +53,29 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread(df: DataFrame, *by: str | Column) -> DataFrame:
+    """Partition rows whose cost lies in what is done with them rather than in their size.
+
+    Left to itself, Spark would pack a few megabytes of workbooks or requests into a single task.
+    """
+    spark = df.sparkSession
+    fewest, most = spark.sparkContext.defaultParallelism, task_count(spark)
+    by_size = estimated_bytes(df) // _BYTES_PER_COSTLY_TASK if most > fewest else most
+    return df.repartition(min(max(by_size, fewest), most), *by)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that small ones do not leave the cluster idle.
 
     Returns their results in order. If a step fails, the others still end before the error is raised.
     """
+
+    def in_session(step: Callable[[], Any]) -> Any:
+        # A new thread has no active session, and Spark finds some settings only through that.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor(len(steps)) as threads:
-        futures = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        futures = [threads.submit(inherit(in_session), step) for step in steps]
     return [future.result() for future in futures]

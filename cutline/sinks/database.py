@@ -15,6 +15,9 @@ from cutline.storage import child, qualified, unique_token
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _JDBC_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
 
+# Spark quotes table names. In these databases plain SQL finds a table only if its name is upper case.
+_UPPER_CASE_URLS = ("jdbc:db2:", "jdbc:derby:", "jdbc:h2:", "jdbc:oracle:")
+
 
 class Database(Protocol):
     """A place for SQL tables."""
@@ -62,6 +65,7 @@ class JdbcDatabase:
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
         self._spark = spark
+        self._fold = str.upper if url.startswith(_UPPER_CASE_URLS) else str
         self._catalog = f"cutline_jdbc_{unique_token()}"
         spark.conf.set(f"spark.sql.catalog.{self._catalog}", _JDBC_CATALOG)
         for option, value in {**_JDBC_DEFAULTS, **(options or {}), "url": url}.items():
@@ -71,13 +75,13 @@ class JdbcDatabase:
         spark = self._spark
         staging = self._full_name(f"{table}_{unique_token()}")
         try:
-            rows.write.saveAsTable(staging)
+            rows.writeTo(staging).create()
             # A task that commits and is then lost runs again and inserts its rows twice.
             loaded, expected = spark.table(staging).count(), rows.count()
             if loaded != expected:
                 raise RuntimeError(f"{table}: loaded {loaded} rows instead of {expected}")
             spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
-            spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {self._fold(table)}")
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
@@ -85,4 +89,4 @@ class JdbcDatabase:
         return self._spark.table(self._full_name(table))
 
     def _full_name(self, table: str) -> str:
-        return f"{self._catalog}.{_identifier(table)}"
+        return f"{self._catalog}.{self._fold(_identifier(table))}"

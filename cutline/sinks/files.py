@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cutline.operators.ordered import Order
-from cutline.session import task_count
+from cutline.session import spread
 from cutline.storage import child, qualified, unique_token, write_table
 
 Assembler = Callable[[Iterable[bytes]], bytes]
@@ -54,7 +54,7 @@ def write_files(
     target = qualified(spark, folder)
     part_id = (F.lit(None) if part_id is None else part_id).cast("bigint")
     parts = (
-        df.repartition(task_count(spark), "file_name")
+        spread(df, "file_name")
         .sortWithinPartitions("file_name", *order)
         .select("file_name", part.cast("binary").alias("part"), part_id.alias("part_id"))
     )

@@ -47,6 +47,12 @@ class Versions:
         start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
         return versions[start:]
 
+    def superseded(self) -> list[str]:
+        """The folders from before the last full version, which storage housekeeping may remove."""
+        in_force = min((version.number for version in self.live()), default=0)
+        names = [name for name in list_names(self.spark, self.uri) if name[0].isdigit()]
+        return [child(self.uri, name) for name in names if int(name.partition("-")[0]) < in_force]
+
     def next_number(self) -> int:
         """The number after that of the last committed version; 0 for a new output."""
         return max((version.number + 1 for version in self.committed()), default=0)

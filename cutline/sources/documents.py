@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cutline.schemas import TABLES
-from cutline.session import task_count
+from cutline.session import spread
 from cutline.sources.tables import require_columns, table_uri
 from cutline.storage import child, exists
 
@@ -103,5 +103,4 @@ def decode_bodies(
                     columns = known.slice(index, 1).columns + decoded.columns
                     yield pa.record_batch(columns, names=kept + fields.names)
 
-    dealt = documents.repartition(task_count(documents.sparkSession), *kept)
-    return dealt.mapInArrow(decode_batches, schema)
+    return spread(documents, *kept).mapInArrow(decode_batches, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from cutline.session import task_count
+from cutline.session import spread
 
 Fetcher = Callable[[str], bytes]
 
@@ -70,4 +70,4 @@ def fetch_pages(urls: DataFrame, fetch: Fetcher = http_get) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{**page, "fetched_at": datetime.now(UTC)}], schema)
 
     schema = StructType([*urls.schema, *from_arrow_schema(_REPLY_FIELDS)])
-    return urls.repartition(task_count(urls.sparkSession), "url").mapInArrow(fetch_batches, schema)
+    return spread(urls, "url").mapInArrow(fetch_batches, schema)

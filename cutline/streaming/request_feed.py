@@ -15,7 +15,7 @@ from cutline.schemas import MARKET, TABLES
 from cutline.sinks.destination import Destination
 from cutline.sinks.tables import AppendTable, KeyedTable
 from cutline.sources.tables import DEFAULT_BATCH_BYTES, stream_table
-from cutline.storage import child
+from cutline.storage import child, materialize
 from cutline.streaming.runner import catch_up
 
 LATE_AFTER = timedelta(minutes=60)
@@ -61,6 +61,7 @@ def stream_request_shortlists(
     shortlists = AppendTable(spark, child(folder, "rows"), _SHORTLISTS)
     quarantine = AppendTable(spark, child(folder, "quarantine"), f"{schema.toDDL()}, reason string")
     pool = read_pool(spark, data_dir).select("pool_id", *MARKET, "major_name", "pool_rank")
+    pool = materialize(pool.where(F.col("pool_rank").isNotNull()))
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         quarantine.append(batch.where("reason IS NOT NULL"), batch_no)

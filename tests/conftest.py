@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "cutline tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.log.level": "OFF",

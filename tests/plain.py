@@ -3,6 +3,7 @@
 import io
 import re
 import zipfile
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from pathlib import Path
@@ -81,6 +82,17 @@ def judge_page(page: dict) -> tuple[str, list[str], list[list]]:
     return "bad_cell" if two_track and any(None in row for row in rows) else "ok", names, rows
 
 
+def histogram(page: dict) -> Counter:
+    """A two-track page's candidates by track and bucket; none if the page is rejected."""
+    status, _, rows = judge_page(page)
+    bars = Counter()
+    for score, physics, _, history, _ in rows if status == "ok" else []:
+        if score >= 300:
+            bars["physics", score - score % 5] += physics
+            bars["history", score - score % 5] += history
+    return bars
+
+
 @dataclass
 class Sheet:
     """Filled cells by column number: of the header row, and of each data row by row number."""
@@ -132,3 +144,12 @@ def files_in(folder: str, suffix: str) -> dict[str, bytes]:
     """The content of the files below a local folder, by relative path."""
     paths = Path(folder).rglob(f"*{suffix}")
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
+def edit_distance(one: str, other: str) -> int:
+    costs = list(range(len(other) + 1))
+    for done, letter in enumerate(one, 1):
+        above, costs = costs, [done]
+        for at, wanted in enumerate(other):
+            costs.append(min(costs[-1] + 1, above[at + 1] + 1, above[at] + (letter != wanted)))
+    return costs[-1]

@@ -1,6 +1,5 @@
-from collections import Counter
-
 from cutline.plans import crawl, score_pages
+from cutline.sources.documents import PAGES
 from tests import made_up, plain
 from tests.comparison import assert_same_rows
 
@@ -67,13 +66,12 @@ def test_typed_table_publishes_lines_workbooks_and_rejections(spark, data_dir, t
 
 
 def test_histograms(spark, data_dir):
-    bars = Counter()
-    for key, status, _, rows in judged_pages(data_dir, "two_track"):
-        for score, physics, _, history, _ in rows if status == "ok" else []:
-            if score >= 300:
-                bars[*key, "physics", score - score % 5] += physics
-                bars[*key, "history", score - score % 5] += history
-    expected = [(*bar, candidates) for bar, candidates in bars.items()]
+    expected = [
+        (page["page_id"], page["area_id"], page["exam_year"], *bar, candidates)
+        for page in made_up.read_rows(data_dir, "score_pages")
+        if page["layout"] == "two_track"
+        for bar, candidates in plain.histogram(page).items()
+    ]
     assert_same_rows(score_pages.score_distribution(spark, data_dir), expected)
 
 
@@ -92,8 +90,12 @@ def test_fetching_adds_one_reply_per_url_and_survives_a_dead_site(spark, tmp_pat
         replies = crawl.score_page_fetch(spark, data_dir, fetch=fetch, to=to)
         return replies.select("page_id", "url", "is_changed", "error")
 
-    failure = "ConnectionError: no reply"
-    assert_same_rows(run(), [(10, "dead", None, failure), (11, "new", True, None), (12, "same", False, None)])
-    assert_same_rows(run(), [(13, "dead", None, failure), (14, "new", False, None), (15, "same", False, None)])
-    bodies = crawl.fetched_pages(spark, to).read().select("body")
+    def replies(first_id, is_changed):
+        yield first_id, "dead", None, "ConnectionError: no reply"
+        yield first_id + 1, "new", is_changed, None
+        yield first_id + 2, "same", False, None
+
+    assert_same_rows(run(), replies(10, is_changed=True))
+    assert_same_rows(run(), replies(13, is_changed=False))
+    bodies = PAGES.read(spark, to.uri).select("body")
     assert_same_rows(bodies, [(None,), (b"new",), (b"same",)] * 2)
