@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
+from urllib.parse import urljoin
 from xml.etree import ElementTree
 
 SHEET_ROWS = 1_048_576
@@ -103,7 +104,7 @@ def _related_parts(package: zipfile.ZipFile, part: str, kind: str) -> dict[str,
     folder, name = posixpath.split(part)
     links = ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     return {
-        link.attrib["Id"]: posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
+        link.attrib["Id"]: urljoin(f"/{part}", link.attrib["Target"]).lstrip("/")
         for link in links
         if link.attrib["Type"].endswith(f"/{kind}")
     }

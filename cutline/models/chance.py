@@ -53,6 +53,7 @@ def _fit(train: DataFrame, features: list[str]) -> Column:
     if share in (None, 0, 1):
         return F.lit(0.5 if share is None else share)
     regression = LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=1e-4)
-    model = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(train))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    model = regression.fit(assembler.transform(train))
     terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

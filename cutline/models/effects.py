@@ -20,7 +20,8 @@ def school_major_effects(spark: SparkSession, data_dir: str, *, passes: int = 10
     """
     if passes < 1:
         raise ValueError("passes must be at least 1")
-    cutoffs = read_table(spark, data_dir, "cutoff_scores").dropna(subset=[*PROGRAMME, "cutoff_score"])
+    cutoffs = read_table(spark, data_dir, "cutoff_scores")
+    cutoffs = cutoffs.dropna(subset=[*PROGRAMME, "cutoff_score"])
     exams = cutoffs.groupBy(*MARKET_YEAR).agg(F.avg("cutoff_score").alias("exam_mean"))
     # The passes need only one row per school and major, however many areas and years there are.
     cells = materialize(
@@ -38,7 +39,7 @@ def school_major_effects(spark: SparkSession, data_dir: str, *, passes: int = 10
         majors = _fit(cells, "major_name", schools, hot_schools)
 
     overall_mean = F.lit(cutoffs.agg(F.avg("cutoff_score")).first()[0]).cast("double")
-    both = schools.withColumn("factor", F.lit("school")).union(majors.withColumn("factor", F.lit("major")))
+    both = schools.selectExpr("*", "'school' AS factor").union(majors.selectExpr("*", "'major'"))
     return both.select(
         "factor",
         F.col("school_name").alias("factor_name"),

@@ -20,7 +20,7 @@ from cutline.storage import materialize
 _PRIOR_WEIGHTS = {"own_gap": 0.5, "school_gap": 0.0}
 _PRIOR_STRENGTH = 1.0
 
-# A rank that changes by more than this factor of e is taken for a typing error and not learned from.
+# A larger change in log rank is taken for a typing error and not learned from.
 _LARGEST_CREDIBLE_STEP = 1.0
 
 

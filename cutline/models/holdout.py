@@ -10,5 +10,5 @@ _ONE_IN = 5
 
 
 def holdout_split(id_column: str) -> Column:
-    """Label every fifth id ``test`` and the others ``train``. The label is the same in every run."""
+    """Label every fifth id ``test`` and the others ``train``, the same way in every run."""
     return F.when(F.col(id_column) % _ONE_IN == 0, TEST).otherwise(TRAIN)

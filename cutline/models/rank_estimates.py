@@ -21,8 +21,8 @@ _LARGEST_LOG_RANK = 700.0
 def missing_rank_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a rank for every pool row, so that new or badly typed ones can reach a shortlist.
 
-    The log rank is a sum of effects, fitted one factor after another. The effects are tables, so the
-    model grows with the number of schools without ever being held in one place.
+    The log rank is a sum of effects, fitted one factor after another. The effects are tables, so
+    the model grows with the number of schools without ever being held in one place.
     """
     split = F.when(F.col("pool_rank") >= 1, holdout_split("pool_id")).otherwise("missing")
     pool = read_pool(spark, data_dir).withColumn("fee_class", F.floor(F.log2("tuition")))

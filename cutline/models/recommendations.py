@@ -28,8 +28,8 @@ _SMOOTHING = 10
 def major_recommendations(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Recommend ``k`` majors that each student has not listed.
 
-    The last major of each longer list is hidden from the model and returned as ``hidden_major``. How
-    often it is recommended measures the model.
+    The last major of each longer list is hidden from the model and returned as ``hidden_major``.
+    How often it is recommended measures the model.
     """
     wishes = materialize(_wishes(read_chosen(spark, data_dir, "major_name", *MARKET)))
     known = wishes.where("NOT is_hidden")
@@ -86,7 +86,7 @@ def _cued(known: DataFrame) -> DataFrame:
     pointers = materialize(
         top_per_key(sightings, ["cue"], [F.desc("n_seen"), "major_name"], _MAJORS_PER_CUE, "at")
         .join(cues.groupBy("cue").count(), "cue")
-        .select("cue", "major_name", (F.col("n_seen") / (F.col("count") + _SMOOTHING)).alias("pull"))
+        .selectExpr("cue", "major_name", f"n_seen / (count + {_SMOOTHING}) AS pull")
     )
     pulled = pair_join(cues.groupBy("student_id", "cue").count(), pointers, ["cue"], "student_id")
     # Whole numbers add up the same in any order, which keeps ties, and so the lists, repeatable.

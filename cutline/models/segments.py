@@ -21,7 +21,7 @@ _LEAST_SPREAD = 1e-9
 def school_segments(
     spark: SparkSession, data_dir: str, *, n_segments: int = 6, n_starts: int = 3
 ) -> DataFrame:
-    """Group the schools by k-means on their standardised features, keeping the best of some starts."""
+    """Group the schools by k-means on their standardised features, keeping the best start."""
     schools = materialize(
         read_pool(spark, data_dir)
         .where("school_code IS NOT NULL AND pool_rank >= 1 AND tuition > 0")

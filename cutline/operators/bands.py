@@ -164,9 +164,11 @@ def with_neighbours(
     probes = spread(probes, probe_id)
     for name, start in starts.items():
         first = F.greatest(start, F.lit(0))
-        run = F.slice("_rows", (first % length + 1).cast("int"), (start + length - first).cast("int"))
+        offset, count = first % length, start + length - first
+        run = F.slice("_rows", offset.cast("int") + 1, count.cast("int"))
+        located = probes.withColumn("_block", F.floor(first / length))
         probes = (
-            lookup(probes.withColumn("_block", F.floor(first / length)), blocks, [*MARKET, "_block"])
+            lookup(located, blocks, [*MARKET, "_block"])
             .withColumn(name, F.coalesce(run, F.array()))
             .drop("_block", "_rows")
         )

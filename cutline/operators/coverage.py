@@ -2,7 +2,8 @@
 
 The places of a key are grouped into aligned blocks of 1, 2, 4, ... places. A span is the union of
 at most two blocks of each size, and a place lies in one block of each size. Both sides therefore
-grow only with the logarithm of the span length, and they meet in one distinct-count sketch per block.
+grow only with the logarithm of the span length, and they meet in one distinct-count sketch per
+block.
 """
 
 from collections.abc import Sequence
@@ -45,7 +46,8 @@ def _blocks_of(spans: DataFrame) -> DataFrame:
     """Each span once per ``level`` and ``block`` that lies within it while its parent does not."""
     return (
         spans.selectExpr("*", "explode(sequence(0, length(bin(stop - start)) - 1)) AS level")
-        .selectExpr("*", "-shiftright(-start, level) AS first", "shiftright(stop, level) - 1 AS last")
+        .withColumn("first", F.expr("-shiftright(-start, level)"))
+        .withColumn("last", F.expr("shiftright(stop, level) - 1"))
         .where("first <= last")
         .selectExpr("*", "stack(2, first, first % 2 = 1, last, last % 2 = 0) AS (block, is_edge)")
         .where("is_edge")

@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a star. The number of passes grows with the logarithm of the longest chain, and the edges never
     grow in number.
     """
-    downhill = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    downhill = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
     edges = materialize(downhill.where("src > dst").distinct())
     while not _is_star_forest(edges):
         both_ways = edges.union(edges.select("dst", "src"))
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a lower one has no other edge."""
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS busy")).where("busy").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()
 
 
 def _with_lowest(edges: DataFrame, hot: HotKeys) -> DataFrame:
@@ -45,7 +46,7 @@ def _large_star(both_ways: DataFrame, hot: HotKeys) -> DataFrame:
 
 def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    moved = _with_lowest(edges, hot).selectExpr("if(dst = lowest, src, dst) AS src", "lowest AS dst")
+    moved = _with_lowest(edges, hot).selectExpr("if(dst = lowest, src, dst) src", "lowest dst")
     return moved.distinct()
 
 
@@ -72,7 +73,7 @@ def page_rank(edges: DataFrame, nodes: DataFrame, passes: int, damping: float) -
     flows = materialize(flows.union(from_hub))
 
     hot = find_hot_keys(flows, ["src"])
-    amounts = nodes.sparkSession.range(1).select(hub.alias("src"), F.lit(1 / n_nodes).alias("amount"))
+    amounts = nodes.sparkSession.range(1).select(hub, F.lit(1 / n_nodes)).toDF("src", "amount")
     for done in range(1, passes + 1):
         amounts = _hand_on(split_join(flows, amounts, hot))
         if done % _PASSES_PER_PLAN == 0 or done == passes:

@@ -37,7 +37,7 @@ def score_batches(
                 body = '{"data": [' + ",".join(rows[record].to_pylist()) + "]}"
                 answers = json.loads(scorer(body, token))
                 if not isinstance(answers, list) or len(answers) != rows.num_rows:
-                    raise ValueError(f"the scorer did not answer {rows.num_rows} records one by one")
+                    raise ValueError("the scorer did not answer the records one by one")
                 replies = [json.dumps(answer, ensure_ascii=False) for answer in answers]
                 yield rows.append_column("reply", pa.array(replies, pa.string()))
 

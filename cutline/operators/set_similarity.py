@@ -65,7 +65,8 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs that agree in a whole band and whose sizes allow the similarity."""
-    bands = math.ceil(math.log(_MISS_RATE_AT_THRESHOLD) / math.log1p(-(threshold**_HASHES_PER_BAND)))
+    band_miss_rate = 1 - threshold**_HASHES_PER_BAND
+    bands = math.ceil(math.log(_MISS_RATE_AT_THRESHOLD, band_miss_rate))
     lowest = [F.min(F.xxhash64("band", F.lit(row), "hash")) for row in range(_HASHES_PER_BAND)]
     hashed = members.select("set_id", "size", F.xxhash64("member").alias("hash"))
     buckets = materialize(

@@ -116,7 +116,7 @@ def lookup_all(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """A left join in which a key may be hot on either side."""
     if _fits_broadcast(right) or not (hot := find_hot_keys(left, keys, right)):
         return left.join(right, list(keys), "left")
-    # A left row that is copied to several tiles cannot tell in any one of them that it has no match.
+    # A left row that is copied to several tiles cannot tell in any of them that it has no match.
     present = right.select(*keys, F.lit(True).alias("_present")).distinct()
     unmatched = lookup(left, present, keys).where(F.isnull("_present")).drop("_present")
     return split_join(left, right, hot).unionByName(unmatched, allowMissingColumns=True)
@@ -125,8 +125,8 @@ def lookup_all(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:
     """An inner join that gives many more rows than it reads, so it always gets every task.
 
-    ``owner`` is a left column with few rows per value. If the right side is broadcast, the result is
-    partitioned by it, and grouping the pairs by their owner takes no shuffle.
+    ``owner`` is a left column with few rows per value. If the right side is broadcast, the result
+    is partitioned by it, and grouping the pairs by their owner takes no shuffle.
     """
     if _fits_broadcast(right):
         return spread(left, owner).join(F.broadcast(right), list(keys))

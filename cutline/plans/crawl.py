@@ -20,8 +20,8 @@ def score_page_fetch(
     """Fetch every known url again and add the replies to the stored crawl under new page ids.
 
     They go to the table ``score_pages`` at the destination, which may be the data folder itself, so
-    the page jobs can read them from there. A site that is down is stored without a body and does not
-    stop the others. Returns each reply's size or ``error``, and whether the page has changed.
+    the page jobs can read them from there. A site that is down is stored without a body and does
+    not stop the others. Returns each reply's size or ``error``, and whether the page has changed.
     """
     to = to or Destination(spark)
     columns, stored_crawl = TABLES[PAGES.name].names, table_uri(to.uri, PAGES.name)

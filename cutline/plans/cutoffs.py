@@ -51,7 +51,7 @@ def cutoff_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cutoff_rank_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every cutoff by the lowest listed score at or above it, bridging gaps in the rank table."""
+    """Rank every cutoff by the lowest listed score at or above it, bridging gaps in the list."""
     cutoffs = read_table(spark, data_dir, "cutoff_scores")
     offers = _best_ranks(read_table(spark, data_dir, "score_ranks")).select(
         *MARKET_YEAR,
@@ -66,7 +66,8 @@ def cutoff_rank_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 def equivalent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate each score into the highest score of the year before that ranked no better.
 
-    Exams differ in difficulty, so this year's score compares with old cutoffs only through its rank.
+    Exams differ in difficulty, so this year's score compares with old cutoffs only through its
+    rank.
     """
     ranks = _best_ranks(read_table(spark, data_dir, "score_ranks"))
     equivalent = F.struct(

@@ -59,7 +59,8 @@ def read_eligible_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_last_years(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A yearly table with each row under the year in which it serves as last year's figure."""
-    return read_table(spark, data_dir, name).withColumn("exam_year", F.try_add("exam_year", F.lit(1)))
+    table = read_table(spark, data_dir, name)
+    return table.withColumn("exam_year", F.try_add("exam_year", F.lit(1)))
 
 
 def join_school(plans: DataFrame, schools: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -146,7 +147,7 @@ def track_plans(spark: SparkSession, data_dir: str, *, to: Destination | None =
 def enriched_plans(
     spark: SparkSession, data_dir: str, *, to: Destination | None = None
 ) -> DataFrame:
-    """Add last year's cutoff score and rank to the track plans, and publish workbooks and tables."""
+    """Add last year's cutoff score and rank to the track plans; publish workbooks and tables."""
     to = to or Destination(spark)
     with to.release("enriched_plans") as folder:
         plans = write_table(read_enriched_plans(spark, data_dir), child(folder, "rows"))

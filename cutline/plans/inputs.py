@@ -16,7 +16,7 @@ CHOICE_ORDER = ["choice_no", "choice_id"]
 
 
 def with_pool_rank(pool: DataFrame) -> DataFrame:
-    """Add ``pool_rank``: last year's cutoff rank as a number, or null if it was not typed as one."""
+    """Add ``pool_rank``: last year's cutoff rank as a number, null if it was not typed as one."""
     return pool.withColumn("pool_rank", to_number(F.col("last_year_rank")))
 
 

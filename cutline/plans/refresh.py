@@ -38,9 +38,9 @@ def yearly_refresh_from_files(
 ) -> DataFrame:
     """Build and publish scores, schools and enriched plans for every area that delivers files.
 
-    An area with a missing or broken workbook is left out and listed in ``failed_areas``; it does not
-    hold up the others. All files are released together, and the SQL tables are replaced only after
-    every file is written, so the job can simply be run again after a stop.
+    An area with a missing or broken workbook is left out and listed in ``failed_areas``; it does
+    not hold up the others. All files are released together, and the SQL tables are replaced only
+    after every file is written, so the job can simply be run again after a stop.
     """
     to = to or Destination(spark)
     with to.release("yearly_refresh") as folder:
@@ -63,9 +63,10 @@ def _write_schools_and_plans(
     sheets = delivered.join(failures, "area_id", "left_anti")
 
     listings = upload_rows(sheets, "schools").withColumnRenamed("row_no", "listing_id")
+    dimension = build_school_dimension(listings, ["area_id"])
     schools, places, cutoffs, ranks = run_together(
         spark,
-        lambda: write_table(build_school_dimension(listings, ["area_id"]), child(folder, "schools")),
+        lambda: write_table(dimension, child(folder, "schools")),
         lambda: materialize(split_tracks(eligible_plans(upload_rows(sheets, "plan")))),
         lambda: materialize(upload_rows(sheets, "cutoffs")),
         lambda: materialize(upload_rows(sheets, "ranks")),

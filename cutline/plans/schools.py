@@ -107,7 +107,7 @@ def school_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the plan's school names that match no school, each with the closest listed name."""
     listings = read_table(spark, data_dir, "school_listings")
-    listed = materialize(listings.select(F.col("school_name").alias("suggestion")).dropna().distinct())
+    listed = materialize(listings.selectExpr("school_name AS suggestion").dropna().distinct())
     unmatched = materialize(
         read_table(spark, data_dir, "admission_plans")
         .where(F.col("school_name").isNotNull())
@@ -142,7 +142,7 @@ def school_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("school_code")
         .agg(F.sum("n_names").alias("n_names"))
         .join(connected_components(links), F.col("school_code") == F.col("node"), "left")
-        .select("school_code", F.coalesce("component", "school_code").alias("group_code"), "n_names")
+        .selectExpr("school_code", "coalesce(component, school_code) AS group_code", "n_names")
     )
     codes = materialize(codes)
     groups = codes.groupBy("group_code").agg(

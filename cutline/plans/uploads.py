@@ -112,7 +112,8 @@ def check_deliveries(sheets: DataFrame) -> DataFrame:
         sheet_files(sheets)
         .withColumn("present", present)
         .withColumn("lacking", lacking)
-        .select(*DELIVERY, "file_id", status.alias("status"), missing_headers.alias("missing_headers"))
+        .withColumns({"status": status, "missing_headers": missing_headers})
+        .select(*DELIVERY, "file_id", "status", "missing_headers")
     )
 
 

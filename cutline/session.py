@@ -59,15 +59,22 @@ def spread(df: DataFrame, *by: str | Column) -> DataFrame:
     Left to itself, Spark would pack a few megabytes of workbooks or requests into a single task.
     """
     spark = df.sparkSession
-    fewest, most = spark.sparkContext.defaultParallelism, task_count(spark)
-    by_size = estimated_bytes(df) // _BYTES_PER_COSTLY_TASK if most > fewest else most
-    return df.repartition(min(max(by_size, fewest), most), *by)
+    tasks, cores = task_count(spark), spark.sparkContext.defaultParallelism
+    if tasks > cores and not df.isStreaming:
+        tasks = min(tasks, max(cores, _input_bytes(df) // _BYTES_PER_COSTLY_TASK))
+    return df.repartition(tasks, *by)
+
+
+def _input_bytes(df: DataFrame) -> int:
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that small ones do not leave the cluster idle.
 
-    Returns their results in order. If a step fails, the others still end before the error is raised.
+    Returns their results in order. If a step fails, the others still end before the error is
+    raised.
     """
 
     def in_session(step: Callable[[], Any]) -> Any:

@@ -15,7 +15,7 @@ from cutline.storage import child, qualified, unique_token
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _JDBC_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
 
-# Spark quotes table names. In these databases plain SQL finds a table only if its name is upper case.
+# Spark quotes table names. In these databases, unquoted SQL finds only upper-case names.
 _UPPER_CASE_URLS = ("jdbc:db2:", "jdbc:derby:", "jdbc:h2:", "jdbc:oracle:")
 
 

@@ -16,8 +16,8 @@ class Destination:
     """A storage URI for files and Parquet tables, and a database for SQL tables.
 
     ``database`` is the name of a database in Spark's catalog, a JDBC URL, or a ``Database``.
-    Without a ``uri`` the run is a trial: it gets a fresh folder in the shared folder and, unless one
-    is named, a fresh catalog database, so it replaces nothing that others read.
+    Without a ``uri`` the run is a trial: it gets a fresh folder in the shared folder and, unless
+    one is named, a fresh catalog database, so it replaces nothing that others read.
     """
 
     def __init__(

@@ -44,8 +44,8 @@ def write_files(
     """Write one file for each ``file_name`` of ``df``, a path relative to ``folder``.
 
     Spark groups the rows by file and sorts them by ``order``. ``assemble`` receives a file's
-    non-null ``part`` values one by one, text as UTF-8, and returns the file's bytes. A task that runs
-    again writes the same files again, so a lost executor doubles nothing.
+    non-null ``part`` values one by one, text as UTF-8, and returns the file's bytes. A task that
+    runs again writes the same files again, so a lost executor doubles nothing.
 
     Returns the manifest: ``file_name``, ``n_bytes``, ``n_parts``, and the ``part_id`` of the first
     and last part as ``first_id`` and ``last_id``.

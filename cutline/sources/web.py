@@ -67,7 +67,8 @@ def fetch_pages(urls: DataFrame, fetch: Fetcher = http_get) -> DataFrame:
                     page["body"] = fetch(page["url"])
                 except (OSError, HTTPException, ValueError) as error:
                     page["error"] = f"{type(error).__name__}: {error}"
-                yield pa.RecordBatch.from_pylist([{**page, "fetched_at": datetime.now(UTC)}], schema)
+                page["fetched_at"] = datetime.now(UTC)
+                yield pa.RecordBatch.from_pylist([page], schema)
 
     schema = StructType([*urls.schema, *from_arrow_schema(_REPLY_FIELDS)])
     return spread(urls, "url").mapInArrow(fetch_batches, schema)

@@ -118,7 +118,7 @@ def upload_rows(sheets: DataFrame, kind: str) -> DataFrame:
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
-    """One row per filled cell: ``row_no``, ``col_no``, ``header``, ``cell_text``, ``is_numeric``."""
+    """One row per filled cell, with its place, ``header``, ``cell_text`` and ``is_numeric``."""
     kept = file_columns(sheets)
     rows = sheets.select(*kept, "headers", F.inline("rows"))
     cells = rows.select("*", F.posexplode("cells").alias("at", "cell_text"))

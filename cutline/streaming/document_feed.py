@@ -86,7 +86,7 @@ def stream_score_histograms(
     batch_bytes: int = DEFAULT_BATCH_BYTES,
     to: Destination | None = None,
 ) -> DataFrame:
-    """Keep the score histograms of each url's latest accepted page, and quarantine rejected pages."""
+    """Keep the histograms of each url's latest accepted page, and quarantine rejected pages."""
     folder = (to or Destination(spark)).path("score_histograms")
     histograms = KeyedTable(spark, child(folder, "rows"), _HISTOGRAMS, ["url"], FETCH_ORDER)
     quarantine = AppendTable(spark, child(folder, "quarantine"), _BAD_PAGES)

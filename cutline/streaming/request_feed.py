@@ -32,7 +32,8 @@ _HOURLY_LOAD = (
 )
 _SLOTS = (
     "student_id bigint, slot timestamp, band struct<rank_lo: bigint, rank_hi: bigint>, "
-    "first_at timestamp, last struct<submitted_at: timestamp, request_id: bigint>, n_requests bigint"
+    "first_at timestamp, last struct<submitted_at: timestamp, request_id: bigint>, "
+    "n_requests bigint"
 )
 _SESSIONS = (
     "student_id bigint, session_start timestamp, session_end timestamp, n_requests bigint, "
@@ -166,10 +167,11 @@ def _stitch_sessions(slots: DataFrame) -> DataFrame:
     slot = ["student_id", "slot"]
     in_time = Window.partitionBy("student_id").orderBy("slot")
     pause = micros_between(F.lag("last_at").over(in_time), F.col("first_at"))
+    opens_at = F.when(pause.isNull() | (pause > micros(SESSION_GAP)), F.col("first_at"))
     starts = (
         slots.groupBy(*slot)
         .agg(F.min("first_at").alias("first_at"), F.max("last.submitted_at").alias("last_at"))
-        .withColumn("opens_at", F.when(pause <= micros(SESSION_GAP), None).otherwise(F.col("first_at")))
+        .withColumn("opens_at", opens_at)
         .select(*slot, F.max("opens_at").over(in_time).alias("session_start"))
     )
     return (

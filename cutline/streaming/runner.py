@@ -35,8 +35,8 @@ def catch_up(
 ) -> None:
     """Pass each micro-batch and its number to ``store`` until no input is left.
 
-    Progress is kept in ``folder``. After a stop the last batch may come again under the same number,
-    which the tables in ``cutline.sinks.tables`` ignore.
+    Progress is kept in ``folder``. After a stop the last batch may come again under the same
+    number, which the tables in ``cutline.sinks.tables`` ignore.
     """
     spark = stream.sparkSession
 
@@ -47,7 +47,8 @@ def catch_up(
             write_table(batch, staging)
             store(spark.read.schema(batch.schema).parquet(staging), batch_no)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch)
+    writer = writer.trigger(availableNow=True)
     with _state_on_disk(spark):
         query = writer.start(checkpointLocation=child(folder, "progress"))
     try:

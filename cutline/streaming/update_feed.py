@@ -58,8 +58,8 @@ def stream_pool_major_ranks(
 ) -> DataFrame:
     """Keep the mean cutoff rank per major current as the pool is corrected.
 
-    A batch recomputes only the majors that its rows leave or join. It does so from their rows rather
-    than by subtracting, so a wildly mistyped rank leaves no trace once it is corrected.
+    A batch recomputes only the majors that its rows leave or join. It does so from their rows
+    rather than by subtracting, so a wildly mistyped rank leaves no trace once it is corrected.
     """
     folder = (to or Destination(spark)).path("pool_major_ranks")
     pool = KeyedTable(spark, child(folder, "pool"), _POOL_ROWS, ["pool_id"])
@@ -74,7 +74,8 @@ def stream_pool_major_ranks(
         with scratch_folder(spark) as scratch:
             majors = write_table(left_or_joined.select(*_MAJOR).distinct(), scratch)
             # Each major is also added without a rank, so that an emptied one gets a count of 0.
-            rows = after.join(majors, _MAJOR, "left_semi").unionByName(majors, allowMissingColumns=True)
+            rows = after.join(majors, _MAJOR, "left_semi")
+            rows = rows.unionByName(majors, allowMissingColumns=True)
             # The summary goes first: if the batch is replayed, it needs the pool as it was before.
             summary.merge(_major_ranks(rows), batch_no + 1)
         pool.merge(changed, batch_no + 1)
@@ -94,9 +95,9 @@ def stream_update_alerts(
 ) -> DataFrame:
     """Alert students when a programme in their band is corrected or added within a day of asking.
 
-    Either side may come late, so a stream-stream join could never forget a row. Instead both streams
-    are logged in a table. Each batch meets itself and the logged rows of the days next to it, so a
-    pair is found exactly once: in the batch that brings the later of its two rows.
+    Either side may come late, so a stream-stream join could never forget a row. Instead both
+    streams are logged in a table. Each batch meets itself and the logged rows of the days next to
+    it, so a pair is found exactly once: in the batch that brings the later of its two rows.
     """
     folder = (to or Destination(spark)).path("update_alerts")
     alerts = AppendTable(spark, child(folder, "rows"), _ALERTS)
@@ -119,7 +120,7 @@ def stream_update_alerts(
 
 
 def _alerts(with_requests: DataFrame, with_updates: DataFrame) -> DataFrame:
-    """Match the requests among some events with the updates among others, by market, day and band."""
+    """Match the requests among some events with the updates among others."""
     requests = with_requests.where("request_id IS NOT NULL").select(*_REQUEST_COLUMNS, "day")
     request_days = F.explode(F.sequence(F.col("day") - _ALERT_DAYS, F.col("day"))).alias("day")
     updates = with_updates.where("update_id IS NOT NULL").select(*_UPDATE_COLUMNS, request_days)

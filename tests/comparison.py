@@ -53,7 +53,7 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) ->
     assert len(found) == len(wanted)
 
 
-def assert_matches_definition(result: DataFrame | pa.Table, data_dir: str | Path, name: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     """Assert the column names, the types and the rows of the SQL definition."""
     found = result.toArrow() if isinstance(result, DataFrame) else result
     wanted = run_sql(data_dir, sql_definition(name))

@@ -69,7 +69,8 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(seed=1))
+    tables = made_up.awkward_tables(seed=1)
+    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import io
 import random
 import zipfile
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -26,7 +27,7 @@ _RANK_TEXTS = ["5e4", " 50000 ", "+49000", "51000.", "50999.5", "51000.5", ".5",
 _NOT_RANKS = ["新增", "1,200", "12d", "NaN", "1e999", "５００００", "50000\n", "", None]
 _SCORES = [None, 0, 299, 300, 304, 305, 500, 501, 502, 640, 999]
 _BOUNDS = [None, -500, 1, 49_000, 50_000, 51_000, 999_999_999, 2**62]
-_CELLS = ["", None, "0", "7", " 12\t", "3\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}19", "000000026"]
+_CELLS = ["", None, "0", "7", " 12\t", "3\xa0", "\N{IDEOGRAPHIC SPACE}19", "000000026"]
 _BAD_CELLS = ["-", "12*", "１２", "1234567890", "1 2", "\x1c4"]
 
 _SPREADSHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -118,7 +119,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"plan_id": plan_id, **_market(rng), **_plan(rng), "note": pick(_NOTES)}
             for plan_id in range(400)
         ],
-        "school_listings": [{"listing_id": at, **_market(rng), **_listing(rng)} for at in range(60)],
+        "school_listings": [{"listing_id": n, **_market(rng), **_listing(rng)} for n in range(60)],
         "cutoff_scores": [{**_market(rng), **_cutoff(rng)} for _ in range(900)],
         "score_ranks": [{**_market(rng), **_rank(rng)} for _ in range(220)],
         "score_sheets": [{"line_id": at, **_market(rng), **_sheet_line(rng)} for at in range(250)],
@@ -246,7 +247,8 @@ def _choice(rng: random.Random, choice_id: int) -> dict:
 
 def _pages(rng: random.Random) -> list[dict]:
     def sheet() -> list[list]:
-        return [[score, *rng.choices(["", "&nbsp;4", "<b>0</b>", 17], k=4)] for score in range(296, 311)]
+        counts = ["", "&nbsp;4", "<b>0</b>", 17]
+        return [[score, *rng.choices(counts, k=4)] for score in range(296, 311)]
 
     nested = "<table><tr><td>注</td><td>a&amp;b</td></tr></table>"
     two_track = [
@@ -281,7 +283,7 @@ def _pages(rng: random.Random) -> list[dict]:
 
 
 def _upload_body(rng: random.Random, kind: str, without: str | None = None) -> bytes:
-    make = {"plan": _plan, "schools": _listing, "cutoffs": _cutoff, "ranks": _rank, "pool": _pool_row}
+    make = dict(plan=_plan, schools=_listing, cutoffs=_cutoff, ranks=_rank, pool=_pool_row)
     columns = [name for name, header in UPLOAD_HEADERS[kind].items() if header != without]
     rng.shuffle(columns)
     headers = [UPLOAD_HEADERS[kind][name] for name in columns]
@@ -295,7 +297,7 @@ def _upload_body(rng: random.Random, kind: str, without: str | None = None) -> b
 
 def _uploads(rng: random.Random) -> list[dict]:
     """Areas 1 to 3 deliver in full; each of the others has one fault."""
-    files = [("plan", None)] + [(kind, track) for kind in list(UPLOAD_HEADERS)[1:] for track in _TRACKS]
+    files = [("plan", None), *product(["schools", "cutoffs", "ranks", "pool"], _TRACKS)]
     lacking = {(3, "history"): "211", (4, "history"): "211", (4, "physics"): "211", (5, None): "学制"}
     uploads = []
 

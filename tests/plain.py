@@ -57,7 +57,7 @@ def table_of(page: str) -> tuple[list[str], list[list[str]]] | None:
     if table is None:
         return None
     names = ["".join(cell.itertext()) for cell in table.iter("th")]
-    rows = [["".join(cell.itertext()).strip() for cell in row.iter("td")] for row in table.iter("tr")]
+    rows = [["".join(td.itertext()).strip() for td in tr.iter("td")] for tr in table.iter("tr")]
     return names, rows
 
 
@@ -120,7 +120,8 @@ def sheet_of(body: bytes | None) -> Sheet | None:
         return minidom.parseString(archive.read(part)).getElementsByTagName(tag) if present else []
 
     def text(node, tag: str) -> str:
-        return "".join(part.data for one in node.getElementsByTagName(tag) for part in one.childNodes)
+        elements = node.getElementsByTagName(tag)
+        return "".join(part.data for element in elements for part in element.childNodes)
 
     links = tags("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
@@ -132,7 +133,8 @@ def sheet_of(body: bytes | None) -> Sheet | None:
             row_no, kind = int(row.getAttribute("r")), cell.getAttribute("t")
             if cell.hasAttribute("r"):
                 col_no = ord(cell.getAttribute("r")[0]) - ord("A") + 1
-            value = strings[int(text(cell, "v"))] if kind == "s" else text(cell, "t" if kind else "v")
+            value = text(cell, "t") + text(cell, "v")
+            value = strings[int(value)] if kind == "s" else value
             if value not in ("", "NA", "N/A", "NULL"):
                 rows.setdefault(row_no, {})[col_no] = value
                 if not kind:

@@ -21,7 +21,7 @@ def filed_lists(data_dir):
 def served_one_by_one(data_dir):
     lists, filled = filed_lists(data_dir), Counter()
     ranks = {
-        student: min((e["student_rank"] for e in entries if (e["student_rank"] or 0) > 0), default=0)
+        student: min((r for e in entries if (r := e["student_rank"] or 0) > 0), default=0)
         for student, entries in lists.items()
     }
     for rank, student in sorted((rank, student) for student, rank in ranks.items()):
@@ -46,7 +46,7 @@ def test_seat_allocation_along_a_chain_of_displacements(spark, tmp_path, setting
         tmp_path,
         programme_pool=[{"pool_id": at, "area_id": at % 3, "seats": 1} for at in range(61)],
         filed_choices=[
-            {"choice_id": at, "choice_no": 1, "student_id": s, "student_rank": s, "pool_id": pool_id}
+            dict(choice_id=at, choice_no=1, student_id=s, student_rank=s, pool_id=pool_id)
             for at, (s, pool_id) in enumerate(wishes)
         ],
     )

@@ -56,5 +56,6 @@ def test_name_suggestions(spark, data_dir):
     for name, n_plans in Counter(map(plain.untagged, names("admission_plans"))).items():
         distance, closest = min((plain.edit_distance(name, other), other) for other in listed)
         if distance:
-            expected.append((name, n_plans, *((closest, distance) if distance <= 2 else (None, None))))
+            suggestion = (closest, distance) if distance <= 2 else (None, None)
+            expected.append((name, n_plans, *suggestion))
     assert_same_rows(schools.school_name_suggestions(spark, data_dir), expected)

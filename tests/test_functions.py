@@ -13,17 +13,19 @@ CASES = [
     ),
     (
         numbers.whole_number,
-        {"007": 7, "999999999": 999_999_999} | dict.fromkeys(["1000000000", "-1", "1.0", " 1", "1\n"]),
+        {"007": 7, "999999999": 999_999_999}
+        | dict.fromkeys(["1000000000", "-1", "1.0", " 1", "1\n"]),
     ),
     (numbers.parse_score_label, {"690及以上": 690, "500": 500, "140及以下": None, "及以上": None}),
     (numbers.count_or_zero, {"": 0, None: 0, "7": 7, "-": None}),
     (
         text.strip_brackets,
-        {"A(b)C[d]": "AC", "A（b]C": "AC", "A(b(c)d)E": "Ad)E", "A(b": "A(b", "A(b\nc) ": "A(b\nc) "},
+        {"A(b)C[d]": "AC", "A（b]C": "AC", "A(b(c)d)E": "Ad)E"}
+        | {kept: kept for kept in ["A(b", "A(b\nc) "]},
     ),
     (
         text.strip_text,
-        {f"{text.WHITE_SPACE}a \nb{text.WHITE_SPACE}": "a \nb", "\x1ca": "\x1ca", " ": "", None: None},
+        {"a \nb".join([text.WHITE_SPACE] * 2): "a \nb", "\x1ca": "\x1ca", " ": "", None: None},
     ),
     (text.escape_markup, {"a<b>&amp;'\"": "a&lt;b&gt;&amp;amp;'\"", None: None}),
     (text.file_name_part, {"../a\\b\x00": ".._a_b_", "😀" * 41: "😀" * 40, None: ""}),

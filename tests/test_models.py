@@ -114,7 +114,7 @@ def test_chances_are_good_on_students_whose_outcome_they_never_saw(spark, sample
     choices = made_up.read_rows(sample_dir, "filed_choices")
     relabelled = made_up.write_tables(
         tmp_path,
-        filed_choices=[row if row["student_id"] % 5 else {**row, "reached": True} for row in choices],
+        filed_choices=[c if c["student_id"] % 5 else c | {"reached": True} for c in choices],
         programme_pool=made_up.read_rows(sample_dir, "programme_pool"),
     )
     blind, columns = admission_chance(spark, relabelled), ["choice_id", "chance"]
@@ -158,7 +158,8 @@ def test_recommendations_find_the_hidden_major_more_often_than_popularity(spark,
 def test_segments_are_tight(spark, sample_dir):
     schools = as_pandas(school_segments(spark, sample_dir)).set_index("school_code").sort_index()
     pool = pd.read_parquet(f"{sample_dir}/programme_pool.parquet")
-    pool = pool.assign(rank=pool.last_year_rank.map(plain.number)).query("rank >= 1 and tuition > 0")
+    pool["rank"] = pool.last_year_rank.map(plain.number)
+    pool = pool.query("rank >= 1 and tuition > 0")
     columns = [np.log(pool["rank"]), np.log(pool.tuition), pool.track == "physics"]
     features = pd.concat(columns, axis=1).groupby(pool.school_code).mean()
     np.testing.assert_allclose(schools.drop(columns="segment"), features)

@@ -76,7 +76,7 @@ def test_running_aggregates(spark, either_size, rng):
 
 
 def test_medians(spark, either_size, rng):
-    groups = {size: rng.choices([-5, 0, 1, 2**31 - 1, *range(size)], k=size) for size in range(1, 30)}
+    groups = {n: rng.choices([-5, 0, 1, 2**31 - 1, *range(n)], k=n) for n in range(1, 30)}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     medians = median_per_key(frame(spark, "key value", rows), ["key"], "value", "median")
     assert_same_rows(medians, [(size, float(statistics.median(groups[size]))) for size in groups])
@@ -106,7 +106,8 @@ def test_distinct_covering_is_exact_for_few_members(spark, either_size, rng):
     spans = [(1, rng.randrange(70), rng.randrange(71), member) for member in range(40)]
     places = [(1, place, place) for place in range(75)]
     counts = Counter(place for _, start, stop, _ in spans for place in range(start, stop))
-    spans, places = frame(spark, "key start stop member", spans), frame(spark, "key place own", places)
+    spans = frame(spark, "key start stop member", spans)
+    places = frame(spark, "key place own", places)
     assert_same_rows(distinct_covering(spans, places, ["key"], "own", 13), counts.items())
 
 

@@ -43,10 +43,11 @@ def test_ingest_publishes_cells_workbooks_and_rejections(spark, data_dir, to):
 
     books = plain.files_in(to.current("score_page_ingest", "workbooks"), ".xlsx")
     assert len(books) == len(accepted)
-    (page_id, area_id, year), names, rows = accepted[0]
-    sheet = plain.sheet_of(books[f"{area_id}/{year}_scores_{page_id}.xlsx"])
-    assert list(sheet.headers.values()) == names
-    assert list(sheet.rows[2].values()) == rows[0]
+    for (page_id, area_id, year), names, rows in accepted:
+        sheet = plain.sheet_of(books[f"{area_id}/{year}_scores_{page_id}.xlsx"])
+        filled = [{col_no: cell for col_no, cell in enumerate(row, 1) if cell} for row in rows]
+        assert list(sheet.headers.values()) == names
+        assert sheet.rows == {row_no: row for row_no, row in enumerate(filled, 2) if row}
 
 
 def test_typed_table_publishes_lines_workbooks_and_rejections(spark, data_dir, to):

@@ -83,7 +83,7 @@ def test_one_students_workbooks_are_named_and_sorted(spark, awkward_dir, to):
 
 
 @pytest.mark.parametrize("job", [shortlists.student_shortlist, pool.pool_store_by_track])
-def test_an_unknown_group_is_refused_before_anything_is_published(spark, awkward_dir, tmp_path, to, job):
+def test_an_unknown_group_is_refused_before_publishing(spark, awkward_dir, tmp_path, to, job):
     with pytest.raises(ValueError, match="unknown subject group"):
         job(spark, awkward_dir, group="艺", to=to)
     assert not list(tmp_path.iterdir())

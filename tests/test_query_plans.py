@@ -31,7 +31,9 @@ def test_joins_are_equi_joins_in_the_jvm_and_need_no_broadcast(plan_of, settings
     assert not re.search("Cartesian|Broadcast|Python|Arrow", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["reach_and_safety_counts", "programme_demand", "equivalent_scores"])
+@pytest.mark.parametrize(
+    "name", ["reach_and_safety_counts", "programme_demand", "equivalent_scores"]
+)
 def test_sweeps_form_no_pairs(plan_of, name):
     assert "Join" not in plan_of(name)
 

@@ -56,7 +56,8 @@ def test_the_most_recent_rows_of_a_key_replace_all_others(spark, tmp_path, compa
     ]
     for batch_no, rows in enumerate(batches):
         table.merge(spark.createDataFrame(rows, schema), batch_no)
-    assert_same_rows(table.read(), [("a", 5, 1), ("a", 5, 2), ("b", 1, 7), ("c", 2, 8), ("d", 1, 9)])
+    winners = [("a", 5, 1), ("a", 5, 2), ("b", 1, 7), ("c", 2, 8), ("d", 1, 9)]
+    assert_same_rows(table.read(), winners)
     assert len(Versions(spark, str(tmp_path)).live()) <= compact_every
 
 

@@ -17,7 +17,8 @@ STREAMING_JOBS = [name for name in JOBS if name.startswith("stream_")]
 
 def cutoff_uploads(data_dir):
     headers = ["院校名称", "专业名称", "投档分"]
-    files = [f for f in made_up.read_rows(data_dir, "workbook_files") if f["file_kind"] == "cutoffs"]
+    uploads = made_up.read_rows(data_dir, "workbook_files")
+    files = [upload for upload in uploads if upload["file_kind"] == "cutoffs"]
     good = [
         {**upload, "rows": sheet.under(*headers)}
         for upload in files
@@ -105,7 +106,8 @@ def test_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path, to, mo
 
 
 @pytest.mark.parametrize("name", ["stream_cutoff_workbooks", "stream_score_histograms"])
-def test_documents_in_the_sample_tables(spark, sample_dir, name):
+def test_documents_in_the_sample_tables(spark, sample_dir, settings, name):
+    settings("spark.sql.shuffle.partitions", "16")
     assert_same_rows(JOBS[name](spark, sample_dir), expected_outcome(name, sample_dir)[0])
 
 

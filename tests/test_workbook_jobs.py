@@ -171,7 +171,7 @@ def refreshed_rows(data_dir, scratch):
         for (area, kind, track), upload, _, _ in owed:
             known = {"area_id": area, "track": track, "exam_year": int(kind == "plan")}
             for row_no, row in typed_rows(upload).items() if area == area_id else []:
-                tables[table_of[kind]].append({**known, **row, "plan_id": row_no, "listing_id": row_no})
+                tables[table_of[kind]].append(dict(known, **row, plan_id=row_no, listing_id=row_no))
         folder = made_up.write_tables(scratch / str(area_id), **tables)
         for row_no, track, _, _, *rest in defined_rows(folder, "enriched_plans"):
             yield area_id, track, row_no, *rest
@@ -208,7 +208,7 @@ def test_yearly_refresh_is_unchanged_by_a_stop_and_a_rerun(spark, awkward_dir, t
 
     refresh.yearly_refresh_from_files(spark, awkward_dir, to=to)
     first = published()
-    assert {name.removeprefix("workbooks/1/") for name in first[0] if name.startswith("workbooks/1/")} == {
+    assert plain.files_in(to.current("yearly_refresh", "workbooks", "1"), ".xlsx").keys() == {
         "院校_说明表.xlsx",
         "2024_物理_招生计划.xlsx",
         "2024_历史_招生计划.xlsx",
