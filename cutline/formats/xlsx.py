@@ -75,8 +75,8 @@ class SheetRow(NamedTuple):
     numeric: list[bool]
 
 
-def read_first_sheet(body: bytes | None) -> list[SheetRow]:
-    """The rows that hold a value on the first sheet in tab order; all of them or an error."""
+def read_first_sheet(body: bytes | None) -> Iterator[SheetRow]:
+    """The rows that hold a value on the first sheet in tab order. Damage may show at any row."""
     if not body:
         raise UnreadableWorkbook("no_body")
     if not body.startswith(b"PK"):
@@ -94,7 +94,7 @@ def read_first_sheet(body: bytes | None) -> list[SheetRow]:
                 for item in _children(package, part, "{*}sst")
             ]
             rows = _children(package, first_sheet, "{*}worksheet/{*}sheetData")
-            return list(_rows(rows, strings))
+            yield from _rows(rows, strings)
     except _DAMAGE as error:
         raise UnreadableWorkbook("damaged") from error
 

@@ -5,11 +5,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# From the first to the last character that is not Unicode white space.
 _WITHOUT_PADDING = r"(?sU)\S(?:.*\S)?"
 
 # From an opening bracket of any of four styles to the nearest closing one on the same line.

@@ -9,7 +9,7 @@ from cutline.sources.tables import read_table
 from cutline.storage import materialize
 
 # Passes within one plan share the shuffles of the cells. Then the lineage is cut.
-_PASSES_PER_PLAN = 4
+_PASSES_PER_PLAN = 2
 
 
 def school_major_effects(spark: SparkSession, data_dir: str, *, passes: int = 10) -> DataFrame:

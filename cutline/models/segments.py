@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.concurrency import run_together
 from cutline.functions.tracks import PHYSICS
 from cutline.plans.inputs import read_pool
-from cutline.session import run_together
 from cutline.storage import materialize
 
 _FEATURES = ["mean_log_rank", "mean_log_tuition", "physics_share"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cutline.operators.graph import connected_components
 from cutline.operators.ordered import sum_before, with_position, with_running
 from cutline.operators.skew import lookup
-from cutline.session import hot_key_rows, spread
+from cutline.sizing import hot_key_rows, spread
 from cutline.storage import materialize
 
 _TURN = ["student_rank", "student_id"]

@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutline.concurrency import run_together
 from cutline.operators.ordered import sum_before, with_position, with_running
 from cutline.operators.skew import lookup, pair_join
 from cutline.schemas import MARKET
-from cutline.session import run_together, spread
+from cutline.sizing import spread
 from cutline.storage import materialize
 
 BIN = "_bin"

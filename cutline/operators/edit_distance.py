@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import pair_join
-from cutline.session import spread
+from cutline.sizing import spread
 from cutline.storage import materialize
 
 MAX_EDITS = 2

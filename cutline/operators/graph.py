@@ -7,7 +7,7 @@ from cutline.operators.skew import HotKeys, find_hot_keys, lookup, split_join
 from cutline.storage import materialize
 
 # Passes within one plan share a single shuffle of the edges. Then the lineage is cut.
-_PASSES_PER_PLAN = 7
+_PASSES_PER_PLAN = 5
 _FLOW = ["src", "dst", "share"]
 
 
@@ -70,7 +70,7 @@ def page_rank(edges: DataFrame, nodes: DataFrame, passes: int, damping: float) -
     to_hub = nodes.join(outgoing, F.expr("node = src"), "left").select(node, hub, spread)
     flows = along_edges.union(to_hub).toDF(*_FLOW)
     from_hub = flows.groupBy("dst").agg(F.sum("share").alias("share")).select(hub, "dst", "share")
-    flows = materialize(flows.union(from_hub))
+    flows = materialize(flows.union(from_hub).hint("rebalance", "dst"))
 
     hot = find_hot_keys(flows, ["src"])
     amounts = nodes.sparkSession.range(1).select(hub, F.lit(1 / n_nodes)).toDF("src", "amount")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import HotKeys, find_hot_keys
-from cutline.session import task_count
+from cutline.sizing import task_count
 from cutline.storage import materialize
 
 Order = Sequence[str | Column]

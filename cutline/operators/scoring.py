@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cutline.session import spread
+from cutline.sizing import spread
 
 # Takes a JSON body ``{"data": [record, ...]}`` and a bearer token, and returns a JSON array with
 # one value per record. Spark may run a task twice, so a call should have no other effect.

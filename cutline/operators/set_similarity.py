@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import lookup, pair_join
-from cutline.session import spread
+from cutline.sizing import spread
 from cutline.storage import materialize
 
 _HASHES_PER_BAND = 5

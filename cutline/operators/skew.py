@@ -18,7 +18,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.session import broadcast_bytes, estimated_bytes, hot_key_rows, spread, task_count
+from cutline.sizing import (
+    broadcast_bytes,
+    estimated_bytes,
+    hot_key_rows,
+    input_bytes,
+    spread,
+    task_count,
+)
 
 # A table that takes less than this for each row a task may hold is too small to be worth counting.
 _BYTES_PER_ROW = 10
@@ -90,6 +97,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], other: DataFrame | None =
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark will broadcast ``df`` of its own accord."""
     return estimated_bytes(df) <= broadcast_bytes(df.sparkSession)
 
 
@@ -128,11 +136,12 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str
     ``owner`` is a left column with few rows per value. If the right side is broadcast, the result
     is partitioned by it, and grouping the pairs by their owner takes no shuffle.
     """
-    if _fits_broadcast(right):
+    spark = left.sparkSession
+    if _fits_broadcast(right) and input_bytes(right) <= broadcast_bytes(spark):
         return spread(left, owner).join(F.broadcast(right), list(keys))
     left, right, on = _tile_both(left, right, find_hot_keys(left, keys, right))
     # Spark's estimates leave out the rows that an explode adds, so it must not broadcast by them.
-    pairs = left.repartition(task_count(left.sparkSession), *on).join(right.hint("merge"), on)
+    pairs = left.repartition(task_count(spark), *on).join(right.hint("merge"), on)
     return pairs.drop(*_TILE)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.concurrency import run_together
 from cutline.functions.numbers import total
 from cutline.operators.allocation import allocate_seats
 from cutline.operators.graph import page_rank
@@ -11,7 +12,6 @@ from cutline.operators.selection import first_per_key
 from cutline.operators.skew import find_hot_keys, lookup, pair_join
 from cutline.plans.inputs import CHOICE_ORDER, read_pool
 from cutline.schemas import MARKET
-from cutline.session import run_together
 from cutline.sources.tables import read_table
 from cutline.storage import materialize
 
@@ -61,7 +61,7 @@ def seat_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = ["student_id", "pool_id"]
     wishes = materialize(first_per_key(choices.select(*pair, *CHOICE_ORDER), pair, CHOICE_ORDER))
     ranked = lookup(wishes, students.dropna(), ["student_id"], "inner")
-    seats = allocate_seats(ranked.join(programmes, "pool_id"))
+    seats = allocate_seats(lookup(ranked, programmes, ["pool_id"], "inner", count_on=wishes))
     return students.join(seats, "student_id", "left")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.functions.text import fill
 from cutline.functions.tracks import track_for
 from cutline.operators.html import html_array_row, html_reports
 from cutline.plans.inputs import with_pool_rank
@@ -35,7 +36,7 @@ def pool_html_report(
     )
     with to.release("pool_html_report") as folder:
         reports = write_table(reports.drop("headers"), child(folder, "rows"))
-        files = reports.withColumn("file_name", F.format_string("%d/%d.html", "area_id", "file_id"))
+        files = reports.withColumn("file_name", fill("{}/{}.html", "area_id", "file_id"))
         write_files(files, child(folder, "reports"), [], F.col("html"))
     return reports
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.concurrency import run_together
 from cutline.plans.enrichment import (
     CUTOFF_COLUMNS,
     ENRICHED_PLAN_WORKBOOK,
@@ -24,7 +25,6 @@ from cutline.plans.schools import (
 from cutline.plans.score_pages import SCRAPED_SCORES_TABLE, write_scraped_scores
 from cutline.plans.uploads import check_deliveries, delivered_sheets
 from cutline.schemas import MARKET
-from cutline.session import run_together
 from cutline.sinks.destination import Destination
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.workbooks import upload_rows

@@ -1,16 +1,9 @@
-"""Building a Spark session, and what the jobs ask of it."""
+"""Building a Spark session for the jobs."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-HOT_KEY_ROWS = "spark.cutline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-_BYTES_PER_COSTLY_TASK = 1 << 20
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,62 +20,3 @@ def build_session(
     """Return a session with the recommended settings. Results do not depend on them."""
     config = {**_SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
-
-
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks in a stage that uses the whole cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which one key's work is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The size up to which the session broadcasts a side of a join; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark's planner assumes for ``df``, from the sizes of the files it reads.
-
-    No job is run. Filters do not lower the figure, and a join counts as if all rows matched.
-    """
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(df: DataFrame, *by: str | Column) -> DataFrame:
-    """Partition rows whose cost lies in what is done with them rather than in their size.
-
-    Left to itself, Spark would pack a few megabytes of workbooks or requests into a single task.
-    """
-    spark = df.sparkSession
-    tasks, cores = task_count(spark), spark.sparkContext.defaultParallelism
-    if tasks > cores and not df.isStreaming:
-        tasks = min(tasks, max(cores, _input_bytes(df) // _BYTES_PER_COSTLY_TASK))
-    return df.repartition(tasks, *by)
-
-
-def _input_bytes(df: DataFrame) -> int:
-    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
-
-
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once, so that small ones do not leave the cluster idle.
-
-    Returns their results in order. If a step fails, the others still end before the error is
-    raised.
-    """
-
-    def in_session(step: Callable[[], Any]) -> Any:
-        # A new thread has no active session, and Spark finds some settings only through that.
-        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        return step()
-
-    with ThreadPoolExecutor(len(steps)) as threads:
-        inherit = inheritable_thread_target(spark)
-        futures = [threads.submit(inherit(in_session), step) for step in steps]
-    return [future.result() for future in futures]

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutline.session import run_together
+from cutline.concurrency import run_together
 from cutline.sinks.database import CatalogDatabase, Database, JdbcDatabase
 from cutline.sinks.versions import Versions
 from cutline.storage import child, fresh_folder, unique_token

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cutline.operators.ordered import Order
-from cutline.session import spread
+from cutline.sizing import spread
 from cutline.storage import child, qualified, unique_token, write_table
 
 Assembler = Callable[[Iterable[bytes]], bytes]

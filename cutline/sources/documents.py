@@ -8,7 +8,6 @@ first and fetch the bodies afterwards, so the choosing never moves bodies around
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cutline.schemas import TABLES
-from cutline.session import spread
+from cutline.sizing import spread
 from cutline.sources.tables import require_columns, table_uri
 from cutline.storage import child, exists
 
@@ -84,10 +83,10 @@ def read_files(spark: SparkSession, uri: str, pattern: str) -> DataFrame:
 
 def decode_bodies(
     documents: DataFrame,
-    decode: Callable[[bytes | None], Iterable[dict[str, Any]]],
+    decode: Callable[[bytes | None], Iterable[pa.RecordBatch]],
     fields: pa.Schema,
 ) -> DataFrame:
-    """Replace ``body`` by ``fields``, with one row for each record that ``decode`` yields.
+    """Replace ``body`` by ``fields``, with a row for each one-row batch that ``decode`` gives.
 
     Decoding costs far more than moving the bytes, so the documents are first dealt out evenly.
     """
@@ -98,8 +97,7 @@ def decode_bodies(
         for batch in batches:
             known = batch.select(kept)
             for index, body in enumerate(batch["body"]):
-                for record in decode(body.as_py()):
-                    decoded = pa.RecordBatch.from_pylist([record], fields)
+                for decoded in decode(body.as_py()):
                     columns = known.slice(index, 1).columns + decoded.columns
                     yield pa.record_batch(columns, names=kept + fields.names)
 

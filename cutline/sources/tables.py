@@ -9,6 +9,9 @@ from cutline.storage import child
 
 DEFAULT_BATCH_BYTES = 1 << 30
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 def require_columns(df: DataFrame, names: Iterable[str], what: str) -> DataFrame:
     """Return ``df``, or fail before any work is done, naming every column that it lacks."""
@@ -34,6 +37,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """A table's files as they arrive, in micro-batches of about ``batch_bytes`` at most."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(TABLES[name])
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
     # As a glob, the path may be a single file, which the file source would otherwise refuse.
     return reader.parquet(child(data_dir, f"{{{name}.parquet}}"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from cutline.session import spread
+from cutline.sizing import spread
 
 Fetcher = Callable[[str], bytes]
 

@@ -4,8 +4,8 @@ A workbook cannot be split, so one task unpacks it into *sheet chunks* of plain
 Matching headers, typing cells and judging the file are DataFrame operations on the chunks.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,16 +33,22 @@ _CHUNK_FIELDS = pa.schema(
 )
 
 
-def _chunks_of(body: bytes | None) -> Iterator[dict[str, Any]]:
+def _chunks_of(body: bytes | None) -> list[pa.RecordBatch]:
+    """All chunks or, if the file is damaged anywhere, none. They are held as compact Arrow data."""
+
+    def chunk(**fields: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"headers": [], "rows": [], **fields}], _CHUNK_FIELDS)
+
     try:
         rows = read_first_sheet(body)
+        top = list(islice(rows, 1))
+        headers = top.pop().cells if top and top[0].row_no == 1 else []
+        rows, chunks = chain(top, rows), []
+        while (some := list(islice(rows, _ROWS_PER_CHUNK))) or not chunks:
+            chunks.append(chunk(headers=headers, is_first_chunk=not chunks, rows=some))
+        return chunks
     except UnreadableWorkbook as problem:
-        yield {"problem": str(problem), "headers": [], "is_first_chunk": True, "rows": []}
-        return
-    headers = rows.pop(0).cells if rows and rows[0].row_no == 1 else []
-    for start in range(0, max(len(rows), 1), _ROWS_PER_CHUNK):
-        chunk = rows[start : start + _ROWS_PER_CHUNK]
-        yield {"headers": headers, "is_first_chunk": start == 0, "rows": chunk}
+        return [chunk(problem=str(problem), is_first_chunk=True)]
 
 
 def read_sheets(workbooks: DataFrame) -> DataFrame:

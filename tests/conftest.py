@@ -4,10 +4,14 @@ from pathlib import Path
 import pytest
 
 from cutline.schemas import TABLES
-from cutline.session import HOT_KEY_ROWS, build_session
+from cutline.session import build_session
 from cutline.sinks.destination import Destination
+from cutline.sizing import HOT_KEY_ROWS
 from tests import made_up
 
+# The tests are many short jobs, which run faster without the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",

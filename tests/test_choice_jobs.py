@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cutline.plans import choices
-from cutline.session import HOT_KEY_ROWS
+from cutline.sizing import HOT_KEY_ROWS
 from tests import made_up, plain
 from tests.comparison import assert_same_rows
 

@@ -58,7 +58,7 @@ def test_every_way_of_storing_a_cell_is_read():
         "<si><r><rPr><b/></rPr><t> a</t></r><r><t>b_x000D_</t></r><rPh><t>hint</t></rPh></si>"
         "<si><t>N/A</t></si>",
     )
-    assert read_first_sheet(body) == [
+    assert list(read_first_sheet(body)) == [
         (1, ["985", None, " ab\r"], [True, False, False]),
         (7, [None, "00", "x"], [False, False, False]),
         (8, [None] * 26 + ["2.5"], [False] * 26 + [True]),
@@ -80,7 +80,7 @@ def test_every_way_of_storing_a_cell_is_read():
 )
 def test_unreadable_workbooks_say_why(body, reason):
     with pytest.raises(UnreadableWorkbook, match=reason):
-        read_first_sheet(body)
+        list(read_first_sheet(body))
 
 
 @given(st.lists(st.text() | st.sampled_from(["_x0041_", "_x005F", "_", "\r"])).map("".join))

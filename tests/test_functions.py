@@ -3,6 +3,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cutline.formats.html_table import WHITE_SPACE
 from cutline.functions import labels, numbers, text, times, tracks
 
 CASES = [
@@ -25,7 +26,7 @@ CASES = [
     ),
     (
         text.strip_text,
-        {"a \nb".join([text.WHITE_SPACE] * 2): "a \nb", "\x1ca": "\x1ca", " ": "", None: None},
+        {"a \nb".join([WHITE_SPACE] * 2): "a \nb", "\x1ca": "\x1ca", " ": "", None: None},
     ),
     (text.escape_markup, {"a<b>&amp;'\"": "a&lt;b&gt;&amp;amp;'\"", None: None}),
     (text.file_name_part, {"../a\\b\x00": ".._a_b_", "😀" * 41: "😀" * 40, None: ""}),

@@ -16,7 +16,7 @@ from cutline.operators.edit_distance import close_names
 from cutline.operators.graph import connected_components
 from cutline.operators.medians import median_per_key
 from cutline.operators.set_similarity import similar_sets
-from cutline.session import task_count
+from cutline.sizing import task_count
 from tests import plain
 from tests.comparison import assert_same_rows, rows_of
 

@@ -1,6 +1,8 @@
 """The streaming jobs with shuffled deliveries, many batches, and stops at the worst moments."""
 
+import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -63,13 +65,14 @@ def expected_outcome(name, data_dir):
 
 
 def deliver(source_dir, data_dir, parts):
-    """Add some of the four parts into which each table is dealt at random."""
+    """Add some of the four parts into which each table is dealt, each a month older."""
     for table in STREAMED_TABLES:
         rows = made_up.read_rows(source_dir, table)
         random.Random(3).shuffle(rows)
         for part in parts:
             path = Path(data_dir, f"{table}.parquet", f"{part}.parquet")
             made_up.write_rows(path, table, rows[part::4])
+            os.utime(path, (0, (made_up.START - timedelta(days=30 * part)).timestamp()))
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
