@@ -1,5 +1,6 @@
 """Running a stream until it has caught up with its input."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -49,7 +51,7 @@ def catch_up(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch)
     writer = writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _STARTING, _state_on_disk(spark):
         query = writer.start(checkpointLocation=child(folder, "progress"))
     try:
         query.awaitTermination()

@@ -9,8 +9,8 @@ from cutline.sinks.destination import Destination
 from cutline.sizing import HOT_KEY_ROWS
 from tests import made_up
 
-# The tests are many short jobs, which run faster without the optimising compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Send small tables down the paths of large ones: no broadcasts, and many hot keys.
+AS_IF_LARGE = {HOT_KEY_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="session")
@@ -22,10 +22,12 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "shared"),
@@ -54,9 +56,8 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Send small tables down the paths of large ones: no broadcasts, and many hot keys."""
-    settings(HOT_KEY_ROWS, "8")
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in AS_IF_LARGE.items():
+        settings(key, value)
 
 
 @pytest.fixture(params=["small", "large"])

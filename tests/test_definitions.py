@@ -1,27 +1,51 @@
-"""Every job that has a SQL definition returns exactly its rows."""
+"""Every job that has a SQL definition returns exactly its rows, and no job minds empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cutline.definitions import has_definition
 from cutline.jobs import JOBS
 from tests.comparison import assert_matches_definition
+from tests.conftest import AS_IF_LARGE
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 SELF_CONTAINED = [name for name in JOBS if name != "remote_model_analysis"]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_definition(JOBS[name](spark, sample_dir), sample_dir, name)
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Start the selected jobs side by side, since one small job alone leaves most cores idle."""
+    setups = {
+        "sample": (sample_dir, {}),
+        "awkward": (awkward_dir, {}),
+        "awkward_as_if_large": (awkward_dir, AS_IF_LARGE),
+        "empty": (empty_dir, {}),
+    }
+
+    def run(name, setup):
+        data_dir, settings = setups[setup]
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return JOBS[name](session, data_dir).toArrow(), data_dir
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    threads = ThreadPoolExecutor(5)
+    yield {(case["name"], case["setup"]): threads.submit(run, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("setup", ["sample", "awkward", "awkward_as_if_large"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
-    result = JOBS[name](spark, awkward_dir).toArrow()
+def test_rows_match_the_definition(runs, name, setup):
+    result, data_dir = runs[name, setup].result()
     assert result.num_rows > 0
-    assert_matches_definition(result, awkward_dir, name)
+    assert_matches_definition(result, data_dir, name)
 
 
+@pytest.mark.parametrize("setup", ["empty"])
 @pytest.mark.parametrize("name", SELF_CONTAINED)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(runs, name, setup):
+    result, _ = runs[name, setup].result()
+    assert result.num_rows == 0
