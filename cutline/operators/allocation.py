@@ -25,7 +25,10 @@ _CLAIM = ["contest", *_TURN, *_PREFERENCE, "pool_id", "seats"]
 _SEAT = ["student_id", "pool_id", "choice_no"]
 
 # A pass that leaves more than this share of the claims open has met a long chain of displacements.
+# The head of the queue is then served directly, in ever longer stretches up to this many times the
+# usual size of a task.
 _STALLED_SHARE = 0.9
+_LONGEST_HEAD = 16
 
 
 def allocate_seats(claims: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def allocate_seats(claims: DataFrame) -> DataFrame:
     """
     limit = hot_key_rows(claims.sparkSession)
     claims = materialize(_with_contests(materialize(claims)).select(*_CLAIM))
-    taken, n_before = [], float("inf")
+    taken, n_before, head = [], float("inf"), limit
     while True:
         large = materialize(claims.groupBy("contest").count().where(F.col("count") > limit))
         taken.append(_served_in_turn(claims.join(large, "contest", "left_anti")))
@@ -46,8 +49,8 @@ def allocate_seats(claims: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, [seats.select(*_SEAT) for seats in taken])
         claims = claims.join(large, "contest", "left_semi")
         if n_open > _STALLED_SHARE * n_before:
-            certain = _served_in_turn(_head_of_queue(claims, limit))
-            n_before = float("inf")
+            certain = _served_in_turn(_head_of_queue(claims, head))
+            n_before, head = float("inf"), min(2 * head, _LONGEST_HEAD * limit)
         else:
             claims = _without_lost_claims(claims)
             certain = claims.where("is_sure AND is_best")

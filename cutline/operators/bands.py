@@ -17,7 +17,7 @@ from cutline.concurrency import run_together
 from cutline.operators.ordered import sum_before, with_position, with_running
 from cutline.operators.skew import lookup, pair_join
 from cutline.schemas import MARKET
-from cutline.sizing import spread
+from cutline.sizing import spread_if_small
 from cutline.storage import materialize
 
 BIN = "_bin"
@@ -162,7 +162,7 @@ def with_neighbours(
     )
     spark = probes.sparkSession
     probes, blocks = run_together(spark, partial(materialize, probes), partial(materialize, blocks))
-    probes = spread(probes, probe_id)
+    probes = spread_if_small(probes, probe_id)
     for name, start in starts.items():
         first = F.greatest(start, F.lit(0))
         offset, count = first % length, start + length - first

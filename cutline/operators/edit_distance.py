@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import pair_join
-from cutline.sizing import spread
+from cutline.sizing import spread_if_small
 from cutline.storage import materialize
 
 MAX_EDITS = 2
@@ -34,7 +34,7 @@ def close_names(typed: DataFrame, listed: DataFrame) -> DataFrame:
     Each input is one column of distinct names, and the two columns are named differently.
     """
     (typed_name,), (listed_name,) = typed.columns, listed.columns
-    typed = spread(typed, typed_name)
+    typed = spread_if_small(typed, typed_name)
     index = materialize(_keys(listed, [(0, 0)]))
     candidates = pair_join(_keys(typed, _GROWTHS), index, ["_segments"], typed_name)
     distance = F.levenshtein(typed_name, listed_name, MAX_EDITS)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cutline.sizing import spread
+from cutline.sizing import spread_if_small
 
 # Takes a JSON body ``{"data": [record, ...]}`` and a bearer token, and returns a JSON array with
 # one value per record. Spark may run a task twice, so a call should have no other effect.
@@ -42,4 +42,4 @@ def score_batches(
                 yield rows.append_column("reply", pa.array(replies, pa.string()))
 
     schema = StructType([*df.schema, StructField("reply", StringType())])
-    return spread(df, *df.columns).mapInArrow(score, schema)
+    return spread_if_small(df, *df.columns).mapInArrow(score, schema)

@@ -16,8 +16,7 @@ from cutline.storage import child, materialize, write_table
 
 
 def _pool_sheets(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    wanted = (F.col("file_kind") == "pool") & (F.col("track") == track_for(group))
-    return current_sheets(spark, data_dir, wanted).where(F.col("problem").isNull())
+    return current_sheets(spark, data_dir, "pool", track_for(group)).where(F.isnull("problem"))
 
 
 def pool_html_report(

@@ -1,5 +1,7 @@
 """Inspecting and loading the workbooks that areas upload."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,8 @@ from cutline.storage import child, materialize, write_table
 DELIVERY = ["area_id", "file_kind", "track"]
 
 _BOTH_TRACKS = "both"
-_EXPECTED_DELIVERIES = [
-    ("plan", _BOTH_TRACKS),
-    *[(kind, track) for kind in ("schools", "cutoffs", "ranks") for track in TRACKS],
-]
+_PER_TRACK_KINDS = ("schools", "cutoffs", "ranks")
+_EXPECTED_DELIVERIES = [("plan", _BOTH_TRACKS), *product(_PER_TRACK_KINDS, TRACKS)]
 _CODE_HEADERS = [HEADERS["school_code"], HEADERS["major_code"]]
 
 
@@ -84,7 +84,7 @@ def delivered_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     deliveries = uploads.select("area_id").distinct().select("area_id", F.inline(F.array(*owed)))
     chosen = deliveries.join(newest, DELIVERY, "left").drop("uploaded_at")
-    return read_sheets(UPLOADS.with_bodies(chosen, data_dir))
+    return read_sheets(UPLOADS.with_bodies(chosen, data_dir, "plan", *_PER_TRACK_KINDS))
 
 
 def check_deliveries(sheets: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def plan_workbook_load(
     to = to or Destination(spark)
     headers = UPLOAD_HEADERS["plan"]
     numbers = number_columns(list(headers))
-    sheets = materialize(current_sheets(spark, data_dir, F.col("file_kind") == "plan"))
+    sheets = materialize(current_sheets(spark, data_dir, "plan"))
     texts = sheet_rows(sheets, headers)
     unparsable = (
         texts.withColumns({name: F.when(numbers[name].isNull(), F.col(name)) for name in numbers})

@@ -21,7 +21,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which the session broadcasts a side of a join; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _sql_settings(spark).autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -48,3 +48,16 @@ def spread(df: DataFrame, *by: str | Column) -> DataFrame:
     if tasks > cores and not df.isStreaming:
         tasks = min(tasks, max(cores, input_bytes(df) // _BYTES_PER_COSTLY_TASK))
     return df.repartition(tasks, *by)
+
+
+def spread_if_small(df: DataFrame, *by: str | Column) -> DataFrame:
+    """Like ``spread``, but with no shuffle if the scan alone gives every core a task."""
+    spark = df.sparkSession
+    split_bytes = _sql_settings(spark).filesMaxPartitionBytes()
+    enough = split_bytes * spark.sparkContext.defaultParallelism
+    return df if not df.isStreaming and input_bytes(df) >= enough else spread(df, *by)
+
+
+def _sql_settings(spark: SparkSession):
+    """The session's settings with sizes such as ``10MB`` already turned into numbers."""
+    return spark._jsparkSession.sessionState().conf()

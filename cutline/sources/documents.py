@@ -6,17 +6,17 @@ A document table comes in one of two forms. *Packed*, the Parquet table has a ``
 first and fetch the bodies afterwards, so the choosing never moves bodies around.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cutline.schemas import TABLES
-from cutline.sizing import spread
+from cutline.sizing import spread_if_small
 from cutline.sources.tables import require_columns, table_uri
 from cutline.storage import child, exists
 
@@ -38,23 +38,23 @@ class DocumentTable:
         table = spark.read.parquet(table_uri(data_dir, self.name))
         return require_columns(table, columns, self.name).select(*columns)
 
-    def with_bodies(self, chosen: DataFrame, data_dir: str) -> DataFrame:
-        """Add ``body`` to catalogue rows; null where the file is absent or empty."""
-        keys = [self.id_column, self.kind_column]
-        return chosen.join(self._bodies(chosen.sparkSession, data_dir), keys, "left")
+    def with_bodies(self, chosen: DataFrame, data_dir: str, *kinds: str) -> DataFrame:
+        """Add ``body`` to catalogue rows; null where the file is absent or empty.
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All documents with their bodies. A filter on the kind reaches the scan."""
-        table = spark.read.parquet(table_uri(data_dir, self.name))
+        If the rows are known to be of certain ``kinds``, no other bodies are read.
+        """
+        bodies = self._of_kinds(self._bodies(chosen.sparkSession, data_dir), kinds)
+        return chosen.join(bodies.drop(self.kind_column), self.id_column, "left")
+
+    def read(self, spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+        """The documents of the given ``kinds``, or all of them, with their bodies."""
+        table = self._of_kinds(spark.read.parquet(table_uri(data_dir, self.name)), kinds)
         if "body" not in table.columns:
-            table = self.with_bodies(table, data_dir)
+            table = self.with_bodies(table, data_dir, *kinds)
         return require_columns(table, TABLES[self.name].fieldNames(), self.name)
 
-    def loose_file_name(self) -> Column:
-        """The path of a document's raw file below the table's folder."""
-        template = f"{self.kind_column}=%s/%d.{self.suffix}"
-        kind = F.replace(F.url_encode(self.kind_column), F.lit("+"), F.lit("%20"))
-        return F.format_string(template, kind, self.id_column)
+    def _of_kinds(self, documents: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        return documents.where(F.col(self.kind_column).isin(*kinds)) if kinds else documents
 
     def _bodies(self, spark: SparkSession, data_dir: str) -> DataFrame:
         table = spark.read.parquet(table_uri(data_dir, self.name))
@@ -88,7 +88,7 @@ def decode_bodies(
 ) -> DataFrame:
     """Replace ``body`` by ``fields``, with a row for each one-row batch that ``decode`` gives.
 
-    Decoding costs far more than moving the bytes, so the documents are first dealt out evenly.
+    Decoding costs far more than moving the bytes, so a small input is first dealt out evenly.
     """
     kept = [name for name in documents.columns if name != "body"]
     schema = StructType([*(documents.schema[name] for name in kept), *from_arrow_schema(fields)])
@@ -101,4 +101,4 @@ def decode_bodies(
                     columns = known.slice(index, 1).columns + decoded.columns
                     yield pa.record_batch(columns, names=kept + fields.names)
 
-    return spread(documents, *kept).mapInArrow(decode_batches, schema)
+    return spread_if_small(documents, *kept).mapInArrow(decode_batches, schema)

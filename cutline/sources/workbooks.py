@@ -60,10 +60,15 @@ def read_sheets(workbooks: DataFrame) -> DataFrame:
     return decode_bodies(workbooks, _chunks_of, _CHUNK_FIELDS)
 
 
-def current_sheets(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    """The sheet chunks of each file name's latest upload, if that upload is ``wanted``."""
+def current_sheets(
+    spark: SparkSession, data_dir: str, kind: str, track: str | None = None
+) -> DataFrame:
+    """The sheet chunks of each file name's latest upload, if it is of this kind and track."""
     current = latest_per_key(UPLOADS.catalogue(spark, data_dir), ["file_name"], UPLOAD_ORDER)
-    return read_sheets(UPLOADS.with_bodies(current.where(wanted), data_dir))
+    wanted = current.where(F.col("file_kind") == kind)
+    if track:
+        wanted = wanted.where(F.col("track") == track)
+    return read_sheets(UPLOADS.with_bodies(wanted, data_dir, kind))
 
 
 def file_columns(sheets: DataFrame) -> list[str]:

@@ -44,7 +44,10 @@ _SESSIONS = (
 def stream_requests(
     spark: SparkSession, data_dir: str, batch_bytes: int, *columns: str
 ) -> DataFrame:
-    """``request_id`` and ``columns`` of each request, the first time that it is delivered."""
+    """``request_id`` and ``columns`` of each request, the first time that it is delivered.
+
+    All copies of a request meet in one task, but never more of them than one batch holds.
+    """
     requests = with_track(stream_table(spark, data_dir, "student_requests", batch_bytes))
     return requests.select("request_id", *columns).dropDuplicates(["request_id"])
 

@@ -51,3 +51,9 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("subject_choice_coverage")
     assert "EqualTo(plan_type,非定向)" in plan
     assert "note" not in re.search("ReadSchema.*", plan)[0]
+
+
+def test_pages_are_decoded_where_they_are_read_once_the_scan_is_wide_enough(plan_of, settings):
+    assert "Exchange" in plan_of("score_page_audit")
+    settings("spark.sql.files.maxPartitionBytes", "4096")
+    assert "Exchange" not in plan_of("score_page_audit")

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -12,7 +13,7 @@ from cutline.sinks.tables import AppendTable, KeyedTable
 from cutline.sinks.versions import Versions
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.workbooks import read_workbooks
-from cutline.storage import scratch_folder, unique_token, write_table
+from cutline.storage import scratch_folder, shared_folder, unique_token, write_table
 from tests import made_up, plain
 from tests.comparison import assert_matches_definition, assert_same_rows
 
@@ -37,6 +38,13 @@ def test_a_scratch_folder_is_removed_after_use(spark):
     assert not Path(folder).exists()
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     for batch_no in (0, 1, 1):
