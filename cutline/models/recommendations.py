@@ -7,7 +7,7 @@ those popular in it. A student's score for a major is the sum over the cues on t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.operators.ordered import sum_after, sum_before, with_position, with_running
+from cutline.operators.ordered import sum_after, sum_before, with_overall_position, with_running
 from cutline.operators.selection import first_per_key, top_per_key
 from cutline.operators.skew import lookup, pair_join
 from cutline.plans.choices import read_chosen
@@ -95,8 +95,8 @@ def _cued(known: DataFrame) -> DataFrame:
 
 def _most_popular(known: DataFrame, k: int) -> DataFrame:
     """Enough of the most listed majors that ``k`` are left when a student's own are taken out."""
-    counts = materialize(known.groupBy("major_name").count())
-    chart = with_position(counts, [], [-F.col("count"), "major_name"], "popularity")
+    counts = known.groupBy("major_name").count()
+    chart = with_overall_position(counts, [-F.col("count"), "major_name"], "popularity")
     last = F.col("place") + k + 1
     places = F.sequence(F.when(F.col("place") == 0, 1).otherwise(last), last)
     wanted = known.select("student_id", F.explode(places).alias("popularity"))

@@ -1,6 +1,6 @@
 """Connected components and PageRank over edge tables with the columns ``src`` and ``dst``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import HotKeys, find_hot_keys, lookup, split_join
@@ -59,22 +59,24 @@ def page_rank(edges: DataFrame, nodes: DataFrame, passes: int, damping: float) -
     What is spread evenly is kept once, at an extra *hub* node that stands for the amount every node
     has on top of its own. A pass is then just a join and a sum, with no total to wait for.
     """
+    if passes < 1:
+        raise ValueError("passes must be at least 1")
     n_nodes = max(nodes.count(), 1)
-    hub = _address(F.lit(None).cast(nodes.schema["node"].dataType))
-    node = _address(F.col("node"))
+    # Ids are wrapped in arrays, so that the hub's null id joins like any other.
+    node, hub = F.array("node"), F.array(F.lit(None).cast(nodes.schema["node"].dataType))
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     along_edges = lookup(edges, outgoing, ["src"]).select(
-        _address(F.col("src")), _address(F.col("dst")), damping * F.expr("weight / outgoing")
+        F.array("src"), F.array("dst"), damping * F.expr("weight / outgoing")
     )
-    spread = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping) / n_nodes
-    to_hub = nodes.join(outgoing, F.expr("node = src"), "left").select(node, hub, spread)
+    unspent = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping) / n_nodes
+    to_hub = nodes.join(outgoing, F.expr("node = src"), "left").select(node, hub, unspent)
     flows = along_edges.union(to_hub).toDF(*_FLOW)
     from_hub = flows.groupBy("dst").agg(F.sum("share").alias("share")).select(hub, "dst", "share")
     flows = materialize(flows.union(from_hub).hint("rebalance", "dst"))
 
     hot = find_hot_keys(flows, ["src"])
-    amounts = nodes.sparkSession.range(1).select(hub, F.lit(1 / n_nodes)).toDF("src", "amount")
-    for done in range(1, passes + 1):
+    amounts = _hand_on(flows.where(F.col("src") == hub).withColumn("amount", F.lit(1 / n_nodes)))
+    for done in range(2, passes + 1):
         amounts = _hand_on(split_join(flows, amounts, hot))
         if done % _PASSES_PER_PLAN == 0 or done == passes:
             amounts = materialize(amounts)
@@ -83,10 +85,5 @@ def page_rank(edges: DataFrame, nodes: DataFrame, passes: int, damping: float) -
     return scores.selectExpr("src[0] AS node", "amount AS score")
 
 
-def _address(node: Column) -> Column:
-    """Wrapped in an array, the hub's null id joins like any other."""
-    return F.array(F.when(node.isNotNull(), node))
-
-
 def _hand_on(flows: DataFrame) -> DataFrame:
     return flows.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(amount * share) AS amount"))

@@ -7,6 +7,7 @@ folded in.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,8 +70,6 @@ def with_running(
     counted first, unless the caller has shown more cheaply that all of them are ``bounded``.
     """
     hot = HotKeys(keys) if bounded else find_hot_keys(df, keys)
-    if hot and not keys:
-        return _running_in_slices(df, keys, order, columns)
     ordinary = hot.without(df).withColumns(
         {
             name: column.combine(_over(column, column.value, keys, order), F.lit(None))
@@ -90,6 +89,25 @@ def with_position(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def with_overall_position(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's position in the whole table, from 1, as the bigint column ``name``."""
+    sliced = _in_slices(df, order)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    start = F.lit(list(starts))[F.col("_slice")].cast("bigint")
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    return sliced.withColumn(name, start + within).drop("_slice")
+
+
+def _in_slices(df: DataFrame, order: Order) -> DataFrame:
+    """Add ``_slice``, which cuts the ordered rows into one stretch per task.
+
+    Spark picks range bounds anew at each evaluation, so the slices are stored before use.
+    """
+    ranges = df.repartitionByRange(task_count(df.sparkSession), *order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def _over(column: Running, value: Column, keys: Sequence[str], order: Order) -> Column:
     return column.aggregate(value).over(_earlier_rows(keys, order, column.backward))
 
@@ -103,12 +121,7 @@ def _earlier_rows(keys: Sequence[str], order: Order, backward: bool) -> WindowSp
 def _running_in_slices(
     df: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
 ) -> DataFrame:
-    # Spark picks range bounds anew at each evaluation, so the slices are stored before use.
-    sliced = materialize(
-        df.repartitionByRange(task_count(df.sparkSession), *keys, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
+    sliced = _in_slices(df, [*keys, *order])
     piece = F.struct(*keys, "_slice").alias("_piece")
     totals = sliced.groupBy(*keys, "_slice").agg(
         *[column.aggregate(column.value).alias(name) for name, column in columns.items()]

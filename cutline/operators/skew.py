@@ -32,11 +32,6 @@ _BYTES_PER_ROW = 10
 _TILE = ["_left_part", "_right_part"]
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """With no keys, the whole table is one group."""
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``keys`` that are too heavy for one task. False if there are none.
@@ -65,7 +60,7 @@ class HotKeys:
         return self._join(df, "left").fillna(1, ["_left_parts", "_right_parts"])
 
     def _join(self, df: DataFrame, how: str) -> DataFrame:
-        hashed = df.withColumn("_key", _key_hash(self.keys))
+        hashed = df.withColumn("_key", F.xxhash64(*self.keys))
         return hashed.join(F.broadcast(self.splits), "_key", how).drop("_key")
 
 
@@ -75,7 +70,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], other: DataFrame | None =
     limit, tasks = hot_key_rows(spark), task_count(spark)
     if other is None and estimated_bytes(df) <= limit * _BYTES_PER_ROW:
         return HotKeys(keys)
-    key = _key_hash(keys).alias("_key")
+    key = F.xxhash64(*keys).alias("_key")
     rows = df.select(key, F.lit(True).alias("is_left"))
     if other is not None:
         rows = rows.union(other.select(key, F.lit(False)))
@@ -155,7 +150,7 @@ def _tile_both(
     left: DataFrame, right: DataFrame, hot: HotKeys
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with their hot keys salted, and the columns to join them on."""
-    if any(left.schema[key].dataType != right.schema[key].dataType for key in hot.keys):
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in hot.keys):
         raise TypeError(f"join keys {list(hot.keys)} need the same types on both sides")
     if not hot:
         return left, right, list(hot.keys)
@@ -165,9 +160,10 @@ def _tile_both(
 
 def _tile(df: DataFrame, hot: HotKeys, own: str, other: str) -> DataFrame:
     """Put each row in one part of its own side, and copy it to every part of the other side."""
-    # Unlike a random number, this salt is the same when a lost task runs again. The partition id
-    # keeps rows that are exact copies as widely spread as they came in.
-    salt = F.xxhash64(F.spark_partition_id(), *df.columns)
+    # The salt must be the same when a lost task runs again, which rules out random numbers and
+    # floating-point sums. The partition id keeps exact copies as widely spread as they came in.
+    stable = [name for name, kind in df.dtypes if kind not in ("float", "double")]
+    salt = F.xxhash64(F.spark_partition_id(), *stable)
     return hot.with_parts(df).select(
         *df.columns,
         F.pmod(salt, F.col(f"{own}_parts")).alias(f"{own}_part"),

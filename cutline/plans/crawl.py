@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.operators.ordered import with_position
+from cutline.operators.ordered import with_overall_position
 from cutline.operators.selection import latest_per_key
 from cutline.schemas import TABLES
 from cutline.sinks.destination import Destination
@@ -31,7 +31,7 @@ def score_page_fetch(
     last_id = crawl.agg(F.max("page_id")).first()[0] or 0
     fingerprinted = crawl.withColumn("last_digest", F.sha2("body", 256)).drop("body")
     urls = latest_per_key(fingerprinted, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
-    numbered = with_position(materialize(urls), [], ["url"], "page_id")
+    numbered = with_overall_position(urls, ["url"], "page_id")
     numbered = numbered.withColumn("page_id", F.col("page_id") + last_id)
     replies = materialize(fetch_pages(numbered, fetch))
     replies.select(*columns).write.mode("append").parquet(stored_crawl)

@@ -9,8 +9,8 @@ from cutline.plans.enrichment import PLAN_TABLES, eligible_plans, plan_tables, s
 from cutline.schemas import PROGRAMME_COLUMNS, TABLES, UPLOAD_HEADERS, headers_of
 from cutline.sinks.destination import Destination
 from cutline.sinks.workbooks import book_number, write_workbooks
+from cutline.sources.folders import read_workbooks
 from cutline.sources.tables import read_table
-from cutline.sources.workbooks import read_workbooks
 
 _PLAN_IDS = ["plan_id", "area_id", "exam_year"]
 _TABLE_COLUMNS = [*_PLAN_IDS, *PROGRAMME_COLUMNS, "note", "seats"]

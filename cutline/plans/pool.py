@@ -24,7 +24,8 @@ _MERGE_COLUMNS = "origin string, update_id bigint, changed_at timestamp, withdra
 def scan_track(spark: SparkSession, store: Destination, group: str) -> DataFrame:
     """The published pool of a subject group. Only its track's folder is read."""
     track = track_for(group)
-    pool = spark.read.schema(_TYPED_POOL_SCHEMA).parquet(store.current("pool", "rows"))
+    folder = store.current("pool_store_by_track", "rows")
+    pool = spark.read.schema(_TYPED_POOL_SCHEMA).parquet(folder)
     return pool.where(F.col("track") == track).select(*_TYPED_POOL_COLUMNS)
 
 
@@ -37,7 +38,7 @@ def pool_store_by_track(
     """
     track_for(group)
     to = to or Destination(spark)
-    with to.release("pool") as folder:
+    with to.release("pool_store_by_track") as folder:
         pool = read_pool(spark, data_dir).select(*_TYPED_POOL_COLUMNS)
         pool.write.partitionBy("track").parquet(child(folder, "rows"))
     return scan_track(spark, to, group)

@@ -43,7 +43,7 @@ def yearly_refresh_from_files(
     after every file is written, so the job can simply be run again after a stop.
     """
     to = to or Destination(spark)
-    with to.release("yearly_refresh") as folder:
+    with to.release("yearly_refresh_from_files") as folder:
         scores, (schools, enriched) = run_together(
             spark,
             lambda: write_scraped_scores(spark, data_dir, child(folder, "scores")),

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cutline.functions.tracks import TRACKS
 from cutline.operators.selection import latest_per_key
-from cutline.schemas import HEADERS, UPLOAD_HEADERS
+from cutline.schemas import CODE_HEADERS, UPLOAD_HEADERS
 from cutline.sinks.destination import Destination
 from cutline.sources.documents import UPLOADS
 from cutline.sources.workbooks import (
     UPLOAD_ORDER,
+    column_types,
     current_sheets,
     lacking_headers,
     number_columns,
@@ -28,7 +29,6 @@ DELIVERY = ["area_id", "file_kind", "track"]
 _BOTH_TRACKS = "both"
 _PER_TRACK_KINDS = ("schools", "cutoffs", "ranks")
 _EXPECTED_DELIVERIES = [("plan", _BOTH_TRACKS), *product(_PER_TRACK_KINDS, TRACKS)]
-_CODE_HEADERS = [HEADERS["school_code"], HEADERS["major_code"]]
 
 
 def _all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,26 +48,7 @@ def workbook_cells(
 
 def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every headed column of every workbook, to see how deliveries differ."""
-    columns = (
-        _all_sheets(spark, data_dir)
-        .select("file_id", "headers", F.inline_outer("rows"))
-        .select("*", F.posexplode("headers").alias("at", "header"))
-        .where(F.col("header").isNotNull())
-    )
-    text, is_numeric = F.get("cells", F.col("at")), F.get("numeric", F.col("at"))
-    is_fraction = F.when(is_numeric, text.try_cast("double") % 1 != 0)
-    inferred_type = (
-        F.when(F.col("header").isin(_CODE_HEADERS), "text")
-        .when(F.count(text) == 0, "empty")
-        .when(F.bool_or(text.isNotNull() & ~is_numeric), "text")
-        .when(F.bool_or(is_fraction), "float")
-        .otherwise("integer")
-    )
-    return columns.groupBy("file_id", (F.col("at") + 1).alias("col_no"), "header").agg(
-        inferred_type.alias("inferred_type"),
-        F.count(text).alias("n_filled"),
-        (F.count("row_no") - F.count(text)).alias("n_null"),
-    )
+    return column_types(_all_sheets(spark, data_dir), CODE_HEADERS)
 
 
 def delivered_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,9 @@ HEADERS = {
     "history_cum": "历史(累计人数)",
 }
 
+# Codes look like numbers but have leading zeros.
+CODE_HEADERS = (HEADERS["school_code"], HEADERS["major_code"])
+
 
 def headers_of(*columns: str) -> dict[str, str]:
     """Map each column to its workbook header. Ids and the like keep their own name."""

@@ -75,12 +75,6 @@ PAGES = DocumentTable("score_pages", "page_id", "layout", "html")
 UPLOADS = DocumentTable("workbook_files", "file_id", "file_kind", "xlsx")
 
 
-def read_files(spark: SparkSession, uri: str, pattern: str) -> DataFrame:
-    """The ``path`` and ``body`` of every file below a storage URI whose name matches a glob."""
-    files = spark.read.load(uri, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select("path", F.col("content").alias("body"))
-
-
 def decode_bodies(
     documents: DataFrame,
     decode: Callable[[bytes | None], Iterable[pa.RecordBatch]],

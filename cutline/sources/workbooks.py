@@ -15,7 +15,7 @@ from cutline.formats.xlsx import UnreadableWorkbook, read_first_sheet
 from cutline.functions.numbers import whole_number
 from cutline.operators.selection import latest_per_key
 from cutline.schemas import UPLOAD_HEADERS, UPLOAD_NUMBER_TYPES
-from cutline.sources.documents import UPLOADS, decode_bodies, read_files
+from cutline.sources.documents import UPLOADS, decode_bodies
 
 UPLOAD_ORDER = ["uploaded_at", "file_id"]
 
@@ -143,12 +143,29 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     )
 
 
-def read_workbooks(spark: SparkSession, uri: str, headers: Mapping[str, str]) -> DataFrame:
-    """The rows of all workbooks below a storage URI, as text, with their ``path``.
+def column_types(sheets: DataFrame, text_headers: Sequence[str]) -> DataFrame:
+    """Each headed column's ``inferred_type``, with its numbers of filled and of null cells.
 
-    There is no quarantine here: the job fails on a workbook that cannot be read.
+    The type is ``empty``, ``integer``, ``float`` or ``text``, by how the cells are stored. Nulls do
+    not widen it, and columns under ``text_headers`` are always text.
     """
-    sheets = read_sheets(read_files(spark, uri, "*.xlsx"))
-    failure = F.raise_error(F.format_string("cannot read %s: %s", "path", "problem"))
-    rows = F.when(F.col("problem").isNull(), F.col("rows")).otherwise(failure)
-    return sheet_rows(sheets.withColumn("rows", rows), headers)
+    kept = file_columns(sheets)
+    columns = (
+        sheets.select(*kept, "headers", F.inline_outer("rows"))
+        .select("*", F.posexplode("headers").alias("at", "header"))
+        .where(F.col("header").isNotNull())
+    )
+    text, is_numeric = F.get("cells", F.col("at")), F.get("numeric", F.col("at"))
+    is_fraction = F.when(is_numeric, text.try_cast("double") % 1 != 0)
+    inferred_type = (
+        F.when(F.col("header").isin(*text_headers), "text")
+        .when(F.count(text) == 0, "empty")
+        .when(F.bool_or(text.isNotNull() & ~is_numeric), "text")
+        .when(F.bool_or(is_fraction), "float")
+        .otherwise("integer")
+    )
+    return columns.groupBy(*kept, (F.col("at") + 1).alias("col_no"), "header").agg(
+        inferred_type.alias("inferred_type"),
+        F.count(text).alias("n_filled"),
+        (F.count("row_no") - F.count(text)).alias("n_null"),
+    )

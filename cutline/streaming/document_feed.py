@@ -60,7 +60,7 @@ def stream_cutoff_workbooks(
     to: Destination | None = None,
 ) -> DataFrame:
     """Keep the rows of each cutoff workbook's latest good upload, and quarantine bad uploads."""
-    folder = (to or Destination(spark)).path("cutoff_workbooks")
+    folder = (to or Destination(spark)).path("stream_cutoff_workbooks")
     cutoffs = KeyedTable(spark, child(folder, "rows"), _CUTOFFS, ["file_name"], UPLOAD_ORDER)
     quarantine = AppendTable(spark, child(folder, "quarantine"), _BAD_UPLOADS)
 
@@ -87,7 +87,7 @@ def stream_score_histograms(
     to: Destination | None = None,
 ) -> DataFrame:
     """Keep the histograms of each url's latest accepted page, and quarantine rejected pages."""
-    folder = (to or Destination(spark)).path("score_histograms")
+    folder = (to or Destination(spark)).path("stream_score_histograms")
     histograms = KeyedTable(spark, child(folder, "rows"), _HISTOGRAMS, ["url"], FETCH_ORDER)
     quarantine = AppendTable(spark, child(folder, "quarantine"), _BAD_PAGES)
 

@@ -60,7 +60,7 @@ def stream_request_shortlists(
     to: Destination | None = None,
 ) -> DataFrame:
     """Append each arriving request's shortlist to a table once, and quarantine faulty requests."""
-    folder = (to or Destination(spark)).path("request_shortlists")
+    folder = (to or Destination(spark)).path("stream_request_shortlists")
     schema = TABLES["student_requests"]
     shortlists = AppendTable(spark, child(folder, "rows"), _SHORTLISTS)
     quarantine = AppendTable(spark, child(folder, "quarantine"), f"{schema.toDDL()}, reason string")
@@ -85,7 +85,7 @@ def stream_current_requests(
     to: Destination | None = None,
 ) -> DataFrame:
     """Keep a table of each student's latest request, and of how many they have made."""
-    folder = (to or Destination(spark)).path("current_requests")
+    folder = (to or Destination(spark)).path("stream_current_requests")
     table = KeyedTable(spark, child(folder, "rows"), _CURRENT_REQUESTS, ["student_id"])
     details = [*BAND, "student_rank"]
     students = (
@@ -108,7 +108,7 @@ def stream_request_load(
     to: Destination | None = None,
 ) -> DataFrame:
     """Keep counts of the requests submitted per area and UTC hour, and of those that came late."""
-    folder = (to or Destination(spark)).path("request_load")
+    folder = (to or Destination(spark)).path("stream_request_load")
     table = KeyedTable(spark, child(folder, "rows"), _HOURLY_LOAD, ["area_id", "hour_start"])
     submitted = F.col("submitted_at")
     is_late = micros_between(submitted, F.col("received_at")) > micros(LATE_AFTER)
@@ -138,7 +138,7 @@ def stream_advice_sessions(
     requests. Here the stream keeps counts per half-hour slot instead. No sitting can end inside a
     slot, so each batch can stitch the sittings of its students together again from their slots.
     """
-    folder = (to or Destination(spark)).path("advice_sessions")
+    folder = (to or Destination(spark)).path("stream_advice_sessions")
     slots = KeyedTable(spark, child(folder, "slots"), _SLOTS, ["student_id", "slot", "band"])
     sessions = KeyedTable(spark, child(folder, "rows"), _SESSIONS, ["student_id"])
 

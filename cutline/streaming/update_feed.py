@@ -61,7 +61,7 @@ def stream_pool_major_ranks(
     A batch recomputes only the majors that its rows leave or join. It does so from their rows
     rather than by subtracting, so a wildly mistyped rank leaves no trace once it is corrected.
     """
-    folder = (to or Destination(spark)).path("pool_major_ranks")
+    folder = (to or Destination(spark)).path("stream_pool_major_ranks")
     pool = KeyedTable(spark, child(folder, "pool"), _POOL_ROWS, ["pool_id"])
     summary = KeyedTable(spark, child(folder, "rows"), _MAJOR_RANKS, _MAJOR)
     pool.merge(read_pool(spark, data_dir), 0)
@@ -99,7 +99,7 @@ def stream_update_alerts(
     streams are logged in a table. Each batch meets itself and the logged rows of the days next to
     it, so a pair is found exactly once: in the batch that brings the later of its two rows.
     """
-    folder = (to or Destination(spark)).path("update_alerts")
+    folder = (to or Destination(spark)).path("stream_update_alerts")
     alerts = AppendTable(spark, child(folder, "rows"), _ALERTS)
     log = AppendTable(spark, child(folder, "log"), _EVENTS)
 

@@ -1,15 +1,17 @@
-"""Slow, simple readers of pages and workbooks that share no code with the library."""
+"""Slow, simple readers and rules that share no code with the library."""
 
 import io
 import re
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from pathlib import Path
 from xml.dom import minidom
 from xml.etree.ElementTree import Element, SubElement
 
+from tests import made_up
+
 _NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 
@@ -31,6 +33,16 @@ def latest(rows: list[dict], keys: list[str], order: list[str]) -> list[dict]:
     return list({tuple(row[name] for name in keys): row for row in in_order}.values())
 
 
+def filed_lists(data_dir):
+    """Each student's choices in order, with the columns of their pool rows."""
+    pool = {row["pool_id"]: row for row in made_up.read_rows(data_dir, "programme_pool")}
+    lists = defaultdict(list)
+    entries = made_up.read_rows(data_dir, "filed_choices")
+    for entry in sorted(entries, key=lambda row: (row["choice_no"], row["choice_id"])):
+        lists[entry["student_id"]].append({**pool.get(entry["pool_id"], {}), **entry})
+    return lists
+
+
 class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

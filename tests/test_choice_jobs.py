@@ -8,18 +8,8 @@ from tests import made_up, plain
 from tests.comparison import assert_same_rows
 
 
-def filed_lists(data_dir):
-    """Each student's choices in order, with the columns of their pool rows."""
-    pool = {row["pool_id"]: row for row in made_up.read_rows(data_dir, "programme_pool")}
-    lists = defaultdict(list)
-    entries = made_up.read_rows(data_dir, "filed_choices")
-    for entry in sorted(entries, key=lambda row: (row["choice_no"], row["choice_id"])):
-        lists[entry["student_id"]].append({**pool.get(entry["pool_id"], {}), **entry})
-    return lists
-
-
 def served_one_by_one(data_dir):
-    lists, filled = filed_lists(data_dir), Counter()
+    lists, filled = plain.filed_lists(data_dir), Counter()
     ranks = {
         student: min((r for e in entries if (r := e["student_rank"] or 0) > 0), default=0)
         for student, entries in lists.items()
@@ -69,7 +59,7 @@ def test_projected_cutoffs(spark, awkward_dir):
 def page_ranks(data_dir):
     lists = [
         [entry["school_code"] for entry in entries if entry.get("school_code") is not None]
-        for entries in filed_lists(data_dir).values()
+        for entries in plain.filed_lists(data_dir).values()
     ]
     votes = [vote for codes in lists for vote in zip(codes[1:], codes) if vote[0] != vote[1]]
     cast, got = Counter(later for later, _ in votes), Counter(earlier for _, earlier in votes)

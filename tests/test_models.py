@@ -18,7 +18,6 @@ from cutline.models.recommendations import major_recommendations
 from cutline.models.segments import school_segments
 from tests import made_up, plain
 from tests.comparison import assert_same_rows, defined_rows, rows_of
-from tests.test_choice_jobs import filed_lists
 
 
 def as_pandas(df):
@@ -123,7 +122,7 @@ def test_chances_are_good_on_students_whose_outcome_they_never_saw(spark, sample
 
 def known_and_hidden_majors(data_dir):
     known, hidden = {}, {}
-    for student, entries in filed_lists(data_dir).items():
+    for student, entries in plain.filed_lists(data_dir).items():
         names = [entry.get("major_name") for entry in entries]
         if majors := [name for name in dict.fromkeys(names) if name is not None]:
             hidden[student] = majors.pop() if len(majors) >= 3 else None

@@ -75,6 +75,12 @@ def test_running_aggregates(spark, either_size, rng):
     assert_same_rows(ordered.with_running(table, ["key"], ["at"], columns), expected)
 
 
+def test_overall_position(spark, rng):
+    values = rng.sample(range(1000), 200)
+    numbered = ordered.with_overall_position(frame(spark, "value", zip(values)), ["value"], "at")
+    assert_same_rows(numbered, zip(sorted(values), range(1, 201)))
+
+
 def test_medians(spark, either_size, rng):
     groups = {n: rng.choices([-5, 0, 1, 2**31 - 1, *range(n)], k=n) for n in range(1, 30)}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]

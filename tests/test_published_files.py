@@ -124,7 +124,7 @@ def test_each_student_has_exactly_their_workbook(spark, awkward_dir, to):
     lists = defaultdict(dict)
     for request_id, pool_id, _, list_pos, *_ in defined_rows(awkward_dir, "cohort_shortlists"):
         lists[request_id][list_pos + 1] = [str(pool_id)]
-    sheets = sheets_in(to.current("student_workbooks"))
+    sheets = sheets_in(to.current("student_workbook_export"))
     assert {name: sheet.under("pool_id") for name, sheet in sheets.items()} == {
         row.file_name: lists[row.request_id] for row in manifest
     }
@@ -139,7 +139,7 @@ def test_a_report_can_be_fetched_by_student(spark, awkward_dir, to):
 
 def test_charts_are_images_with_sorted_bars_drawn_to_scale(spark, awkward_dir, to):
     manifest = reports.chart_images(spark, awkward_dir, to=to)
-    images = plain.files_in(to.current("charts"), ".svg")
+    images = plain.files_in(to.current("chart_images"), ".svg")
     charts = {}
     for name, image in images.items():
         bars = ElementTree.fromstring(image).findall("{*}g")

@@ -10,6 +10,7 @@ from cutline.sources.documents import PAGES, UPLOADS
 from tests import made_up, plain
 from tests.comparison import assert_same_rows, defined_rows, rows_of
 
+REFRESH = "yearly_refresh_from_files"
 TRACKS = ["physics", "history"]
 OWED = [("plan", "both")] + [(kind, t) for kind in ("schools", "cutoffs", "ranks") for t in TRACKS]
 
@@ -190,7 +191,7 @@ def test_yearly_refresh_from_raw_files(spark, data_dir, tmp_path, to):
 
     expected = list(refreshed_rows(data_dir, tmp_path))
     assert_same_rows(refresh.yearly_refresh_from_files(spark, loose.as_uri(), to=to), expected)
-    failures = spark.read.parquet(to.current("yearly_refresh", "failed_areas")).drop("file_id")
+    failures = spark.read.parquet(to.current(REFRESH, "failed_areas")).drop("file_id")
     faults = [(*key, status, missing) for key, _, status, missing in deliveries(data_dir)]
     assert_same_rows(failures, [fault for fault in faults if "ok" not in fault])
     for track in TRACKS:
@@ -200,7 +201,7 @@ def test_yearly_refresh_from_raw_files(spark, data_dir, tmp_path, to):
 def test_yearly_refresh_is_unchanged_by_a_stop_and_a_rerun(spark, awkward_dir, to, monkeypatch):
     def published():
         tables = ["scraped_scores", "school_info", "physics_plan", "history_plan"]
-        books = plain.files_in(to.current("yearly_refresh"), ".xlsx")
+        books = plain.files_in(to.current(REFRESH), ".xlsx")
         return books, [rows_of(to.database.read(table)) for table in tables]
 
     def stop(*arguments):
@@ -208,7 +209,7 @@ def test_yearly_refresh_is_unchanged_by_a_stop_and_a_rerun(spark, awkward_dir, t
 
     refresh.yearly_refresh_from_files(spark, awkward_dir, to=to)
     first = published()
-    assert plain.files_in(to.current("yearly_refresh", "workbooks", "1"), ".xlsx").keys() == {
+    assert plain.files_in(to.current(REFRESH, "workbooks", "1"), ".xlsx").keys() == {
         "院校_说明表.xlsx",
         "2024_物理_招生计划.xlsx",
         "2024_历史_招生计划.xlsx",
