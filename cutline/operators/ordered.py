@@ -51,6 +51,11 @@ def max_before(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def row_before(order: Sequence[str], *columns: str) -> Running:
+    """A struct of the previous row's ``columns``, given the columns that order the rows."""
+    return max_before(F.struct(*order, *columns))
+
+
 def min_after(value: Column) -> Running:
     """The smallest ``value`` of the later rows; null if they have none."""
     return Running(value, F.min, F.least, backward=True)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.sizing import (
@@ -29,6 +29,7 @@ from cutline.sizing import (
 
 # A table that takes less than this for each row a task may hold is too small to be worth counting.
 _BYTES_PER_ROW = 10
+_TILES_PER_TASK = 4
 _TILE = ["_left_part", "_right_part"]
 
 
@@ -78,12 +79,14 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], other: DataFrame | None =
         F.expr("count_if(is_left) AS n_left"),
         F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
     )
-    # A hot key's pairs form a rectangle. Near-square tiles copy the fewest rows.
+    # A hot key's pairs form a rectangle. Near-square tiles copy the fewest rows, and tiles well
+    # below the limit still balance when two of them hash to the same task.
     splits = (
-        sizes.where(f"n_left * n_right > {limit}")
-        .orderBy(F.expr("n_left * n_right").desc())
+        sizes.withColumn("n_pairs", F.expr("n_left * n_right"))
+        .where(F.col("n_pairs") > limit)
+        .orderBy(F.desc("n_pairs"))
         .limit(tasks)
-        .selectExpr("*", f"least({tasks}, ceil(n_left * n_right / {limit})) AS tiles")
+        .selectExpr("*", f"least({tasks}, ceil({_TILES_PER_TASK} * n_pairs / {limit})) AS tiles")
         .selectExpr("*", "least(tiles, ceil(sqrt(tiles * n_left / n_right))) AS _left_parts")
         .selectExpr("_key", "_left_parts", "ceil(tiles / _left_parts) AS _right_parts")
         .toArrow()

@@ -7,7 +7,7 @@ from cutline.concurrency import run_together
 from cutline.functions.numbers import total
 from cutline.operators.allocation import allocate_seats
 from cutline.operators.graph import page_rank
-from cutline.operators.ordered import max_before, with_running
+from cutline.operators.ordered import max_before, row_before, with_running
 from cutline.operators.selection import first_per_key
 from cutline.operators.skew import find_hot_keys, lookup, pair_join
 from cutline.plans.inputs import CHOICE_ORDER, read_pool
@@ -94,7 +94,7 @@ def school_preference_scores(
     spark: SparkSession, data_dir: str, *, passes: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Rank the schools by PageRank over the lists, where each choice votes for the one above it."""
-    previous = {"previous": max_before(F.struct(*CHOICE_ORDER, "school_code"))}
+    previous = {"previous": row_before(CHOICE_ORDER, "school_code")}
     chosen = read_chosen(spark, data_dir, "school_code")
     steps = materialize(
         with_running(chosen, ["student_id"], CHOICE_ORDER, previous)
