@@ -12,7 +12,6 @@ from cutline.jobs import JOBS
 from cutline.session import build_session
 from cutline.sinks.destination import Destination
 from cutline.sources.web import http_score
-from cutline.storage import child, write_table
 
 TOKEN_VARIABLE = "CUTLINE_MODEL_TOKEN"
 
@@ -60,8 +59,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     print(f"Publishing to {to.uri}")
     if "to" in inspect.signature(job).parameters:
         return job(spark, arguments.data, to=to, **options)
-    with to.release(arguments.job) as folder:
-        return write_table(job(spark, arguments.data, **options), child(folder, "rows"))
+    with to.release(arguments.job) as release:
+        return release.write(job(spark, arguments.data, **options))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

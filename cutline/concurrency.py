@@ -1,25 +1,47 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs side by side, so small ones do not leave the cluster idle."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Takes a function and its arguments, and runs it in the background.
+Starter = Callable[..., Future]
+
+_MAX_STEPS = 32
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at once, so that small ones do not leave the cluster idle.
 
-    Returns their results in order. If one fails, the others still end before the error is raised.
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Starter]:
+    """Give a function that starts steps. The block ends when all of them have.
+
+    A step may start further steps. If one fails, those under way end before the error is raised.
     """
+    started: list[Future] = []
 
     def in_session(step: Callable[[], Any]) -> Any:
         # A new thread has no active session, and Spark finds some settings only through that.
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return step()
 
-    with ThreadPoolExecutor(len(steps)) as threads:
-        inherit = inheritable_thread_target(spark)
-        futures = [threads.submit(inherit(in_session), step) for step in steps]
+    def start(step: Callable[..., Any], /, *args: Any, **kwargs: Any) -> Future:
+        target = inheritable_thread_target(spark)(in_session)
+        future = threads.submit(target, partial(step, *args, **kwargs))
+        started.append(future)
+        return future
+
+    with ThreadPoolExecutor(_MAX_STEPS) as threads:
+        yield start
+        while started:
+            started.pop(0).result()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results in order."""
+    with side_by_side(spark) as start:
+        futures = [start(step) for step in steps]
     return [future.result() for future in futures]

@@ -40,6 +40,11 @@ def score_bucket(score: Column, width: int) -> Column:
     return score - F.pmod(score, F.lit(width))
 
 
+def logistic(value: Column) -> Column:
+    """Map any number to between 0 and 1, with 0 going to a half."""
+    return 1 / (1 + F.exp(-value))
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum of a column, 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.functions.numbers import logistic
 from cutline.models.holdout import TRAIN, holdout_split
 from cutline.operators.skew import lookup
 from cutline.plans.inputs import read_pool
@@ -12,7 +13,9 @@ from cutline.sources.tables import read_table
 from cutline.storage import materialize
 
 # Cutoff ranks move by about a tenth from year to year. Margins well beyond that all mean the same.
-_YEARLY_DRIFT = 0.1
+YEARLY_DRIFT = 0.1
+
+_GRID_STEP = 0.01
 _REGULARISATION = 1e-4
 _MAX_ITERATIONS = 25
 
@@ -22,7 +25,7 @@ def _features() -> dict[str, Column]:
     margin = F.log("pool_rank") - F.log("student_rank")
     unknown = margin.isNull().cast("double")
     return {
-        "near_margin": F.zeroifnull(F.tanh(margin / (2 * _YEARLY_DRIFT))),
+        "near_margin": F.zeroifnull(F.tanh(margin / (2 * YEARLY_DRIFT))),
         "far_margin": F.zeroifnull(F.tanh(margin)),
         "unknown": unknown,
         "unknown_place": unknown * F.log(F.greatest("choice_no", F.lit(1))),
@@ -38,22 +41,27 @@ def admission_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     choices = read_table(spark, data_dir, "filed_choices")
     pool = read_pool(spark, data_dir).select("pool_id", "pool_rank")
     split = F.when(F.isnull("reached"), "unknown").otherwise(holdout_split("student_id"))
-    rows = materialize(
-        lookup(choices, pool, ["pool_id"])
-        .withColumns(features)
-        .select("choice_id", split.alias("split"), "reached", *features)
-    )
-    train = rows.where(F.col("split") == TRAIN).withColumn("label", F.col("reached").cast("double"))
-    return rows.select("choice_id", "split", "reached", _fit(train, list(features)).alias("chance"))
+    rows = lookup(choices, pool, ["pool_id"]).withColumns({"split": split, **features})
+    chance = _fit(rows.where(F.col("split") == TRAIN), list(features))
+    return rows.select("choice_id", "split", "reached", chance.alias("chance"))
 
 
 def _fit(train: DataFrame, features: list[str]) -> Column:
-    """The fitted probability as an expression over the feature columns."""
-    share = train.agg(F.avg("label")).first()[0]
+    """The fitted probability as an expression over the feature columns.
+
+    Rows with nearly equal features become one weighted row, so the choices are read only once
+    however many iterations the fit takes.
+    """
+    rounded = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in features]
+    label = F.col("reached").cast("double").alias("label")
+    cells = materialize(train.groupBy(*rounded, label).count())
+    share = cells.selectExpr("sum(label * count) / sum(count)").first()[0]
     if share in (None, 0, 1):
         return F.lit(0.5 if share is None else share)
-    regression = LogisticRegression(regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="count", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS, tol=1e-4
+    )
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    model = regression.fit(assembler.transform(train))
+    model = regression.fit(assembler.transform(cells))
     terms = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return logistic(sum(terms, F.lit(model.intercept)))

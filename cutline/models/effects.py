@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.operators.skew import HotKeys, find_hot_keys, lookup, split_join
+from cutline.operators.skew import HotKeys, find_hot_keys, lookup, measured, split_join
 from cutline.schemas import MARKET_YEAR, PROGRAMME
 from cutline.sources.tables import read_table
 from cutline.storage import materialize
@@ -25,7 +25,7 @@ def school_major_effects(spark: SparkSession, data_dir: str, *, passes: int = 10
     exams = cutoffs.groupBy(*MARKET_YEAR).agg(F.avg("cutoff_score").alias("exam_mean"))
     # The passes need only one row per school and major, however many areas and years there are.
     cells = materialize(
-        lookup(cutoffs, exams, MARKET_YEAR)
+        lookup(cutoffs, measured(exams), MARKET_YEAR)
         .groupBy(*PROGRAMME)
         .agg(F.count("*").alias("n_rows"), F.expr("sum(cutoff_score - exam_mean) AS residual"))
     )

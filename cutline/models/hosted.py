@@ -10,7 +10,6 @@ from cutline.plans.inputs import BAND, read_latest_requests, read_pool, read_req
 from cutline.plans.shortlists import match_requests
 from cutline.schemas import MARKET, PROGRAMME
 from cutline.sinks.destination import Destination
-from cutline.storage import child, write_table
 
 _REQUEST_FEATURES = ["student_rank", "rank_lo", "rank_hi"]
 
@@ -72,5 +71,5 @@ def remote_model_analysis(
         )
     )
     replies = score_batches(pages, "record", scorer, token, batch_size).drop("record")
-    with to.release("remote_model_analysis") as folder:
-        return write_table(replies, child(folder, "rows"))
+    with to.release("remote_model_analysis") as release:
+        return release.write(replies)

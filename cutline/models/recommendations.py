@@ -19,7 +19,9 @@ _MIN_MAJORS_TO_HIDE_ONE = 3
 
 # Majors this close on a list count as chosen together, which keeps a long list's cost linear.
 _NEARBY_PLACES = 3
-_MAJORS_PER_CUE = 20
+
+# A cue points at every major that comes with it at least this often. Less is taken for chance.
+_MIN_CONFIDENCE = 0.03
 
 # Added to a cue's frequency, so that a rare cue's few observations count for less.
 _SMOOTHING = 10
@@ -84,9 +86,9 @@ def _cued(known: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_seen"))
     )
     pointers = materialize(
-        top_per_key(sightings, ["cue"], [F.desc("n_seen"), "major_name"], _MAJORS_PER_CUE, "at")
-        .join(cues.groupBy("cue").count(), "cue")
+        lookup(sightings, cues.groupBy("cue").count(), ["cue"])
         .selectExpr("cue", "major_name", f"n_seen / (count + {_SMOOTHING}) AS pull")
+        .where(F.col("pull") >= _MIN_CONFIDENCE)
     )
     pulled = pair_join(cues.groupBy("student_id", "cue").count(), pointers, ["cue"], "student_id")
     # Whole numbers add up the same in any order, which keeps ties, and so the lists, repeatable.

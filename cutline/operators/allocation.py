@@ -39,7 +39,7 @@ def allocate_seats(claims: DataFrame) -> DataFrame:
     ``region``. Regions are a first guess at the contests, and the result does not depend on them.
     """
     limit = hot_key_rows(claims.sparkSession)
-    claims = materialize(_with_contests(materialize(claims)).select(*_CLAIM))
+    claims = _with_contests(materialize(claims)).select(*_CLAIM)
     taken, n_before, head = [], float("inf"), limit
     while True:
         large = materialize(claims.groupBy("contest").count().where(F.col("count") > limit))
@@ -65,9 +65,8 @@ def _with_contests(claims: DataFrame) -> DataFrame:
     home = visits.groupBy("student_id").agg(F.min("region").alias("dst"))
     links = lookup(visits, home, ["student_id"]).withColumnRenamed("region", "src")
     merged = connected_components(links).withColumnRenamed("node", "region")
-    return claims.join(merged, "region", "left").withColumn(
-        "contest", F.coalesce("component", "region")
-    )
+    placed = lookup(claims, merged, ["region"])
+    return placed.withColumn("contest", F.coalesce("component", "region"))
 
 
 def _served_in_turn(claims: DataFrame) -> DataFrame:

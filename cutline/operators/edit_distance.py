@@ -1,24 +1,30 @@
-"""An exact join of names that are at most two edits apart.
+"""Exact matching of names that are at most two edits apart.
 
-A listed name is cut into eight segments. Two edits touch at most two of them, so a close name
-contains the other six unchanged, moved by no more than two places. Each choice of two segments to
-leave out gives one join key (the pigeonhole filter of Pass-Join, Li et al. 2011). The number of
-keys does not depend on a name's length, and every key covers three quarters of the name, so a
-common ending such as 大学 brings no names together on its own.
+Short names crowd together: all six-letter names that end in 理工大学 are two edits from each other.
+They are matched through *blanks*, which need no pairs. Two names are within two edits exactly if
+they look the same once two spots in each, characters or places between them, are blanked out. Of
+the listed names that look the same, only the first can be the answer.
+
+A long name has too many blanks. It is cut into eight *segments* instead. Two edits touch at most
+two of them, so a close name contains the other six unchanged, moved by no more than two places.
+Each choice of two segments to leave out gives one join key (the pigeonhole filter of Pass-Join, Li
+et al. 2011), and every key covers three quarters of the name.
 """
 
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.skew import pair_join
+from cutline.operators.selection import first_per_key
+from cutline.operators.skew import lookup, pair_join
 from cutline.sizing import spread_if_small
 from cutline.storage import materialize
 
 MAX_EDITS = 2
 
+_LONGEST_SHORT_NAME = 16
 _SEGMENTS = 8
 _LEFT_OUT = list(combinations(range(_SEGMENTS), MAX_EDITS))
 _GROWTHS = [
@@ -28,21 +34,66 @@ _GROWTHS = [
 ]
 
 
-def close_names(typed: DataFrame, listed: DataFrame) -> DataFrame:
-    """All pairs of a typed and a listed name within two edits, with their ``edit_distance``.
+def closest_names(typed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each typed name's closest listed name within two edits, with their ``edit_distance``.
+
+    Each input is one column of distinct names, and the two columns are named differently. Ties go
+    to the first listed name in code-point order.
+    """
+    (typed_name,), (listed_name,) = typed.columns, listed.columns
+    excess = F.length(typed_name) - _LONGEST_SHORT_NAME
+    is_short = F.length(listed_name) <= _LONGEST_SHORT_NAME
+    short = _first_look_alikes(typed.where(excess <= MAX_EDITS), listed.where(is_short))
+    long = close_names(typed.where(excess > -MAX_EDITS), listed.where(~is_short))
+    return first_per_key(short.union(long), [typed_name], ["edit_distance", listed_name])
+
+
+def _first_look_alikes(typed: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each way to blank a typed name, the first listed name that can look the same."""
+    (typed_name,), (listed_name,) = typed.columns, listed.columns
+    firsts = _blanked(listed).groupBy("_rest").agg(F.min(listed_name).alias(listed_name))
+    found = lookup(_blanked(typed), firsts, ["_rest"], "inner")
+    return found.select(typed_name, listed_name, F.col("_n_blanks").alias("edit_distance"))
+
+
+def _blanked(names: DataFrame) -> DataFrame:
+    """A hash of the ``_rest`` of each name for every choice of up to two spots to blank out.
 
-    Each input is one column of distinct names, and the two columns are named differently.
+    Odd spots are characters, even ones the places around them. A null spot is not used.
     """
+    (name,) = names.columns
+    text, first, second = F.col(name), F.col("_first"), F.col("_second")
+    last, unused = 2 * F.length(text), F.array(F.lit(None).cast("int"))
+
+    def spots_from(start: Column) -> Column:
+        return F.explode_outer(F.concat(F.sequence(start, last), unused))
+
+    def piece(after: Column, before: Column) -> Column:
+        start = F.shiftright(after + 1, 1)
+        return F.substr(text, start + 1, F.shiftright(F.coalesce(before, last), 1) - start)
+
+    rest = F.xxhash64(piece(F.lit(0), first), piece(first, second), piece(second, last))
+    n_blanks = first.isNotNull().cast("int") + second.isNotNull().cast("int")
+    return (
+        spread_if_small(names, name)
+        .withColumn("_first", spots_from(F.lit(0)))
+        .withColumn("_second", spots_from(first + first % 2))
+        .select(name, rest.alias("_rest"), n_blanks.alias("_n_blanks"))
+    )
+
+
+def close_names(typed: DataFrame, listed: DataFrame) -> DataFrame:
+    """All pairs of a typed and a listed name within two edits, with their ``edit_distance``."""
     (typed_name,), (listed_name,) = typed.columns, listed.columns
     typed = spread_if_small(typed, typed_name)
-    index = materialize(_keys(listed, [(0, 0)]))
-    candidates = pair_join(_keys(typed, _GROWTHS), index, ["_segments"], typed_name)
+    index = materialize(_segment_keys(listed, [(0, 0)]))
+    candidates = pair_join(_segment_keys(typed, _GROWTHS), index, ["_segments"], typed_name)
     distance = F.levenshtein(typed_name, listed_name, MAX_EDITS)
     measured = candidates.select(typed_name, listed_name, distance.alias("edit_distance"))
     return measured.where(F.col("edit_distance") >= 0).distinct()
 
 
-def _keys(names: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:
+def _segment_keys(names: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:
     """The keys of the listed names from which each name results if two segments grow as given."""
     (name,) = names.columns
     text, first, second = F.col(name), F.col("_left_out")[0], F.col("_left_out")[1]

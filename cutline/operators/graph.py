@@ -1,9 +1,15 @@
 """Connected components and PageRank over edge tables with the columns ``src`` and ``dst``."""
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cutline.operators.skew import HotKeys, find_hot_keys, lookup, split_join
+from cutline.sizing import hot_key_rows
 from cutline.storage import materialize
 
 # Passes within one plan share a single shuffle of the edges. Then the lineage is cut.
@@ -14,19 +20,54 @@ _FLOW = ["src", "dst", "share"]
 def connected_components(edges: DataFrame) -> DataFrame:
     """The lowest node of its component, as ``component``, for each ``node`` that is not that one.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014) until every component is
-    a star. The number of passes grows with the logarithm of the longest chain, and the edges never
-    grow in number.
+    Each task first shortens the chains among its own edges. Then the large-star and small-star
+    steps of Kiveris et al. (2014) alternate until every component is a star. The number of passes
+    grows with the logarithm of the longest chain, and the edges never grow in number.
     """
     downhill = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
     edges = materialize(downhill.where("src > dst").distinct())
+    step = _shorten_in_tasks
     while not _is_star_forest(edges):
-        both_ways = edges.union(edges.select("dst", "src"))
-        hot = find_hot_keys(both_ways, ["src"])
-        edges = materialize(_small_star(_large_star(both_ways, hot), hot))
+        edges, step = materialize(step(edges)), _star_pass
     return edges.toDF("node", "component")
 
 
+def _shorten_in_tasks(edges: DataFrame) -> DataFrame:
+    edges_at_once, schema = hot_key_rows(edges.sparkSession), to_arrow_schema(edges.schema)
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        while stars := _stars_of(islice(pairs, edges_at_once)):
+            yield pa.record_batch([list(stars), list(stars.values())], schema=schema)
+
+    return edges.mapInArrow(shorten, edges.schema)
+
+
+def _stars_of(edges: Iterable[tuple]) -> dict:
+    """The lowest node that each other node is connected with, by union-find."""
+    lower = {}
+
+    def lowest(node):
+        path = []
+        while node in lower:
+            path.append(node)
+            node = lower[node]
+        lower.update(dict.fromkeys(path, node))
+        return node
+
+    for ends in edges:
+        low, high = sorted(map(lowest, ends))
+        if low != high:
+            lower[high] = low
+    return {node: lowest(node) for node in lower}
+
+
+def _star_pass(edges: DataFrame) -> DataFrame:
+    both_ways = edges.union(edges.select("dst", "src"))
+    hot = find_hot_keys(both_ways, ["src"])
+    return _small_star(_large_star(both_ways, hot), hot)
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points at a lower one has no other edge."""
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, points)")
@@ -77,7 +118,7 @@ def page_rank(edges: DataFrame, nodes: DataFrame, passes: int, damping: float) -
     hot = find_hot_keys(flows, ["src"])
     amounts = _hand_on(flows.where(F.col("src") == hub).withColumn("amount", F.lit(1 / n_nodes)))
     for done in range(2, passes + 1):
-        amounts = _hand_on(split_join(flows, amounts, hot))
+        amounts = _hand_on(split_join(flows, amounts.hint("shuffle_hash"), hot))
         if done % _PASSES_PER_PLAN == 0 or done == passes:
             amounts = materialize(amounts)
     own_and_hub = nodes.select(F.explode(F.array(node, hub)), node, F.lit(1.0)).toDF(*_FLOW)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.ordered import sum_after, sum_before, with_running
+from cutline.operators.skew import measured
 
 
 def median_per_key(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of each key's non-null ``value``: the mean of the middle two if there are two."""
-    histogram = df.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    histogram = measured(df.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
     count = F.col("count")
     ranked = with_running(
         histogram, keys, [value], {"_below": sum_before(count), "_above": sum_after(count)}

@@ -67,14 +67,14 @@ def with_running(
     order: Order,
     columns: Mapping[str, Running],
     *,
-    bounded: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add running ``columns`` within each group of ``keys``.
 
     ``order`` is ascending with nulls first, and should leave no ties within a group. The groups are
-    counted first, unless the caller has shown more cheaply that all of them are ``bounded``.
+    counted first, unless the caller has found the ``hot`` ones more cheaply.
     """
-    hot = HotKeys(keys) if bounded else find_hot_keys(df, keys)
+    hot = find_hot_keys(df, keys) if hot is None else hot
     ordinary = hot.without(df).withColumns(
         {
             name: column.combine(_over(column, column.value, keys, order), F.lit(None))
@@ -87,10 +87,10 @@ def with_running(
 
 
 def with_position(
-    df: DataFrame, keys: Sequence[str], order: Order, name: str, *, bounded: bool = False
+    df: DataFrame, keys: Sequence[str], order: Order, name: str, *, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add each row's position in its group, from 1, as the bigint column ``name``."""
-    counted = with_running(df, keys, order, {name: sum_before(F.lit(1))}, bounded=bounded)
+    counted = with_running(df, keys, order, {name: sum_before(F.lit(1))}, hot=hot)
     return counted.withColumn(name, F.col(name) + 1)
 
 

@@ -13,7 +13,10 @@ from cutline.operators.skew import lookup, pair_join
 from cutline.sizing import spread
 from cutline.storage import materialize
 
-_HASHES_PER_BAND = 5
+# Bands grow with the number of sets, so that a set meets only about one per band of those that are
+# alike by mere chance.
+_CHANCE_SIMILARITY = 0.2
+_LEAST_HASHES_PER_BAND = 5
 _MISS_RATE_AT_THRESHOLD = 0.005
 
 
@@ -31,7 +34,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     representatives = sets.where("set_id = representative").select("set_id", "size")
     distinct_members = lookup(members, representatives, ["set_id"], "inner")
 
-    candidates = materialize(_candidates(distinct_members, threshold))
+    candidates = materialize(_candidates(distinct_members, representatives.count(), threshold))
     close = _measured(candidates, members).where(F.col("similarity") >= threshold)
     equal = sets.where("set_id != representative").selectExpr(
         "representative AS a", "representative AS b", "size AS n_shared", "1D AS similarity"
@@ -63,11 +66,11 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
     return lookup(sets, lowest, content).drop("fingerprint")
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+def _candidates(members: DataFrame, n_sets: int, threshold: float) -> DataFrame:
     """Pairs that agree in a whole band and whose sizes allow the similarity."""
-    band_miss_rate = 1 - threshold**_HASHES_PER_BAND
-    bands = math.ceil(math.log(_MISS_RATE_AT_THRESHOLD, band_miss_rate))
-    lowest = [F.min(F.xxhash64("band", F.lit(row), "hash")) for row in range(_HASHES_PER_BAND)]
+    n_hashes = max(_LEAST_HASHES_PER_BAND, int(math.log(n_sets + 1, 1 / _CHANCE_SIMILARITY)))
+    bands = math.ceil(math.log(_MISS_RATE_AT_THRESHOLD, 1 - threshold**n_hashes))
+    lowest = [F.min(F.xxhash64("band", F.lit(row), "hash")) for row in range(n_hashes)]
     hashed = members.select("set_id", "size", F.xxhash64("member").alias("hash"))
     buckets = materialize(
         spread(hashed, "set_id", _part_of_large_set())
@@ -92,7 +95,7 @@ def _part_of_large_set() -> Column:
 
 def _measured(candidates: DataFrame, members: DataFrame) -> DataFrame:
     shared = (
-        candidates.join(members.withColumnRenamed("set_id", "a"), "a")
+        pair_join(candidates, members.withColumnRenamed("set_id", "a"), ["a"], "b")
         .join(members.withColumnRenamed("set_id", "b"), ["b", "member"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("n_shared"))

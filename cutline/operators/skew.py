@@ -23,12 +23,12 @@ from cutline.sizing import (
     estimated_bytes,
     hot_key_rows,
     input_bytes,
+    is_small,
     spread,
     task_count,
 )
+from cutline.storage import materialize
 
-# A table that takes less than this for each row a task may hold is too small to be worth counting.
-_BYTES_PER_ROW = 10
 _TILES_PER_TASK = 4
 _TILE = ["_left_part", "_right_part"]
 
@@ -69,7 +69,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], other: DataFrame | None =
     """Find the keys with too many rows in ``df``, or in its join with ``other`` if given."""
     spark = df.sparkSession
     limit, tasks = hot_key_rows(spark), task_count(spark)
-    if other is None and estimated_bytes(df) <= limit * _BYTES_PER_ROW:
+    if other is None and is_small(df):
         return HotKeys(keys)
     key = F.xxhash64(*keys).alias("_key")
     rows = df.select(key, F.lit(True).alias("is_left"))
@@ -99,6 +99,15 @@ def _fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= broadcast_bytes(df.sparkSession)
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """An aggregate that is far smaller than its input, in a form whose true size Spark knows.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle a large table to join
+    it. Stored, the summary is broadcast if it really is small enough.
+    """
+    return summary if _fits_broadcast(summary) else materialize(summary)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -111,7 +120,7 @@ def lookup(
 
     If ``facts`` is costly, ``count_on`` can name a cheaper table with the same hot keys.
     """
-    if _fits_broadcast(dimension):
+    if is_small(facts) or _fits_broadcast(dimension):
         return facts.join(dimension, list(keys), how)
     hot = find_hot_keys(facts if count_on is None else count_on, keys)
     facts, dimension, on = _tile_both(facts, dimension, hot)
@@ -120,7 +129,8 @@ def lookup(
 
 def lookup_all(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which a key may be hot on either side."""
-    if _fits_broadcast(right) or not (hot := find_hot_keys(left, keys, right)):
+    is_light = (is_small(left) and is_small(right)) or _fits_broadcast(right)
+    if is_light or not (hot := find_hot_keys(left, keys, right)):
         return left.join(right, list(keys), "left")
     # A left row that is copied to several tiles cannot tell in any of them that it has no match.
     present = right.select(*keys, F.lit(True).alias("_present")).distinct()

@@ -37,7 +37,7 @@ def choice_list_review(spark: SparkSession, data_dir: str) -> DataFrame:
         ["student_id"],
         CHOICE_ORDER,
         {"easiest_before": max_before(rank)},
-        bounded=not find_hot_keys(choices, ["student_id"]),
+        hot=find_hot_keys(choices, ["student_id"]),
     )
     return listed.groupBy("student_id").agg(
         F.count("*").alias("n_choices"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.functions.text import strip_brackets
 from cutline.operators.asof import best_at_or_above
-from cutline.operators.skew import lookup
+from cutline.operators.skew import lookup, measured
 from cutline.schemas import MARKET, MARKET_YEAR, PROGRAMME, TABLES
 from cutline.sources.tables import read_table
 from cutline.storage import materialize
@@ -59,7 +59,7 @@ def cutoff_rank_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.col("score").alias("matched_score"), "score_rank").alias("offer"),
     )
     scores = cutoffs.select(*_AT_SCORE).distinct()
-    matches = best_at_or_above(scores, offers, MARKET_YEAR, "cutoff_score", F.min)
+    matches = measured(best_at_or_above(scores, offers, MARKET_YEAR, "cutoff_score", F.min))
     return lookup(cutoffs, matches, _AT_SCORE).select(*TABLES["cutoff_scores"].names, "offer.*")
 
 

@@ -9,13 +9,12 @@ from cutline.functions.labels import tuition_label
 from cutline.functions.numbers import total
 from cutline.functions.text import fill, strip_brackets
 from cutline.functions.tracks import TRACKS, category_tracks, track_subject
-from cutline.operators.skew import lookup, lookup_all
+from cutline.operators.skew import lookup, lookup_all, measured
 from cutline.plans.schools import build_school_dimension
 from cutline.schemas import MARKET_YEAR, PROGRAMME, PROGRAMME_COLUMNS, headers_of
 from cutline.sinks.destination import Destination
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.tables import read_table
-from cutline.storage import child, write_table
 
 # The plan type and batch of the places open to everyone: not tied to an employer, undergraduate.
 OPEN_PLAN_TYPE = "非定向"
@@ -26,16 +25,8 @@ TRACK_PLAN_WORKBOOK = "招生计划"
 ENRICHED_PLAN_WORKBOOK = "招生计划_更新"
 
 PLAN_TABLES = {track: f"{track}_plan" for track in TRACKS}
-TRACK_PLAN_COLUMNS = [
-    *PROGRAMME_COLUMNS,
-    "note",
-    "second_subject",
-    "seats",
-    "tuition_label",
-    "province",
-    "city",
-    "school_level",
-]
+PLACE_COLUMNS = [*PROGRAMME_COLUMNS, "note", "second_subject", "seats", "tuition_label"]
+TRACK_PLAN_COLUMNS = [*PLACE_COLUMNS, "province", "city", "school_level"]
 CUTOFF_COLUMNS = ["cutoff_score", "score_rank"]
 
 _PLAN_KEYS = ["plan_id", "track", "area_id", "exam_year"]
@@ -63,17 +54,18 @@ def read_last_years(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.withColumn("exam_year", F.try_add("exam_year", F.lit(1)))
 
 
+def printed_places(plans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` and the columns of a plan that students see, with fee and length as one label."""
+    label = tuition_label(F.col("tuition"), F.col("duration_years"))
+    return plans.withColumn("tuition_label", label).select(*keys, *PLACE_COLUMNS)
+
+
 def join_school(plans: DataFrame, schools: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``tuition_label`` and the attributes of the school named without its bracketed tags.
+    """Add the attributes of the school that a plan row names, its bracketed tags aside.
 
     The school table's names are not cleaned, so a school with brackets in its real name gets none.
     """
-    named = plans.withColumns(
-        {
-            "clean_name": strip_brackets(F.col("school_name")),
-            "tuition_label": tuition_label(F.col("tuition"), F.col("duration_years")),
-        }
-    )
+    named = plans.withColumn("clean_name", strip_brackets(F.col("school_name")))
     schools = schools.withColumnRenamed("school_name", "clean_name")
     return lookup(named, schools, [*scope, "clean_name"]).drop("clean_name")
 
@@ -113,34 +105,31 @@ def plan_tables(plans: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _read_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_school_dimension(read_table(spark, data_dir, "school_listings"))
-
-
-def read_track_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``track_plans``, without publishing them."""
-    plans = join_school(read_eligible_plans(spark, data_dir), _read_schools(spark, data_dir))
-    return plans.select(*_PLAN_KEYS, *TRACK_PLAN_COLUMNS)
+def read_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school table, ready to be joined."""
+    return measured(build_school_dimension(read_table(spark, data_dir, "school_listings")))
 
 
-def read_enriched_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``enriched_plans``, without publishing them."""
+def enrich(plans: DataFrame, data_dir: str) -> DataFrame:
+    """Add the school, and last year's cutoffs and ranks, to plan rows that have a ``track``."""
+    spark = plans.sparkSession
     ranked = join_cutoff(
-        read_eligible_plans(spark, data_dir),
+        plans,
         read_last_years(spark, data_dir, "cutoff_scores"),
         read_last_years(spark, data_dir, "score_ranks"),
         MARKET_YEAR,
     )
-    enriched = join_school(ranked, _read_schools(spark, data_dir))
-    return enriched.select(*_PLAN_KEYS, *TRACK_PLAN_COLUMNS, *CUTOFF_COLUMNS)
+    return join_school(ranked, read_schools(spark, data_dir))
 
 
 def track_plans(spark: SparkSession, data_dir: str, *, to: Destination | None = None) -> DataFrame:
     """Split the regular undergraduate places by track, describe their schools, and publish them."""
     to = to or Destination(spark)
-    with to.release("track_plans") as folder:
-        plans = write_table(read_track_plans(spark, data_dir), child(folder, "rows"))
-        write_plan_workbooks(plans, child(folder, "workbooks"), TRACK_PLAN_WORKBOOK, "plan_id")
+    places = printed_places(read_eligible_plans(spark, data_dir), _PLAN_KEYS)
+    plans = join_school(places, read_schools(spark, data_dir))
+    with to.release("track_plans") as release:
+        plans = release.write(plans.select(*_PLAN_KEYS, *TRACK_PLAN_COLUMNS))
+        write_plan_workbooks(plans, release.path("workbooks"), TRACK_PLAN_WORKBOOK, "plan_id")
     return plans
 
 
@@ -149,10 +138,11 @@ def enriched_plans(
 ) -> DataFrame:
     """Add last year's cutoff score and rank to the track plans; publish workbooks and tables."""
     to = to or Destination(spark)
-    with to.release("enriched_plans") as folder:
-        plans = write_table(read_enriched_plans(spark, data_dir), child(folder, "rows"))
-        write_plan_workbooks(plans, child(folder, "workbooks"), ENRICHED_PLAN_WORKBOOK, "plan_id")
-        to.replace_tables(plan_tables(plans))
+    plans = enrich(printed_places(read_eligible_plans(spark, data_dir), _PLAN_KEYS), data_dir)
+    with to.release("enriched_plans") as release:
+        plans = release.write(plans.select(*_PLAN_KEYS, *TRACK_PLAN_COLUMNS, *CUTOFF_COLUMNS))
+        release.replace_tables(plan_tables(plans))
+        write_plan_workbooks(plans, release.path("workbooks"), ENRICHED_PLAN_WORKBOOK, "plan_id")
     return plans
 
 
@@ -181,8 +171,8 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.max(name).alias(name) for name in CUTOFF_COLUMNS],
         )
     )
-    plans = read_eligible_plans(spark, data_dir)
-    described = join_school(plans, _read_schools(spark, data_dir))
+    plans = read_eligible_plans(spark, data_dir).select(*MARKET_YEAR, *PROGRAMME, "seats")
+    described = join_school(plans, read_schools(spark, data_dir))
     no_cutoff, no_rank = F.isnull("cutoff_score"), F.isnull("score_rank")
     return (
         lookup(described, published, [*MARKET_YEAR, *PROGRAMME], count_on=plans)

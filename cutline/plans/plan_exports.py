@@ -25,7 +25,8 @@ def plan_workbook_export(
     schema = TABLES["admission_plans"]
     headers = headers_of(*schema.fieldNames())
     series = F.concat_ws("/", "area_id", "exam_year")
-    with to.release("plan_workbook_export") as folder:
+    with to.release("plan_workbook_export") as release:
+        folder = release.folder
         write_workbooks(plans, folder, series, ["plan_id"], headers, rows_per_book=rows_per_book)
     return (
         read_workbooks(spark, folder, headers)
@@ -40,14 +41,15 @@ def plan_tables_replace(
 ) -> DataFrame:
     """Load each year's plan into the per-track SQL tables in turn, and return what they hold last.
 
-    Every load replaces both tables, so readers only ever see one year's plan.
+    Both tables are loaded before either is replaced, so a failed load leaves one year in both.
     """
     to = to or Destination(spark)
     plans = read_table(spark, data_dir, "admission_plans")
     rows = split_tracks(eligible_plans(plans)).select("track", *_TABLE_COLUMNS)
     years = sorted(row.exam_year for row in plans.select("exam_year").distinct().collect())
     for load in [rows.where(F.col("exam_year") == year) for year in years] or [rows]:
-        to.replace_tables(plan_tables(load))
+        with to.release("plan_tables_replace") as release:
+            release.replace_tables(plan_tables(load))
     tables = [
         to.database.read(table).select(F.lit(table).alias("table_name"), *_TABLE_COLUMNS)
         for table in PLAN_TABLES.values()

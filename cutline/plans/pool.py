@@ -11,7 +11,6 @@ from cutline.schemas import MARKET, POOL_COLUMNS, TABLES
 from cutline.sinks.destination import Destination
 from cutline.sinks.tables import KeyedTable
 from cutline.sources.tables import read_table
-from cutline.storage import child, write_table
 
 _TYPED_POOL_SCHEMA = (
     "pool_id bigint, area_id bigint, school_code string, school_name string, major_code string, "
@@ -38,9 +37,9 @@ def pool_store_by_track(
     """
     track_for(group)
     to = to or Destination(spark)
-    with to.release("pool_store_by_track") as folder:
+    with to.release("pool_store_by_track") as release:
         pool = read_pool(spark, data_dir).select(*_TYPED_POOL_COLUMNS)
-        pool.write.partitionBy("track").parquet(child(folder, "rows"))
+        pool.write.partitionBy("track").parquet(release.path("rows"))
     return scan_track(spark, to, group)
 
 
@@ -126,5 +125,5 @@ def pool_version_history(
         "valid_to",
         *POOL_COLUMNS,
     )
-    with to.release("pool_version_history") as folder:
-        return write_table(versions, child(folder, "rows"))
+    with to.release("pool_version_history") as release:
+        return release.write(versions)

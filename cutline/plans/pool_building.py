@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cutline.functions.text import fill
 from cutline.functions.tracks import track_subject
 from cutline.operators.selection import latest_per_key
-from cutline.operators.skew import lookup
+from cutline.operators.skew import lookup, measured
 from cutline.plans.cutoffs import read_programme_ranks
 from cutline.plans.enrichment import read_eligible_plans
 from cutline.plans.inputs import read_pool
@@ -14,7 +14,6 @@ from cutline.schemas import MARKET, MARKET_YEAR, PROGRAMME, PROGRAMME_COLUMNS, h
 from cutline.sinks.destination import Destination
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.tables import read_table
-from cutline.storage import child, write_table
 
 
 def pool_from_plans(
@@ -26,21 +25,23 @@ def pool_from_plans(
     rank of its lowest cutoff. A programme that is new this year has no rank.
     """
     to = to or Destination(spark)
-    columns = [*PROGRAMME_COLUMNS, "seats", "tuition", "last_year_rank"]
-    newest = (
+    copied = [*PROGRAMME_COLUMNS, "seats", "tuition"]
+    columns = [*copied, "last_year_rank"]
+    newest = measured(
         read_table(spark, data_dir, "admission_plans")
         .groupBy("area_id")
         .agg(F.max("exam_year").alias("exam_year"))
     )
-    plans = lookup(read_eligible_plans(spark, data_dir), newest, newest.columns, "inner")
+    plans = read_eligible_plans(spark, data_dir).select("plan_id", *MARKET_YEAR, *copied)
+    plans = lookup(plans, newest, newest.columns, "inner")
     ranks = read_programme_ranks(spark, data_dir).withColumns(
         {"exam_year": F.try_add("exam_year", F.lit(1)), "last_year_rank": F.col("score_rank")}
     )
     pool = lookup(plans, ranks, [*MARKET_YEAR, *PROGRAMME])
-    with to.release("pool_from_plans") as folder:
-        pool = write_table(pool.select("plan_id", *MARKET_YEAR, *columns), child(folder, "rows"))
+    with to.release("pool_from_plans") as release:
+        pool = release.write(pool.select("plan_id", *MARKET_YEAR, *columns))
         name = fill("{}/{}_pool_{}", "area_id", "exam_year", track_subject(F.col("track")))
-        write_workbooks(pool, child(folder, "workbooks"), name, ["plan_id"], headers_of(*columns))
+        write_workbooks(pool, release.path("workbooks"), name, ["plan_id"], headers_of(*columns))
     return pool
 
 

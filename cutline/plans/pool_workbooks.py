@@ -12,7 +12,7 @@ from cutline.sinks.destination import Destination
 from cutline.sinks.files import write_files
 from cutline.sinks.workbooks import MAX_DATA_ROWS, write_workbooks
 from cutline.sources.workbooks import current_sheets, sheet_files, upload_rows
-from cutline.storage import child, materialize, write_table
+from cutline.storage import materialize
 
 
 def _pool_sheets(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
@@ -33,10 +33,10 @@ def pool_html_report(
         headers=F.array_compact("headers"),
         row=F.when(F.isnotnull("row_no"), html_array_row(headed_cells)),
     )
-    with to.release("pool_html_report") as folder:
-        reports = write_table(reports.drop("headers"), child(folder, "rows"))
+    with to.release("pool_html_report") as release:
+        reports = release.write(reports.drop("headers"))
         files = reports.withColumn("file_name", fill("{}/{}.html", "area_id", "file_id"))
-        write_files(files, child(folder, "reports"), [], F.col("html"))
+        write_files(files, release.path("reports"), [], F.col("html"))
     return reports
 
 
@@ -58,11 +58,11 @@ def pool_band_export(
         .where(F.col("pool_rank").between(rank_lo, rank_hi))
         .select("file_id", "area_id", "row_no", *columns)
     )
-    with to.release("pool_band_export") as folder:
-        hits = write_table(hits, child(folder, "rows"))
+    with to.release("pool_band_export") as release:
+        hits = release.write(hits)
         write_workbooks(
             hits,
-            child(folder, "workbooks"),
+            release.path("workbooks"),
             name=F.concat_ws("/", "area_id", "file_id"),
             order=["row_no"],
             headers=headers_of(*columns),

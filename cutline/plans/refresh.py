@@ -13,6 +13,7 @@ from cutline.plans.enrichment import (
     join_cutoff,
     join_school,
     plan_tables,
+    printed_places,
     split_tracks,
     write_plan_workbooks,
 )
@@ -22,13 +23,13 @@ from cutline.plans.schools import (
     SCHOOL_WORKBOOK,
     build_school_dimension,
 )
-from cutline.plans.score_pages import SCRAPED_SCORES_TABLE, write_scraped_scores
+from cutline.plans.score_pages import publish_scraped_scores
 from cutline.plans.uploads import check_deliveries, delivered_sheets
 from cutline.schemas import MARKET
-from cutline.sinks.destination import Destination
+from cutline.sinks.destination import Destination, Release
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.workbooks import upload_rows
-from cutline.storage import child, materialize, write_table
+from cutline.storage import materialize
 
 _ROW_KEYS = ["area_id", "exam_year", "track", "row_no"]
 
@@ -43,44 +44,40 @@ def yearly_refresh_from_files(
     after every file is written, so the job can simply be run again after a stop.
     """
     to = to or Destination(spark)
-    with to.release("yearly_refresh_from_files") as folder:
-        scores, (schools, enriched) = run_together(
+    with to.release("yearly_refresh_from_files") as release:
+        release.start(publish_scraped_scores, spark, data_dir, release.within("scores"))
+        sheets = _complete_deliveries(spark, data_dir, release)
+        places = split_tracks(eligible_plans(upload_rows(sheets, "plan")))
+        schools, places, cutoffs, ranks = run_together(
             spark,
-            lambda: write_scraped_scores(spark, data_dir, child(folder, "scores")),
-            lambda: _write_schools_and_plans(spark, data_dir, folder),
+            lambda: _publish_schools(sheets, release),
+            lambda: materialize(printed_places(places, _ROW_KEYS)),
+            lambda: materialize(upload_rows(sheets, "cutoffs")),
+            lambda: materialize(upload_rows(sheets, "ranks")),
         )
-        tables = {SCRAPED_SCORES_TABLE: scores, SCHOOL_TABLE: schools, **plan_tables(enriched)}
-        to.replace_tables(tables)
+        workbooks = release.path("workbooks")
+        plans = join_school(places, schools, ["area_id"]).select(*_ROW_KEYS, *TRACK_PLAN_COLUMNS)
+        release.start(write_plan_workbooks, plans, workbooks, TRACK_PLAN_WORKBOOK, "row_no")
+
+        ranked = join_cutoff(plans, cutoffs, ranks, MARKET)
+        enriched = release.write(ranked.select(*plans.columns, *CUTOFF_COLUMNS), "enriched_plans")
+        release.replace_tables(plan_tables(enriched))
+        write_plan_workbooks(enriched, workbooks, ENRICHED_PLAN_WORKBOOK, "row_no")
     return enriched.drop("exam_year")
 
 
-def _write_schools_and_plans(
-    spark: SparkSession, data_dir: str, folder: str
-) -> tuple[DataFrame, DataFrame]:
+def _complete_deliveries(spark: SparkSession, data_dir: str, release: Release) -> DataFrame:
+    """The sheet chunks of the areas whose workbooks are all in order. The others are reported."""
     delivered = materialize(delivered_sheets(spark, data_dir))
     failures = check_deliveries(delivered).where(F.col("status") != "ok")
-    failures = write_table(failures, child(folder, "failed_areas"))
-    sheets = delivered.join(failures, "area_id", "left_anti")
+    return delivered.join(release.write(failures, "failed_areas"), "area_id", "left_anti")
 
-    listings = upload_rows(sheets, "schools").withColumnRenamed("row_no", "listing_id")
-    dimension = build_school_dimension(listings, ["area_id"])
-    schools, places, cutoffs, ranks = run_together(
-        spark,
-        lambda: write_table(dimension, child(folder, "schools")),
-        lambda: materialize(split_tracks(eligible_plans(upload_rows(sheets, "plan")))),
-        lambda: materialize(upload_rows(sheets, "cutoffs")),
-        lambda: materialize(upload_rows(sheets, "ranks")),
-    )
-    plans = join_school(places, schools, ["area_id"]).select(*_ROW_KEYS, *TRACK_PLAN_COLUMNS)
-    enriched = join_cutoff(plans, cutoffs, ranks, MARKET).select(*plans.columns, *CUTOFF_COLUMNS)
-    enriched = write_table(enriched, child(folder, "enriched_plans"))
 
-    workbooks = child(folder, "workbooks")
-    school_book = F.concat_ws("/", "area_id", F.lit(SCHOOL_WORKBOOK))
-    run_together(
-        spark,
-        lambda: write_workbooks(schools, workbooks, school_book, ["school_name"], SCHOOL_HEADERS),
-        lambda: write_plan_workbooks(plans, workbooks, TRACK_PLAN_WORKBOOK, "row_no"),
-        lambda: write_plan_workbooks(enriched, workbooks, ENRICHED_PLAN_WORKBOOK, "row_no"),
-    )
-    return schools, enriched
+def _publish_schools(sheets: DataFrame, release: Release) -> DataFrame:
+    """Add each area's school table to the release, and return it."""
+    listings = upload_rows(sheets, "schools").withColumnRenamed("row_no", "listing_id")
+    schools = release.write(build_school_dimension(listings, ["area_id"]), "schools")
+    release.replace_tables({SCHOOL_TABLE: schools})
+    name, workbooks = F.concat_ws("/", "area_id", F.lit(SCHOOL_WORKBOOK)), release.path("workbooks")
+    release.start(write_workbooks, schools, workbooks, name, ["school_name"], SCHOOL_HEADERS)
+    return schools

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from cutline.functions.times import utc_date
 from cutline.operators.bands import has_band, in_band
-from cutline.operators.skew import lookup
+from cutline.operators.skew import lookup, measured
 from cutline.plans.inputs import with_track
 from cutline.schemas import MARKET
 from cutline.sinks.destination import Destination
 from cutline.sources.tables import read_table
-from cutline.storage import child, write_table
 
 # 2**13 registers per sketch of distinct students give a standard error of about 1 percent.
 SKETCH_BITS = 13
@@ -35,15 +34,15 @@ def request_validation(
     to = to or Destination(spark)
     deliveries = with_track(read_table(spark, data_dir, "student_requests"))
     requests = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("n_copies"))
-    pools = read_table(spark, data_dir, "programme_pool").select(*MARKET).distinct()
+    pools = measured(read_table(spark, data_dir, "programme_pool").select(*MARKET).distinct())
     checked = (
         lookup(requests, pools.withColumn("status", F.lit("ok")), MARKET, count_on=deliveries)
         .withColumn("status", F.coalesce(request_fault(), "status", F.lit("no_pool")))
         .withColumn("rank_in_band", F.when(has_band().isNotNull(), in_band("student_rank")))
         .withColumn("outcome", F.when(F.col("status") == "ok", "usable").otherwise("quarantined"))
     )
-    with to.release("request_validation") as folder:
-        checked = write_table(checked, child(folder, "rows"), partition_by=["outcome"])
+    with to.release("request_validation") as release:
+        checked = release.write(checked, partition_by=["outcome"])
     return checked.select("request_id", "track", "status", "rank_in_band", "n_copies")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cutline.functions.labels import capital_label, level_tags
 from cutline.functions.text import strip_brackets
 from cutline.functions.tracks import HISTORY
-from cutline.operators.edit_distance import close_names
+from cutline.operators.edit_distance import closest_names
 from cutline.operators.graph import connected_components
 from cutline.operators.selection import first_per_key
 from cutline.operators.set_similarity import similar_sets
@@ -17,7 +17,7 @@ from cutline.schemas import UPLOAD_HEADERS, headers_of
 from cutline.sinks.destination import Destination
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.tables import read_table, require_columns
-from cutline.storage import child, materialize, write_table
+from cutline.storage import materialize
 
 SCHOOL_WORKBOOK = "院校_说明表"
 SCHOOL_TABLE = "school_info"
@@ -54,11 +54,11 @@ def school_dimension(
     """Build the school table and publish it as a workbook and as the SQL table ``school_info``."""
     to = to or Destination(spark)
     schools = build_school_dimension(read_table(spark, data_dir, "school_listings"))
-    with to.release("school_dimension") as folder:
-        schools = write_table(schools, child(folder, "rows"))
+    with to.release("school_dimension") as release:
+        schools = release.write(schools)
+        release.replace_tables({SCHOOL_TABLE: schools})
         name = F.lit(SCHOOL_WORKBOOK)
-        write_workbooks(schools, child(folder, "workbooks"), name, ["school_name"], SCHOOL_HEADERS)
-        to.database.replace(SCHOOL_TABLE, schools)
+        write_workbooks(schools, release.path("workbooks"), name, ["school_name"], SCHOOL_HEADERS)
     return schools
 
 
@@ -115,8 +115,7 @@ def school_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_plans"))
         .join(listed, F.col("clean_name") == F.col("suggestion"), "left_anti")
     )
-    close = close_names(unmatched.select("clean_name"), listed)
-    closest = first_per_key(close, ["clean_name"], ["edit_distance", "suggestion"])
+    closest = closest_names(unmatched.select("clean_name"), listed)
     return unmatched.join(closest, "clean_name", "left")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cutline.functions.numbers import total
 from cutline.operators.medians import median_per_key
-from cutline.operators.skew import lookup
-from cutline.plans.enrichment import read_eligible_plans, read_last_years, read_track_plans
+from cutline.operators.skew import lookup, measured
+from cutline.plans.enrichment import join_school, read_eligible_plans, read_last_years, read_schools
 from cutline.plans.score_sheets import read_track_lines, with_bucket
 from cutline.schemas import MARKET_YEAR, PROGRAMME
 from cutline.sources.tables import read_table
@@ -39,7 +39,7 @@ def plan_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(now > before, "more_seats")
         .otherwise("fewer_seats")
     )
-    return lookup(changed, comparable, area_year, "inner", count_on=both_roles).select(
+    return lookup(changed, measured(comparable), area_year, "inner", count_on=both_roles).select(
         *area_year, *PROGRAMME, change_type.alias("change_type"), before, now
     )
 
@@ -47,11 +47,12 @@ def plan_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def seat_supply_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the seats by year, track, school province and school level, with subtotals."""
     levels = ["exam_year", "track", "province", "school_level"]
-    per_school = (
-        read_track_plans(spark, data_dir)
-        .groupBy(*levels, "school_code")
+    per_name = (
+        read_eligible_plans(spark, data_dir)
+        .groupBy("exam_year", "track", "school_code", "school_name")
         .agg(F.count("*").alias("n_plans"), total("seats").alias("seats"))
     )
+    per_school = join_school(per_name, read_schools(spark, data_dir))
     detail = (
         F.when(F.grouping("province") == 1, "track")
         .when(F.grouping("school_level") == 1, "province")
@@ -105,7 +106,7 @@ def tuition_outliers(spark: SparkSession, data_dir: str, *, factor: float = 5.0)
         .select("plan_id", "school_name", "tuition")
         .dropna()
     )
-    medians = median_per_key(fees, ["school_name"], "tuition", "median_tuition")
+    medians = measured(median_per_key(fees, ["school_name"], "tuition", "median_tuition"))
     fee, median = F.col("tuition"), F.col("median_tuition")
     direction = F.when(fee > median * factor, "high").when(fee * float(factor) < median, "low")
     return (

@@ -22,7 +22,7 @@ from cutline.sources.workbooks import (
     sheet_rows,
     unreadable_files,
 )
-from cutline.storage import child, materialize, write_table
+from cutline.storage import materialize
 
 DELIVERY = ["area_id", "file_kind", "track"]
 
@@ -41,8 +41,8 @@ def workbook_cells(
     """Read all workbooks, whatever their columns, as one table of cells; quarantine the broken."""
     to = to or Destination(spark)
     sheets = materialize(_all_sheets(spark, data_dir))
-    with to.release("workbook_cells") as folder:
-        write_table(unreadable_files(sheets), child(folder, "quarantine"))
+    with to.release("workbook_cells") as release:
+        release.write(unreadable_files(sheets), "quarantine")
     return sheet_cells(sheets)
 
 
@@ -122,7 +122,7 @@ def plan_workbook_load(
         .where(F.col("cell_text").isNotNull())
     )
     plans = texts.withColumns(numbers).select("file_id", "row_no", "area_id", "exam_year", *headers)
-    with to.release("plan_workbook_load") as folder:
-        write_table(unreadable_files(sheets), child(folder, "quarantine"))
-        write_table(unparsable, child(folder, "unparsable_cells"))
-        return write_table(plans, child(folder, "rows"))
+    with to.release("plan_workbook_load") as release:
+        release.start(release.write, unreadable_files(sheets), "quarantine")
+        release.start(release.write, unparsable, "unparsable_cells")
+        return release.write(plans)

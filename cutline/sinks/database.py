@@ -4,8 +4,9 @@ New rows are loaded in full before the old table is dropped, so a stop leaves no
 """
 
 import re
-from collections.abc import Mapping
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,22 @@ _JDBC_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
 _UPPER_CASE_URLS = ("jdbc:db2:", "jdbc:derby:", "jdbc:h2:", "jdbc:oracle:")
 
 
-class Database(Protocol):
+class Database(ABC):
     """A place for SQL tables."""
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop ``table`` if it exists and create it anew with exactly ``rows``."""
+    @abstractmethod
+    def replacing(self, table: str, rows: DataFrame) -> AbstractContextManager[None]:
+        """Load ``rows`` on entering the block, and make them the whole ``table`` if it succeeds."""
 
+    @abstractmethod
     def read(self, table: str) -> DataFrame:
         """The rows of ``table``."""
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Drop ``table`` if it exists and create it anew with exactly ``rows``."""
+        with self.replacing(table, rows):
+            pass
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
@@ -35,7 +43,7 @@ def _identifier(name: str) -> str:
     return name
 
 
-class CatalogDatabase:
+class CatalogDatabase(Database):
     """A database in the session's catalog, whose tables are Parquet folders below ``uri``."""
 
     def __init__(self, spark: SparkSession, name: str, uri: str):
@@ -43,12 +51,14 @@ class CatalogDatabase:
         self._name = _identifier(name)
         self._uri = uri
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    @contextmanager
+    def replacing(self, table: str, rows: DataFrame) -> Iterator[None]:
         spark, full_name = self._spark, self._full_name(table)
         location = qualified(spark, self._uri)
         versions = Versions(spark, child(location, table))
         with versions.writing(versions.next_number(), is_full=True) as folder:
             rows.write.parquet(folder)
+            yield
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION :at", {"at": location})
             spark.sql(f"DROP TABLE IF EXISTS {full_name}")
             spark.catalog.createTable(full_name, folder, "parquet", rows.schema)
@@ -60,7 +70,7 @@ class CatalogDatabase:
         return f"{self._name}.{_identifier(table)}"
 
 
-class JdbcDatabase:
+class JdbcDatabase(Database):
     """A database at a JDBC URL. ``options`` are Spark's JDBC options, such as ``user``."""
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
@@ -71,7 +81,8 @@ class JdbcDatabase:
         for option, value in {**_JDBC_DEFAULTS, **(options or {}), "url": url}.items():
             spark.conf.set(f"spark.sql.catalog.{self._catalog}.{option}", value)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    @contextmanager
+    def replacing(self, table: str, rows: DataFrame) -> Iterator[None]:
         spark = self._spark
         staging = self._full_name(f"{table}_{unique_token()}")
         try:
@@ -80,6 +91,7 @@ class JdbcDatabase:
             loaded, expected = spark.table(staging).count(), rows.count()
             if loaded != expected:
                 raise RuntimeError(f"{table}: loaded {loaded} rows instead of {expected}")
+            yield
             spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
             spark.sql(f"ALTER TABLE {staging} RENAME TO {self._fold(table)}")
         finally:

@@ -1,15 +1,48 @@
 """Where jobs publish their results."""
 
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutline.concurrency import run_together
+from cutline.concurrency import Starter, side_by_side
 from cutline.sinks.database import CatalogDatabase, Database, JdbcDatabase
 from cutline.sinks.versions import Versions
-from cutline.storage import child, fresh_folder, unique_token
+from cutline.storage import child, fresh_folder, unique_token, write_table
+
+
+@dataclass(frozen=True)
+class Release:
+    """The files and SQL tables of one run. None of them comes into force before all are written.
+
+    ``start`` runs a step in the background. The release waits for it, and fails if it does.
+    """
+
+    folder: str
+    start: Starter
+    _database: Database
+    _swaps: ExitStack
+
+    def path(self, *names: str) -> str:
+        """A URI in the release's folder."""
+        return child(self.folder, *names)
+
+    def within(self, name: str) -> Self:
+        """The same release, with its files going to a sub-folder."""
+        return replace(self, folder=self.path(name))
+
+    def write(
+        self, df: DataFrame, name: str = "rows", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write a Parquet table and return it as stored."""
+        return write_table(df, self.path(name), partition_by)
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Start loading SQL tables by name. They replace the old ones when the release ends."""
+        for name, rows in tables.items():
+            self.start(self._swaps.enter_context, self._database.replacing(name, rows))
 
 
 class Destination:
@@ -37,14 +70,16 @@ class Destination:
         """A URI below the destination."""
         return child(self.uri, *names)
 
-    def release(self, output: str) -> AbstractContextManager[str]:
-        """Give an empty folder that replaces ``output`` as a whole when the block succeeds."""
+    @contextmanager
+    def release(self, output: str) -> Iterator[Release]:
+        """Give an empty release that replaces ``output`` as a whole when the block succeeds."""
         versions = Versions(self._spark, self.path(output))
-        return versions.writing(versions.next_number(), is_full=True)
-
-    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace SQL tables by name, loading them side by side."""
-        run_together(self._spark, *[partial(self.database.replace, *one) for one in tables.items()])
+        with (
+            versions.writing(versions.next_number(), is_full=True) as folder,
+            ExitStack() as swaps,
+            side_by_side(self._spark) as start,
+        ):
+            yield Release(folder, start, self.database, swaps)
 
     def current(self, output: str, *names: str) -> str:
         """The folder of the latest release of ``output``, or the URI of something in it."""

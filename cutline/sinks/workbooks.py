@@ -67,11 +67,9 @@ def write_workbooks(
     if not 1 <= rows_per_book <= MAX_DATA_ROWS:
         raise ValueError(f"rows_per_book must be from 1 to {MAX_DATA_ROWS}")
     rows = df.withColumns({"_series": name, "_is_row": F.lit(True)})
-    if longest is None or longest > rows_per_book:
-        longest = rows.groupBy("_series").count().agg(F.max("count")).first()[0] or 0
-
+    too_long = rows.groupBy("_series").count().where(F.col("count") > rows_per_book)
     suffix = F.lit(".xlsx")
-    if longest > rows_per_book:
+    if (longest is None or longest > rows_per_book) and not too_long.isEmpty():
         rows = with_position(rows, ["_series"], order, "_position")
         book_no = F.ceil(F.col("_position") / rows_per_book)
         suffix = F.when(book_no > 1, F.concat(F.lit(".more/"), book_no, suffix)).otherwise(suffix)

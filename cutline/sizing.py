@@ -6,6 +6,7 @@ HOT_KEY_ROWS = "spark.cutline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _BYTES_PER_COSTLY_TASK = 1 << 20
+_STORED_BYTES_PER_ROW = 32
 
 
 def task_count(spark: SparkSession) -> int:
@@ -34,10 +35,15 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def input_bytes(df: DataFrame) -> int:
     """The full size of the files that ``df`` reads."""
-    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads would fit one task, so that no key in it is worth splitting."""
+    return input_bytes(df) <= hot_key_rows(df.sparkSession) * _STORED_BYTES_PER_ROW
+
+
 def spread(df: DataFrame, *by: str | Column) -> DataFrame:
     """Partition rows whose cost lies in what is done with them rather than in their size.
 

@@ -16,6 +16,7 @@ from cutline.sinks.destination import Destination
 from cutline.sinks.tables import AppendTable, KeyedTable
 from cutline.sources.tables import DEFAULT_BATCH_BYTES, stream_table
 from cutline.storage import child, materialize
+from cutline.streaming.deliveries import first_deliveries
 from cutline.streaming.runner import catch_up
 
 LATE_AFTER = timedelta(minutes=60)
@@ -44,12 +45,9 @@ _SESSIONS = (
 def stream_requests(
     spark: SparkSession, data_dir: str, batch_bytes: int, *columns: str
 ) -> DataFrame:
-    """``request_id`` and ``columns`` of each request, the first time that it is delivered.
-
-    All copies of a request meet in one task, but never more of them than one batch holds.
-    """
+    """``request_id`` and ``columns`` of each request, the first time that it is delivered."""
     requests = with_track(stream_table(spark, data_dir, "student_requests", batch_bytes))
-    return requests.select("request_id", *columns).dropDuplicates(["request_id"])
+    return first_deliveries(requests.select("request_id", *columns), "request_id")
 
 
 def stream_request_shortlists(

@@ -13,6 +13,7 @@ from cutline.sinks.destination import Destination
 from cutline.sinks.tables import AppendTable, KeyedTable
 from cutline.sources.tables import DEFAULT_BATCH_BYTES, stream_table
 from cutline.storage import child, scratch_folder, write_table
+from cutline.streaming.deliveries import first_deliveries
 from cutline.streaming.request_feed import stream_requests
 from cutline.streaming.runner import catch_up
 
@@ -113,7 +114,7 @@ def stream_update_alerts(
 
     requests = stream_requests(spark, data_dir, batch_bytes, *_REQUEST_COLUMNS[1:])
     updates = _stream_updates(spark, data_dir, batch_bytes).select(*_UPDATE_COLUMNS)
-    events = requests.unionByName(updates.dropDuplicates(["update_id"]), allowMissingColumns=True)
+    events = requests.unionByName(first_deliveries(updates, "update_id"), allowMissingColumns=True)
     day = utc_date(F.coalesce("submitted_at", "changed_at"))
     catch_up(events.withColumn("day", day), folder, alert)
     return alerts.read()

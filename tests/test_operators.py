@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cutline.operators import ordered, skew
 from cutline.operators.bands import band_join, bin_bands
 from cutline.operators.coverage import distinct_covering
-from cutline.operators.edit_distance import close_names
+from cutline.operators.edit_distance import close_names, closest_names
 from cutline.operators.graph import connected_components
 from cutline.operators.medians import median_per_key
 from cutline.operators.set_similarity import similar_sets
@@ -124,18 +124,32 @@ def test_components_of_a_long_chain_and_a_star(spark, either_size, rng):
     assert_same_rows(connected_components(frame(spark, "src dst", edges)), expected)
 
 
-def test_close_names(spark, either_size, rng):
+def names_and_typos(rng, lengths):
+    """Listed names, typed names, and all their pairs within two edits."""
+
     def edited(name):
         for _ in range(rng.randrange(4)):
             at = rng.randrange(len(name) + 1)
             name = name[:at] + rng.choice(["", "大", "𠀀"]) + name[at + rng.randrange(2) :]
         return name
 
-    listed = sorted({"".join(rng.choices("a大学𠀀", k=length)) for length in [*range(14), 90] * 4})
+    listed = sorted({"".join(rng.choices("a大学𠀀", k=length)) for length in lengths * 4})
     typed = {edited(name) for name in listed * 5}
     distances = [(one, other, plain.edit_distance(one, other)) for one in typed for other in listed]
+    return listed, typed, [pair for pair in distances if pair[2] <= 2]
+
+
+def test_close_names(spark, either_size, rng):
+    listed, typed, pairs = names_and_typos(rng, [*range(14), 90])
     found = close_names(frame(spark, "typed", zip(typed)), frame(spark, "listed", zip(listed)))
-    assert_same_rows(found, [pair for pair in distances if pair[2] <= 2])
+    assert_same_rows(found, pairs)
+
+
+def test_closest_names_whether_short_or_long(spark, either_size, rng):
+    listed, typed, pairs = names_and_typos(rng, [*range(21), 3, 4, 5, 16, 17, 60])
+    farthest_first = sorted(pairs, key=lambda pair: (pair[2], pair[1]), reverse=True)
+    found = closest_names(frame(spark, "typed", zip(typed)), frame(spark, "listed", zip(listed)))
+    assert_same_rows(found, {pair[0]: pair for pair in farthest_first}.values())
 
 
 def test_similar_sets_with_copies(spark, either_size, rng):

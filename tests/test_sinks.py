@@ -21,14 +21,21 @@ def test_a_failed_release_leaves_the_previous_one(spark, to):
     with pytest.raises(FileNotFoundError):
         to.current("output")
     with to.release("output") as first:
-        Path(first).mkdir(parents=True)
+        Path(first.folder).mkdir(parents=True)
     with pytest.raises(InterruptedError), to.release("output"):
         raise InterruptedError
-    assert to.current("output") == first
+    assert to.current("output") == first.folder
     with to.release("output") as third:
-        assert to.current("output") == first
-    assert to.current("output") == third
-    assert Versions(spark, to.path("output")).superseded() == [first]
+        assert to.current("output") == first.folder
+    assert to.current("output") == third.folder
+    assert Versions(spark, to.path("output")).superseded() == [first.folder]
+
+
+def test_a_release_fails_with_a_step_that_another_step_started(to):
+    with pytest.raises(ZeroDivisionError), to.release("output") as release:
+        release.start(release.start, divmod, 1, 0)
+    with pytest.raises(FileNotFoundError):
+        to.current("output")
 
 
 def test_a_scratch_folder_is_removed_after_use(spark):
@@ -130,6 +137,17 @@ def test_a_failed_load_leaves_the_previous_sql_table(spark, request, destination
     assert database.read("numbers").count() == 0
 
 
+@pytest.mark.parametrize("destination", ["to", "embedded_database"])
+def test_no_table_of_a_release_is_replaced_unless_all_are_loaded(spark, request, destination):
+    to = request.getfixturevalue(destination)
+    with to.release("output") as release:
+        release.replace_tables({"one": spark.range(1), "two": spark.range(2)})
+    failing = spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"), to.release("output") as release:
+        release.replace_tables({"one": spark.range(5), "two": failing})
+    assert [to.database.read(table).count() for table in ("one", "two")] == [1, 2]
+
+
 def test_table_names_cannot_carry_sql(spark, to):
     with pytest.raises(ValueError, match="plain SQL name"):
         to.database.replace("a; DROP TABLE b", spark.range(1))
