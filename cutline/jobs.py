@@ -1,6 +1,7 @@
 """All jobs by name, for the command line."""
 
 from cutline.models import (
+    career_fit,
     chance,
     effects,
     forecast,
@@ -104,6 +105,7 @@ JOBS = {
         rank_estimates.missing_rank_estimates,
         chance.admission_chance,
         recommendations.major_recommendations,
+        career_fit.career_fit_recommendations,
         segments.school_segments,
         hosted.batch_scoring,
         hosted.remote_model_analysis,
