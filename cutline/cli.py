@@ -56,11 +56,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if endpoint := getattr(arguments, "endpoint", None):
         options.update(scorer=partial(http_score, endpoint), token=os.environ.get(TOKEN_VARIABLE))
     to = Destination(spark, arguments.output, arguments.database)
-    print(f"Publishing to {to.uri}")
     if "to" in inspect.signature(job).parameters:
-        return job(spark, arguments.data, to=to, **options)
-    with to.release(arguments.job) as release:
-        return release.write(job(spark, arguments.data, **options))
+        rows = job(spark, arguments.data, to=to, **options)
+    else:
+        with to.release(arguments.job) as release:
+            rows = release.write(job(spark, arguments.data, **options))
+    print(f"Published to {to.released[-1] if to.released else to.uri}")
+    return rows
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -31,6 +31,11 @@ def track_subject(track: Column) -> Column:
     return F.coalesce(*[F.when(track == name, subject) for name, subject in TRACK_SUBJECTS.items()])
 
 
+def subject_track(subject: Column) -> Column:
+    """The track that a subject names; null for any other text."""
+    return F.coalesce(*[F.when(subject == name, track) for track, name in TRACK_SUBJECTS.items()])
+
+
 def category_tracks(category: Column) -> Column:
     """The array of tracks that a plan's category names: one, both, or null for neither."""
     physics, history = (category.contains(TRACK_SUBJECTS[track]) for track in TRACKS)

@@ -16,6 +16,7 @@ from cutline.plans import (
     crawl,
     cutoffs,
     enrichment,
+    intake,
     plan_exports,
     pool,
     pool_building,
@@ -54,10 +55,12 @@ JOBS = {
         score_sheets.rank_table,
         score_sheets.score_percentile_lines,
         score_sheets.cumulative_count_audit,
+        intake.workbook_intake,
         uploads.workbook_cells,
         uploads.workbook_column_types,
         uploads.workbook_delivery_check,
         uploads.plan_workbook_load,
+        pool_workbooks.pool_workbook_load,
         pool_workbooks.pool_html_report,
         pool_workbooks.pool_band_export,
         plan_exports.plan_workbook_export,

@@ -8,7 +8,6 @@ do: which majors a student has listed, and which majors all students compete for
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.concurrency import run_together
 from cutline.functions.numbers import logistic, total
 from cutline.functions.text import strip_brackets
 from cutline.models.chance import YEARLY_DRIFT
@@ -18,6 +17,7 @@ from cutline.operators.skew import lookup
 from cutline.plans.choices import read_chosen
 from cutline.plans.inputs import BAND, read_latest_requests, read_pool
 from cutline.schemas import MARKET
+from cutline.sizing import spread_if_small
 from cutline.storage import materialize
 
 _WEIGHTS = {"interest": 0.5, "strength": 0.25, "prospects": 0.25}
@@ -50,11 +50,8 @@ def career_fit_recommendations(
         interests = chosen.withColumnRenamed("major_name", "topic")
     if prospects is None:
         prospects = market_prospects(pool)
-    options, terms = run_together(
-        spark,
-        lambda: materialize(_majors_in_band(spark, data_dir, pool)),
-        lambda: materialize(_major_terms(pool).join(prospects, "major_name", "left")),
-    )
+    options = spread_if_small(materialize(_majors_in_band(spark, data_dir, pool)), "student_id")
+    terms = materialize(_major_terms(pool).join(prospects, "major_name", "left"))
     liked = _with_terms(interests, "topic").select("student_id", "term").distinct()
     scored = (
         lookup(options, terms, ["major_name"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import lookup
+from cutline.sizing import spread_if_small
 from cutline.storage import materialize
 
 
@@ -31,7 +32,8 @@ def distinct_covering(
     )
     top_level = sketches.agg(F.max("level")).first()[0] or 0
     enclosing = (
-        points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level))))
+        spread_if_small(points, *keys, "place")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level))))
         .selectExpr(group, *keys, "level", "shiftright(place, level) AS block")
         .distinct()
     )

@@ -94,11 +94,11 @@ def with_position(
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def with_overall_position(df: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add each row's position in the whole table, from 1, as the bigint column ``name``."""
+def with_overall_position(df: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
+    """Number the rows of the whole table from ``after`` + 1, in the bigint column ``name``."""
     sliced = _in_slices(df, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=after)
     start = F.lit(list(starts))[F.col("_slice")].cast("bigint")
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
     return sliced.withColumn(name, start + within).drop("_slice")

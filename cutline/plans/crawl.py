@@ -9,32 +9,43 @@ from cutline.schemas import TABLES
 from cutline.sinks.destination import Destination
 from cutline.sources.documents import PAGES
 from cutline.sources.pages import FETCH_ORDER
-from cutline.sources.tables import read_table, table_uri
+from cutline.sources.tables import read_table_if_any, table_uri
 from cutline.sources.web import Fetcher, fetch_pages, http_get
 from cutline.storage import exists, materialize
 
+_SITES = "url string, area_id bigint, exam_year int, layout string"
+
 
 def score_page_fetch(
-    spark: SparkSession, data_dir: str, *, fetch: Fetcher = http_get, to: Destination | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sites: str = "",
+    fetch: Fetcher = http_get,
+    to: Destination | None = None,
 ) -> DataFrame:
     """Fetch every known url again and add the replies to the stored crawl under new page ids.
 
     They go to the table ``score_pages`` at the destination, which may be the data folder itself, so
-    the page jobs can read them from there. A site that is down is stored without a body and does
+    the page jobs can read them from there. ``sites`` may name a CSV file of further urls, with the
+    header ``url,area_id,exam_year,layout``. A site that is down is stored without a body and does
     not stop the others. Returns each reply's size or ``error``, and whether the page has changed.
     """
     to = to or Destination(spark)
-    columns, stored_crawl = TABLES[PAGES.name].names, table_uri(to.uri, PAGES.name)
-    crawl = PAGES.read(spark, data_dir).select(*columns)
-    if exists(spark, stored_crawl):
-        crawl = crawl.union(read_table(spark, to.uri, PAGES.name).select(*columns))
+    schema = TABLES[PAGES.name]
+    crawl = read_table_if_any(spark, to.uri, PAGES.name).to(schema)
+    if sites:
+        listed = spark.read.csv(sites, _SITES, header=True, enforceSchema=False, mode="FAILFAST")
+        crawl = crawl.union(listed.to(schema))
+    if not sites or exists(spark, table_uri(data_dir, PAGES.name)):
+        crawl = crawl.union(PAGES.read(spark, data_dir).to(schema))
+
     last_id = crawl.agg(F.max("page_id")).first()[0] or 0
     fingerprinted = crawl.withColumn("last_digest", F.sha2("body", 256)).drop("body")
     urls = latest_per_key(fingerprinted, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
-    numbered = with_overall_position(urls, ["url"], "page_id")
-    numbered = numbered.withColumn("page_id", F.col("page_id") + last_id)
+    numbered = with_overall_position(urls, ["url"], "page_id", after=last_id)
     replies = materialize(fetch_pages(numbered, fetch))
-    replies.select(*columns).write.mode("append").parquet(stored_crawl)
+    replies.to(schema).write.mode("append").parquet(table_uri(to.uri, PAGES.name))
     is_changed = F.sha2("body", 256) != F.coalesce("last_digest", F.lit(""))
     return replies.select(
         *crawl.drop("body").columns,

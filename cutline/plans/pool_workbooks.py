@@ -1,4 +1,4 @@
-"""Reports and extracts from the pool workbooks that advisers upload."""
+"""The pool workbooks that advisers upload: loading them, and reports and extracts from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,24 @@ from pyspark.sql import functions as F
 from cutline.functions.text import fill
 from cutline.functions.tracks import track_for
 from cutline.operators.html import html_array_row, html_reports
+from cutline.operators.ordered import with_overall_position
+from cutline.operators.selection import latest_per_key
 from cutline.plans.inputs import with_pool_rank
-from cutline.schemas import PROGRAMME_COLUMNS, headers_of
+from cutline.schemas import MARKET, PROGRAMME_COLUMNS, TABLES, headers_of
 from cutline.sinks.destination import Destination
 from cutline.sinks.files import write_files
 from cutline.sinks.workbooks import MAX_DATA_ROWS, write_workbooks
-from cutline.sources.workbooks import current_sheets, sheet_files, upload_rows
+from cutline.sources.documents import UPLOADS
+from cutline.sources.workbooks import (
+    UPLOAD_ORDER,
+    current_sheets,
+    number_columns,
+    read_sheets,
+    sheet_files,
+    sheet_rows,
+    upload_fault,
+    upload_rows,
+)
 from cutline.storage import materialize
 
 
@@ -19,6 +31,28 @@ def _pool_sheets(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
     return current_sheets(spark, data_dir, "pool", track_for(group)).where(F.isnull("problem"))
 
 
+def pool_workbook_load(
+    spark: SparkSession, data_dir: str, *, to: Destination | None = None
+) -> DataFrame:
+    """Load each market's newest pool workbook into a ``programme_pool`` table for a new season.
+
+    The release is a data folder, from which the shortlist jobs can read. Rows get new ids in the
+    order of area, track and sheet. A workbook that is unreadable or lacks a header is quarantined.
+    """
+    to = to or Destination(spark)
+    uploads = UPLOADS.catalogue(spark, data_dir).where("file_kind = 'pool' AND track IS NOT NULL")
+    newest = latest_per_key(uploads, MARKET, ["exam_year", *UPLOAD_ORDER])
+    sheets = read_sheets(UPLOADS.with_bodies(newest, data_dir, "pool"))
+    sheets = materialize(sheets.withColumn("reason", upload_fault("pool")))
+    headers = headers_of(*PROGRAMME_COLUMNS, "seats", "tuition", "last_year_rank")
+    texts = sheet_rows(sheets.where("reason IS NULL"), headers).select(*MARKET, "row_no", *headers)
+    pool = with_overall_position(texts, [*MARKET, "row_no"], "pool_id")
+    pool = pool.withColumns(number_columns(list(headers))).to(TABLES["programme_pool"])
+    with to.release("pool_workbook_load") as release:
+        release.start(release.write, sheet_files(sheets).where("reason IS NOT NULL"), "quarantine")
+        return release.write(pool, "programme_pool.parquet")
+
+
 def pool_html_report(
     spark: SparkSession, data_dir: str, *, group: str = "理", to: Destination | None = None
 ) -> DataFrame:

@@ -50,13 +50,15 @@ class Destination:
 
     ``database`` is the name of a database in Spark's catalog, a JDBC URL, or a ``Database``.
     Without a ``uri`` the run is a trial: it gets a fresh folder in the shared folder and, unless
-    one is named, a fresh catalog database, so it replaces nothing that others read.
+    one is named, a fresh catalog database, so it replaces nothing that others read. ``released``
+    lists the folders of the releases made through this object.
     """
 
     def __init__(
         self, spark: SparkSession, uri: str | None = None, database: str | Database | None = None
     ):
         self._spark = spark
+        self.released: list[str] = []
         self.uri = uri or fresh_folder(spark, "output")
         database = database or ("cutline" if uri else f"cutline_trial_{unique_token()}")
         self.database = self._connect(database) if isinstance(database, str) else database
@@ -80,6 +82,7 @@ class Destination:
             side_by_side(self._spark) as start,
         ):
             yield Release(folder, start, self.database, swaps)
+        self.released.append(folder)
 
     def current(self, output: str, *names: str) -> str:
         """The folder of the latest release of ``output``, or the URI of something in it."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cutline.sinks.versions import Version, Versions
+from cutline.storage import empty_table
 
 DEFAULT_COMPACT_EVERY = 16
 
@@ -28,7 +29,7 @@ class _BatchedTable:
 
     def _read(self, *versions: Version) -> DataFrame:
         if not versions:
-            return self._spark.range(0).select().to(self._schema)
+            return empty_table(self._spark, self._schema)
         folders = [version.folder for version in versions]
         return self._spark.read.schema(self._schema).parquet(*folders)
 

@@ -53,7 +53,9 @@ def spread(df: DataFrame, *by: str | Column) -> DataFrame:
     tasks, cores = task_count(spark), spark.sparkContext.defaultParallelism
     if tasks > cores and not df.isStreaming:
         tasks = min(tasks, max(cores, input_bytes(df) // _BYTES_PER_COSTLY_TASK))
-    return df.repartition(tasks, *by)
+    # Spark drops a repartition that repeats an aggregation's shuffle, and then merges that one into
+    # few tasks. Naming a column twice groups the rows alike but makes it a different shuffle.
+    return df.repartition(tasks, *by, *by[:1])
 
 
 def spread_if_small(df: DataFrame, *by: str | Column) -> DataFrame:

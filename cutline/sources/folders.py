@@ -15,10 +15,16 @@ from cutline.storage import materialize
 _SPARK_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
 
 
-def read_files(spark: SparkSession, uri: str, pattern: str) -> DataFrame:
-    """The ``path`` and ``body`` of every file below a storage URI whose name matches a glob."""
+def read_files(
+    spark: SparkSession, uri: str, pattern: str, time_column: str | None = None
+) -> DataFrame:
+    """The ``path`` and ``body`` of every file below a storage URI whose name matches a glob.
+
+    If ``time_column`` is given, it says when the file was last changed.
+    """
     files = spark.read.load(uri, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select("path", F.col("content").alias("body"))
+    times = [F.col("modificationTime").alias(time_column)] if time_column else []
+    return files.select("path", *times, F.col("content").alias("body"))
 
 
 def read_pages(spark: SparkSession, uri: str, layout: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from cutline.schemas import TABLES
-from cutline.storage import child
+from cutline.storage import child, empty_table, exists
 
 DEFAULT_BATCH_BYTES = 1 << 30
 
@@ -33,6 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(table, TABLES[name].fieldNames(), name)
 
 
+def read_table_if_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but a table that does not exist yet is an empty one."""
+    if exists(spark, table_uri(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return empty_table(spark, TABLES[name])
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:

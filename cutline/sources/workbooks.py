@@ -92,6 +92,12 @@ def lacking_headers(kind: str, present: Column) -> Column:
     return F.array_except(F.lit(list(UPLOAD_HEADERS[kind].values())), present)
 
 
+def upload_fault(kind: str) -> Column:
+    """Why a chunk's workbook cannot be loaded as one of this kind; null if it can."""
+    lacks_headers = F.size(lacking_headers(kind, F.col("headers"))) > 0
+    return F.coalesce("problem", F.when(lacks_headers, "missing_headers"))
+
+
 def sheet_rows(sheets: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per data row, with ``row_no`` and a text column for each entry of ``headers``.
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def child(uri: str, *names: str) -> str:
@@ -77,6 +78,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows. Unlike ``createDataFrame([])``, it starts no Python worker."""
+    return spark.range(0).select().to(schema)
+
+
 def write_table(df: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the table as stored."""
     df.write.partitionBy(*partition_by).parquet(uri)

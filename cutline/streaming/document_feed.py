@@ -24,9 +24,9 @@ from cutline.sources.pages import (
 from cutline.sources.tables import DEFAULT_BATCH_BYTES, stream_table
 from cutline.sources.workbooks import (
     UPLOAD_ORDER,
-    lacking_headers,
     read_sheets,
     sheet_files,
+    upload_fault,
     upload_rows,
 )
 from cutline.storage import child
@@ -72,10 +72,8 @@ def stream_cutoff_workbooks(
         cutoffs.merge(_with_placeholders(rows, newest), batch_no)
 
     uploads = stream_table(spark, data_dir, "workbook_files", batch_bytes)
-    lacks_headers = F.size(lacking_headers("cutoffs", F.col("headers"))) > 0
-    reason = F.coalesce("problem", F.when(lacks_headers, "missing_headers"))
     sheets = read_sheets(uploads.where(F.col("file_kind") == "cutoffs"))
-    catch_up(sheets.withColumn("reason", reason), folder, load)
+    catch_up(sheets.withColumn("reason", upload_fault("cutoffs")), folder, load)
     return cutoffs.read().where("row_no IS NOT NULL").drop("uploaded_at")
 
 

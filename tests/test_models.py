@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from cutline.models import hosted
+from cutline.models.career_fit import career_fit_recommendations
 from cutline.models.chance import admission_chance
 from cutline.models.effects import school_major_effects
 from cutline.models.forecast import cutoff_rank_forecast
@@ -154,6 +155,25 @@ def test_recommendations_find_the_hidden_major_more_often_than_popularity(spark,
     assert found > 2 * baseline
 
 
+def test_stated_interests_and_prospects_decide_the_fit(spark, tmp_path):
+    majors = {"计算机工程": "500", "土木工程": "500", "临床医学": "500", "哲学": "500", "法学": "100"}
+    market = {"area_id": 1, "track": "physics", "subject_group": "理"}
+    band = {"student_rank": 500, "rank_lo": 1, "rank_hi": 900, "submitted_at": made_up.START}
+    data_dir = made_up.write_tables(
+        tmp_path,
+        programme_pool=[dict(market, major_name=name, last_year_rank=majors[name]) for name in majors],
+        student_requests=[dict(market, **band, request_id=1, student_id=7)],
+    )
+    fits = career_fit_recommendations(
+        spark,
+        data_dir,
+        interests=spark.sql("SELECT 7L AS student_id, '我喜欢计算机' AS topic"),
+        prospects=spark.sql("SELECT '临床医学' AS major_name, 0.9D AS prospects"),
+    )
+    ranking = [row.major_name for row in fits.sort("list_pos").collect()]
+    assert ranking == ["计算机工程", "临床医学", "哲学", "土木工程", "法学"]
+
+
 def test_segments_are_tight(spark, sample_dir):
     schools = as_pandas(school_segments(spark, sample_dir)).set_index("school_code").sort_index()
     pool = pd.read_parquet(f"{sample_dir}/programme_pool.parquet")

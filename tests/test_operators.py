@@ -16,7 +16,7 @@ from cutline.operators.edit_distance import close_names, closest_names
 from cutline.operators.graph import connected_components
 from cutline.operators.medians import median_per_key
 from cutline.operators.set_similarity import similar_sets
-from cutline.sizing import task_count
+from cutline.sizing import spread, task_count
 from tests import plain
 from tests.comparison import assert_same_rows, rows_of
 
@@ -60,6 +60,18 @@ def test_hot_key_list_is_bounded(spark, as_if_large):
     assert hot.splits.count() == task_count(spark)
 
 
+def test_rows_fresh_from_an_aggregation_are_still_spread(spark):
+    counts = spark.range(1000).groupBy("id").count()
+    assert len(set(rows_of(spread(counts, "id").select(F.spark_partition_id())))) == task_count(spark)
+
+
+def test_a_summary_is_broadcast_by_its_true_size(spark, settings, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    facts = spark.range(100_000).selectExpr("id % 7 AS key")
+    skew.lookup(facts, skew.measured(facts.groupBy("key").count()), ["key"]).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_running_aggregates(spark, either_size, rng):
     rows = [(rng.choice(["hot"] * 20 + [None] * 9 + list("abcdef")), at) for at in range(150)]
     rows = [(key, at, rng.choice([None, rng.randrange(-9, 9)])) for key, at in rows]

@@ -161,6 +161,24 @@ def test_pool_band_export(spark, data_dir, to):
     assert not books
 
 
+def test_pool_table_comes_from_each_markets_newest_workbook(spark, data_dir, to):
+    pools = [one for one in all_uploads(data_dir) if one["file_kind"] == "pool" and one["track"]]
+    newest = plain.latest(pools, ["area_id", "track"], ["exam_year", "uploaded_at", "file_id"])
+    *names, rank = UPLOAD_HEADERS["pool"].values()
+    rows, bad = [], []
+    for upload in sorted(newest, key=lambda upload: (upload["area_id"], upload["track"])):
+        sheet, market = upload["sheet"], (upload["area_id"], upload["track"])
+        if not sheet or {*names, rank} - set(sheet.headers.values()):
+            bad.append((upload["file_id"],))
+            continue
+        for *texts, seats, fee, typed in sheet.under(*names, "计划数", "学费", rank).values():
+            rows.append((len(rows) + 1, *market, *texts, *map(plain.whole, (seats, fee)), typed))
+    assert rows
+    assert_same_rows(pool_workbooks.pool_workbook_load(spark, data_dir, to=to), rows)
+    quarantined = spark.read.parquet(to.current("pool_workbook_load", "quarantine"))
+    assert_same_rows(quarantined.select("file_id"), bad)
+
+
 def refreshed_rows(data_dir, scratch):
     """Put each complete area's workbooks into tables and apply the SQL for enriched plans."""
     owed = list(deliveries(data_dir))
