@@ -25,8 +25,8 @@ WITH name_terms AS (
     LEFT JOIN market_prospects USING (major_name)
     GROUP BY student_id, major_name, n_programmes, strength
 )
-SELECT student_id,
-    row_number() OVER (PARTITION BY student_id ORDER BY -round(fit * 1e9), major_name)::INT AS list_pos,
+SELECT student_id, row_number() OVER (
+    PARTITION BY student_id ORDER BY -round(fit * 1e9), major_name)::INT AS list_pos,
     * EXCLUDE (student_id)
 FROM (SELECT *, interest * 0.5 + strength * 0.25 + prospects * 0.25 AS fit FROM scored)
 QUALIFY list_pos <= 5

@@ -19,6 +19,8 @@ from cutline.plans.requests import SKETCH_BITS
 from cutline.schemas import MARKET
 from cutline.storage import materialize
 
+_LOWEST_BOUND, _HIGHEST_BOUND = -(2**63), 2**63 - 1
+
 
 def _read_ranks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     pool = read_pool(spark, data_dir).select("pool_id", *MARKET, "pool_rank", *columns)
@@ -114,7 +116,8 @@ def band_widening(
 ) -> DataFrame:
     """Widen each student's band at both ends, in steps, until it holds enough programmes.
 
-    Nothing is iterated: the nearest programmes outside the band say how many steps it takes.
+    Nothing is iterated: the nearest programmes outside the band say how many steps it takes. A
+    bound stops at the end of the bigint range.
     """
     pool = materialize(_read_ranks(spark, data_dir))
     bands = read_latest_requests(spark, data_dir, "request_id", *BAND)
@@ -139,8 +142,8 @@ def band_widening(
         "request_id",
         "n_rounds",
         *MARKET,
-        F.try_subtract("rank_lo", widening).alias("rank_lo"),
-        F.try_add("rank_hi", widening).alias("rank_hi"),
+        F.coalesce(F.try_subtract("rank_lo", widening), F.lit(_LOWEST_BOUND)).alias("rank_lo"),
+        F.coalesce(F.try_add("rank_hi", widening), F.lit(_HIGHEST_BOUND)).alias("rank_hi"),
     )
     return with_totals(materialize(widened), "student_id", pool, BAND_MARKS).select(
         "student_id",

@@ -55,7 +55,7 @@ def read_last_years(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def printed_places(plans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``keys`` and the columns of a plan that students see, with fee and length as one label."""
+    """The ``keys`` and the plan columns that students see, with fee and length as one label."""
     label = tuition_label(F.col("tuition"), F.col("duration_years"))
     return plans.withColumn("tuition_label", label).select(*keys, *PLACE_COLUMNS)
 

@@ -10,6 +10,6 @@ WITH RECURSIVE bands AS (
             AND pool_rank BETWEEN low - 1000 AND high + 1000)
     FROM bands WHERE n_programmes < 20 AND n_rounds < 100
 )
-SELECT student_id, request_id, n_rounds, TRY_CAST(low AS BIGINT) AS final_lo,
-    TRY_CAST(high AS BIGINT) AS final_hi, n_programmes
+SELECT student_id, request_id, n_rounds, greatest(low, -9223372036854775808)::BIGINT AS final_lo,
+    least(high, 9223372036854775807)::BIGINT AS final_hi, n_programmes
 FROM bands WHERE n_programmes >= 20 OR n_rounds = 100

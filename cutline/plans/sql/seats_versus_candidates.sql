@@ -4,7 +4,7 @@ WITH placed AS (
     UNION ALL
     SELECT area_id, exam_year, track, (
         SELECT min(cutoff_score) FROM cutoff_scores AS c
-        WHERE c.area_id = p.area_id AND c.track = p.track AND c.exam_year = p.exam_year - 1
+        WHERE c.area_id = p.area_id AND c.track = p.track AND c.exam_year = p.exam_year::BIGINT - 1
             AND c.school_name = p.school_name AND c.major_name = p.major_name
     ), 0, coalesce(seats, 0) FROM eligible_plans AS p
 ), buckets AS (

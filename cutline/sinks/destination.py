@@ -78,12 +78,21 @@ class Destination:
         versions = Versions(self._spark, self.path(output))
         with (
             versions.writing(versions.next_number(), is_full=True) as folder,
-            ExitStack() as swaps,
-            side_by_side(self._spark) as start,
+            self._filling(folder) as release,
         ):
-            yield Release(folder, start, self.database, swaps)
+            yield release
         self.released.append(folder)
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace SQL tables by name. All of them are loaded before the first is replaced."""
+        with self._filling(self.uri) as release:
+            release.replace_tables(tables)
+
+    @contextmanager
+    def _filling(self, folder: str) -> Iterator[Release]:
+        with ExitStack() as swaps, side_by_side(self._spark) as start:
+            yield Release(folder, start, self.database, swaps)
+
     def current(self, output: str, *names: str) -> str:
         """The folder of the latest release of ``output``, or the URI of something in it."""
         live = Versions(self._spark, self.path(output)).live()

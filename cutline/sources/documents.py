@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cutline.schemas import TABLES
-from cutline.sizing import spread_if_small
+from cutline.sizing import is_small, spread_if_small
 from cutline.sources.tables import require_columns, table_uri
-from cutline.storage import child, exists
+from cutline.storage import child, exists, materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -44,7 +44,14 @@ class DocumentTable:
         If the rows are known to be of certain ``kinds``, no other bodies are read.
         """
         bodies = self._of_kinds(self._bodies(chosen.sparkSession, data_dir), kinds)
-        return chosen.join(bodies.drop(self.kind_column), self.id_column, "left")
+        bodies = bodies.drop(self.kind_column)
+        if is_small(bodies):
+            return chosen.join(bodies, self.id_column, "left")
+        # A left join would shuffle every body. An inner one lets Spark bring the catalogue rows to
+        # the bodies instead, if they are few enough.
+        chosen = materialize(chosen)
+        absent = chosen.join(bodies, self.id_column, "left_anti")
+        return chosen.join(bodies, self.id_column).unionByName(absent, allowMissingColumns=True)
 
     def read(self, spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
         """The documents of the given ``kinds``, or all of them, with their bodies."""

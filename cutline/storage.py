@@ -8,6 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A row may hold a whole workbook or report. By default Parquet looks at the size of what it has
+# buffered only after 100 to 10,000 rows, by which time that can be gigabytes.
+_PARQUET_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 100}
+
 
 def child(uri: str, *names: str) -> str:
     """The URI of a file or folder below ``uri``."""
@@ -83,9 +87,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema)
 
 
-def write_table(df: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    df: DataFrame, uri: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Write ``df`` as a new Parquet table and return the table as stored."""
-    df.write.partitionBy(*partition_by).parquet(uri)
+    df.write.options(**_PARQUET_OPTIONS, **options).partitionBy(*partition_by).parquet(uri)
     stored = df.sparkSession.read.schema(df.schema).parquet(uri)
     return stored.select(*df.columns) if partition_by else stored
 

@@ -58,7 +58,14 @@ def assert_matches_definition(result: DataFrame | pa.Table, data_dir: str, name:
     found = result.toArrow() if isinstance(result, DataFrame) else result
     wanted = run_sql(data_dir, sql_definition(name))
     assert _columns(found) == _columns(wanted), f"{_columns(found)} is not {_columns(wanted)}"
-    assert_same_rows(found, rows_of(wanted))
+    if not _are_identical(found, wanted):
+        assert_same_rows(found, rows_of(wanted))
+
+
+def _are_identical(one: pa.Table, other: pa.Table) -> bool:
+    """Whether the rows are exactly equal, which Arrow can tell far faster than Python."""
+    order = [(name, "ascending") for name in one.column_names]
+    return one.sort_by(order).columns == other.sort_by(order).columns
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

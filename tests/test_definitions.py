@@ -6,6 +6,7 @@ import pytest
 
 from cutline.definitions import has_definition
 from cutline.jobs import JOBS
+from tests import made_up
 from tests.comparison import assert_matches_definition
 from tests.conftest import AS_IF_LARGE
 
@@ -49,3 +50,17 @@ def test_rows_match_the_definition(runs, name, setup):
 def test_no_input_gives_no_rows(runs, name, setup):
     result, _ = runs[name, setup].result()
     assert result.num_rows == 0
+
+
+def test_a_band_at_the_end_of_the_bigint_range_can_be_widened(spark, tmp_path):
+    market = {"area_id": 1, "track": "physics", "subject_group": "理"}
+    bands = [(-(2**63), 10), (9000, 2**63 - 1)]
+    data_dir = made_up.write_tables(
+        tmp_path,
+        programme_pool=[dict(market, pool_id=at, last_year_rank="5000") for at in range(20)],
+        student_requests=[
+            dict(market, request_id=at, student_id=at, rank_lo=low, rank_hi=high)
+            for at, (low, high) in enumerate(bands)
+        ],
+    )
+    assert_matches_definition(JOBS["band_widening"](spark, data_dir), data_dir, "band_widening")

@@ -9,7 +9,7 @@ from cutline.plans.pool_workbooks import pool_workbook_load
 from cutline.plans.shortlists import student_shortlist
 from cutline.schemas import UPLOAD_HEADERS
 from tests import made_up
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 
 POOL = "13/2023_pool_物理.xlsx"
 
@@ -44,7 +44,7 @@ def test_names_say_what_a_workbook_is(spark, to):
 
 def test_a_changed_pool_workbook_reaches_the_shortlist(spark, to):
     def take_in():
-        return [(row.status, row.file_id) for row in workbook_intake(spark, to.uri, to=to).collect()]
+        return rows_of(workbook_intake(spark, to.uri, to=to).select("status", "file_id"))
 
     drop(to.uri, POOL, pool_workbook(49_500))
     assert take_in() == [("new", 1)]

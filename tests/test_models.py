@@ -161,7 +161,9 @@ def test_stated_interests_and_prospects_decide_the_fit(spark, tmp_path):
     band = {"student_rank": 500, "rank_lo": 1, "rank_hi": 900, "submitted_at": made_up.START}
     data_dir = made_up.write_tables(
         tmp_path,
-        programme_pool=[dict(market, major_name=name, last_year_rank=majors[name]) for name in majors],
+        programme_pool=[
+            dict(market, major_name=name, last_year_rank=rank) for name, rank in majors.items()
+        ],
         student_requests=[dict(market, **band, request_id=1, student_id=7)],
     )
     fits = career_fit_recommendations(

@@ -61,8 +61,8 @@ def test_hot_key_list_is_bounded(spark, as_if_large):
 
 
 def test_rows_fresh_from_an_aggregation_are_still_spread(spark):
-    counts = spark.range(1000).groupBy("id").count()
-    assert len(set(rows_of(spread(counts, "id").select(F.spark_partition_id())))) == task_count(spark)
+    counts = spread(spark.range(1000).groupBy("id").count(), "id")
+    assert len(set(rows_of(counts.select(F.spark_partition_id())))) == task_count(spark)
 
 
 def test_a_summary_is_broadcast_by_its_true_size(spark, settings, capsys):

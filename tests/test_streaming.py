@@ -2,6 +2,7 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,6 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from cutline.jobs import JOBS
 from cutline.sinks import versions
+from cutline.sinks.destination import Destination
+from cutline.storage import touch
+from cutline.streaming.deliveries import first_deliveries
 from tests import made_up, plain
 from tests.comparison import assert_same_rows, defined_rows
 
@@ -75,33 +79,52 @@ def deliver(source_dir, data_dir, parts):
             os.utime(path, (0, (made_up.START - timedelta(days=30 * part)).timestamp()))
 
 
-@pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path, to, monkeypatch, name):
-    pool = made_up.read_rows(awkward_dir, "programme_pool")
-    data_dir = made_up.write_tables(tmp_path / "arrivals", programme_pool=pool)
-    commit = versions.touch
+def stop_before_commit(session, marker):
+    raise InterruptedError
+
+
+def stop_after_commit(session, marker):
+    touch(session, marker)
+    raise InterruptedError
+
+
+@pytest.fixture(scope="module")
+def stopped_runs(spark, awkward_dir, tmp_path_factory):
+    """Each job's result and destination after three stops. The jobs run side by side."""
+    commits = {}
 
-    def run():
-        return JOBS[name](spark, data_dir, batch_bytes=1, to=to)
+    def run_with_stops(name, folder):
+        session = spark.newSession()
+        to = Destination(session, str(folder / "published"))
+        pool = made_up.read_rows(awkward_dir, "programme_pool")
+        data_dir = made_up.write_tables(folder / "arrivals", programme_pool=pool)
 
-    def stop_before_commit(session, marker):
-        raise InterruptedError
+        def run(commit):
+            commits[session] = commit
+            return JOBS[name](session, data_dir, batch_bytes=1, to=to)
 
-    def stop_after_commit(session, marker):
-        commit(session, marker)
-        raise InterruptedError
+        deliver(awkward_dir, data_dir, [0])
+        run(touch)
+        deliver(awkward_dir, data_dir, [1, 2, 3])
+        for stop in (stop_before_commit, stop_after_commit, stop_after_commit):
+            with pytest.raises(StreamingQueryException):
+                run(stop)
+        return run(touch), to
 
-    deliver(awkward_dir, data_dir, [0])
-    run()
-    deliver(awkward_dir, data_dir, [1, 2, 3])
-    for stop in (stop_before_commit, stop_after_commit, stop_after_commit):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(versions, "touch", stop)
-            run()
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as threads:
+        patch.setattr(versions, "touch", lambda session, marker: commits[session](session, marker))
+        return {
+            name: threads.submit(run_with_stops, name, tmp_path_factory.mktemp(name))
+            for name in STREAMING_JOBS
+        }
 
+
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_resumes_without_losing_or_doubling(spark, awkward_dir, stopped_runs, name):
+    result, to = stopped_runs[name].result()
     rows, n_quarantined = expected_outcome(name, awkward_dir)
     assert rows
-    assert_same_rows(run(), rows)
+    assert_same_rows(result, rows)
     if n_quarantined:
         (quarantine,) = Path(to.uri).glob("*/quarantine")
         folders = [version.folder for version in versions.Versions(spark, str(quarantine)).live()]
@@ -120,3 +143,10 @@ def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir,
     assert list(Path(to.uri).rglob("*.changelog"))
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_copies_are_thinned_before_they_are_shuffled(spark, capsys):
+    events = first_deliveries(spark.range(30_000).selectExpr("least(id, 5) AS id"), "id")
+    events.explain()
+    assert "MapInArrow" in capsys.readouterr().out.partition("Exchange")[2]
+    assert_same_rows(events, zip(range(6)))
