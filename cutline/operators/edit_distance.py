@@ -53,7 +53,12 @@ def _first_look_alikes(typed: DataFrame, listed: DataFrame) -> DataFrame:
     (typed_name,), (listed_name,) = typed.columns, listed.columns
     firsts = _blanked(listed).groupBy("_rest").agg(F.min(listed_name).alias(listed_name))
     found = lookup(_blanked(typed), firsts, ["_rest"], "inner")
-    return found.select(typed_name, listed_name, F.col("_n_blanks").alias("edit_distance"))
+    return _within_reach(found, typed_name, listed_name)
+
+
+def _within_reach(candidates: DataFrame, typed_name: str, listed_name: str) -> DataFrame:
+    distance = F.levenshtein(typed_name, listed_name, MAX_EDITS).alias("edit_distance")
+    return candidates.select(typed_name, listed_name, distance).where("edit_distance >= 0")
 
 
 def _blanked(names: DataFrame) -> DataFrame:
@@ -73,12 +78,11 @@ def _blanked(names: DataFrame) -> DataFrame:
         return F.substr(text, start + 1, F.shiftright(F.coalesce(before, last), 1) - start)
 
     rest = F.xxhash64(piece(F.lit(0), first), piece(first, second), piece(second, last))
-    n_blanks = first.isNotNull().cast("int") + second.isNotNull().cast("int")
     return (
         spread_if_small(names, name)
         .withColumn("_first", spots_from(F.lit(0)))
         .withColumn("_second", spots_from(first + first % 2))
-        .select(name, rest.alias("_rest"), n_blanks.alias("_n_blanks"))
+        .select(name, rest.alias("_rest"))
     )
 
 
@@ -88,9 +92,7 @@ def close_names(typed: DataFrame, listed: DataFrame) -> DataFrame:
     typed = spread_if_small(typed, typed_name)
     index = materialize(_segment_keys(listed, [(0, 0)]))
     candidates = pair_join(_segment_keys(typed, _GROWTHS), index, ["_segments"], typed_name)
-    distance = F.levenshtein(typed_name, listed_name, MAX_EDITS)
-    measured = candidates.select(typed_name, listed_name, distance.alias("edit_distance"))
-    return measured.where(F.col("edit_distance") >= 0).distinct()
+    return _within_reach(candidates, typed_name, listed_name).distinct()
 
 
 def _segment_keys(names: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:

@@ -13,8 +13,8 @@ from cutline.operators.skew import lookup, pair_join
 from cutline.sizing import spread
 from cutline.storage import materialize
 
-# Bands grow with the number of sets, so that a set meets only about one per band of those that are
-# alike by mere chance.
+# Sets may be this alike by mere chance. A band gets more hashes as the sets grow in number, so that
+# each set shares it with only a few such sets and the candidates do not grow with the square.
 _CHANCE_SIMILARITY = 0.2
 _LEAST_HASHES_PER_BAND = 5
 _MISS_RATE_AT_THRESHOLD = 0.005

@@ -4,7 +4,7 @@ WITH yearly AS (
     FROM admission_plans GROUP BY ALL
 ), compared AS (
     SELECT area_id, exam_year, names, old.seats AS seats_before, new.seats AS seats_now
-    FROM (SELECT * REPLACE (exam_year::BIGINT + 1 AS exam_year) FROM yearly) AS old
+    FROM (SELECT * REPLACE (TRY_CAST(exam_year::BIGINT + 1 AS INT) AS exam_year) FROM yearly) AS old
     FULL JOIN yearly AS new USING (area_id, exam_year, names)
 )
 SELECT area_id, exam_year, names[1] AS school_name, names[2] AS major_name,

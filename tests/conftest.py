@@ -78,7 +78,9 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "inbox").mkdir()
+    return made_up.write_tables(folder, **dict.fromkeys(TABLES, []))
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

@@ -98,7 +98,7 @@ def test_column_types(spark, data_dir):
     assert_same_rows(uploads.workbook_column_types(spark, data_dir), expected)
 
 
-def test_delivery_check(spark, data_dir):
+def test_delivery_check(spark, data_dir, either_size):
     expected = [
         (*key, upload.get("file_id"), status, missing)
         for key, upload, status, missing in deliveries(data_dir)
