@@ -60,7 +60,7 @@ def write_files(
     )
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        put = _file_writer(target)
+        put = file_writer(target)
         rows = (row for batch in batches for row in _rows_of(batch))
         entries = (
             _write_file(name, file_rows, assemble, put)
@@ -98,13 +98,17 @@ def _write_file(
     return {"file_name": name, "n_bytes": len(content), "n_parts": len(part_ids), **ends}
 
 
-def _file_writer(folder: str) -> Callable[[str, bytes], None]:
-    """A function that puts a whole file below a qualified Hadoop URI."""
-    scheme, _, rest = folder.partition(":")
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which a task reaches a qualified Hadoop URI."""
+    scheme, _, rest = uri.partition(":")
     if scheme == "file":
-        file_system, root = fs.LocalFileSystem(), rest
-    else:
-        file_system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+def file_writer(folder: str) -> Callable[[str, bytes], None]:
+    """A function that puts a whole file below a qualified Hadoop URI."""
+    file_system, root = arrow_location(folder)
     has_folders = file_system.type_name in ("local", "hdfs")
     draft_name = f".{unique_token()}.draft"
 
