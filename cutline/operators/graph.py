@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cutline.operators.skew import HotKeys, find_hot_keys, lookup, split_join
 from cutline.sizing import hot_key_rows
-from cutline.storage import materialize
+from cutline.storage import last_of_passes, materialize
 
 # Passes within one plan share a single shuffle of the edges. Then the lineage is cut.
 _PASSES_PER_PLAN = 5
@@ -25,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain, and the edges never grow in number.
     """
     downhill = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    edges = materialize(downhill.where("src > dst").distinct())
+    store = last_of_passes(edges.sparkSession)
+    edges = store(downhill.where("src > dst").distinct())
     step = _shorten_in_tasks
     while not _is_star_forest(edges):
-        edges, step = materialize(step(edges)), _star_pass
+        edges, step = store(step(edges)), _star_pass
     return edges.toDF("node", "component")
 
 
@@ -40,7 +41,8 @@ def _shorten_in_tasks(edges: DataFrame) -> DataFrame:
         while stars := _stars_of(islice(pairs, edges_at_once)):
             yield pa.record_batch([list(stars), list(stars.values())], schema=schema)
 
-    return edges.mapInArrow(shorten, edges.schema)
+    # The fewer tasks the edges are spread over, the fewer chains reach across tasks.
+    return edges.coalesce(edges.count() // edges_at_once + 1).mapInArrow(shorten, edges.schema)
 
 
 def _stars_of(edges: Iterable[tuple]) -> dict:
@@ -115,12 +117,12 @@ def page_rank(edges: DataFrame, nodes: DataFrame, passes: int, damping: float) -
     from_hub = flows.groupBy("dst").agg(F.sum("share").alias("share")).select(hub, "dst", "share")
     flows = materialize(flows.union(from_hub).hint("rebalance", "dst"))
 
-    hot = find_hot_keys(flows, ["src"])
+    hot, store = find_hot_keys(flows, ["src"]), last_of_passes(edges.sparkSession)
     amounts = _hand_on(flows.where(F.col("src") == hub).withColumn("amount", F.lit(1 / n_nodes)))
     for done in range(2, passes + 1):
         amounts = _hand_on(split_join(flows, amounts, hot))
         if done % _PASSES_PER_PLAN == 0 or done == passes:
-            amounts = materialize(amounts)
+            amounts = store(amounts)
     own_and_hub = nodes.select(F.explode(F.array(node, hub)), node, F.lit(1.0)).toDF(*_FLOW)
     scores = _hand_on(lookup(own_and_hub, amounts, ["src"], "inner"))
     return scores.selectExpr("src[0] AS node", "amount AS score")

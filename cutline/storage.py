@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +71,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"cutline-{label}-{unique_token()}")
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """Make a folder in the shared folder that is removed when the application exits."""
+    folder = fresh_folder(spark, label)
+    file_system, path = _file_system_and_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A fresh folder for the intermediate tables of a block, removed when the block ends."""
@@ -102,8 +111,20 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, and Spark knows its true size when it
     plans later joins. It is removed when the application exits.
     """
-    folder = fresh_folder(df.sparkSession, "scratch")
-    stored = write_table(df, folder)
-    file_system, path = _file_system_and_path(df.sparkSession, folder)
-    file_system.deleteOnExit(path)
-    return stored
+    return write_table(df, child(session_folder(df.sparkSession, "scratch"), "rows"))
+
+
+def last_of_passes(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """Like ``materialize``, for a loop: storing a pass removes the table of the pass before."""
+    folder = session_folder(spark, "passes")
+    stored: list[str] = []
+
+    def store(df: DataFrame) -> DataFrame:
+        stored.append(child(folder, unique_token()))
+        table = write_table(df, stored[-1])
+        if len(stored) > 1:
+            file_system, path = _file_system_and_path(spark, stored.pop(0))
+            file_system.delete(path, True)
+        return table
+
+    return store
