@@ -84,11 +84,23 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in batches with at most ``max_bytes`` of ``text``, or with one longer text."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + 1
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
         for rows in stretches(offsets_of(sizes), max_bytes):
             yield batch[rows]
 
 
+def gathered(batches: Batches, min_rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of which all but the last have at least ``min_rows``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= min_rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_batches(df: DataFrame, work: Work, schema: str) -> DataFrame:
     """``mapInArrow`` for work that gives its columns as Arrow arrays, numpy arrays or lists."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

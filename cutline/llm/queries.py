@@ -4,16 +4,31 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 ``benchmark`` (item_id, text), each as ``<name>.parquet``.
 """
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.llm import decontamination, language_model, packing, quality, token_store
+from cutline.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    token_store,
+    toxicity,
+)
 from cutline.llm.tokenizer import vocabulary_path
 from cutline.sources.tables import table_uri
 from cutline.storage import session_folder
 
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 2
+KEY_VARIABLE = "CUTLINE_SURROGATE_KEY"
 
 
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -31,19 +46,51 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.fit_and_score(read(spark, data_dir), held_out=in_fold(2, 7))
 
 
-def piece_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` into sequences of 2048 tokens, and list the pieces with their checksums."""
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the lines that nearly repeat an earlier line."""
+    return line_dedup.line_report(read(spark, data_dir))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles overlap by nine tenths."""
+    groups = jaccard_join.similar_groups(read(spark, data_dir), n=3, min_percent=90)
+    component_id = F.col("leader.doc_id").alias("component_id")
+    return groups.select("doc.doc_id", "n_shingles", component_id, "n_members")
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
+    """Pack ``docs`` into sequences of 2048 tokens, and list the pieces with ids and checksums."""
     vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
     pieces = packing.packed_pieces(packing.pack_documents(docs, vocabulary, PACKING_END_ID))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Pack all documents into training sequences, and say where each piece lies."""
-    return piece_digests(read(spark, data_dir), tokenizer_dir)
+    return training_pieces(read(spark, data_dir), tokenizer_dir).drop("token_ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learnt from the labels of four fifths of them."""
+    docs, held_out = read(spark, data_dir), in_fold(0, 5)
+    model = toxicity.fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text with surrogates in place of its personal data and secrets.
+
+    The key is read from ``$CUTLINE_SURROGATE_KEY``. Without it, each run draws a key of its own.
+    """
+    key = os.environ.get(KEY_VARIABLE, "").encode() or secrets.token_bytes()
+    return pii.replace_private_data(read(spark, data_dir), key).selectExpr(
+        "doc_id", "text", "bigint(size(replaced)) AS n_replaced"
+    )
 
 
 def stored_tokens(
@@ -79,3 +126,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", failed_rules)
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all strings of 400 bytes that occur twice, and say what is left of each document."""
+    return substring_dedup.remove_repeats(read(spark, data_dir), min_bytes=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )

@@ -21,7 +21,8 @@ class Words(NamedTuple):
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word. Unlike its code, it is the same in every batch."""
-        return np.fromiter(map(xxh3_64_intdigest, self.vocabulary.to_pylist()), np.uint64)
+        words = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
     def sums(self, per_distinct_word: np.ndarray) -> np.ndarray:
         """Each text's sum of a figure that is given for every word of the vocabulary."""
