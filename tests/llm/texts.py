@@ -62,7 +62,8 @@ def table(spark, rows: Sequence[tuple], schema: str = "doc_id bigint, text strin
 
 
 def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(table_uri(data_dir, name), columns=columns).to_pydict().values()))
+    stored = pq.read_table(table_uri(data_dir, name), columns=list(columns))
+    return list(zip(*stored.to_pydict().values()))
 
 
 def words_of(text: str | None, lower: bool = True) -> list[str]:
