@@ -20,8 +20,8 @@ from cutline.storage import materialize
 _PRIOR_WEIGHTS = {"own_gap": 0.5, "school_gap": 0.0}
 _PRIOR_STRENGTH = 1.0
 
-# A larger change in log rank is taken for a typing error and not learned from.
-_LARGEST_CREDIBLE_STEP = 1.0
+# A row weighs less the further its changes in log rank exceed this, since most such rows are typos.
+_CREDIBLE_STEP = 1.0
 
 
 def cutoff_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,15 +70,16 @@ def _with_gaps(ranks: DataFrame) -> DataFrame:
 
 
 def _fit(steps: DataFrame, before: int) -> dict[str, float]:
-    """Ridge regression towards the prior. Spark adds up the normal equations."""
+    """Weighted ridge regression towards the prior. Spark adds up the normal equations."""
     gaps = list(_PRIOR_WEIGHTS)
+    surprise = F.hypot("step", 2 * F.col("own_gap")) / _CREDIBLE_STEP
     known = (
         steps.where(F.col("target_year") < before)
         .withColumn("step", F.log("actual_rank") - F.log("last_rank"))
-        .where(F.abs("step") < _LARGEST_CREDIBLE_STEP)
-        .where(F.abs("own_gap") < _LARGEST_CREDIBLE_STEP / 2)
+        .withColumn("weight", 1 / (1 + surprise**4))
     )
-    products = [f"ifnull(sum({gap} * {other}), 0)" for gap in gaps for other in [*gaps, "step"]]
+    pairs = [(gap, other) for gap in gaps for other in [*gaps, "step"]]
+    products = [f"ifnull(sum(weight * {gap} * {other}), 0)" for gap, other in pairs]
     moments = np.reshape(known.selectExpr(*products).first(), (len(gaps), -1))
     weights = np.linalg.solve(
         moments[:, :-1] + _PRIOR_STRENGTH * np.eye(len(gaps)),

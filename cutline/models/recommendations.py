@@ -1,7 +1,9 @@
 """Recommending further majors from the lists that students filed.
 
-Two kinds of *cue* point at majors: a major points at those listed close to it, and a market at
-those popular in it. A student's score for a major is the sum over the cues on their own list.
+Each entry of a list gives two *cues*: its market, and its tier of cutoff ranks within that market.
+A cue points at every major that anyone listed under it, by the share of its entries that did. A
+student's score for a major is the sum over the cues of their whole list. Entries are never paired
+with each other, so a list costs in proportion to its length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +12,15 @@ from pyspark.sql import functions as F
 from cutline.operators.ordered import sum_after, sum_before, with_overall_position, with_running
 from cutline.operators.selection import first_per_key, top_per_key
 from cutline.operators.skew import lookup, pair_join
-from cutline.plans.choices import read_chosen
-from cutline.plans.inputs import CHOICE_ORDER
+from cutline.plans.inputs import CHOICE_ORDER, read_pool
 from cutline.schemas import MARKET
+from cutline.sources.tables import read_table
 from cutline.storage import materialize
 
 _MIN_MAJORS_TO_HIDE_ONE = 3
 
-# Majors this close on a list count as chosen together, which keeps a long list's cost linear.
-_NEARBY_PLACES = 3
-
-# A cue points at every major that comes with it at least this often. Less is taken for chance.
-_MIN_CONFIDENCE = 0.03
+# Each tier of cutoff ranks reaches about 1.65 times as far as the one before.
+_TIERS_PER_E_FOLD = 2
 
 # Added to a cue's frequency, so that a rare cue's few observations count for less.
 _SMOOTHING = 10
@@ -33,7 +32,11 @@ def major_recommendations(spark: SparkSession, data_dir: str, *, k: int = 10) ->
     The last major of each longer list is hidden from the model and returned as ``hidden_major``.
     How often it is recommended measures the model.
     """
-    wishes = materialize(_wishes(read_chosen(spark, data_dir, "major_name", *MARKET)))
+    tier = F.floor(F.log(F.greatest("pool_rank", F.lit(1))) * _TIERS_PER_E_FOLD)
+    cues = F.array(F.xxhash64(*MARKET), F.xxhash64(*MARKET, tier)).alias("cues")
+    pool = read_pool(spark, data_dir).select("pool_id", "major_name", cues).dropna()
+    choices = read_table(spark, data_dir, "filed_choices").drop("student_rank", "reached")
+    wishes = materialize(_wishes(lookup(choices, pool, ["pool_id"], "inner")))
     known = wishes.where("NOT is_hidden")
     own = known.select("student_id", "major_name", F.lit(True).alias("is_own"))
     candidates = (
@@ -63,32 +66,17 @@ def _wishes(chosen: DataFrame) -> DataFrame:
     counts = {"place": sum_before(F.lit(1)), "n_later": sum_after(F.lit(1))}
     is_hidden = (F.col("n_later") == 0) & (F.col("place") + 1 >= _MIN_MAJORS_TO_HIDE_ONE)
     return with_running(firsts, ["student_id"], CHOICE_ORDER, counts).select(
-        "student_id",
-        "major_name",
-        "place",
-        is_hidden.alias("is_hidden"),
-        F.xxhash64("major_name").alias("major_cue"),
-        F.xxhash64(*MARKET).alias("market_cue"),
+        "student_id", "major_name", "place", is_hidden.alias("is_hidden"), "cues"
     )
 
 
 def _cued(known: DataFrame) -> DataFrame:
     """The ``score`` that each of a student's cues gives to each major that it points at."""
-    cues = known.select("student_id", F.explode(F.array("major_cue", "market_cue")).alias("cue"))
-    nearby = F.sequence(F.col("place") - _NEARBY_PLACES, F.col("place") + _NEARBY_PLACES)
-    neighbours = known.select(
-        "student_id", "major_cue", F.explode(F.array_remove(nearby, F.col("place"))).alias("place")
-    ).join(known.select("student_id", "place", "major_name"), ["student_id", "place"])
-    sightings = (
-        neighbours.selectExpr("major_cue AS cue", "major_name")
-        .union(known.select("market_cue", "major_name"))
-        .groupBy("cue", "major_name")
-        .agg(F.count("*").alias("n_seen"))
-    )
+    cues = known.select("student_id", "major_name", F.explode("cues").alias("cue"))
+    sightings = cues.groupBy("cue", "major_name").agg(F.count("*").alias("n_seen"))
     pointers = materialize(
         lookup(sightings, cues.groupBy("cue").count(), ["cue"])
         .selectExpr("cue", "major_name", f"n_seen / (count + {_SMOOTHING}) AS pull")
-        .where(F.col("pull") >= _MIN_CONFIDENCE)
     )
     pulled = pair_join(cues.groupBy("student_id", "cue").count(), pointers, ["cue"], "student_id")
     # Whole numbers add up the same in any order, which keeps ties, and so the lists, repeatable.
