@@ -189,7 +189,7 @@ def pack_workbook(rows: Iterable[bytes]) -> bytes:
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, content in _FIXED_PARTS.items():
             package.writestr(zipfile.ZipInfo(name), content)
-        with package.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             while xml := b"".join(islice(elements, _ROWS_PER_WRITE)):
                 sheet.write(_spelled(xml))

@@ -12,11 +12,14 @@ from cutline.models import (
 )
 from cutline.plans import (
     advice,
+    advice_pack,
     choices,
     crawl,
     cutoffs,
     enrichment,
     intake,
+    job_market,
+    outcomes,
     plan_exports,
     pool,
     pool_building,
@@ -95,6 +98,9 @@ JOBS = {
         advice.nearest_programmes,
         advice.band_widening,
         advice.approx_school_audience,
+        outcomes.advice_outcomes,
+        job_market.major_job_market,
+        advice_pack.student_advice_pack,
         reports.student_workbook_export,
         reports.student_html_reports,
         reports.chart_images,

@@ -1,27 +1,42 @@
 """Majors that suit a student's interests and strengths, and that lead to good jobs.
 
-Each of the three is a figure from 0 to 1, and a major's fit is their weighted mean. Where there
-are no questionnaires or employment figures, interests and prospects are read from what applicants
-do: which majors a student has listed, and which majors all students compete for.
+Each consideration is a figure from 0 to 1, and a major's fit is their weighted mean. The job needs
+only the requests and the pool. It also draws on ``student_profiles``, ``filed_choices`` and
+``graduate_surveys`` where the data folder has them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.concurrency import run_together
 from cutline.functions.numbers import logistic, total
 from cutline.functions.text import strip_brackets
 from cutline.models.chance import YEARLY_DRIFT
 from cutline.operators.bands import band_join
 from cutline.operators.selection import top_per_key
-from cutline.operators.skew import lookup
-from cutline.plans.choices import read_chosen
+from cutline.operators.skew import lookup, measured, reusable
 from cutline.plans.inputs import BAND, read_latest_requests, read_pool
-from cutline.schemas import MARKET
+from cutline.plans.job_market import valid_surveys
+from cutline.schemas import MARKET, STRENGTHS
 from cutline.sizing import spread_if_small
+from cutline.sources.tables import read_table_if_any
 from cutline.storage import materialize
 
-_WEIGHTS = {"interest": 0.5, "strength": 0.25, "prospects": 0.25}
+# Each figure's weight, and what stands in for it where it is unknown.
 _UNKNOWN = 0.5
+_FIGURES = {
+    "interest": (0.35, 0.0),
+    "aptitude": (0.15, _UNKNOWN),
+    "chance": (0.15, _UNKNOWN),
+    "prospects": (0.2, _UNKNOWN),
+    "peers": (0.15, 0.0),
+}
+
+# With this many choices of a major in a market, ``peers`` is one half.
+_NOTABLE_CHOICES = 5
+
+# The graduates of unknown fate that are added to each major's surveys, to temper the small ones.
+_UNKNOWN_GRADUATES = 20
 
 # A premium in log rank that counts as clearly good prospects, and the number of programmes without
 # any premium that are added to each major to temper the rare ones.
@@ -29,41 +44,85 @@ _CLEAR_PREMIUM = 0.25
 _SHRINKAGE = 5
 
 
-def career_fit_recommendations(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    k: int = 5,
-    interests: DataFrame | None = None,
-    prospects: DataFrame | None = None,
-) -> DataFrame:
+def career_fit_recommendations(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Recommend the ``k`` majors on each student's shortlist that fit them best, and say why.
 
-    * ``interest`` is how much of the major's name occurs in the student's interests. These are rows
-      of ``student_id`` and a free text ``topic``; by default, the majors on their filed list.
-    * ``strength`` is the chance that their rank reaches the major's easiest listed programme.
-    * ``prospects`` has one row per ``major_name``; by default it is ``market_prospects``.
+    * ``interest`` is how much of the major's name occurs in the student's stated interests and in
+      the majors that they filed. It is null if there are neither.
+    * ``aptitude`` is how well their self-rated strengths agree with those of the students who state
+      an interest in such majors. It is null without ratings.
+    * ``chance`` is that of their rank reaching the major's easiest listed programme.
+    * ``prospects`` is the share of the major's graduates in work or, if it was never surveyed,
+      ``market_prospects``.
+    * ``peers`` rises with how often the major was filed in the student's area and track.
+
+    ``is_filed`` marks a major that is already on their filed list.
     """
-    pool = read_pool(spark, data_dir).dropna(subset=["major_name", "pool_rank"])
-    if interests is None:
-        chosen = read_chosen(spark, data_dir, "major_name")
-        interests = chosen.withColumnRenamed("major_name", "topic")
-    if prospects is None:
-        prospects = market_prospects(pool)
-    options = spread_if_small(materialize(_majors_in_band(spark, data_dir, pool)), "student_id")
-    terms = materialize(_major_terms(pool).join(prospects, "major_name", "left"))
-    liked = _with_terms(interests, "topic").select("student_id", "term").distinct()
+    named = read_pool(spark, data_dir).dropna(subset="major_name")
+    pool = named.dropna(subset="pool_rank")
+    profiles, choices, surveys = (
+        read_table_if_any(spark, data_dir, name)
+        for name in ("student_profiles", "filed_choices", "graduate_surveys")
+    )
+    chosen = lookup(choices.select("student_id", "pool_id"), named, ["pool_id"], "inner")
+    topics = profiles.select("student_id", F.explode("interests").alias("topic"), *_leanings())
+    filed, stated, options = run_together(
+        spark,
+        lambda: materialize(chosen.select("student_id", "major_name").distinct()),
+        lambda: materialize(_with_terms(topics, "topic").drop("topic").distinct()),
+        lambda: materialize(_with_peers(_majors_in_band(spark, data_dir, pool), chosen)),
+    )
+    typical = stated.groupBy("term").agg(*[F.avg(s).alias(f"typical_{s}") for s in STRENGTHS])
+    terms = materialize(lookup(_major_terms(pool), typical, ["term"]))
+    liked = stated.unionByName(_with_terms(filed, "major_name"), allowMissingColumns=True)
+    liked = materialize(liked.selectExpr("student_id", "term", "true AS is_liked").distinct())
+
+    agreement = sum(F.col(s) * F.col(f"typical_{s}") for s in STRENGTHS)
     scored = (
-        lookup(options, terms, ["major_name"])
-        .join(liked.withColumn("is_liked", F.lit(True)), ["student_id", "term"], "left")
-        .groupBy(*options.columns, F.coalesce("prospects", F.lit(_UNKNOWN)).alias("prospects"))
-        .agg(total(F.when(F.col("is_liked"), F.col("weight"))).alias("interest"))
-        .withColumn("fit", sum(F.col(name) * weight for name, weight in _WEIGHTS.items()))
+        lookup(spread_if_small(options, "student_id"), terms, ["major_name"])
+        .join(liked, ["student_id", "term"], "left")
+        .groupBy(*options.columns)
+        .agg(
+            total(F.when(F.col("is_liked"), F.col("weight"))).alias("interest"),
+            *[total(F.expr(f"weight * typical_{s}")).alias(f"typical_{s}") for s in STRENGTHS],
+        )
+        .join(liked.select("student_id", "is_liked").distinct(), "student_id", "left")
+        .join(profiles.select("student_id", *_leanings()), "student_id", "left")
+        .withColumn("interest", F.when(F.col("is_liked"), F.col("interest")))
+        .withColumn("aptitude", logistic(agreement))
     )
+    fit = sum(F.coalesce(name, F.lit(usual)) * weight for name, (weight, usual) in _FIGURES.items())
+    fits = lookup(scored, _prospects(pool, surveys), ["major_name"], count_on=options)
     # Rounding keeps floating-point noise from deciding between equal fits.
     order = [-F.rint(F.col("fit") * 1e9), "major_name"]
-    best = top_per_key(scored, ["student_id"], order, k, "list_pos")
-    return best.select("student_id", "list_pos", "major_name", "n_programmes", *_WEIGHTS, "fit")
+    return (
+        top_per_key(fits.withColumn("fit", fit), ["student_id"], order, k, "list_pos")
+        .join(filed.withColumn("is_filed", F.lit(True)), filed.columns, "left")
+        .select("student_id", "list_pos", "major_name", "n_programmes", *_FIGURES, "fit", "is_filed")
+        .fillna(False, ["is_filed"])
+    )
+
+
+def _leanings() -> list[Column]:
+    """How far each mark lies above the middle of the scale; all null if no mark is on the scale."""
+    given = (F.col("strengths")[name] for name in STRENGTHS)
+    marks = [F.when(mark.between(1, 5), mark - 3) for mark in given]
+    middle = F.coalesce(*marks) * 0
+    return [F.coalesce(mark, middle).alias(name) for name, mark in zip(STRENGTHS, marks)]
+
+
+def _with_peers(options: DataFrame, chosen: DataFrame) -> DataFrame:
+    major = [*MARKET, "major_name"]
+    peers = chosen.groupBy(major).agg(F.expr(f"count(*) / (count(*) + {_NOTABLE_CHOICES}) AS peers"))
+    return lookup(reusable(options), measured(peers), major).fillna(0, ["peers"]).drop(*MARKET)
+
+
+def _prospects(pool: DataFrame, surveys: DataFrame) -> DataFrame:
+    employed = F.sum("employed") + _UNKNOWN * _UNKNOWN_GRADUATES
+    in_work = (employed / (F.sum("graduates") + _UNKNOWN_GRADUATES)).alias("in_work")
+    surveyed = valid_surveys(surveys).groupBy("major_name").agg(in_work)
+    both = surveyed.join(market_prospects(pool), "major_name", "full")
+    return materialize(both.selectExpr("major_name", "coalesce(in_work, prospects) AS prospects"))
 
 
 def market_prospects(pool: DataFrame) -> DataFrame:
@@ -80,15 +139,15 @@ def market_prospects(pool: DataFrame) -> DataFrame:
 
 
 def _majors_in_band(spark: SparkSession, data_dir: str, pool: DataFrame) -> DataFrame:
-    """The majors on each student's current shortlist, with the student's ``strength`` for each."""
+    """The majors on each student's current shortlist, with the student's ``chance`` for each."""
     students = read_latest_requests(spark, data_dir, "student_rank", *BAND)
     margin = F.log(F.max("pool_rank")) - F.log(F.max("student_rank"))
     return (
         band_join(students, "student_id", pool.select(*MARKET, "major_name", "pool_rank"))
-        .groupBy("student_id", "major_name")
+        .groupBy("student_id", *MARKET, "major_name")
         .agg(
             F.count("*").alias("n_programmes"),
-            F.coalesce(logistic(margin / YEARLY_DRIFT), F.lit(_UNKNOWN)).alias("strength"),
+            logistic(margin / YEARLY_DRIFT).alias("chance"),
         )
     )
 
@@ -108,7 +167,7 @@ def _major_terms(pool: DataFrame) -> DataFrame:
 
 def _with_terms(df: DataFrame, text: str) -> DataFrame:
     """One row per ``term``, a pair of neighbouring characters: Chinese does not space its words."""
-    cleaned = df.withColumn("_text", strip_brackets(F.col(text)))
+    cleaned = df.withColumn("_text", F.trim(strip_brackets(F.col(text)))).where("_text != ''")
     located = cleaned.withColumn("_at", F.explode(_term_starts(F.col("_text"))))
     return located.select(*df.columns, F.substr("_text", F.col("_at"), F.lit(2)).alias("term"))
 

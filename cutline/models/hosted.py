@@ -5,7 +5,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.operators.scoring import DEFAULT_BATCH_SIZE, Scorer, score_batches
+from cutline.operators.bands import RankedProgrammes
+from cutline.operators.scoring import DEFAULT_BATCH_SIZE, Scorer, score_batches, send_bodies
 from cutline.plans.inputs import BAND, read_latest_requests, read_pool, read_requests
 from cutline.plans.shortlists import match_requests
 from cutline.schemas import MARKET, PROGRAMME
@@ -46,12 +47,12 @@ def remote_model_analysis(
     scorer: Scorer,
     token: str | None = None,
     programmes_per_page: int = 200,
-    batch_size: int = 50,
     to: Destination | None = None,
 ) -> DataFrame:
-    """Have a hosted model analyse every student's current shortlist, and publish its JSON replies.
+    """Have a hosted model analyse every student's current shortlist, and publish its raw replies.
 
-    A long shortlist is sent in pages, so no request body grows without bound.
+    A long shortlist is sent in pages, so no request body grows without bound. Each page is one
+    call, and gets the ``reply`` exactly as it was sent or, if the call fails, an ``error``.
     """
     to = to or Destination(spark)
     details = [*PROGRAMME, "seats", "tuition", "pool_rank"]
@@ -59,7 +60,7 @@ def remote_model_analysis(
     pool = read_pool(spark, data_dir).select("pool_id", *MARKET, *details)
     page_no = F.ceil(F.col("list_pos") / programmes_per_page).cast("int").alias("page_no")
     pages = (
-        match_requests(students, pool)
+        match_requests(students, RankedProgrammes(pool))
         .groupBy("student_id", "request_id", "student_rank", page_no)
         .agg(F.sort_array(F.collect_list(F.struct("list_pos", *details))).alias("programmes"))
         .select(
@@ -67,9 +68,8 @@ def remote_model_analysis(
             "request_id",
             "page_no",
             F.size("programmes").alias("n_programmes"),
-            F.to_json(F.struct("student_rank", "programmes")).alias("record"),
+            F.expr("to_json(struct(array(struct(student_rank, programmes)) AS data)) AS body"),
         )
     )
-    replies = score_batches(pages, "record", scorer, token, batch_size).drop("record")
     with to.release("remote_model_analysis") as release:
-        return release.write(replies)
+        return release.write(send_bodies(pages, scorer, token))

@@ -17,7 +17,7 @@ from cutline.operators.graph import connected_components
 from cutline.operators.ordered import sum_before, with_position, with_running
 from cutline.operators.skew import lookup
 from cutline.sizing import hot_key_rows, spread
-from cutline.storage import materialize
+from cutline.storage import last_of_passes, materialize
 
 _TURN = ["student_rank", "student_id"]
 _PREFERENCE = ["choice_no", "choice_id"]
@@ -41,12 +41,14 @@ def allocate_seats(claims: DataFrame) -> DataFrame:
     limit = hot_key_rows(claims.sparkSession)
     claims = _with_contests(materialize(claims)).select(*_CLAIM)
     taken, n_before, head = [], float("inf"), limit
+    store = last_of_passes(claims.sparkSession)
     while True:
         large = materialize(claims.groupBy("contest").count().where(F.col("count") > limit))
-        taken.append(_served_in_turn(claims.join(large, "contest", "left_anti")))
+        served = _served_in_turn(claims.join(large, "contest", "left_anti")).select(*_SEAT)
         n_open = large.agg(F.sum("count")).first()[0]
         if not n_open:
-            return reduce(DataFrame.union, [seats.select(*_SEAT) for seats in taken])
+            return reduce(DataFrame.union, taken, served)
+        taken.append(materialize(served))
         claims = claims.join(large, "contest", "left_semi")
         if n_open > _STALLED_SHARE * n_before:
             certain = _served_in_turn(_head_of_queue(claims, head))
@@ -56,7 +58,7 @@ def allocate_seats(claims: DataFrame) -> DataFrame:
             certain = claims.where("is_sure AND is_best")
             n_before = n_open
         taken.append(materialize(certain.select(*_SEAT)))
-        claims = materialize(_after_taking(claims, taken[-1]))
+        claims = store(_after_taking(claims, taken[-1]))
 
 
 def _with_contests(claims: DataFrame) -> DataFrame:

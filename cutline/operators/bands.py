@@ -6,7 +6,7 @@ the matches through an equi-join on rank bins, and ``with_totals`` and ``with_ne
 questions about the matches without listing them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.concurrency import run_together
-from cutline.operators.ordered import sum_before, with_position, with_running
-from cutline.operators.skew import lookup, pair_join
+from cutline.operators.ordered import Order, sum_before, with_position, with_running
+from cutline.operators.skew import HotKeys, find_hot_keys, lookup, pair_join, reusable
 from cutline.schemas import MARKET
 from cutline.sizing import spread_if_small
 from cutline.storage import materialize
@@ -70,6 +70,47 @@ def band_join(
     return candidates.where(in_band(rank)).drop(BIN)
 
 
+class RankedProgrammes:
+    """Programmes that are ready to give numbered lists to any number of tables of bands.
+
+    A list is numbered in one task unless it may be too long for that. The programmes per bin bound
+    its length, so the few long lists are known, and set apart, before anything is matched.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str] = MARKET, rank: str = "pool_rank"):
+        self._rows, self._keys, self._rank = reusable(rows.dropna(subset=rank)), keys, rank
+        self._per_bin = None
+        if find_hot_keys(self._rows, keys):
+            self._per_bin = materialize(bin_ranks(self._rows, rank).groupBy(*keys, BIN).count())
+
+    def numbered_lists(
+        self,
+        bands: DataFrame,
+        band_id: str,
+        order: Order,
+        name: str,
+        summarise: Callable[[DataFrame], DataFrame] = lambda matches: matches,
+    ) -> DataFrame:
+        """Each band's matches, or their summary, with the position from 1 as the int ``name``."""
+
+        def entries(some: DataFrame) -> DataFrame:
+            return summarise(band_join(some, band_id, self._rows, self._keys, self._rank))
+
+        bands, key = reusable(bands), [band_id]
+        long = self._long_lists(bands, band_id)
+        lists = with_position(entries(long.without(bands)), key, order, name, hot=HotKeys(key))
+        if long:
+            stored = materialize(entries(long.only(bands)))
+            lists = lists.unionByName(with_position(stored, key, order, name, hot=long))
+        return lists.withColumn(name, F.col(name).cast("int"))
+
+    def _long_lists(self, bands: DataFrame, band_id: str) -> HotKeys:
+        if self._per_bin is None:
+            return HotKeys([band_id])
+        touched = lookup(bin_bands(bands), self._per_bin, [*self._keys, BIN], "inner")
+        return find_hot_keys(touched, [band_id], weight="count")
+
+
 class Mark(NamedTuple):
     """A place on a market's rank axis, just before or just after the programmes at ``rank``."""
 

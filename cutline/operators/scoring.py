@@ -1,4 +1,4 @@
-"""Sending rows to a caller's model in batches."""
+"""Sending rows to a caller's model in batches, or one by one."""
 
 import json
 from collections.abc import Callable, Iterator
@@ -9,8 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cutline.sizing import spread_if_small
 
-# Takes a JSON body ``{"data": [record, ...]}`` and a bearer token, and returns a JSON array with
-# one value per record. Spark may run a task twice, so a call should have no other effect.
+# Takes a JSON body ``{"data": [record, ...]}`` and a bearer token, and returns the text of the
+# model's reply. Spark may run a task twice, so a call should have no other effect.
 Scorer = Callable[[str, str | None], str]
 
 DEFAULT_BATCH_SIZE = 1000
@@ -25,6 +25,7 @@ def score_batches(
 ) -> DataFrame:
     """Add ``reply``, the scorer's JSON answer to the JSON text in the column ``record``.
 
+    The scorer must reply with a JSON array of one value per record.
     A reply is attached to its row inside the task, so a batch that is sent again doubles no row.
     """
     if batch_size < 1:
@@ -43,3 +44,26 @@ def score_batches(
 
     schema = StructType([*df.schema, StructField("reply", StringType())])
     return spread_if_small(df, *df.columns).mapInArrow(score, schema)
+
+
+def send_bodies(df: DataFrame, scorer: Scorer, token: str | None = None) -> DataFrame:
+    """Replace each row's ``body`` by the scorer's ``reply`` exactly as it came, or an ``error``."""
+    kept = [name for name in df.columns if name != "body"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, body in enumerate(batch["body"]):
+                outcome = [pa.array([text], pa.string()) for text in _call(scorer, str(body), token)]
+                columns = [*batch.select(kept).slice(at, 1).columns, *outcome]
+                yield pa.record_batch(columns, [*kept, "reply", "error"])
+
+    schema = StructType([*df.select(kept).schema]).add("reply", "string").add("error", "string")
+    return spread_if_small(df, *kept).mapInArrow(send, schema)
+
+
+def _call(scorer: Scorer, body: str, token: str | None) -> tuple[str | None, str | None]:
+    """The scorer is the caller's code, so any failure of it is the failure of one call."""
+    try:
+        return scorer(body, token), None
+    except Exception as error:
+        return None, f"{type(error).__name__}: {error}"

@@ -65,19 +65,24 @@ class HotKeys:
         return hashed.join(F.broadcast(self.splits), "_key", how).drop("_key")
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], other: DataFrame | None = None) -> HotKeys:
-    """Find the keys with too many rows in ``df``, or in its join with ``other`` if given."""
+def find_hot_keys(
+    df: DataFrame, keys: Sequence[str], other: DataFrame | None = None, weight: str = "1"
+) -> HotKeys:
+    """Find the keys with too many rows in ``df``, or in its join with ``other`` if given.
+
+    A row of ``df`` counts as many rows as the SQL expression ``weight`` says.
+    """
     spark = df.sparkSession
     limit, tasks = hot_key_rows(spark), task_count(spark)
-    if other is None and is_small(df):
+    if other is None and weight == "1" and is_small(df):
         return HotKeys(keys)
     key = F.xxhash64(*keys).alias("_key")
-    rows = df.select(key, F.lit(True).alias("is_left"))
+    rows = df.select(key, F.expr(weight).alias("weight"))
     if other is not None:
-        rows = rows.union(other.select(key, F.lit(False)))
+        rows = rows.union(other.select(key, F.lit(None)))
     sizes = rows.groupBy("_key").agg(
-        F.expr("count_if(is_left) AS n_left"),
-        F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
+        F.expr("sum(weight) AS n_left"),
+        F.expr("greatest(count_if(weight IS NULL), 1D) AS n_right"),
     )
     # A hot key's pairs form a rectangle. Near-square tiles copy the fewest rows, and tiles well
     # below the limit still balance when two of them hash to the same task.
@@ -88,7 +93,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], other: DataFrame | None =
         .limit(tasks)
         .selectExpr("*", f"least({tasks}, ceil({_TILES_PER_TASK} * n_pairs / {limit})) AS tiles")
         .selectExpr("*", "least(tiles, ceil(sqrt(tiles * n_left / n_right))) AS _left_parts")
-        .selectExpr("_key", "_left_parts", "ceil(tiles / _left_parts) AS _right_parts")
+        .selectExpr("*", "ceil(least(tiles / _left_parts, n_right)) AS _right_parts")
+        .select("_key", "_left_parts", "_right_parts")
         .toArrow()
     )
     return HotKeys(keys, spark.createDataFrame(splits) if splits.num_rows else None)
@@ -108,6 +114,11 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if _fits_broadcast(summary) else materialize(summary)
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` in a form that can be counted and then joined without being computed twice."""
+    return df if is_small(df) else materialize(df)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -127,15 +138,21 @@ def lookup(
     return facts.join(dimension, on, how).drop(*_TILE)
 
 
-def lookup_all(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which a key may be hot on either side."""
-    is_light = (is_small(left) and is_small(right)) or _fits_broadcast(right)
-    if is_light or not (hot := find_hot_keys(left, keys, right)):
+def lookup_all(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, count_on: DataFrame | None = None
+) -> DataFrame:
+    """A left join in which a key may be hot on either side. ``count_on`` is as in ``lookup``."""
+    if (is_small(left) and is_small(right)) or _fits_broadcast(right):
+        return left.join(right, list(keys), "left")
+    right = right.dropna(subset=list(keys))
+    if not (hot := find_hot_keys(left if count_on is None else count_on, keys, right)):
         return left.join(right, list(keys), "left")
-    # A left row that is copied to several tiles cannot tell in any of them that it has no match.
-    present = right.select(*keys, F.lit(True).alias("_present")).distinct()
-    unmatched = lookup(left, present, keys).where(F.isnull("_present")).drop("_present")
-    return split_join(left, right, hot).unionByName(unmatched, allowMissingColumns=True)
+    # A left row is copied to several tiles only if its key has several right rows. It then has a
+    # match in some tile, so the copies that find none are dropped.
+    marked = hot.with_parts(left).select(*left.columns, F.expr("_right_parts > 1 AS _is_copied"))
+    left, right, on = _tile_both(marked, right.withColumn("_is_match", F.lit(True)), hot)
+    joined = left.join(right, on, "left").where("_is_match OR NOT _is_copied")
+    return joined.drop(*_TILE, "_is_match", "_is_copied")
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from cutline.operators.ordered import with_overall_position
 from cutline.operators.selection import latest_per_key
 from cutline.schemas import TABLES
+from cutline.sinks.archive import Archive, digest
 from cutline.sinks.destination import Destination
 from cutline.sources.documents import PAGES
 from cutline.sources.pages import FETCH_ORDER
-from cutline.sources.tables import read_table_if_any, table_uri
 from cutline.sources.web import Fetcher, fetch_pages, http_get
-from cutline.storage import exists, materialize
+from cutline.storage import materialize
 
 _SITES = "url string, area_id bigint, exam_year int, layout string"
 
@@ -26,29 +26,27 @@ def score_page_fetch(
 ) -> DataFrame:
     """Fetch every known url again and add the replies to the stored crawl under new page ids.
 
-    They go to the table ``score_pages`` at the destination, which may be the data folder itself, so
-    the page jobs can read them from there. ``sites`` may name a CSV file of further urls, with the
-    header ``url,area_id,exam_year,layout``. A site that is down is stored without a body and does
-    not stop the others. Returns each reply's size or ``error``, and whether the page has changed.
+    They are added to ``score_pages`` at the destination, which is best the data folder itself; any
+    other is first given a copy of the folder's crawl. ``sites`` may name a CSV file of further
+    urls, with the header ``url,area_id,exam_year,layout``. A site that is down is stored without a
+    body and does not stop the others. Returns each reply's size or ``error``, and whether the page
+    has changed.
     """
-    to = to or Destination(spark)
-    schema = TABLES[PAGES.name]
-    crawl = read_table_if_any(spark, to.uri, PAGES.name).to(schema)
+    if not sites and not PAGES.is_in(spark, data_dir):
+        raise FileNotFoundError(f"{data_dir} holds no crawl; give a list of sites to start one")
+    archive = Archive(spark, PAGES, data_dir, (to or Destination(spark)).uri)
+    crawl = archive.entries()
     if sites:
         listed = spark.read.csv(sites, _SITES, header=True, enforceSchema=False, mode="FAILFAST")
-        crawl = crawl.union(listed.to(schema))
-    if not sites or exists(spark, table_uri(data_dir, PAGES.name)):
-        crawl = crawl.union(PAGES.read(spark, data_dir).to(schema))
+        crawl = crawl.unionByName(listed, allowMissingColumns=True)
 
-    last_id = crawl.agg(F.max("page_id")).first()[0] or 0
-    fingerprinted = crawl.withColumn("last_digest", F.sha2("body", 256)).drop("body")
-    urls = latest_per_key(fingerprinted, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
-    numbered = with_overall_position(urls, ["url"], "page_id", after=last_id)
+    urls = latest_per_key(crawl, ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
+    numbered = with_overall_position(urls, ["url"], "page_id", after=archive.last_id())
     replies = materialize(fetch_pages(numbered, fetch))
-    replies.to(schema).write.mode("append").parquet(table_uri(to.uri, PAGES.name))
-    is_changed = F.sha2("body", 256) != F.coalesce("last_digest", F.lit(""))
+    archive.add(replies)
+    is_changed = digest() != F.coalesce("digest", F.lit(""))
     return replies.select(
-        *crawl.drop("body").columns,
+        *TABLES[PAGES.name].names[:-1],
         F.length("body").alias("n_bytes"),
         is_changed.alias("is_changed"),
         "error",

@@ -9,10 +9,11 @@ from cutline.functions.labels import tuition_label
 from cutline.functions.numbers import total
 from cutline.functions.text import fill, strip_brackets
 from cutline.functions.tracks import TRACKS, category_tracks, track_subject
-from cutline.operators.skew import lookup, lookup_all, measured
+from cutline.operators.skew import lookup, lookup_all, measured, reusable
 from cutline.plans.schools import build_school_dimension
 from cutline.schemas import MARKET_YEAR, PROGRAMME, PROGRAMME_COLUMNS, headers_of
 from cutline.sinks.destination import Destination
+from cutline.sinks.files import FileFolder
 from cutline.sinks.workbooks import write_workbooks
 from cutline.sources.tables import read_table
 
@@ -60,14 +61,22 @@ def printed_places(plans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return plans.withColumn("tuition_label", label).select(*keys, *PLACE_COLUMNS)
 
 
-def join_school(plans: DataFrame, schools: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def _with_clean_name(plans: DataFrame) -> DataFrame:
+    return plans.withColumn("clean_name", strip_brackets(F.col("school_name")))
+
+
+def join_school(
+    plans: DataFrame, schools: DataFrame, scope: Sequence[str] = (), names: DataFrame | None = None
+) -> DataFrame:
     """Add the attributes of the school that a plan row names, its bracketed tags aside.
 
     The school table's names are not cleaned, so a school with brackets in its real name gets none.
+    ``names`` may be a cheaper table of the plan rows' keys, in which to look for hot ones.
     """
-    named = plans.withColumn("clean_name", strip_brackets(F.col("school_name")))
     schools = schools.withColumnRenamed("school_name", "clean_name")
-    return lookup(named, schools, [*scope, "clean_name"]).drop("clean_name")
+    counted = None if names is None else _with_clean_name(names)
+    joined = lookup(_with_clean_name(plans), schools, [*scope, "clean_name"], count_on=counted)
+    return joined.drop("clean_name")
 
 
 def join_rank(cutoffs: DataFrame, ranks: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -77,7 +86,11 @@ def join_rank(cutoffs: DataFrame, ranks: DataFrame, scope: Sequence[str]) -> Dat
 
 
 def join_cutoff(
-    plans: DataFrame, cutoffs: DataFrame, ranks: DataFrame, scope: Sequence[str]
+    plans: DataFrame,
+    cutoffs: DataFrame,
+    ranks: DataFrame,
+    scope: Sequence[str],
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Add every cutoff published under the programme's exact names within ``scope``, with its rank.
 
@@ -85,16 +98,16 @@ def join_cutoff(
     are joined to the narrow cutoffs first, so the wide plan rows are shuffled only once.
     """
     keys = [*scope, *PROGRAMME]
-    ranked = join_rank(cutoffs.select(*keys, "cutoff_score"), ranks, scope)
-    return lookup_all(plans, ranked, keys)
+    ranked = reusable(join_rank(cutoffs.select(*keys, "cutoff_score"), ranks, scope))
+    return lookup_all(plans, ranked, keys, count_on=names)
 
 
-def write_plan_workbooks(plans: DataFrame, folder: str, title: str, row_order: str) -> None:
+def write_plan_workbooks(plans: DataFrame, folder: FileFolder, title: str, order: str) -> None:
     """Write one workbook per area, year and track, as ``<area>/<year>_<subject>_<title>.xlsx``."""
     name = fill("{}/{}_{}_" + title, "area_id", "exam_year", track_subject(F.col("track")))
     cutoffs = [column for column in CUTOFF_COLUMNS if column in plans.columns]
     headers = headers_of(*TRACK_PLAN_COLUMNS, *cutoffs)
-    write_workbooks(plans, folder, name, [row_order, *cutoffs], headers)
+    write_workbooks(plans, folder, name, [order, *cutoffs], headers)
 
 
 def plan_tables(plans: DataFrame) -> dict[str, DataFrame]:
@@ -113,13 +126,11 @@ def read_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich(plans: DataFrame, data_dir: str) -> DataFrame:
     """Add the school, and last year's cutoffs and ranks, to plan rows that have a ``track``."""
     spark = plans.sparkSession
-    ranked = join_cutoff(
-        plans,
-        read_last_years(spark, data_dir, "cutoff_scores"),
-        read_last_years(spark, data_dir, "score_ranks"),
-        MARKET_YEAR,
-    )
-    return join_school(ranked, read_schools(spark, data_dir))
+    names = reusable(plans.select(*MARKET_YEAR, *PROGRAMME))
+    cutoffs = read_last_years(spark, data_dir, "cutoff_scores")
+    ranks = read_last_years(spark, data_dir, "score_ranks")
+    ranked = join_cutoff(plans, cutoffs, ranks, MARKET_YEAR, names)
+    return join_school(ranked, read_schools(spark, data_dir), names=names)
 
 
 def track_plans(spark: SparkSession, data_dir: str, *, to: Destination | None = None) -> DataFrame:
@@ -129,7 +140,7 @@ def track_plans(spark: SparkSession, data_dir: str, *, to: Destination | None =
     plans = join_school(places, read_schools(spark, data_dir))
     with to.release("track_plans") as release:
         plans = release.write(plans.select(*_PLAN_KEYS, *TRACK_PLAN_COLUMNS))
-        write_plan_workbooks(plans, release.path("workbooks"), TRACK_PLAN_WORKBOOK, "plan_id")
+        write_plan_workbooks(plans, release.files, TRACK_PLAN_WORKBOOK, "plan_id")
     return plans
 
 
@@ -142,7 +153,7 @@ def enriched_plans(
     with to.release("enriched_plans") as release:
         plans = release.write(plans.select(*_PLAN_KEYS, *TRACK_PLAN_COLUMNS, *CUTOFF_COLUMNS))
         release.replace_tables(plan_tables(plans))
-        write_plan_workbooks(plans, release.path("workbooks"), ENRICHED_PLAN_WORKBOOK, "plan_id")
+        write_plan_workbooks(plans, release.files, ENRICHED_PLAN_WORKBOOK, "plan_id")
     return plans
 
 

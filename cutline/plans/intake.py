@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from cutline.functions.tracks import TRACK_SUBJECTS, subject_track
 from cutline.operators.ordered import with_overall_position
 from cutline.operators.selection import latest_per_key
-from cutline.schemas import TABLES, UPLOAD_HEADERS
+from cutline.schemas import UPLOAD_HEADERS
+from cutline.sinks.archive import Archive, digest
 from cutline.sinks.destination import Destination
 from cutline.sources.documents import UPLOADS
-from cutline.sources.folders import read_files
-from cutline.sources.tables import read_table_if_any, table_uri
+from cutline.sources.inbox import Inbox
 from cutline.sources.workbooks import UPLOAD_ORDER
-from cutline.storage import child, materialize, qualified
+from cutline.storage import materialize
 
+_SUFFIX = r"\.(?i:xlsx)\z"
 _FILE_NAME = (
     rf"\A([0-9]{{1,18}})/([0-9]{{4}})_({'|'.join(UPLOAD_HEADERS)})"
-    rf"(?:_({'|'.join(TRACK_SUBJECTS.values())}))?\.xlsx\z"
+    rf"(?:_({'|'.join(TRACK_SUBJECTS.values())}))?{_SUFFIX}"
 )
 _REPORT_COLUMNS = ["file_name", "status", "file_id", "area_id", "exam_year", "file_kind", "track"]
 
@@ -27,55 +28,54 @@ def workbook_intake(
     """Add the new and changed workbooks in an inbox folder to the table of uploads.
 
     A workbook is named ``<area>/<year>_plan.xlsx`` or ``<area>/<year>_<kind>_<subject>.xlsx``, like
-    ``13/2023_cutoffs_物理.xlsx``. It goes to the table ``workbook_files`` at the destination, which
-    may be the data folder itself. The inbox is left as it is, and an empty file counts as not yet
-    delivered. Returns each file's ``status``: ``new``, ``changed``, ``unchanged`` or ``misnamed``.
+    ``13/2023_cutoffs_物理.xlsx``. It is added to ``workbook_files`` at the destination, which is
+    best the data folder itself; any other is first given a copy of the folder's uploads. The inbox
+    is left as it is. Returns every file's ``status``: ``new`` or ``changed`` if it was taken, else
+    ``unchanged``, ``empty``, ``misnamed`` or ``not_xlsx``.
     """
-    to = to or Destination(spark)
-    stored = read_table_if_any(spark, to.uri, UPLOADS.name)
-    arrivals = materialize(_read_inbox(spark, child(data_dir, inbox)))
-    judged = materialize(_with_status(arrivals.drop("body"), stored))
+    archive = Archive(spark, UPLOADS, data_dir, (to or Destination(spark)).uri)
+    files = Inbox(spark, data_dir, inbox).files().withColumnRenamed("path", "file_name")
+    judged = materialize(_with_status(_described(files), archive.entries()))
 
     is_taken = F.col("status").isin("new", "changed")
-    last_id = stored.agg(F.max("file_id")).first()[0] or 0
+    last_id = archive.last_id()
     taken = with_overall_position(judged.where(is_taken), ["file_name"], "file_id", after=last_id)
-    uploads = taken.join(arrivals.select("file_name", "body"), "file_name")
-    uploads.to(TABLES[UPLOADS.name]).write.mode("append").parquet(table_uri(to.uri, UPLOADS.name))
+    if not taken.isEmpty():
+        archive.add(materialize(taken.join(files.select("file_name", "body"), "file_name")))
     report = taken.unionByName(judged.where(~is_taken), allowMissingColumns=True)
     return report.select(*_REPORT_COLUMNS)
 
 
-def _read_inbox(spark: SparkSession, uri: str) -> DataFrame:
-    """Every workbook below ``uri``, with what its name says of it and a ``digest`` of its body."""
-    files = read_files(spark, uri, "*.xlsx", time_column="uploaded_at")
-    name = F.substr("path", F.lit(len(child(qualified(spark, uri), "")) + 1))
-    area, year, kind, subject = (F.regexp_extract(name, _FILE_NAME, part) for part in (1, 2, 3, 4))
+def _described(files: DataFrame) -> DataFrame:
+    """What each file's name says of it, and the ``digest`` of its body."""
+    parts = (F.regexp_extract("file_name", _FILE_NAME, part) for part in (1, 2, 3, 4))
+    area, year, kind, subject = parts
     return files.select(
-        name.alias("file_name"),
+        "file_name",
         area.try_cast("bigint").alias("area_id"),
         year.try_cast("int").alias("exam_year"),
         F.nullif(kind, F.lit("")).alias("file_kind"),
         subject_track(subject).alias("track"),
-        "uploaded_at",
-        "body",
-        F.sha2("body", 256).alias("digest"),
+        "modified_at",
+        digest(),
     )
 
 
 def _with_status(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare each arrival with the current upload of its name."""
-    uploads = stored.select("file_name", *UPLOAD_ORDER, F.sha2("body", 256).alias("last_digest"))
-    current = latest_per_key(uploads, ["file_name"], UPLOAD_ORDER).selectExpr(
-        "file_name", "last_digest", "uploaded_at AS last_uploaded_at"
+    current = latest_per_key(stored, ["file_name"], UPLOAD_ORDER).selectExpr(
+        "file_name", "digest AS last_digest", "uploaded_at AS last_uploaded_at"
     )
     needs_track = F.col("file_kind") != "plan"
     status = (
-        F.when(~needs_track.eqNullSafe(F.isnotnull("track")), "misnamed")
+        F.when(~F.col("file_name").rlike(_SUFFIX), "not_xlsx")
+        .when(~needs_track.eqNullSafe(F.isnotnull("track")), "misnamed")
+        .when(F.isnull("digest"), "empty")
         .when(F.isnull("last_uploaded_at"), "new")
         .when(F.col("digest") == F.col("last_digest"), "unchanged")
         .otherwise("changed")
     )
     # A copied file may keep an old date, but it must still become the current upload.
-    uploaded_at = F.greatest("uploaded_at", "last_uploaded_at")
+    uploaded_at = F.greatest("modified_at", "last_uploaded_at")
     compared = arrivals.join(current, "file_name", "left")
     return compared.withColumns({"status": status, "uploaded_at": uploaded_at})

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cutline.plans.enrichment import PLAN_TABLES, eligible_plans, plan_tables, split_tracks
 from cutline.schemas import PROGRAMME_COLUMNS, TABLES, UPLOAD_HEADERS, headers_of
 from cutline.sinks.destination import Destination
+from cutline.sinks.files import read_back
 from cutline.sinks.workbooks import book_number, write_workbooks
-from cutline.sources.folders import read_workbooks
+from cutline.sources.folders import read_sheets_strictly
 from cutline.sources.tables import read_table
+from cutline.sources.workbooks import sheet_rows
 
 _PLAN_IDS = ["plan_id", "area_id", "exam_year"]
 _TABLE_COLUMNS = [*_PLAN_IDS, *PROGRAMME_COLUMNS, "note", "seats"]
@@ -26,12 +28,13 @@ def plan_workbook_export(
     headers = headers_of(*schema.fieldNames())
     series = F.concat_ws("/", "area_id", "exam_year")
     with to.release("plan_workbook_export") as release:
-        folder = release.folder
-        write_workbooks(plans, folder, series, ["plan_id"], headers, rows_per_book=rows_per_book)
+        manifest = write_workbooks(
+            plans, release.files, series, ["plan_id"], headers, rows_per_book=rows_per_book
+        )
     return (
-        read_workbooks(spark, folder, headers)
+        sheet_rows(read_sheets_strictly(read_back(manifest, release.files), "file_name"), headers)
         .withColumns({field.name: F.col(field.name).cast(field.dataType) for field in schema})
-        .withColumn("book_no", book_number(F.col("path")))
+        .withColumn("book_no", book_number(F.col("file_name")))
         .select(*_PLAN_IDS, "book_no", "row_no", *UPLOAD_HEADERS["plan"])
     )
 

@@ -41,7 +41,7 @@ def pool_from_plans(
     with to.release("pool_from_plans") as release:
         pool = release.write(pool.select("plan_id", *MARKET_YEAR, *columns))
         name = fill("{}/{}_pool_{}", "area_id", "exam_year", track_subject(F.col("track")))
-        write_workbooks(pool, release.path("workbooks"), name, ["plan_id"], headers_of(*columns))
+        write_workbooks(pool, release.files, name, ["plan_id"], headers_of(*columns))
     return pool
 
 
@@ -49,7 +49,8 @@ def pool_rank_audit(spark: SparkSession, data_dir: str, *, factor: float = 1.5)
     """List the pool rows whose typed rank is unusable or far from the programme's published one.
 
     Such a row is on the wrong students' shortlists, or on nobody's. ``published_rank`` is that of
-    the latest year in which the programme has one, and is the value to correct it to.
+    the latest year in which the programme has one, and is the value to correct it to. It is null
+    for a programme that never had one, whose typed rank can then only be found unusable.
     """
     programme = [*MARKET, *PROGRAMME]
     published = latest_per_key(read_programme_ranks(spark, data_dir), programme, ["exam_year"])
@@ -60,7 +61,7 @@ def pool_rank_audit(spark: SparkSession, data_dir: str, *, factor: float = 1.5)
         .when(typed * factor < official, "too_hard")
     )
     return (
-        lookup(read_pool(spark, data_dir), published, programme, "inner")
+        lookup(read_pool(spark, data_dir), published, programme)
         .select(
             "pool_id",
             *programme,

@@ -1,6 +1,6 @@
 """The pool workbooks that advisers upload: loading them, and reports and extracts from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.functions.text import fill
@@ -9,10 +9,10 @@ from cutline.operators.html import html_array_row, html_reports
 from cutline.operators.ordered import with_overall_position
 from cutline.operators.selection import latest_per_key
 from cutline.plans.inputs import with_pool_rank
-from cutline.schemas import MARKET, PROGRAMME_COLUMNS, TABLES, headers_of
+from cutline.schemas import HEADERS, MARKET, PROGRAMME_COLUMNS, TABLES, UPLOAD_HEADERS, headers_of
 from cutline.sinks.destination import Destination
 from cutline.sinks.files import write_files
-from cutline.sinks.workbooks import MAX_DATA_ROWS, write_workbooks
+from cutline.sinks.workbooks import write_extracts
 from cutline.sources.documents import UPLOADS
 from cutline.sources.workbooks import (
     UPLOAD_ORDER,
@@ -22,7 +22,6 @@ from cutline.sources.workbooks import (
     sheet_files,
     sheet_rows,
     upload_fault,
-    upload_rows,
 )
 from cutline.storage import materialize
 
@@ -70,10 +69,26 @@ def pool_html_report(
     with to.release("pool_html_report") as release:
         reports = release.write(reports.drop("headers"))
         files = reports.withColumn("file_name", fill("{}/{}.html", "area_id", "file_id"))
-        write_files(files, release.path("reports"), [], F.col("html"))
+        write_files(files, release.files, [], F.col("html"))
     return reports
 
 
+def rows_in_band(sheets: DataFrame, rank_lo: int, rank_hi: int) -> DataFrame:
+    """The whole rows of pool sheets whose ``pool_rank`` lies in a band, with it as a number cell."""
+    rows = with_pool_rank(sheet_rows(sheets, UPLOAD_HEADERS["pool"], whole=True))
+    rank_at = F.array_position("headers", HEADERS["pool_rank"]) - 1
+
+    def with_rank_cell(cells: str, value: Column) -> Column:
+        return F.transform(cells, lambda cell, at: F.when(at == rank_at, value).otherwise(cell))
+
+    return rows.where(F.col("pool_rank").between(rank_lo, rank_hi)).withColumns(
+        {
+            "cells": with_rank_cell("cells", F.col("pool_rank").cast("string")),
+            "numeric": with_rank_cell("numeric", F.lit(True)),
+        }
+    )
+
+
 def pool_band_export(
     spark: SparkSession,
     data_dir: str,
@@ -83,24 +98,16 @@ def pool_band_export(
     rank_hi: int = 50_000,
     to: Destination | None = None,
 ) -> DataFrame:
-    """Export the rows of each current pool workbook that lie in a rank band as a new workbook."""
+    """Export the rows of each current pool workbook that lie in a rank band as a new workbook.
+
+    The workbooks keep all headed columns, the advisers' own included.
+    """
     to = to or Destination(spark)
-    columns = [*PROGRAMME_COLUMNS, "pool_rank"]
-    sheets = materialize(_pool_sheets(spark, data_dir, group))
-    hits = (
-        with_pool_rank(upload_rows(sheets, "pool"))
-        .where(F.col("pool_rank").between(rank_lo, rank_hi))
-        .select("file_id", "area_id", "row_no", *columns)
-    )
+    name = fill("{}/{}.xlsx", "area_id", "file_id")
+    sheets = materialize(_pool_sheets(spark, data_dir, group).withColumn("file_name", name))
+    hits = rows_in_band(sheets, rank_lo, rank_hi)
     with to.release("pool_band_export") as release:
-        hits = release.write(hits)
-        write_workbooks(
-            hits,
-            release.path("workbooks"),
-            name=F.concat_ws("/", "area_id", "file_id"),
-            order=["row_no"],
-            headers=headers_of(*columns),
-            always=sheet_files(sheets),
-            longest=MAX_DATA_ROWS,
+        release.start(write_extracts, sheet_files(sheets), hits, release.files, "row_no")
+        return release.write(
+            hits.select("file_id", "area_id", "row_no", *PROGRAMME_COLUMNS, "pool_rank")
         )
-    return hits

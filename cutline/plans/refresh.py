@@ -40,7 +40,7 @@ def yearly_refresh_from_files(
     """Build and publish scores, schools and enriched plans for every area that delivers files.
 
     An area with a missing or broken workbook is left out and listed in ``failed_areas``; it does
-    not hold up the others. All files are released together, and the SQL tables are replaced only
+    not hold up the others. Each file is replaced in one step, and the tables are replaced only
     after every file is written, so the job can simply be run again after a stop.
     """
     to = to or Destination(spark)
@@ -55,14 +55,14 @@ def yearly_refresh_from_files(
             lambda: materialize(upload_rows(sheets, "cutoffs")),
             lambda: materialize(upload_rows(sheets, "ranks")),
         )
-        workbooks = release.path("workbooks")
         plans = join_school(places, schools, ["area_id"]).select(*_ROW_KEYS, *TRACK_PLAN_COLUMNS)
-        release.start(write_plan_workbooks, plans, workbooks, TRACK_PLAN_WORKBOOK, "row_no")
+        plans = materialize(plans)
+        release.start(write_plan_workbooks, plans, release.files, TRACK_PLAN_WORKBOOK, "row_no")
 
         ranked = join_cutoff(plans, cutoffs, ranks, MARKET)
         enriched = release.write(ranked.select(*plans.columns, *CUTOFF_COLUMNS), "enriched_plans")
         release.replace_tables(plan_tables(enriched))
-        write_plan_workbooks(enriched, workbooks, ENRICHED_PLAN_WORKBOOK, "row_no")
+        write_plan_workbooks(enriched, release.files, ENRICHED_PLAN_WORKBOOK, "row_no")
     return enriched.drop("exam_year")
 
 
@@ -78,6 +78,6 @@ def _publish_schools(sheets: DataFrame, release: Release) -> DataFrame:
     listings = upload_rows(sheets, "schools").withColumnRenamed("row_no", "listing_id")
     schools = release.write(build_school_dimension(listings, ["area_id"]), "schools")
     release.replace_tables({SCHOOL_TABLE: schools})
-    name, workbooks = F.concat_ws("/", "area_id", F.lit(SCHOOL_WORKBOOK)), release.path("workbooks")
-    release.start(write_workbooks, schools, workbooks, name, ["school_name"], SCHOOL_HEADERS)
+    name = F.concat_ws("/", "area_id", F.lit(SCHOOL_WORKBOOK))
+    release.start(write_workbooks, schools, release.files, name, ["school_name"], SCHOOL_HEADERS)
     return schools

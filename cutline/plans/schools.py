@@ -58,7 +58,7 @@ def school_dimension(
         schools = release.write(schools)
         release.replace_tables({SCHOOL_TABLE: schools})
         name = F.lit(SCHOOL_WORKBOOK)
-        write_workbooks(schools, release.path("workbooks"), name, ["school_name"], SCHOOL_HEADERS)
+        write_workbooks(schools, release.files, name, ["school_name"], SCHOOL_HEADERS)
     return schools
 
 

@@ -1,6 +1,7 @@
 """The input tables, their common keys, and the headers their columns have in workbooks."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -31,6 +32,7 @@ _POOL_TYPES = dict(
 
 PROGRAMME_COLUMNS = list(_PROGRAMME_TYPES)
 POOL_COLUMNS = list(_POOL_TYPES)
+STRENGTHS = ["maths", "science", "language", "arts", "social"]
 
 TABLES = {
     "admission_plans": _table(
@@ -108,6 +110,21 @@ TABLES = {
         pool_id=_LONG,
         reached=BooleanType(),
     ),
+    "student_profiles": _table(
+        student_id=_LONG,
+        interests=ArrayType(_TEXT),
+        strengths=_table(**dict.fromkeys(STRENGTHS, _INT)),
+    ),
+    "graduate_surveys": _table(
+        survey_id=_LONG,
+        class_year=_INT,
+        school_code=_TEXT,
+        major_name=_TEXT,
+        graduates=_INT,
+        employed=_INT,
+        monthly_pay=_INT,
+        industries=ArrayType(_table(industry=_TEXT, hires=_INT)),
+    ),
     "score_pages": _table(
         page_id=_LONG,
         url=_TEXT,

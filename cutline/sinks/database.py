@@ -1,6 +1,7 @@
 """Replacing SQL tables, in Spark's catalog or in a database reached by JDBC.
 
-New rows are loaded in full before the old table is dropped, so a stop leaves no half-filled table.
+New rows are loaded in full before they are swapped in, so a stop leaves no half-filled table, and
+an old table is dropped only once the new one stands in its place.
 """
 
 import re
@@ -32,7 +33,7 @@ class Database(ABC):
         """The rows of ``table``."""
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop ``table`` if it exists and create it anew with exactly ``rows``."""
+        """Make ``rows`` the whole of ``table``, which need not exist yet."""
         with self.replacing(table, rows):
             pass
 
@@ -43,6 +44,23 @@ def _identifier(name: str) -> str:
     return name
 
 
+@contextmanager
+def _set_aside(spark: SparkSession, prefix: str, table: str) -> Iterator[None]:
+    """Free a table's name for the block. The table gets it back if the block fails."""
+    if not spark.catalog.tableExists(f"{prefix}.{table}"):
+        yield
+        return
+    # Digits read the same whether or not the database changes the case of a name.
+    aside = f"{table}_{int(unique_token(), 16)}"
+    spark.sql(f"ALTER TABLE {prefix}.{table} RENAME TO {aside}")
+    try:
+        yield
+    except BaseException:
+        spark.sql(f"ALTER TABLE {prefix}.{aside} RENAME TO {table}")
+        raise
+    spark.sql(f"DROP TABLE {prefix}.{aside}")
+
+
 class CatalogDatabase(Database):
     """A database in the session's catalog, whose tables are Parquet folders below ``uri``."""
 
@@ -60,8 +78,11 @@ class CatalogDatabase(Database):
             rows.write.parquet(folder)
             yield
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION :at", {"at": location})
-            spark.sql(f"DROP TABLE IF EXISTS {full_name}")
-            spark.catalog.createTable(full_name, folder, "parquet", rows.schema)
+            if spark.catalog.tableExists(full_name) and self.read(table).dtypes == rows.dtypes:
+                spark.sql(f"ALTER TABLE {full_name} SET LOCATION :at", {"at": folder})
+            else:
+                with _set_aside(spark, self._name, table):
+                    spark.catalog.createTable(full_name, folder, "parquet", rows.schema)
 
     def read(self, table: str) -> DataFrame:
         return self._spark.table(self._full_name(table))
@@ -92,8 +113,8 @@ class JdbcDatabase(Database):
             if loaded != expected:
                 raise RuntimeError(f"{table}: loaded {loaded} rows instead of {expected}")
             yield
-            spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
-            spark.sql(f"ALTER TABLE {staging} RENAME TO {self._fold(table)}")
+            with _set_aside(spark, self._catalog, self._fold(table)):
+                spark.sql(f"ALTER TABLE {staging} RENAME TO {self._fold(table)}")
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {staging}")
 

@@ -1,4 +1,8 @@
-"""Where jobs publish their results."""
+"""Where jobs publish their results.
+
+The tables of an output are versioned, and replaced as a whole. Its workbooks, reports and images
+have fixed addresses, so that links to them keep working, and are replaced one by one.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -6,21 +10,26 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cutline.concurrency import Starter, side_by_side
 from cutline.sinks.database import CatalogDatabase, Database, JdbcDatabase
+from cutline.sinks.files import FileFolder
 from cutline.sinks.versions import Versions
-from cutline.storage import child, fresh_folder, unique_token, write_table
+from cutline.storage import child, fresh_folder, qualified, unique_token, write_table
+
+_MANIFESTS = "manifests"
 
 
 @dataclass(frozen=True)
 class Release:
-    """The files and SQL tables of one run. None of them comes into force before all are written.
+    """The tables and ``files`` of one run. No table comes into force before everything is written.
 
     ``start`` runs a step in the background. The release waits for it, and fails if it does.
     """
 
     folder: str
+    files: FileFolder
     start: Starter
     _database: Database
     _swaps: ExitStack
@@ -30,8 +39,9 @@ class Release:
         return child(self.folder, *names)
 
     def within(self, name: str) -> Self:
-        """The same release, with its files going to a sub-folder."""
-        return replace(self, folder=self.path(name))
+        """The same release, with its Parquet tables and files going to sub-folders."""
+        files = self.files._replace(uri=child(self.files.uri, name))
+        return replace(self, folder=self.path(name), files=files)
 
     def write(
         self, df: DataFrame, name: str = "rows", partition_by: Sequence[str] = ()
@@ -72,26 +82,34 @@ class Destination:
         """A URI below the destination."""
         return child(self.uri, *names)
 
+    def files(self, output: str, *names: str) -> str:
+        """The fixed folder of the files of ``output``, or the URI of one of them."""
+        return self.path(output, "files", *names)
+
     @contextmanager
-    def release(self, output: str) -> Iterator[Release]:
-        """Give an empty release that replaces ``output`` as a whole when the block succeeds."""
+    def release(self, output: str, files: str | None = None) -> Iterator[Release]:
+        """Give an empty release that replaces ``output`` when the block succeeds.
+
+        Its files go to the URI ``files``, if they are not to go to the output's own folder.
+        """
         versions = Versions(self._spark, self.path(output))
         with (
             versions.writing(versions.next_number(), is_full=True) as folder,
-            self._filling(folder) as release,
+            self._filling(folder, files or self.files(output)) as release,
         ):
             yield release
         self.released.append(folder)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace SQL tables by name. All of them are loaded before the first is replaced."""
-        with self._filling(self.uri) as release:
+        with self._filling(self.uri, self.uri) as release:
             release.replace_tables(tables)
 
     @contextmanager
-    def _filling(self, folder: str) -> Iterator[Release]:
+    def _filling(self, folder: str, files: str) -> Iterator[Release]:
         with ExitStack() as swaps, side_by_side(self._spark) as start:
-            yield Release(folder, start, self.database, swaps)
+            listed_files = FileFolder(files, child(folder, _MANIFESTS))
+            yield Release(folder, listed_files, start, self.database, swaps)
 
     def current(self, output: str, *names: str) -> str:
         """The folder of the latest release of ``output``, or the URI of something in it."""
@@ -99,3 +117,14 @@ class Destination:
         if not live:
             raise FileNotFoundError(f"{output} has not been published to {self.uri}")
         return child(live[-1].folder, *names)
+
+    def stale_files(self, output: str) -> DataFrame:
+        """The ``file_name`` of each file of ``output`` that its latest release did not write.
+
+        Cutline removes nothing that an earlier run made. These are for housekeeping to remove.
+        """
+        reader, folder = self._spark.read, child(qualified(self._spark, self.files(output)), "")
+        present = reader.load(folder, "binaryFile", recursiveFileLookup=True)
+        listed = reader.load(self.current(output, _MANIFESTS), "parquet", recursiveFileLookup=True)
+        names = present.select(F.substr("path", F.lit(len(folder) + 1)).alias("file_name"))
+        return names.join(listed, "file_name", "left_anti")

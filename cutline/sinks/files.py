@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,9 +33,16 @@ _FILES_PER_BATCH = 1000
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class FileFolder(NamedTuple):
+    """A folder of files, and another place for the manifests that list them."""
+
+    uri: str
+    manifests: str
+
+
 def write_files(
     df: DataFrame,
-    folder: str,
+    folder: str | FileFolder,
     order: Order,
     part: Column,
     assemble: Assembler = b"".join,
@@ -44,14 +51,15 @@ def write_files(
     """Write one file for each ``file_name`` of ``df``, a path relative to ``folder``.
 
     Spark groups the rows by file and sorts them by ``order``. ``assemble`` receives a file's
-    non-null ``part`` values one by one, text as UTF-8, and returns the file's bytes. A task that
-    runs again writes the same files again, so a lost executor doubles nothing.
+    non-null ``part`` values one by one, text as UTF-8, and returns the file's bytes. A file takes
+    the place of an earlier one of its name in one step, so a task that runs again doubles nothing.
 
     Returns the manifest: ``file_name``, ``n_bytes``, ``n_parts``, and the ``part_id`` of the first
     and last part as ``first_id`` and ``last_id``. A part without an id has 0.
     """
-    spark = df.sparkSession
-    target = qualified(spark, folder)
+    if isinstance(folder, str):
+        folder = FileFolder(folder, child(folder, "_manifests"))
+    target = qualified(df.sparkSession, folder.uri)
     part_id = (F.lit(0) if part_id is None else F.zeroifnull(part_id)).cast("bigint")
     parts = (
         spread(df, "file_name")
@@ -70,7 +78,21 @@ def write_files(
             yield pa.RecordBatch.from_pylist(written, _MANIFEST_FIELDS)
 
     manifest = parts.mapInArrow(write_partition, from_arrow_schema(_MANIFEST_FIELDS))
-    return write_table(manifest, child(folder, "_manifests", unique_token()))
+    return write_table(manifest, child(folder.manifests, unique_token()))
+
+
+def read_back(manifest: DataFrame, folder: FileFolder) -> DataFrame:
+    """The ``file_name`` and ``body`` of the files in a manifest, without listing their folder."""
+    source = qualified(manifest.sparkSession, folder.uri)
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = arrow_location(source)
+        for (name,) in (row for batch in batches for row in _rows_of(batch)):
+            with file_system.open_input_file(posixpath.join(root, name)) as file:
+                yield pa.record_batch({"file_name": [name], "body": [file.read()]})
+
+    names = spread(manifest.select("file_name"), "file_name")
+    return names.mapInArrow(read_partition, "file_name string, body binary")
 
 
 def _rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:

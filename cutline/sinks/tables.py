@@ -5,33 +5,101 @@ batch after a stop therefore changes nothing.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cutline.sinks.versions import Version, Versions
-from cutline.storage import empty_table
+from cutline.sizing import task_count
+from cutline.storage import child, empty_table, list_names, touch
 
 DEFAULT_COMPACT_EVERY = 16
 
+_FEWEST_BUCKETS = 16
+
+# The folders to read of each version, oldest first.
+_Layers = list[list[str]]
+
 
 class _BatchedTable:
-    def __init__(self, spark: SparkSession, uri: str, schema: str):
+    """Every ``compact_every``-th batch rewrites the table as one version.
+
+    With ``bucket_by``, each version has a folder for each hash bucket of those columns, and reading
+    the rows of a few values opens only their buckets.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        uri: str,
+        schema: str,
+        compact_every: int | None = None,
+        bucket_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._versions = Versions(spark, uri)
         self._schema = StructType.fromDDL(schema)
+        self._compact_every = compact_every
+        self._bucket_by = list(bucket_by)
 
     def next_batch_no(self) -> int:
         """The lowest batch number that would not be skipped; 0 for a new table."""
         return self._versions.next_number()
 
-    def _read(self, *versions: Version) -> DataFrame:
-        if not versions:
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """All current rows, or those that match a row of ``touching`` in the bucket columns."""
+        live = self._versions.live()
+        if touching is None:
+            return self._resolve([[version.folder] for version in live])
+        wanted = touching.select(self._bucket_by).distinct()
+        buckets = {f"bucket={n}" for (n,) in wanted.select(self._bucket()).distinct().collect()}
+        return self._resolve([self._folders(version, buckets) for version in live], wanted)
+
+    def _store(self, rows: DataFrame, batch_no: int) -> None:
+        if batch_no < self.next_batch_no():
+            return
+        rows, live = rows.to(self._schema), self._versions.live() if self._compact_every else []
+        compact = bool(live) and len(live) >= self._compact_every
+        if compact:
+            rows = self._resolve([[version.folder] for version in live], newest=rows)
+        with self._versions.writing(batch_no, is_full=compact) as folder:
+            if self._bucket_by:
+                bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+                bucketed.write.partitionBy("bucket").parquet(folder)
+            else:
+                rows.write.parquet(folder)
+
+    def _resolve(
+        self, layers: _Layers, wanted: DataFrame | None = None, newest: DataFrame | None = None
+    ) -> DataFrame:
+        """The current ``wanted`` rows of each version's folders, and then of the ``newest`` rows."""
+        rows = self._read([folder for folders in layers for folder in folders], wanted)
+        return rows if newest is None else rows.union(newest)
+
+    def _read(self, folders: list[str], wanted: DataFrame | None) -> DataFrame:
+        if not folders:
             return empty_table(self._spark, self._schema)
-        folders = [version.folder for version in versions]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        return rows.select(self._schema.names)
+
+    def _folders(self, version: Version, buckets: set[str]) -> list[str]:
+        names = list_names(self._spark, version.folder)
+        return [child(version.folder, name) for name in names if name in buckets]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._n_buckets))
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        """It follows the cluster's width when the table is made, and is then kept with the table."""
+        folder = child(self._versions.uri, "_buckets")
+        if not list_names(self._spark, folder):
+            touch(self._spark, child(folder, str(max(task_count(self._spark), _FEWEST_BUCKETS))))
+        return int(list_names(self._spark, folder)[0])
 
 
 class AppendTable(_BatchedTable):
@@ -39,22 +107,16 @@ class AppendTable(_BatchedTable):
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the rows of a batch, unless that batch is already stored."""
-        if batch_no >= self.next_batch_no():
-            with self._versions.writing(batch_no, is_full=False) as folder:
-                rows.to(self._schema).write.parquet(folder)
-
-    def read(self) -> DataFrame:
-        """All rows of the stored batches."""
-        return self._read(*self._versions.live())
+        self._store(rows, batch_no)
 
 
 class KeyedTable(_BatchedTable):
     """A table in which a batch's rows for a key replace all earlier rows of that key.
 
     If ``recency`` columns are given, the rows with the highest values win whenever they arrive;
-    a batch must hold one such value per key. A merge writes only its own rows and superseded rows
-    are dropped on reading, until every ``compact_every``-th merge rewrites the table without them.
-    To delete a key, merge a row that marks it deleted and leave such rows out after reading.
+    a batch must hold one such value per key. A merge writes only its own rows, and superseded rows
+    are dropped on reading. To delete a key, merge a row that marks it deleted and leave such rows
+    out after reading. The ``bucket_by`` columns must be among the keys.
     """
 
     def __init__(
@@ -65,42 +127,33 @@ class KeyedTable(_BatchedTable):
         keys: Sequence[str],
         recency: Sequence[str] = (),
         compact_every: int = DEFAULT_COMPACT_EVERY,
+        bucket_by: Sequence[str] = (),
     ):
-        super().__init__(spark, uri, schema)
+        super().__init__(spark, uri, schema, compact_every, bucket_by)
         self._keys = list(keys)
         self._recency = list(recency)
-        self._compact_every = compact_every
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
         """Merge the rows of a batch, unless that batch is already stored. Keys are never null."""
-        live = self._versions.live()
-        if live and batch_no <= live[-1].number:
-            return
-        rows = rows.to(self._schema)
-        compact = len(live) >= self._compact_every
-        if compact:
-            rows = self._resolve([*map(self._read, live), rows])
-        with self._versions.writing(batch_no, is_full=compact or not live) as folder:
-            rows.write.parquet(folder)
-
-    def read(self, touching: DataFrame | None = None) -> DataFrame:
-        """The winning rows of every key, or of those that match ``touching`` on its key columns."""
-        layers = [self._read(version) for version in self._versions.live()] or [self._read()]
-        if touching is not None:
-            layers = [layer.join(touching, touching.columns, "left_semi") for layer in layers]
-        return self._resolve(layers).select(*self._schema.names)
+        self._store(rows, batch_no)
 
-    def _resolve(self, layers: list[DataFrame]) -> DataFrame:
+    def _resolve(
+        self, layers: _Layers, wanted: DataFrame | None = None, newest: DataFrame | None = None
+    ) -> DataFrame:
         """Drop superseded rows. Only keys changed since the first layer are aggregated."""
-        if len(layers) == 1:
-            return layers[0]
+        tables = [self._read(folders, wanted) for folders in layers if folders]
+        tables += [] if newest is None else [newest]
+        if len(tables) < 2:
+            return tables[0] if tables else self._read([], None)
         base, *later = [
-            layer.withColumn("_stamp", F.struct(*self._recency, F.lit(at).alias("_layer")))
-            for at, layer in enumerate(layers)
+            table.withColumn("_stamp", F.struct(*self._recency, F.lit(at).alias("_layer")))
+            for at, table in enumerate(tables)
         ]
         changes = reduce(DataFrame.union, later)
-        contested = base.join(changes, self._keys, "left_semi").unionByName(changes)
-        newest = contested.groupBy(*self._keys).agg(F.max("_stamp").alias("_newest"))
-        rows = base.union(changes).join(newest, self._keys, "left")
+        contested = changes
+        if self._recency:
+            contested = base.join(changes, self._keys, "left_semi").unionByName(changes)
+        stamps = contested.groupBy(*self._keys).agg(F.max("_stamp").alias("_newest"))
+        rows = base.union(changes).join(stamps, self._keys, "left")
         is_current = F.col("_newest").isNull() | (F.col("_stamp") == F.col("_newest"))
-        return rows.where(is_current).drop("_stamp", "_newest")
+        return rows.where(is_current).select(self._schema.names)

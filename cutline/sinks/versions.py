@@ -1,8 +1,8 @@
 """Outputs that change in one step, on any file system or object store.
 
 An output is a folder of numbered versions. A version is written to a folder of its own and counts
-only once an empty marker of the same name exists in ``_committed``. A job that stops midway leaves
-the previous version in force, and nothing that was published earlier is changed or removed.
+only once an empty marker of the same name exists below ``_committed``. A job that stops midway
+leaves the previous version in force, and no earlier version is changed or removed.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from cutline.storage import child, list_names, touch, unique_token
 
 _MARKERS = "_committed"
+_MARKERS_PER_FOLDER = 1000
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -33,19 +34,22 @@ class Versions:
     spark: SparkSession
     uri: str
 
-    def committed(self) -> list[Version]:
-        """All committed versions, oldest first."""
-        versions = []
-        for name in list_names(self.spark, child(self.uri, _MARKERS)):
-            number, kind, _ = name.split("-")
-            versions.append(Version(int(number), kind == _FULL, child(self.uri, name)))
-        return versions
+    def _newest_first(self) -> Iterator[Version]:
+        """Markers lie in folders of a bounded size, so a long history need not be listed."""
+        markers = child(self.uri, _MARKERS)
+        for folder in reversed(list_names(self.spark, markers)):
+            for name in reversed(list_names(self.spark, child(markers, folder))):
+                number, kind, _ = name.split("-")
+                yield Version(int(number), kind == _FULL, child(self.uri, name))
 
     def live(self) -> list[Version]:
         """The versions that make up the output now: the last full one and those after it."""
-        versions = self.committed()
-        start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
+        versions = []
+        for version in self._newest_first():
+            versions.append(version)
+            if version.is_full:
+                break
+        return versions[::-1]
 
     def superseded(self) -> list[str]:
         """The folders from before the last full version, which storage housekeeping may remove."""
@@ -55,11 +59,11 @@ class Versions:
 
     def next_number(self) -> int:
         """The number after that of the last committed version; 0 for a new output."""
-        return max((version.number + 1 for version in self.committed()), default=0)
+        return next((version.number + 1 for version in self._newest_first()), 0)
 
     @contextmanager
     def writing(self, number: int, is_full: bool) -> Iterator[str]:
         """Give a new folder, and commit it as a version if the block ends without an error."""
         name = f"{number:010d}-{_FULL if is_full else _CHANGES}-{unique_token()}"
         yield child(self.uri, name)
-        touch(self.spark, child(self.uri, _MARKERS, name))
+        touch(self.spark, child(self.uri, _MARKERS, f"{number // _MARKERS_PER_FOLDER:07d}", name))

@@ -12,7 +12,8 @@ from pyspark.sql.types import NumericType
 from cutline.formats.xlsx import SHEET_ROWS, pack_workbook
 from cutline.functions.text import escape_markup
 from cutline.operators.ordered import Order, with_position
-from cutline.sinks.files import write_files
+from cutline.schemas import CODE_HEADERS
+from cutline.sinks.files import FileFolder, write_files
 
 MAX_DATA_ROWS = SHEET_ROWS - 1
 
@@ -44,7 +45,7 @@ def series_name(file_name: Column) -> Column:
 
 def write_workbooks(
     df: DataFrame,
-    folder: str,
+    folder: str | FileFolder,
     name: Column,
     order: Order,
     headers: Mapping[str, str],
@@ -91,10 +92,32 @@ def write_workbooks(
     )
 
 
-def write_grids(df: DataFrame, folder: str, name: Column, grid: Column) -> DataFrame:
+def write_grids(df: DataFrame, folder: FileFolder, name: Column, grid: Column) -> DataFrame:
     """Write each row's ``grid``, an array of rows of texts with the header first, as a workbook."""
     rows = df.select(
         F.concat(name, F.lit(".xlsx")).alias("file_name"), F.posexplode(grid).alias("at", "texts")
     )
     cells = F.concat_ws("", F.transform("texts", lambda text: _cell(text)))
     return write_files(rows, folder, ["at"], cells, pack_workbook)
+
+
+def write_extracts(
+    sheets: DataFrame, rows: DataFrame, folder: FileFolder, position: str
+) -> DataFrame:
+    """Write chosen ``rows`` of ``sheets`` as new workbooks with all their headed columns.
+
+    Both have the ``file_name`` to write and the sheet's ``headers``. The rows also have ``cells``,
+    ``numeric`` and a positive ``position``. Numbers stay numbers, except for codes.
+    """
+
+    def body_cell(header: Column, at: Column) -> Column:
+        text, is_number = F.get("cells", at), F.get("numeric", at) & ~header.isin(*CODE_HEADERS)
+        is_number &= text.try_cast("double").isNotNull()
+        cell = F.when(is_number, _cell(text, is_number=True)).otherwise(_cell(text))
+        return F.when(header.isNotNull(), cell)
+
+    header_cells = F.transform(F.array_compact("headers"), lambda header: _cell(header))
+    lines = sheets.select("file_name", F.lit(0).alias("at"), header_cells.alias("cells")).union(
+        rows.select("file_name", position, F.transform("headers", body_cell))
+    )
+    return write_files(lines, folder, ["at"], F.concat_ws("", "cells"), pack_workbook)

@@ -2,12 +2,14 @@
 
 A document table comes in one of two forms. *Packed*, the Parquet table has a ``body`` column.
 *Loose*, it is only a catalogue, and the bodies are the raw files
-``<table>/<kind column>=<kind>/<id>.<suffix>`` beside it. Jobs choose documents from the catalogue
-first and fetch the bodies afterwards, so the choosing never moves bodies around.
+``<table>/<kind column>=<kind>/<id>.<suffix>`` beside it. Documents that Cutline takes in are packed
+in the folder ``<table>.added.parquet``, which is read along with the table. Jobs choose documents
+from the catalogue first and fetch the bodies afterwards, so the choosing never moves bodies around.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from cutline.schemas import TABLES
 from cutline.sizing import is_small, spread_if_small
-from cutline.sources.tables import require_columns, table_uri
+from cutline.sources.tables import additions_uri, require_columns, table_uri
 from cutline.storage import child, exists, materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -32,11 +34,13 @@ class DocumentTable:
     kind_column: str
     suffix: str
 
+    def is_in(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether the data folder has this table, or additions to it."""
+        return any(exists(spark, uri) for uri in self._uris(data_dir))
+
     def catalogue(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Everything that is known of the documents but their bodies."""
-        columns = [name for name in TABLES[self.name].fieldNames() if name != "body"]
-        table = spark.read.parquet(table_uri(data_dir, self.name))
-        return require_columns(table, columns, self.name).select(*columns)
+        return reduce(DataFrame.union, (part.drop("body") for part in self._parts(spark, data_dir)))
 
     def with_bodies(self, chosen: DataFrame, data_dir: str, *kinds: str) -> DataFrame:
         """Add ``body`` to catalogue rows; null where the file is absent or empty.
@@ -55,19 +59,35 @@ class DocumentTable:
 
     def read(self, spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
         """The documents of the given ``kinds``, or all of them, with their bodies."""
-        table = self._of_kinds(spark.read.parquet(table_uri(data_dir, self.name)), kinds)
-        if "body" not in table.columns:
-            table = self.with_bodies(table, data_dir, *kinds)
-        return require_columns(table, TABLES[self.name].fieldNames(), self.name)
+        parts = [self._of_kinds(part, kinds) for part in self._parts(spark, data_dir)]
+        whole = [
+            part if "body" in part.columns else self.with_bodies(part, data_dir, *kinds)
+            for part in parts
+        ]
+        return reduce(DataFrame.unionByName, whole)
+
+    def _uris(self, data_dir: str) -> list[str]:
+        return [table_uri(data_dir, self.name), additions_uri(data_dir, self.name)]
+
+    def _parts(self, spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+        uris, (*known, body) = self._uris(data_dir), TABLES[self.name].fieldNames()
+        for uri in [uri for uri in uris if exists(spark, uri)] or uris[:1]:
+            part = require_columns(spark.read.parquet(uri), known, self.name)
+            yield part.select(*known, body) if body in part.columns else part.select(known)
 
     def _of_kinds(self, documents: DataFrame, kinds: Sequence[str]) -> DataFrame:
         return documents.where(F.col(self.kind_column).isin(*kinds)) if kinds else documents
 
     def _bodies(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        table = spark.read.parquet(table_uri(data_dir, self.name))
+        columns = [self.id_column, self.kind_column, "body"]
+        bodies = [
+            part.select(columns) if "body" in part.columns else self._raw_files(spark, data_dir)
+            for part in self._parts(spark, data_dir)
+        ]
+        return reduce(DataFrame.union, bodies)
+
+    def _raw_files(self, spark: SparkSession, data_dir: str) -> DataFrame:
         folder = child(data_dir, self.name)
-        if "body" in table.columns:
-            return table.select(self.id_column, self.kind_column, "body")
         if not exists(spark, folder):
             raise FileNotFoundError(f"{self.name} has neither a body column nor a folder {folder}")
         reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{self.suffix}")

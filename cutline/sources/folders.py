@@ -32,16 +32,16 @@ def read_pages(spark: SparkSession, uri: str, layout: str) -> DataFrame:
     return scrape_tables(read_files(spark, uri, "*.*htm*").withColumn("layout", F.lit(layout)))
 
 
-def _read_sheets_strictly(spark: SparkSession, uri: str) -> DataFrame:
-    """There is no quarantine here: the job fails on a workbook that cannot be read."""
-    sheets = read_sheets(read_files(spark, uri, "*.xlsx"))
-    failure = F.raise_error(F.format_string("cannot read %s: %s", "path", "problem"))
-    return sheets.withColumn("rows", F.when(F.isnull("problem"), F.col("rows")).otherwise(failure))
+def read_sheets_strictly(files: DataFrame, name: str = "path") -> DataFrame:
+    """Like ``read_sheets``, but fail on a workbook that cannot be read, giving its ``name``."""
+    failure = F.raise_error(F.format_string("cannot read %s: %s", name, "problem"))
+    rows = F.when(F.isnull("problem"), F.col("rows")).otherwise(failure)
+    return read_sheets(files).withColumn("rows", rows)
 
 
 def read_workbooks(spark: SparkSession, uri: str, headers: Mapping[str, str]) -> DataFrame:
     """``path``, ``row_no`` and a text column per entry of ``headers``, from all workbooks."""
-    return sheet_rows(_read_sheets_strictly(spark, uri), headers)
+    return sheet_rows(read_sheets_strictly(read_files(spark, uri, "*.xlsx")), headers)
 
 
 def infer_workbooks(
@@ -51,7 +51,7 @@ def infer_workbooks(
 
     A column that a workbook lacks is null there. Columns under ``text_headers`` stay text.
     """
-    sheets = materialize(_read_sheets_strictly(spark, uri))
+    sheets = materialize(read_sheets_strictly(read_files(spark, uri, "*.xlsx")))
     width = F.array_position(F.lit(list(_SPARK_TYPES)), F.col("inferred_type"))
     columns = (
         column_types(sheets, text_headers)

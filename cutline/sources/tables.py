@@ -27,6 +27,11 @@ def table_uri(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def additions_uri(data_dir: str, name: str) -> str:
+    """Where the rows that jobs add to a table of documents lie, since it may be a single file."""
+    return table_uri(data_dir, f"{name}.added")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table that is checked to have its declared columns."""
     table = spark.read.parquet(table_uri(data_dir, name))
@@ -47,4 +52,4 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
     # As a glob, the path may be a single file, which the file source would otherwise refuse.
-    return reader.parquet(child(data_dir, f"{{{name}.parquet}}"))
+    return reader.parquet(child(data_dir, f"{{{name},{name}.added}}.parquet"))

@@ -98,16 +98,15 @@ def upload_fault(kind: str) -> Column:
     return F.coalesce("problem", F.when(lacks_headers, "missing_headers"))
 
 
-def sheet_rows(sheets: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def sheet_rows(sheets: DataFrame, headers: Mapping[str, str], whole: bool = False) -> DataFrame:
     """One row per data row, with ``row_no`` and a text column for each entry of ``headers``.
 
     Columns are found by header in any order. The left one of two equal headers counts, and an
-    absent header gives nulls.
+    absent header gives nulls. ``whole`` rows also keep ``headers``, ``cells`` and ``numeric``.
     """
-    kept = file_columns(sheets)
+    kept = file_columns(sheets) + ["headers", "cells", "numeric"] * whole
     located = sheets.select(
-        *kept,
-        "rows",
+        "*",
         *[
             (F.array_position("headers", header).cast("int") - 1).alias(f"_at_{name}")
             for name, header in headers.items()

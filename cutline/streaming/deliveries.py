@@ -1,22 +1,14 @@
 """Taking each event once from a stream that may deliver it any number of times."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
     """The first row of each id, however much later its copies come.
 
-    Spark's deduplication sends all copies of an id to the task that holds its state. Each task
-    therefore thins its own rows first, so a storm of redeliveries arrives there as a few rows.
+    Spark's deduplication sends all copies of an id to the task that holds its state. A first step,
+    salted with the input partition, therefore thins a storm of redeliveries to a few rows.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch[id_column].to_numpy(zero_copy_only=False)
-            yield batch.take(np.unique(ids, return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([id_column, "_salt"]).drop("_salt").dropDuplicates([id_column])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cutline.functions.times import micros, micros_between, period_start
 from cutline.functions.tracks import TRACKS
+from cutline.operators.bands import RankedProgrammes
 from cutline.operators.skew import lookup
 from cutline.plans.inputs import BAND, REQUEST_ORDER, read_pool, with_track
 from cutline.plans.requests import request_fault
@@ -15,7 +16,7 @@ from cutline.schemas import MARKET, TABLES
 from cutline.sinks.destination import Destination
 from cutline.sinks.tables import AppendTable, KeyedTable
 from cutline.sources.tables import DEFAULT_BATCH_BYTES, stream_table
-from cutline.storage import child, materialize
+from cutline.storage import child, scratch_folder, write_table
 from cutline.streaming.deliveries import first_deliveries
 from cutline.streaming.runner import catch_up
 
@@ -63,12 +64,12 @@ def stream_request_shortlists(
     shortlists = AppendTable(spark, child(folder, "rows"), _SHORTLISTS)
     quarantine = AppendTable(spark, child(folder, "quarantine"), f"{schema.toDDL()}, reason string")
     pool = read_pool(spark, data_dir).select("pool_id", *MARKET, "major_name", "pool_rank")
-    pool = materialize(pool.where(F.col("pool_rank").isNotNull()))
+    programmes = RankedProgrammes(pool)
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         quarantine.append(batch.where("reason IS NOT NULL"), batch_no)
         usable = batch.where("reason IS NULL").select("request_id", "student_id", *BAND)
-        shortlists.append(match_requests(usable, pool), batch_no)
+        shortlists.append(match_requests(usable, programmes), batch_no)
 
     requests = stream_requests(spark, data_dir, batch_bytes, *schema.names[1:], "track")
     catch_up(requests.withColumn("reason", request_fault()), folder, answer)
@@ -137,13 +138,15 @@ def stream_advice_sessions(
     slot, so each batch can stitch the sittings of its students together again from their slots.
     """
     folder = (to or Destination(spark)).path("stream_advice_sessions")
-    slots = KeyedTable(spark, child(folder, "slots"), _SLOTS, ["student_id", "slot", "band"])
+    slot_keys = ["student_id", "slot", "band"]
+    slots = KeyedTable(spark, child(folder, "slots"), _SLOTS, slot_keys, bucket_by=["student_id"])
     sessions = KeyedTable(spark, child(folder, "rows"), _SESSIONS, ["student_id"])
 
     def restitch(changed_slots: DataFrame, batch_no: int) -> None:
         slots.merge(changed_slots, batch_no)
-        students = changed_slots.select("student_id").distinct()
-        sessions.merge(_stitch_sessions(slots.read(touching=students)), batch_no)
+        with scratch_folder(spark) as scratch:
+            own_slots = write_table(slots.read(touching=changed_slots), scratch)
+            sessions.merge(_stitch_sessions(own_slots), batch_no)
 
     columns = ["student_id", "submitted_at", "rank_lo", "rank_hi"]
     counted = (

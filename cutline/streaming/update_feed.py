@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutline.concurrency import side_by_side
 from cutline.functions.times import micros, micros_between, utc_date
 from cutline.operators.bands import band_join
 from cutline.plans.inputs import BAND, UPDATE_ORDER, read_pool, with_pool_rank
 from cutline.schemas import MARKET
 from cutline.sinks.destination import Destination
-from cutline.sinks.tables import AppendTable, KeyedTable
+from cutline.sinks.tables import DEFAULT_COMPACT_EVERY, AppendTable, KeyedTable
 from cutline.sources.tables import DEFAULT_BATCH_BYTES, stream_table
 from cutline.storage import child, scratch_folder, write_table
 from cutline.streaming.deliveries import first_deliveries
@@ -43,11 +44,8 @@ def _stream_updates(spark: SparkSession, data_dir: str, batch_bytes: int) -> Dat
 
 
 def _major_ranks(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.col("major_name").isNotNull())
-        .groupBy(*_MAJOR)
-        .agg(F.count("pool_rank").alias("n_programmes"), F.avg("pool_rank").alias("mean_rank"))
-    )
+    counted = F.count("pool_rank").alias("n_programmes")
+    return rows.groupBy(*_MAJOR).agg(counted, F.avg("pool_rank").alias("mean_rank"))
 
 
 def stream_pool_major_ranks(
@@ -61,25 +59,34 @@ def stream_pool_major_ranks(
 
     A batch recomputes only the majors that its rows leave or join. It does so from their rows
     rather than by subtracting, so a wildly mistyped rank leaves no trace once it is corrected.
+    The pool is kept in buckets by id and by major, and a batch opens only those that it touches.
     """
     folder = (to or Destination(spark)).path("stream_pool_major_ranks")
-    pool = KeyedTable(spark, child(folder, "pool"), _POOL_ROWS, ["pool_id"])
+    by_id, by_major = (
+        KeyedTable(spark, child(folder, name), _POOL_ROWS, keys, bucket_by=bucket_by)
+        for name, keys, bucket_by in [
+            ("pool_by_id", ["pool_id"], ["pool_id"]),
+            ("pool_by_major", [*_MAJOR, "pool_id"], _MAJOR),
+        ]
+    )
     summary = KeyedTable(spark, child(folder, "rows"), _MAJOR_RANKS, _MAJOR)
-    pool.merge(read_pool(spark, data_dir), 0)
-    summary.merge(_major_ranks(pool.read()), 0)
+    pool = read_pool(spark, data_dir)
+    with side_by_side(spark) as start:
+        start(by_id.merge, pool, 0)
+        start(by_major.merge, pool.dropna(subset=_MAJOR), 0)
+        start(summary.merge, _major_ranks(pool.dropna(subset=_MAJOR)), 0)
 
     def apply(changed: DataFrame, batch_no: int) -> None:
-        before = pool.read()
-        left_or_joined = before.join(changed, "pool_id", "left_semi").unionByName(changed)
-        after = before.join(changed, "pool_id", "left_anti").unionByName(changed)
+        # A row stays in the major that it leaves, without a rank, so an emptied major counts 0.
+        places = by_id.read(touching=changed).drop("pool_rank")
+        both = changed.unionByName(places, allowMissingColumns=True).dropna(subset=_MAJOR)
+        moves = both.groupBy(*_MAJOR, "pool_id").agg(F.max("pool_rank").alias("pool_rank"))
         with scratch_folder(spark) as scratch:
-            majors = write_table(left_or_joined.select(*_MAJOR).distinct(), scratch)
-            # Each major is also added without a rank, so that an emptied one gets a count of 0.
-            rows = after.join(majors, _MAJOR, "left_semi")
-            rows = rows.unionByName(majors, allowMissingColumns=True)
-            # The summary goes first: if the batch is replayed, it needs the pool as it was before.
-            summary.merge(_major_ranks(rows), batch_no + 1)
-        pool.merge(changed, batch_no + 1)
+            moves = write_table(moves, scratch)
+            by_major.merge(moves, batch_no + 1)
+            summary.merge(_major_ranks(by_major.read(touching=moves)), batch_no + 1)
+        # This goes last: if the batch is replayed, it needs each row's major as it was before.
+        by_id.merge(changed, batch_no + 1)
 
     deciding = F.max(F.struct(*UPDATE_ORDER, *_MAJOR, "pool_rank")).alias("deciding")
     latest = _stream_updates(spark, data_dir, batch_bytes).groupBy("pool_id").agg(deciding)
@@ -98,15 +105,16 @@ def stream_update_alerts(
 
     Either side may come late, so a stream-stream join could never forget a row. Instead both
     streams are logged in a table. Each batch meets itself and the logged rows of the days next to
-    it, so a pair is found exactly once: in the batch that brings the later of its two rows.
+    it, so a pair is found exactly once: in the batch that brings the later of its two rows. The
+    log is kept in buckets by market and day, and a batch opens only those.
     """
     folder = (to or Destination(spark)).path("stream_update_alerts")
     alerts = AppendTable(spark, child(folder, "rows"), _ALERTS)
-    log = AppendTable(spark, child(folder, "log"), _EVENTS)
+    log = AppendTable(spark, child(folder, "log"), _EVENTS, DEFAULT_COMPACT_EVERY, [*MARKET, "day"])
 
     def alert(batch: DataFrame, batch_no: int) -> None:
-        first, last = batch.agg(F.min("day") - _ALERT_DAYS, F.max("day") + _ALERT_DAYS).first()
-        earlier = log.read().where(F.col("day").between(first, last))
+        nearby = F.sequence(F.col("day") - _ALERT_DAYS, F.col("day") + _ALERT_DAYS)
+        earlier = log.read(touching=batch.withColumn("day", F.explode(nearby)))
         found = _alerts(batch, earlier.unionByName(batch)).unionByName(_alerts(earlier, batch))
         # The alerts go first: if the batch is replayed, they need the log as it was before.
         alerts.append(found, batch_no)

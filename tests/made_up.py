@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cutline.schemas import TABLES, UPLOAD_HEADERS
+from cutline.schemas import STRENGTHS, TABLES, UPLOAD_HEADERS
 
 # Shortly before a UTC new year, so that dates and years differ between time zones.
 START = datetime(2023, 12, 31, 20, tzinfo=UTC)
@@ -47,6 +47,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def drop(data_dir: str | Path, name: str, body: bytes) -> Path:
+    """Put a file into the inbox of a data folder."""
+    path = Path(data_dir, "inbox", name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(body)
+    return path
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
@@ -129,6 +137,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "filed_choices": [_choice(rng, choice_id) for choice_id in range(400)],
         "score_pages": _pages(rng),
         "workbook_files": _uploads(rng),
+        "student_profiles": [_profile(rng, student_id) for student_id in range(0, 100, 2)],
+        "graduate_surveys": [_survey(rng, survey_id) for survey_id in range(150)],
     }
 
 
@@ -245,6 +255,28 @@ def _choice(rng: random.Random, choice_id: int) -> dict:
     }
 
 
+def _profile(rng: random.Random, student_id: int) -> dict:
+    interests = rng.choices(["法学", " zoo ", "钓鱼", "学", "", None], k=rng.randrange(4))
+    strengths = {name: rng.choice([None, 0, 1, 2, 4, 5, 100]) for name in STRENGTHS}
+    return {
+        "student_id": student_id,
+        "interests": rng.choice([interests] * 5 + [None]),
+        "strengths": rng.choice([strengths] * 5 + [{}, None]),
+    }
+
+
+def _survey(rng: random.Random, survey_id: int) -> dict:
+    names, counts = ["Ｚ业", "𠀀业", "a", None], [None, -1, 0, 5, 10, 10, 2**31 - 1]
+    industries = [{"industry": rng.choice(names), "hires": rng.choice(counts)} for _ in range(4)]
+    return {
+        "survey_id": survey_id,
+        "class_year": rng.choice([2019, 2021, 2022, 2023]),
+        "major_name": rng.choice(_MAJORS[3:]),
+        **{name: rng.choice(counts) for name in ("graduates", "employed", "monthly_pay")},
+        "industries": rng.choice([industries, [None, *industries], [], None]),
+    }
+
+
 def _pages(rng: random.Random) -> list[dict]:
     def sheet() -> list[list]:
         counts = ["", "&nbsp;4", "<b>0</b>", 17]

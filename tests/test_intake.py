@@ -1,26 +1,24 @@
 """From a plain folder of workbooks and a list of sites to the tables that the other jobs read."""
 
 import os
-from pathlib import Path
+
+import pytest
 
 from cutline.plans.crawl import score_page_fetch
 from cutline.plans.intake import workbook_intake
 from cutline.plans.pool_workbooks import pool_workbook_load
 from cutline.plans.shortlists import student_shortlist
 from cutline.schemas import UPLOAD_HEADERS
+from cutline.sinks.destination import Destination
+from cutline.sources.documents import PAGES, UPLOADS, DocumentTable
+from cutline.streaming.document_feed import stream_cutoff_workbooks
 from tests import made_up
 from tests.comparison import assert_same_rows, rows_of
+from tests.made_up import drop
 
 POOL = "13/2023_pool_物理.xlsx"
 
 
-def drop(data_dir, name, body):
-    path = Path(data_dir, "inbox", name)
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(body)
-    return path
-
-
 def pool_workbook(*ranks):
     rows = [["0012", "甲大学", "01", "数学", rank] for rank in ranks]
     return made_up.workbook([list(UPLOAD_HEADERS["pool"].values()), *rows])
@@ -28,17 +26,20 @@ def pool_workbook(*ranks):
 
 def test_names_say_what_a_workbook_is(spark, to):
     misnamed = ["notes.xlsx", "13/old/2024_plan.xlsx", "13/2023_ranks_化学.xlsx"]
-    for name in ["13/2024_plan.xlsx", "7/2023_ranks_历史.xlsx", "7/2023_ranks.xlsx", *misnamed]:
+    for name in ["13/2024_plan.XLSX", "7/2023_ranks_历史.xlsx", "7/2023_ranks.xlsx", *misnamed]:
         drop(to.uri, name, name.encode())
     drop(to.uri, "7/2024_plan.xlsx", b"")
+    drop(to.uri, "7/a %20#?.xls", b"")
     expected = [
-        ("13/2024_plan.xlsx", "new", 1, 13, 2024, "plan", None),
+        ("13/2024_plan.XLSX", "new", 1, 13, 2024, "plan", None),
         ("7/2023_ranks_历史.xlsx", "new", 2, 7, 2023, "ranks", "history"),
         ("7/2023_ranks.xlsx", "misnamed", None, 7, 2023, "ranks", None),
+        ("7/2024_plan.xlsx", "empty", None, 7, 2024, "plan", None),
+        ("7/a %20#?.xls", "not_xlsx", *[None] * 5),
         *[(name, "misnamed", *[None] * 5) for name in misnamed],
     ]
     assert_same_rows(workbook_intake(spark, to.uri, to=to), expected)
-    stored = {row["file_id"]: row["body"] for row in made_up.read_rows(to.uri, "workbook_files")}
+    stored = dict(UPLOADS.read(spark, to.uri).select("file_id", "body").collect())
     assert stored == {file_id: name.encode() for name, _, file_id, *_ in expected[:2]}
 
 
@@ -57,6 +58,37 @@ def test_a_changed_pool_workbook_reaches_the_shortlist(spark, to):
     assert_same_rows(shortlist.select("school_code", "pool_rank"), [("0012", 50_500.0)])
 
 
+@pytest.mark.parametrize("output", [".", "elsewhere"])
+def test_uploads_are_added_beside_a_table_that_is_one_file(spark, tmp_path, monkeypatch, output):
+    def cutoffs(score):
+        return made_up.workbook([list(UPLOAD_HEADERS["cutoffs"].values()), ["甲大学", "数学", score]])
+
+    old, new = "1/2023_cutoffs_物理.xlsx", "2/2023_cutoffs_物理.xlsx"
+    upload = {"file_id": 1, "file_name": old, "file_kind": "cutoffs", "uploaded_at": made_up.START}
+    upload["body"] = cutoffs(500)
+    data_dir = made_up.write_tables(tmp_path, workbook_files=[upload])
+    drop(data_dir, old, upload["body"])
+    drop(data_dir, new, cutoffs(600))
+    to = Destination(spark, str(tmp_path / output))
+
+    report = workbook_intake(spark, data_dir, to=to).select("file_name", "status", "file_id")
+    assert_same_rows(report, [(old, "unchanged", None), (new, "new", 2)])
+    loaded = stream_cutoff_workbooks(spark, to.uri).select("file_id", "cutoff_score")
+    assert_same_rows(loaded, [(1, 500), (2, 600)])
+
+    monkeypatch.delattr(DocumentTable, "with_bodies")
+    monkeypatch.delattr(DocumentTable, "read")
+    assert_same_rows(workbook_intake(spark, data_dir, to=to).select("status"), [("unchanged",)] * 2)
+
+
+def test_an_id_that_both_folders_gave_away_is_refused(spark, tmp_path, to):
+    drop(tmp_path, POOL, pool_workbook(1))
+    workbook_intake(spark, str(tmp_path), to=to)
+    made_up.write_tables(tmp_path, workbook_files=[{"file_id": 1, "file_name": "other.xlsx"}])
+    with pytest.raises(ValueError, match="file_id"):
+        workbook_intake(spark, str(tmp_path), to=to)
+
+
 def test_a_crawl_starts_from_a_list_of_sites(spark, tmp_path, to):
     # The addresses are made up.
     urls = ["https://a.example/scores", "https://b.example/scores"]
@@ -67,4 +99,4 @@ def test_a_crawl_starts_from_a_list_of_sites(spark, tmp_path, to):
         replies = score_page_fetch(spark, to.uri, sites=str(sites), fetch=str.encode, to=to)
     changes = [(2, urls[0], False), (3, urls[1], True)]
     assert_same_rows(replies.select("page_id", "url", "is_changed"), changes)
-    assert len(made_up.read_rows(to.uri, "score_pages")) == 3
+    assert PAGES.read(spark, to.uri).count() == 3

@@ -155,7 +155,23 @@ def test_recommendations_find_the_hidden_major_more_often_than_popularity(spark,
     assert found > 2 * baseline
 
 
-def test_stated_interests_and_prospects_decide_the_fit(spark, tmp_path):
+def test_a_hidden_major_changes_no_recommendation(spark, awkward_dir, tmp_path):
+    def recommended(last_pool_id):
+        students = [s for s, major in known_and_hidden_majors(awkward_dir)[1].items() if major]
+        last = {"choice_no": 99, "pool_id": last_pool_id}
+        added = [dict(last, choice_id=1000 + student, student_id=student) for student in students]
+        new = [{"pool_id": 1000, "major_name": "甲学"}, {"pool_id": 1001, "major_name": "乙学"}]
+        data_dir = made_up.write_tables(
+            tmp_path / str(last_pool_id),
+            filed_choices=made_up.read_rows(awkward_dir, "filed_choices") + added,
+            programme_pool=made_up.read_rows(awkward_dir, "programme_pool") + new,
+        )
+        return rows_of(major_recommendations(spark, data_dir).drop("hidden_major"))
+
+    assert recommended(1000) == recommended(1001)
+
+
+def test_stated_interests_and_surveys_decide_the_fit_where_they_exist(spark, tmp_path):
     majors = {"计算机工程": "500", "土木工程": "500", "临床医学": "500", "哲学": "500", "法学": "100"}
     market = {"area_id": 1, "track": "physics", "subject_group": "理"}
     band = {"student_rank": 500, "rank_lo": 1, "rank_hi": 900, "submitted_at": made_up.START}
@@ -166,16 +182,35 @@ def test_stated_interests_and_prospects_decide_the_fit(spark, tmp_path):
         ],
         student_requests=[dict(market, **band, request_id=1, student_id=7)],
     )
-    fits = career_fit_recommendations(
-        spark,
-        data_dir,
-        interests=spark.sql("SELECT 7L AS student_id, '我喜欢计算机' AS topic"),
-        prospects=spark.sql("SELECT '临床医学' AS major_name, 0.9D AS prospects"),
+    unknown = career_fit_recommendations(spark, data_dir).select("interest", "aptitude", "is_filed")
+    assert_same_rows(unknown, [(None, None, False)] * 5)
+
+    made_up.write_tables(
+        tmp_path,
+        student_profiles=[{"student_id": 7, "interests": ["我喜欢计算机"]}],
+        graduate_surveys=[{"major_name": "临床医学", "graduates": 100, "employed": 98}],
     )
+    fits = career_fit_recommendations(spark, data_dir)
     ranking = [row.major_name for row in fits.sort("list_pos").collect()]
     assert ranking == ["计算机工程", "临床医学", "哲学", "土木工程", "法学"]
 
 
+def test_the_fit_finds_held_out_majors_more_often_than_prospects(spark, sample_dir, tmp_path):
+    _, hidden = known_and_hidden_majors(sample_dir)
+    lists = plain.filed_lists(sample_dir)
+    seen = [e for s, entries in lists.items() for e in entries if e.get("major_name") != hidden.get(s)]
+    others = ["programme_pool", "student_requests", "student_profiles", "graduate_surveys"]
+    tables = {name: made_up.read_rows(sample_dir, name) for name in others}
+    data_dir = made_up.write_tables(tmp_path, filed_choices=seen, **tables)
+    fits = as_pandas(career_fit_recommendations(spark, data_dir, k=1000).where("NOT is_filed"))
+
+    def n_found(figure):
+        best = fits.sort_values([figure, "major_name"], ascending=False).groupby("student_id").head(3)
+        return (best.major_name == best.student_id.map(hidden)).sum()
+
+    assert n_found("fit") > n_found("prospects")
+
+
 def test_segments_are_tight(spark, sample_dir):
     schools = as_pandas(school_segments(spark, sample_dir)).set_index("school_code").sort_index()
     pool = pd.read_parquet(f"{sample_dir}/programme_pool.parquet")
@@ -232,9 +267,24 @@ def test_the_model_sees_every_shortlist_whole_in_pages(spark, awkward_dir, to):
     hosted.remote_model_analysis(spark, awkward_dir, scorer=echo, programmes_per_page=8, to=to)
     seen = {}
     stored = spark.read.parquet(to.current("remote_model_analysis", "rows"))
-    for student, _, _, n_programmes, reply in rows_of(stored):
-        positions = [programme["list_pos"] for programme in json.loads(reply)["programmes"]]
+    for student, _, _, n_programmes, reply, _ in rows_of(stored):
+        positions = [programme["list_pos"] for programme in json.loads(reply)[0]["programmes"]]
         assert len(positions) == n_programmes <= 8
         seen.setdefault(student, []).extend(positions)
     reports = defined_rows(awkward_dir, "student_html_reports")
     assert seen == {student: list(range(1, n_rows + 1)) for student, n_rows, _ in reports}
+
+
+def test_replies_are_stored_as_sent_and_a_failed_call_costs_only_itself(spark, tmp_path):
+    replies = {1: '{"p":0.10,"q":1E2}', 2: " not JSON\n"}
+
+    def answer(body, token):
+        return replies[json.loads(body)["data"][0]["student_rank"]]
+
+    market = {"area_id": 1, "track": "physics", "subject_group": "理", "rank_lo": 1, "rank_hi": 9}
+    requests = [dict(market, request_id=n, student_id=n, student_rank=n) for n in (1, 2, 3)]
+    pool = [dict(market, pool_id=1, last_year_rank="5")]
+    data_dir = made_up.write_tables(tmp_path, programme_pool=pool, student_requests=requests)
+    stored = hosted.remote_model_analysis(spark, data_dir, scorer=answer)
+    expected = [(1, replies[1], None), (2, replies[2], None), (3, None, "KeyError: 3")]
+    assert_same_rows(stored.select("student_id", "reply", "error"), expected)

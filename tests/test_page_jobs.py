@@ -1,4 +1,5 @@
 from cutline.plans import crawl, score_pages
+from cutline.sinks.destination import Destination
 from cutline.sources.documents import PAGES
 from tests import made_up, plain
 from tests.comparison import assert_same_rows
@@ -41,7 +42,7 @@ def test_ingest_publishes_cells_workbooks_and_rejections(spark, data_dir, to):
     quarantine = spark.read.parquet(to.current("score_page_ingest", "quarantine"))
     assert_same_rows(quarantine, rejections(pages))
 
-    books = plain.files_in(to.current("score_page_ingest", "workbooks"), ".xlsx")
+    books = plain.files_in(to.files("score_page_ingest"), ".xlsx")
     assert len(books) == len(accepted)
     for (page_id, area_id, year), names, rows in accepted:
         sheet = plain.sheet_of(books[f"{area_id}/{year}_scores_{page_id}.xlsx"])
@@ -62,7 +63,7 @@ def test_typed_table_publishes_lines_workbooks_and_rejections(spark, data_dir, t
     assert_same_rows(to.database.read("score_distribution"), lines)
     quarantine = spark.read.parquet(to.current("score_table_from_pages", "quarantine"))
     assert_same_rows(quarantine, rejections(pages))
-    books = plain.files_in(to.current("score_table_from_pages"), ".xlsx")
+    books = plain.files_in(to.files("score_table_from_pages"), ".xlsx")
     assert sum(len(plain.sheet_of(body).rows) for body in books.values()) == len(lines)
 
 
@@ -76,7 +77,9 @@ def test_histograms(spark, data_dir):
     assert_same_rows(score_pages.score_distribution(spark, data_dir), expected)
 
 
-def test_fetching_adds_one_reply_per_url_and_survives_a_dead_site(spark, tmp_path, to, either_size):
+@pytest.mark.parametrize("output", [".", "elsewhere"])
+def test_fetching_adds_a_reply_per_url_and_survives_a_dead_site(spark, tmp_path, output, either_size):
+    to = Destination(spark, str(tmp_path / output))
     known = {"area_id": 1, "exam_year": 2024, "layout": "headed", "fetched_at": made_up.START}
     stored = [(3, "same", b"old"), (9, "same", b"same"), (5, "new", b"old"), (6, "dead", b"old")]
     pages = [{**known, "page_id": at, "url": url, "body": body} for at, url, body in stored]
@@ -99,4 +102,4 @@ def test_fetching_adds_one_reply_per_url_and_survives_a_dead_site(spark, tmp_pat
     assert_same_rows(run(), replies(10, is_changed=True))
     assert_same_rows(run(), replies(13, is_changed=False))
     bodies = PAGES.read(spark, to.uri).select("body")
-    assert_same_rows(bodies, [(None,), (b"new",), (b"same",)] * 2)
+    assert_same_rows(bodies, [(None,), (b"new",), (b"same",)] * 2 + [row[2:] for row in stored])

@@ -10,12 +10,14 @@ from cutline.plans import (
     enrichment,
     plan_exports,
     pool,
+    pool_building,
     reports,
     requests,
     schools,
     score_sheets,
     shortlists,
 )
+from cutline.sinks import versions
 from tests import made_up, plain
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows
 
@@ -29,7 +31,7 @@ def sheets_in(folder):
 def test_school_workbook_and_table(spark, sample_dir, to):
     n_schools = schools.school_dimension(spark, sample_dir, to=to).count()
     assert_matches_definition(to.database.read("school_info"), sample_dir, "school_dimension")
-    (sheet,) = sheets_in(to.current("school_dimension")).values()
+    (sheet,) = sheets_in(to.files("school_dimension")).values()
     assert list(sheet.headers.values()) == ["院校名称", "省份", "城市", "学校水平"]
     assert len(sheet.rows) == n_schools
 
@@ -43,7 +45,7 @@ def test_missing_school_columns_are_named(spark, awkward_dir, tmp_path):
 
 def test_enriched_plans_have_a_workbook_per_area_year_and_track(spark, awkward_dir, to):
     rows = enrichment.enriched_plans(spark, awkward_dir, to=to).collect()
-    sheets = sheets_in(to.current("enriched_plans", "workbooks"))
+    sheets = sheets_in(to.files("enriched_plans"))
     assert {name: len(sheet.rows) for name, sheet in sheets.items()} == Counter(
         f"{row.area_id}/{row.exam_year}_{SUBJECTS[row.track]}_招生计划_更新.xlsx" for row in rows
     )
@@ -53,13 +55,45 @@ def test_enriched_plans_have_a_workbook_per_area_year_and_track(spark, awkward_d
         assert_same_rows(to.database.read(f"{track}_plan").select("plan_id"), ids)
 
 
-def test_a_second_export_holds_no_workbook_of_the_first(spark, awkward_dir, to):
+@pytest.mark.parametrize(
+    "job, pattern, last",
+    [
+        (enrichment.track_plans, "{}/{}_{}_招生计划.xlsx", {"学校水平": "school_level"}),
+        (pool_building.pool_from_plans, "{}/{}_pool_{}.xlsx", {"去年提档位次": "last_year_rank"}),
+    ],
+)
+def test_plan_workbooks_hold_their_rows_in_order(spark, awkward_dir, to, job, pattern, last):
+    columns, expected = {"院校代码": "school_code", "计划数": "seats", **last}, defaultdict(list)
+    for row in job(spark, awkward_dir, to=to).sort("plan_id").collect():
+        cells = [None if row[name] in ("", None) else str(row[name]) for name in columns.values()]
+        expected[pattern.format(row.area_id, row.exam_year, SUBJECTS[row.track])].append(cells)
+    sheets = sheets_in(to.files(job.__name__))
+    assert {name: list(sheet.under(*columns).values()) for name, sheet in sheets.items()} == expected
+
+
+@pytest.mark.parametrize("job", [plan_exports.plan_workbook_export, reports.student_workbook_export])
+def test_stops_and_reruns_leave_one_workbook_per_name(spark, awkward_dir, to, monkeypatch, job):
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(versions, "touch", stop)
+        job(spark, awkward_dir, to=to)
+    first = plain.files_in(to.uri, ".xlsx")
+    for _ in range(2):
+        job(spark, awkward_dir, to=to)
+        assert plain.files_in(to.uri, ".xlsx") == first != {}
+    assert to.stale_files(job.__name__).isEmpty()
+
+
+def test_the_surplus_of_a_shorter_export_is_listed_and_not_read_back(spark, awkward_dir, to):
     plan_exports.plan_workbook_export(spark, awkward_dir, rows_per_book=7, to=to)
-    first = plain.files_in(to.current("plan_workbook_export"), ".xlsx")
+    first = plain.files_in(to.files("plan_workbook_export"), ".xlsx")
     read_back = plan_exports.plan_workbook_export(spark, awkward_dir, to=to)
-    second = plain.files_in(to.current("plan_workbook_export"), ".xlsx")
-    assert second.keys() == {name for name in first if ".more/" not in name} < first.keys()
     assert_matches_definition(read_back, awkward_dir, "plan_workbook_export")
+    surplus = [name for name in first if ".more/" in name]
+    assert surplus
+    assert_same_rows(to.stale_files("plan_workbook_export"), zip(surplus))
 
 
 def test_an_export_cannot_exceed_the_sheet_limit(spark, awkward_dir):
@@ -72,14 +106,19 @@ def test_one_students_workbooks_are_named_and_sorted(spark, awkward_dir, to):
     lists = shortlists.student_shortlist(spark, awkward_dir, rank_lo=1, to=to, **student)
     rows = lists.sort("list_pos").collect()
     shortlists.student_shortlist(spark, awkward_dir, student_name="someone else", to=to)
-    sheets = sheets_in(to.current(shortlists.shortlist_output(**student), "workbooks"))
+    sheets = sheets_in(to.files("student_shortlist"))
+    assert len(sheets) == 6
     assert {
         name: [float(rank) for (rank,) in sheet.under("去年提档位次").values()]
         for name, sheet in sheets.items()
+        if "someone else" not in name
     } == {
         f"{area}/志愿2025-文科-甲_乙.xlsx": [row.pool_rank for row in rows if row.area_id == area]
         for area in (1, 2, 3)
     }
+    chart = plain.files_in(to.files("student_shortlist"), ".svg")["1/志愿2025-文科-甲_乙.svg"]
+    majors = {row.major_name for row in rows if row.area_id == 1} - {None}
+    assert {bar[0].text or "" for bar in ElementTree.fromstring(chart).findall("{*}g")} == majors
 
 
 @pytest.mark.parametrize("job", [shortlists.student_shortlist, pool.pool_store_by_track])
@@ -124,7 +163,7 @@ def test_each_student_has_exactly_their_workbook(spark, awkward_dir, to):
     lists = defaultdict(dict)
     for request_id, pool_id, _, list_pos, *_ in defined_rows(awkward_dir, "cohort_shortlists"):
         lists[request_id][list_pos + 1] = [str(pool_id)]
-    sheets = sheets_in(to.current("student_workbook_export"))
+    sheets = sheets_in(to.files("student_workbook_export"))
     assert {name: sheet.under("pool_id") for name, sheet in sheets.items()} == {
         row.file_name: lists[row.request_id] for row in manifest
     }
@@ -139,7 +178,7 @@ def test_a_report_can_be_fetched_by_student(spark, awkward_dir, to):
 
 def test_charts_are_images_with_sorted_bars_drawn_to_scale(spark, awkward_dir, to):
     manifest = reports.chart_images(spark, awkward_dir, to=to)
-    images = plain.files_in(to.current("chart_images"), ".svg")
+    images = plain.files_in(to.files("chart_images"), ".svg")
     charts = {}
     for name, image in images.items():
         bars = ElementTree.fromstring(image).findall("{*}g")

@@ -1,10 +1,13 @@
 """Properties of the physical plans on which the jobs' scale depends."""
 
 import re
+from collections import Counter
+from itertools import takewhile
 
 import pytest
 
 from cutline.jobs import JOBS
+from tests.comparison import assert_matches_definition
 
 
 @pytest.fixture
@@ -57,3 +60,23 @@ def test_pages_are_decoded_where_they_are_read_once_the_scan_is_wide_enough(plan
     assert "Exchange" in plan_of("score_page_audit")
     settings("spark.sql.files.maxPartitionBytes", "4096")
     assert "Exchange" not in plan_of("score_page_audit")
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["enriched_plans", "cohort_shortlists", "cohort_major_ranks", "cohort_shortlists_from_plans"],
+)
+def test_no_input_is_scanned_more_than_twice_with_hot_keys(spark, awkward_dir, as_if_large, name):
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        past = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (past.apply(at) for at in reversed(range(past.size())))
+
+    before = next((run.executionId() for run in executions()), -1)
+    assert_matches_definition(JOBS[name](spark, awkward_dir), awkward_dir, name)
+    plans = takewhile(lambda run: run.executionId() > before, executions())
+    # A plan is described both as it began and as it ended. The columns' ids tell scans apart.
+    scan = rf"(Output .*)\nBatched: .*\nLocation: .*{awkward_dir}/(\w+)\.parquet"
+    found = [set(re.findall(scan, run.physicalPlanDescription())) for run in plans]
+    scans = Counter(table for in_plan in found for _, table in in_plan)
+    assert 0 < max(scans.values()) <= 2, scans

@@ -148,6 +148,18 @@ def test_no_table_of_a_release_is_replaced_unless_all_are_loaded(spark, request,
     assert [to.database.read(table).count() for table in ("one", "two")] == [1, 2]
 
 
+def test_a_stop_while_a_table_changes_shape_leaves_the_old_one(spark, to, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    to.database.replace("shapes", spark.range(2))
+    monkeypatch.setattr(spark.catalog, "createTable", stop)
+    to.database.replace("shapes", spark.range(3))
+    with pytest.raises(InterruptedError):
+        to.database.replace("shapes", spark.range(1).toDF("other"))
+    assert_same_rows(to.database.read("shapes"), zip(range(3)))
+
+
 def test_table_names_cannot_carry_sql(spark, to):
     with pytest.raises(ValueError, match="plain SQL name"):
         to.database.replace("a; DROP TABLE b", spark.range(1))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from cutline.jobs import JOBS
 from cutline.sinks import versions
@@ -145,8 +146,39 @@ def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir,
     assert not spark.streams.active
 
 
-def test_copies_are_thinned_before_they_are_shuffled(spark, capsys):
+def test_copies_are_thinned_in_the_jvm_before_they_meet(spark, capsys):
+    first_deliveries(spark.readStream.format("rate").load(), "value").explain()
+    _, by_id, salted = (plan := capsys.readouterr().out).split("Exchange")
+    assert "_salt" in salted.splitlines()[0] and "_salt" not in by_id.splitlines()[0]
+    assert "Arrow" not in plan
     events = first_deliveries(spark.range(30_000).selectExpr("least(id, 5) AS id"), "id")
-    events.explain()
-    assert "MapInArrow" in capsys.readouterr().out.partition("Exchange")[2]
     assert_same_rows(events, zip(range(6)))
+
+
+@pytest.mark.parametrize(
+    "name, table, most",
+    [
+        ("stream_pool_major_ranks", "pool_updates", 3),
+        ("stream_advice_sessions", "student_requests", 1),
+        ("stream_update_alerts", "pool_updates", 3),
+    ],
+)
+def test_one_event_opens_only_its_buckets(spark, awkward_dir, to, monkeypatch, name, table, most):
+    pool = made_up.read_rows(awkward_dir, "programme_pool")
+    data_dir = made_up.write_tables(Path(to.uri, "arrivals"), programme_pool=pool)
+    deliver(awkward_dir, data_dir, range(4))
+    JOBS[name](spark, data_dir, to=to)
+
+    late = {"update_id": 999, "request_id": 999, "changed_at": made_up.START + timedelta(days=2)}
+    event = made_up.read_rows(awkward_dir, table)[0] | late
+    made_up.write_rows(Path(data_dir, f"{table}.parquet", "late.parquet"), table, [event])
+    opened, read = set(), DataFrameReader.parquet
+
+    def recording(reader, *paths, **options):
+        opened.update(Path(path) for path in paths if path.startswith(to.path(name)))
+        return read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    assert_same_rows(JOBS[name](spark, data_dir, to=to), defined_rows(data_dir, name))
+    state = {(path.parts[-3], path.name) for path in opened if path.parent.name != "rows"}
+    assert 0 < len(state) <= most and all(folder.startswith("bucket=") for _, folder in state)

@@ -139,7 +139,7 @@ def test_pool_reports(spark, data_dir, to):
         for upload in current_uploads(data_dir, file_kind="pool", track="physics")
     ]
     assert_same_rows(pool_workbooks.pool_html_report(spark, data_dir, to=to), expected)
-    assert plain.files_in(to.current("pool_html_report", "reports"), ".html") == {
+    assert plain.files_in(to.files("pool_html_report"), ".html") == {
         f"{area_id}/{file_id}.html": html.encode() for file_id, area_id, _, html in expected
     }
 
@@ -153,11 +153,12 @@ def test_pool_band_export(spark, data_dir, to):
         if 40_000 <= (rank := plain.number(row["last_year_rank"]) or 0) <= 50_000
     ]
     assert_same_rows(pool_workbooks.pool_band_export(spark, data_dir, to=to), expected)
-    books = plain.files_in(to.current("pool_band_export", "workbooks"), ".xlsx")
+    books = plain.files_in(to.files("pool_band_export"), ".xlsx")
     for upload in pools:
         sheet = plain.sheet_of(books.pop("{area_id}/{file_id}.xlsx".format(**upload)))
         codes = [[row[3]] for row in expected if row[0] == upload["file_id"]]
         assert list(sheet.under("院校代码").values()) == codes
+        assert list(sheet.headers.values()) == list(upload["sheet"].headers.values())
     assert not books
 
 
@@ -219,7 +220,7 @@ def test_yearly_refresh_from_raw_files(spark, data_dir, tmp_path, to):
 def test_yearly_refresh_is_unchanged_by_a_stop_and_a_rerun(spark, awkward_dir, to, monkeypatch):
     def published():
         tables = ["scraped_scores", "school_info", "physics_plan", "history_plan"]
-        books = plain.files_in(to.current(REFRESH), ".xlsx")
+        books = plain.files_in(to.uri, ".xlsx")
         return books, [rows_of(to.database.read(table)) for table in tables]
 
     def stop(*arguments):
@@ -227,7 +228,7 @@ def test_yearly_refresh_is_unchanged_by_a_stop_and_a_rerun(spark, awkward_dir, t
 
     refresh.yearly_refresh_from_files(spark, awkward_dir, to=to)
     first = published()
-    assert plain.files_in(to.current(REFRESH, "workbooks", "1"), ".xlsx").keys() == {
+    assert plain.files_in(to.files(REFRESH, "1"), ".xlsx").keys() == {
         "院校_说明表.xlsx",
         "2024_物理_招生计划.xlsx",
         "2024_历史_招生计划.xlsx",
