@@ -1,16 +1,31 @@
 """Whether two strings are within some edit distance of each other."""
 
+from itertools import accumulate
 from os.path import commonprefix
 
 _ANCHOR_CHARS = 12
+_LONGEST_ALIGNED_WHOLE = 1 << 14
 
 
 def are_similar(first: str, second: str, min_percent: int) -> bool:
-    """Whether the edit distance leaves ``min_percent`` of the longer string's length."""
-    allowed = max(len(first), len(second)) * (100 - min_percent) // 100
+    """Whether the edit distance leaves ``min_percent`` of the longer string's length.
+
+    The distance takes quadratic time, so strings of over 16,384 characters are aligned in parts.
+    That can overstate the distance, but never understates it.
+    """
+    longest = max(len(first), len(second))
+    allowed = longest * (100 - min_percent) // 100
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _upper_bound(first, second) <= allowed or edit_distance(first, second) <= allowed
+    if _upper_bound(first, second) <= allowed:
+        return True
+    n_parts = -(-longest // _LONGEST_ALIGNED_WHOLE)
+    distances = map(edit_distance, _parts(first, n_parts), _parts(second, n_parts))
+    return all(so_far <= allowed for so_far in accumulate(distances))
+
+
+def _parts(text: str, count: int) -> list[str]:
+    return [text[len(text) * at // count : len(text) * (at + 1) // count] for at in range(count)]
 
 
 def edit_distance(first: str, second: str) -> int:

@@ -21,7 +21,7 @@ from cutline.llm.quality import binomial_upper_bound
 from cutline.llm.suffixes import sort_suffixes
 from cutline.llm.tokenizer import Encoder, vocabulary_path
 from cutline.llm.words import split_words
-from tests.llm.texts import groups_of, levenshtein, prose, words_of
+from tests.llm.texts import edited, groups_of, levenshtein, prose, words_of
 
 unhurried = settings(deadline=None, database=None)
 TOKENIZER_BITS = [*" \n\t.,'asAÉßİΣ5你 　́\x1c", " a", "'ll", "<|endoftext|>"]
@@ -130,6 +130,12 @@ def test_edit_similarity_is_exact(texts, percent):
         )
 
 
+def test_very_long_lines_are_compared_in_bounded_time():
+    line = prose(1, 100_000)
+    assert edits.are_similar(line, edited(line, 1, 500), 80)
+    assert not edits.are_similar(line, prose(2, 100_000), 80)
+
+
 @unhurried
 @given(st.sets(st.integers(0, 63), max_size=3), st.sampled_from([0, 10**6, 10**9, 10**12]))
 def test_close_fingerprints_share_a_block_key_at_every_size(flipped, n_lines):
