@@ -29,8 +29,11 @@ _OCCURRENCES_AT_ONCE = 1 << 20
 
 
 class _Items(NamedTuple):
+    """A block of the benchmark, with the ``shortest`` match that counts for each item."""
+
     ids: pa.Array
     words: Words
+    shortest: np.ndarray
 
 
 class _Matches(NamedTuple):
@@ -55,14 +58,11 @@ def find_leaks(
     ``doc``, ``item_id``, the span of words from ``start`` to before ``end``, and the
     ``longest_match`` within it. The spans of a document may overlap.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
 
     def leaks(keys: pa.Array, shard: Words, items: _Items, found: _Matches):
         item = owners(items.words.offsets)[found.suffix]
-        is_long = found.length >= np.minimum(window, np.diff(items.words.offsets))[item]
-        long = np.stack([item, found.length, found.low, found.high - found.low])[:, is_long]
-        item, length, low, count = np.unique(long, axis=1)
+        stretch = np.stack([item, found.length, found.low, found.high - found.low])
+        item, length, low, count = np.unique(stretch, axis=1)
         for part in stretches(offsets_of(count), _OCCURRENCES_AT_ONCE):
             starts = found.order[ranges(low[part], count[part])]
             each = [np.repeat(column[part], count[part]) for column in (item, length)]
@@ -70,7 +70,7 @@ def find_leaks(
             yield keys.take(row), items.ids.take(own_item), *span
 
     schema = "start bigint, end bigint, longest_match bigint"
-    return _search(docs, benchmark, block_bytes, leaks, schema)
+    return _search(docs, benchmark, window, block_bytes, leaks, schema)
 
 
 def longest_matches(
@@ -86,16 +86,15 @@ def longest_matches(
     """
 
     def longest(keys: pa.Array, shard: Words, items: _Items, found: _Matches):
-        longest_first = np.flatnonzero(found.length >= min_words)[::-1]
-        suffixes, at = np.unique(found.suffix[longest_first], return_index=True)
-        best = longest_first[at]
+        suffixes, from_the_end = np.unique(found.suffix[::-1], return_index=True)
+        best = -1 - from_the_end
         item, starts = owners(items.words.offsets)[suffixes], found.order[found.low[best]]
         row = np.searchsorted(shard.offsets, starts, "right") - 1
         item_start, start = suffixes - items.words.offsets[item], starts - shard.offsets[row]
         yield keys.take(row), items.ids.take(item), item_start, found.length[best], start
 
     schema = "item_start bigint, n_words bigint, start bigint"
-    in_shards = _search(docs, benchmark, block_bytes, longest, schema)
+    in_shards = _search(docs, benchmark, min_words, block_bytes, longest, schema)
     by_suffix = in_shards.groupBy("item_id", "item_start")
     best = by_suffix.agg(F.expr("max(struct(n_words, doc.doc_id, start)) AS best"))
     return best.select("item_id", "item_start", "best.*")
@@ -144,19 +143,29 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, block_bytes: int, report: _Report, schema: str
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_words: int,
+    block_bytes: int,
+    report: _Report,
+    schema: str,
 ) -> DataFrame:
+    """What ``report`` makes of each shard's matches of ``min_words``, or of a whole item."""
+    if min_words < 1:
+        raise ValueError("a match must have at least one word")
     texts, items = corpus.texts_of(docs, corpus.doc()), benchmark.select("item_id", corpus.text())
     schema = f"doc {corpus.DOC}, item_id {dict(items.dtypes)['item_id']}, {schema}"
 
     def search_block(block: DataFrame) -> DataFrame:
         ids, item_texts = (column.combine_chunks() for column in block.distinct().toArrow().columns)
-        shared = corpus.broadcast(docs.sparkSession, _Items(ids, _words(item_texts)))
+        words = _words(item_texts)
+        shortest = np.minimum(np.diff(words.offsets), min_words)
+        shared = corpus.broadcast(docs.sparkSession, _Items(ids, words, shortest))
 
         def search_shards(batches: corpus.Batches) -> Iterator[corpus.Columns]:
             for batch in corpus.slices(batches, _SHARD_BYTES):
                 shard = _words(batch["text"])
-                found = _match_suffixes(shard, shared.value.words)
+                found = _match_suffixes(shard, shared.value.words, shared.value.shortest)
                 yield from report(batch["doc"], shard, shared.value, found)
 
         stored = corpus.keep_result(corpus.map_batches(texts, search_shards, schema))
@@ -170,7 +179,7 @@ def _search(
     return reduce(DataFrame.union, map(search_block, blocks))
 
 
-def _match_suffixes(shard: Words, items: Words) -> _Matches:
+def _match_suffixes(shard: Words, items: Words, shortest: np.ndarray) -> _Matches:
     """Narrow every item suffix's stretch of the shard's suffix array, word by word.
 
     What drops out of the stretch at one word matched up to the word before. The matches are listed
@@ -179,7 +188,7 @@ def _match_suffixes(shard: Words, items: Words) -> _Matches:
     item_left, shard_left = remaining(items.offsets), remaining(shard.offsets)
     order, _ = sort_suffixes(shard.codes, shard.offsets, int(item_left.max(initial=1)))
     in_shard = pc.index_in(items.vocabulary, shard.vocabulary).fill_null(len(shard.vocabulary))
-    sought = in_shard.to_numpy()[items.codes]
+    sought, shortest = in_shard.to_numpy()[items.codes], shortest[owners(items.offsets)]
 
     def first_at_least(word: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray):
         low, high = low.copy(), high.copy()
@@ -199,9 +208,9 @@ def _match_suffixes(shard: Words, items: Words) -> _Matches:
         word, has_word = sought.take(suffix + depth, mode="clip"), item_left[suffix] > depth
         inner_low = first_at_least(word, depth, np.where(has_word, low, high), high)
         inner_high = first_at_least(word + 1, depth, inner_low, high)
-        for first, stop in ((low, inner_low), (inner_high, high)) if depth else ():
+        for first, stop in ((low, inner_low), (inner_high, high)):
             dropped = np.stack([suffix, np.full_like(suffix, depth), first, stop])
-            ended.append(dropped[:, first < stop])
+            ended.append(dropped[:, (first < stop) & (depth >= shortest[suffix])])
         goes_on = inner_low < inner_high
         suffix, low, high = suffix[goes_on], inner_low[goes_on], inner_high[goes_on]
         depth += 1

@@ -42,8 +42,8 @@ class Settings:
     n_inputs: int = 8
     n_hidden: int = 8
     max_features: int = 1 << 17
-    rounds: int = 5
-    steps_per_round: int = 50
+    passes: int = 5
+    steps_per_pass: int = 50
     batch_size: int = 64
     learning_rate: float = 0.02
     vector_rate: float = 3.0
@@ -102,7 +102,7 @@ class WindowClassifier(NamedTuple):
 def train_classifier(texts: pa.Array, labels: np.ndarray, settings: Settings) -> WindowClassifier:
     """Learn from whole texts with boolean labels, which do not say where the offending words are.
 
-    Each round finds every text's worst window, and fits the network to the labels on those.
+    Each pass finds every text's worst window, and fits the network to the labels on those.
     If the texts with words are all of one class, every text with words gets that class.
     """
     random, words = np.random.default_rng(settings.seed), _words(texts)
@@ -119,10 +119,10 @@ def train_classifier(texts: pa.Array, labels: np.ndarray, settings: Settings) ->
     known, (rows, windows) = model._known(words), _windows(words, settings)
     optimiser = recurrent.Adam(weights, settings.learning_rate)
     balanced = np.where(labels, 0.5 / labels.sum(), 0.5 / (~labels).sum())
-    for done in range(settings.rounds):
+    for done in range(settings.passes):
         suspicion = model._logits(known, windows) if done else known.sums(vectors)[windows, 0].max(1)
         worst = windows[np.lexsort([-suspicion, rows])[run_starts(rows)]]
-        for _ in range(settings.steps_per_round):
+        for _ in range(settings.steps_per_pass):
             batch = random.choice(len(labels), settings.batch_size, p=balanced)
             _learn(model, optimiser, known, worst[batch], labels[batch])
     weights["bias"] += np.log(labels.sum() / (~labels).sum())
