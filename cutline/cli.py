@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from cutline.sources.web import http_score
 
 TOKEN_VARIABLE = "CUTLINE_MODEL_TOKEN"
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def _plain_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     """The job's parameters that can be typed on a command line."""
@@ -22,7 +24,7 @@ def _plain_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [option for option in parameters if isinstance(option.default, (int, float, str))]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's keyword parameters as options."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder or URI of the input tables")
@@ -30,12 +32,13 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--database", help="catalog database or JDBC URL for SQL tables")
     common.add_argument("--show", type=int, default=20, help="number of result rows to print")
 
-    parser = argparse.ArgumentParser("cutline", description="University admissions data jobs.")
+    parser = argparse.ArgumentParser("cutline", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
+        command.set_defaults(function=job)
         for option in _plain_options(job):
             flag = "--" + option.name.replace("_", "-")
             kind = type(option.default)
@@ -51,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. One that publishes nothing itself has its rows published as Parquet."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     options = {option.name: getattr(arguments, option.name) for option in _plain_options(job)}
     if endpoint := getattr(arguments, "endpoint", None):
         options.update(scorer=partial(http_score, endpoint), token=os.environ.get(TOKEN_VARIABLE))
@@ -65,7 +68,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return rows
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job from the command line and print the first rows of its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     run(build_session(f"cutline {arguments.job}"), arguments).show(arguments.show)

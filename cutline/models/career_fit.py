@@ -95,10 +95,11 @@ def career_fit_recommendations(spark: SparkSession, data_dir: str, *, k: int = 5
     fits = lookup(scored, _prospects(pool, surveys), ["major_name"], count_on=options)
     # Rounding keeps floating-point noise from deciding between equal fits.
     order = [-F.rint(F.col("fit") * 1e9), "major_name"]
+    explained = ["n_programmes", *_FIGURES, "fit", "is_filed"]
     return (
         top_per_key(fits.withColumn("fit", fit), ["student_id"], order, k, "list_pos")
         .join(filed.withColumn("is_filed", F.lit(True)), filed.columns, "left")
-        .select("student_id", "list_pos", "major_name", "n_programmes", *_FIGURES, "fit", "is_filed")
+        .select("student_id", "list_pos", "major_name", *explained)
         .fillna(False, ["is_filed"])
     )
 
@@ -113,7 +114,8 @@ def _leanings() -> list[Column]:
 
 def _with_peers(options: DataFrame, chosen: DataFrame) -> DataFrame:
     major = [*MARKET, "major_name"]
-    peers = chosen.groupBy(major).agg(F.expr(f"count(*) / (count(*) + {_NOTABLE_CHOICES}) AS peers"))
+    share = F.count("*") / (F.count("*") + _NOTABLE_CHOICES)
+    peers = chosen.groupBy(major).agg(share.alias("peers"))
     return lookup(reusable(options), measured(peers), major).fillna(0, ["peers"]).drop(*MARKET)
 
 

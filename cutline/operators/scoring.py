@@ -53,7 +53,8 @@ def send_bodies(df: DataFrame, scorer: Scorer, token: str | None = None) -> Data
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, body in enumerate(batch["body"]):
-                outcome = [pa.array([text], pa.string()) for text in _call(scorer, str(body), token)]
+                texts = _call(scorer, body.as_py(), token)
+                outcome = [pa.array([text], pa.string()) for text in texts]
                 columns = [*batch.select(kept).slice(at, 1).columns, *outcome]
                 yield pa.record_batch(columns, [*kept, "reply", "error"])
 

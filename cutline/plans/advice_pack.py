@@ -52,7 +52,8 @@ def student_advice_pack(
     to = to or Destination(spark)
     sheets = _pool_sheets(spark, data_dir, inbox, f"{year}_pool_{TRACK_SUBJECTS[track_for(group)]}")
     name = shortlist_name(F.lit(year), F.lit(group), F.lit(student_name))
-    usable = sheets.where("reason IS NULL").withColumn("file_name", fill("{}/{}.xlsx", "area", name))
+    file_name = fill("{}/{}.xlsx", "area", name)
+    usable = sheets.where("reason IS NULL").withColumn("file_name", file_name)
     order = [F.isnull("major_name"), "major_name", "pool_rank", "row_no"]
     rows = numbered(rows_in_band(usable, rank_lo, rank_hi), "file_name", order, "list_pos")
 

@@ -13,7 +13,7 @@ _KINDS = {"advised": "is_advised", "other": "NOT is_advised"}
 
 
 def advice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the students who got and followed a shortlist, and how often their choices were reached.
+    """Count the students who got and followed a shortlist, and their choices that were reached.
 
     Students count in the area and track of their latest request. A choice is advised if it is on
     the shortlist of any of their requests. No shortlist is listed for that: whether a band holds a
@@ -47,8 +47,8 @@ def advice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _choice_counts(entries: DataFrame, bands: DataFrame, pool: DataFrame) -> DataFrame:
     """Each student's ``advised`` and ``other`` choices: all, the reached, and the known ones."""
     choice = ["student_id", "pool_id"]
-    choices = entries.dropna(subset="pool_id").groupBy(choice).agg(F.max("reached").alias("reached"))
-    choices = reusable(choices)
+    reached = F.max("reached").alias("reached")
+    choices = reusable(entries.dropna(subset="pool_id").groupBy(choice).agg(reached))
     ranked = reusable(lookup(choices, pool, ["pool_id"], "inner"))
     advised = band_join(bands, "student_id", ranked, ["student_id", *MARKET])
     marks = advised.selectExpr(*choice, "true AS is_advised").distinct()

@@ -74,7 +74,7 @@ def pool_html_report(
 
 
 def rows_in_band(sheets: DataFrame, rank_lo: int, rank_hi: int) -> DataFrame:
-    """The whole rows of pool sheets whose ``pool_rank`` lies in a band, with it as a number cell."""
+    """The whole rows of pool sheets whose ``pool_rank`` lies in a band, its cell a number."""
     rows = with_pool_rank(sheet_rows(sheets, UPLOAD_HEADERS["pool"], whole=True))
     rank_at = F.array_position("headers", HEADERS["pool_rank"]) - 1
 

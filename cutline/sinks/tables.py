@@ -74,7 +74,7 @@ class _BatchedTable:
     def _resolve(
         self, layers: _Layers, wanted: DataFrame | None = None, newest: DataFrame | None = None
     ) -> DataFrame:
-        """The current ``wanted`` rows of each version's folders, and then of the ``newest`` rows."""
+        """The current ``wanted`` rows of each version's folders, followed by ``newest``."""
         rows = self._read([folder for folders in layers for folder in folders], wanted)
         return rows if newest is None else rows.union(newest)
 
@@ -95,7 +95,7 @@ class _BatchedTable:
 
     @cached_property
     def _n_buckets(self) -> int:
-        """It follows the cluster's width when the table is made, and is then kept with the table."""
+        """It follows the cluster's width when the table is made, and is then kept with it."""
         folder = child(self._versions.uri, "_buckets")
         if not list_names(self._spark, folder):
             touch(self._spark, child(folder, str(max(task_count(self._spark), _FEWEST_BUCKETS))))

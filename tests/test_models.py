@@ -198,14 +198,15 @@ def test_stated_interests_and_surveys_decide_the_fit_where_they_exist(spark, tmp
 def test_the_fit_finds_held_out_majors_more_often_than_prospects(spark, sample_dir, tmp_path):
     _, hidden = known_and_hidden_majors(sample_dir)
     lists = plain.filed_lists(sample_dir)
-    seen = [e for s, entries in lists.items() for e in entries if e.get("major_name") != hidden.get(s)]
+    seen = [e for s, own in lists.items() for e in own if e.get("major_name") != hidden.get(s)]
     others = ["programme_pool", "student_requests", "student_profiles", "graduate_surveys"]
     tables = {name: made_up.read_rows(sample_dir, name) for name in others}
     data_dir = made_up.write_tables(tmp_path, filed_choices=seen, **tables)
     fits = as_pandas(career_fit_recommendations(spark, data_dir, k=1000).where("NOT is_filed"))
 
     def n_found(figure):
-        best = fits.sort_values([figure, "major_name"], ascending=False).groupby("student_id").head(3)
+        in_order = fits.sort_values([figure, "major_name"], ascending=False)
+        best = in_order.groupby("student_id").head(3)
         return (best.major_name == best.student_id.map(hidden)).sum()
 
     assert n_found("fit") > n_found("prospects")

@@ -78,7 +78,7 @@ def test_histograms(spark, data_dir):
 
 
 @pytest.mark.parametrize("output", [".", "elsewhere"])
-def test_fetching_adds_a_reply_per_url_and_survives_a_dead_site(spark, tmp_path, output, either_size):
+def test_each_url_gets_a_reply_also_from_a_dead_site(spark, tmp_path, output, either_size):
     to = Destination(spark, str(tmp_path / output))
     known = {"area_id": 1, "exam_year": 2024, "layout": "headed", "fetched_at": made_up.START}
     stored = [(3, "same", b"old"), (9, "same", b"same"), (5, "new", b"old"), (6, "dead", b"old")]

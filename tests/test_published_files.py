@@ -68,10 +68,13 @@ def test_plan_workbooks_hold_their_rows_in_order(spark, awkward_dir, to, job, pa
         cells = [None if row[name] in ("", None) else str(row[name]) for name in columns.values()]
         expected[pattern.format(row.area_id, row.exam_year, SUBJECTS[row.track])].append(cells)
     sheets = sheets_in(to.files(job.__name__))
-    assert {name: list(sheet.under(*columns).values()) for name, sheet in sheets.items()} == expected
+    found = {name: list(sheet.under(*columns).values()) for name, sheet in sheets.items()}
+    assert found == expected
 
 
-@pytest.mark.parametrize("job", [plan_exports.plan_workbook_export, reports.student_workbook_export])
+@pytest.mark.parametrize(
+    "job", [plan_exports.plan_workbook_export, reports.student_workbook_export]
+)
 def test_stops_and_reruns_leave_one_workbook_per_name(spark, awkward_dir, to, monkeypatch, job):
     def stop(*arguments):
         raise InterruptedError
