@@ -10,7 +10,7 @@ An n-gram is known by a 56-bit hash. The chance that two n-grams of a pair of do
 thousand words are mistaken for each other is below one in ten billion.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -31,8 +31,13 @@ from cutline.llm.arrays import (
     window_hashes,
 )
 from cutline.llm.blocks import each_block, word_blocks
-from cutline.llm.linking import DEFAULT_SLICE_WEIGHT, link_within_buckets, with_component
-from cutline.llm.prefix_tree import spanning_links
+from cutline.llm.linking import (
+    DEFAULT_SLICE_WEIGHT,
+    all_links_within_buckets,
+    link_within_buckets,
+    with_component,
+)
+from cutline.llm.prefix_tree import all_links, spanning_links
 from cutline.llm.words import Words
 from cutline.operators.skew import lookup
 from cutline.sizing import task_count
@@ -55,21 +60,11 @@ def similar_groups(
     Returns for each row its ``doc``, ``n_shingles``, the ``n_members`` of its group, and the
     group's ``leader``: the ``doc`` with the smallest id, where a null id comes last.
     """
-    if n < 1 or not 0 < min_percent <= 100:
-        raise ValueError("n must be at least 1, and min_percent from 1 to 100")
     with corpus.scratch_tables(docs.sparkSession) as keep:
         sets = _ordered_sets(docs, n, min_percent, keep)
         candidates = sets.where("node IS NOT NULL")
-        distinct = keep(candidates.drop("doc").dropDuplicates(["node"]))
-        members = distinct.select("*", F.posexplode("prefix").alias("place", "bucket")).selectExpr(
-            "bucket",
-            "node",
-            f"1 + n_shingles DIV {_SHINGLES_PER_WEIGHT} AS weight",
-            f"place < {_SEEDS} AS is_seed",
-        )
-        payloads = distinct.selectExpr("node", "struct(shared, n_shingles) AS payload")
-        linker = partial(_link_sets, min_percent=min_percent)
-        components = link_within_buckets(members, payloads, linker, slice_weight, keep)
+        linker = partial(_link_sets, spanning_links, min_percent)
+        components = link_within_buckets(*_bucketed(candidates, keep), linker, slice_weight, keep)
 
         linked = keep(with_component(candidates.select("doc", "n_shingles", "node"), components))
         groups = linked.groupBy("component").agg(
@@ -90,9 +85,51 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, min_percent: int = 80) ->
     return corpus.without_documents(docs, corpus.keep_result(followers))
 
 
-def _link_sets(sets: list[dict], min_percent: int) -> Iterator[tuple[int, int]]:
+def similar_pairs(
+    docs: DataFrame, n: int = 5, min_percent: int = 80, slice_weight: int = DEFAULT_SLICE_WEIGHT
+) -> tuple[DataFrame, DataFrame]:
+    """Every link, for when the groups are not enough. A crowd of near copies has very many.
+
+    Documents with equal sets form a class, which the one with the smallest id stands for. Returns
+    the linked classes as ``class_id`` and ``other_id``, once in each direction, and for each row
+    its ``doc_id``, its ``class_id``, and ``n_links``: the number of other rows it is linked with.
+    """
+    with corpus.scratch_tables(docs.sparkSession) as keep:
+        sets = _ordered_sets(docs, n, min_percent, keep)
+        candidates = sets.where("node IS NOT NULL")
+        linker = partial(_link_sets, all_links, min_percent)
+        links = all_links_within_buckets(*_bucketed(candidates, keep), linker, slice_weight, keep)
+        class_id = F.min(corpus.id_order())["doc"]["doc_id"].alias("class_id")
+        classes = keep(candidates.groupBy("node").agg(class_id, F.count("*").alias("size")))
+        both_ways = keep(links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)"))
+        others = classes.toDF("other", "other_id", "other_size")
+        pairs = keep(lookup(lookup(both_ways, others, ["other"]), classes, ["node"]))
+
+        reached = pairs.groupBy("node").agg(F.sum("other_size").alias("n_reached"))
+        counted = keep(classes.join(reached, "node", "left"))
+        members = lookup(candidates.select("doc.doc_id", "node"), counted, ["node"]).selectExpr(
+            "doc_id", "class_id", "size - 1 + zeroifnull(n_reached) AS n_links"
+        )
+        alone = sets.where("node IS NULL").selectExpr("doc.doc_id", "doc.doc_id", "0L")
+        results = pairs.select("class_id", "other_id"), members.union(alone)
+        return tuple(map(corpus.keep_result, results))
+
+
+def _bucketed(candidates: DataFrame, keep: corpus.Keep) -> tuple[DataFrame, DataFrame]:
+    """The members and the payloads that ``linking`` needs of the distinct sets."""
+    distinct = keep(candidates.drop("doc").dropDuplicates(["node"]))
+    members = distinct.select("*", F.posexplode("prefix").alias("place", "bucket")).selectExpr(
+        "bucket",
+        "node",
+        f"1 + n_shingles DIV {_SHINGLES_PER_WEIGHT} AS weight",
+        f"place < {_SEEDS} AS is_seed",
+    )
+    return members, distinct.selectExpr("node", "struct(shared, n_shingles) AS payload")
+
+
+def _link_sets(join: Callable, min_percent: int, sets: list[dict]) -> Iterator[tuple[int, int]]:
     elements = [np.frombuffer(each["shared"], np.int64) for each in sets]
-    return spanning_links(elements, [each["n_shingles"] for each in sets], min_percent)
+    return join(elements, [each["n_shingles"] for each in sets], min_percent)
 
 
 def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,6 +190,8 @@ def _ordered_sets(docs: DataFrame, n: int, min_percent: int, keep: corpus.Keep)
     That is the set's digest as ``node``, its ``shared`` shingles in the global order, and those of
     them that lie in the ``prefix``.
     """
+    if n < 1 or not 0 < min_percent <= 100:
+        raise ValueError("n must be at least 1, and min_percent from 1 to 100")
 
     def order_sets(batches: corpus.Batches) -> Iterator[corpus.Columns]:
         for block, words in each_block(batches):
@@ -172,7 +211,7 @@ def _ordered_sets(docs: DataFrame, n: int, min_percent: int, keep: corpus.Keep)
             prefix = list_rows(keys[ranges(starts, n_in_prefix)], offsets_of(n_in_prefix))
             yield block["docs"].values, sizes, nodes, shared, prefix
 
-    schema = f"doc {corpus.DOC}, n_shingles bigint, node binary, shared binary, prefix array<bigint>"
+    schema = f"doc {corpus.DOC}, n_shingles long, node binary, shared binary, prefix array<long>"
     with corpus.scratch_tables(docs.sparkSession) as keep_briefly:
         blocks = word_blocks(docs, corpus.doc(), keep_briefly)
         levels = keep_briefly(_frequency_levels(blocks.drop("docs"), n))

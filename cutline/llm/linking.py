@@ -36,7 +36,7 @@ def link_within_buckets(
     """The ``component`` of every ``node`` that is linked with a lower one, however indirectly.
 
     ``members`` has ``bucket``, a binary ``node``, its ``weight``, and ``is_seed``, which says
-    whether it takes part in the first step. ``payloads`` has each ``node`` and a struct ``payload``.
+    whether it is in the first step. ``payloads`` has each ``node`` and a struct ``payload``.
     The result depends neither on the seeds nor on ``slice_weight``.
     """
     slices = _slices(members.where("is_seed"), slice_weight, keep)
@@ -47,6 +47,14 @@ def link_within_buckets(
     return connected_components(_links(tiles, payloads, linker).union(components))
 
 
+def all_links_within_buckets(
+    members: DataFrame, payloads: DataFrame, linker: Linker, slice_weight: int, keep: corpus.Keep
+) -> DataFrame:
+    """The distinct ``src`` and ``dst`` that ``linker`` gives when all members of a bucket meet."""
+    apart = members.withColumns({"component": F.col("node"), "is_seed": F.lit(False)})
+    return _links(_tiles(apart, slice_weight, keep), payloads, linker).distinct()
+
+
 def with_component(df: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without links is its own."""
     labelled = lookup(df, components, ["node"])

@@ -18,26 +18,30 @@ from cutline.operators.skew import lookup
 _ENTITY = ["kind", "identity"]
 
 
-def replace_private_data(docs: DataFrame, key: bytes) -> DataFrame:
+def replace_private_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Replace names, addresses, phone, card and identity numbers, and secrets in every row.
 
     The same ``key`` and corpus give the same result. Keep the key secret: with it, a guess at an
-    original can be confirmed. Returns ``doc_id``, the new ``text``, which is unchanged if it has no
-    mention or is null, and the ``replaced`` spans of the old text, in code points, with their kind.
+    original can be confirmed. Without one, the key is a digest of all texts that have a mention,
+    which only someone who holds those texts can work out.
+
+    Returns ``doc_id``, the new ``text``, which is unchanged if it has no mention or is null, and
+    the ``replaced`` spans of the old text, in code points, with their kind.
     """
-    if not key:
+    if key == b"":
         raise ValueError("key must not be empty")
     texts = corpus.texts_of(docs, corpus.doc()).withColumn("text", F.make_valid_utf8("text"))
     with corpus.scratch_tables(docs.sparkSession) as keep:
         mentions = keep(_mentions(texts))
+        key = key or _digest_of_texts(mentions)
         entities = mentions.groupBy(*_ENTITY).agg(F.max("style").alias("style"))
         replacements = lookup(mentions, assign_surrogates(entities, key, keep), _ENTITY)
         in_order = F.expr("sort_array(collect_set(struct(start, end, kind, surrogate))) AS edits")
         edits = corpus.keep_result(replacements.groupBy("doc").agg(in_order))
     marked = docs.select(corpus.doc(), F.col("text").cast("string")).join(edits, "doc", "left")
     valid = marked.withColumn("text", F.make_valid_utf8("text"))
-    schema = "doc_id bigint, text string, replaced array<struct<start: int, end: int, kind: string>>"
-    return corpus.map_batches(valid, _rewrite, schema)
+    span = "struct<start: int, end: int, kind: string>"
+    return corpus.map_batches(valid, _rewrite, f"doc_id long, text string, replaced array<{span}>")
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, keep: corpus.Keep) -> DataFrame:
@@ -70,6 +74,11 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return corpus.map_batches(texts, detect, schema)
 
 
+def _digest_of_texts(mentions: DataFrame) -> bytes:
+    sums = [F.sum(F.xxhash64(F.lit(salt), "doc").cast("decimal(28, 0)")) for salt in range(4)]
+    return " ".join(map(str, mentions.agg(*sums).first())).encode()
+
+
 def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     def propose(batches: corpus.Batches) -> Iterator[corpus.Columns]:
         for batch in batches:

@@ -30,7 +30,7 @@ _COMPARED_BYTES_AT_ONCE = 1 << 22
 
 
 class Parse(NamedTuple):
-    """Texts as phrases: the ``starts`` of these, their ``codes`` in the dictionary, a row a text."""
+    """Each text as a row of phrases, with their ``starts`` and ``codes`` in the dictionary."""
 
     dictionary: np.ndarray
     dictionary_offsets: np.ndarray

@@ -14,7 +14,7 @@ from operator import and_, or_
 import numpy as np
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Node:
     """Below it, all sets begin with the same elements, which are those before the bit ``end``."""
 
@@ -23,20 +23,20 @@ class _Node:
     end: int
     most_remaining: int
     smallest_size: int
-    n_stored: int
     ending_here: list[int] = field(default_factory=list)
     children: list["_Node"] = field(default_factory=list)
 
 
 class PrefixTree:
-    """Holds sets as their sorted ``elements``, and hands out those that are similar to a probe.
+    """Holds sets as their sorted ``elements``, and finds those that are similar to a probe.
 
     Elements that no other set has may be left out, as long as ``sizes`` counts them.
     """
 
     def __init__(self, elements: Sequence[np.ndarray], sizes: Sequence[int], min_percent: int):
         self._masks, self._sizes, self._percent = _bit_masks(elements), sizes, min_percent
-        self._top = _Node(None, 0, 0, 0, 0, len(sizes))
+        self._top = _Node(None, 0, 0, 0, 0)
+        self._ends: dict[int, _Node] = {}
         pending = [(self._top, list(range(len(sizes))))]
         for parent, members in pending:
             pending.extend(self._branch(parent, members))
@@ -49,52 +49,65 @@ class PrefixTree:
         edge = (common & ((1 << end) - 1)) >> parent.end << parent.end
         most_remaining = max((mask >> end).bit_count() for mask in masks)
         smallest_size = min(self._sizes[member] for member in members)
-        node = _Node(parent, edge, end, most_remaining, smallest_size, len(members))
+        node = _Node(parent, edge, end, most_remaining, smallest_size)
         parent.children.append(node)
         by_next = defaultdict(list)
         for member, mask in zip(members, masks):
             (by_next[_lowest_bit(mask >> end)] if mask >> end else node.ending_here).append(member)
+        self._ends.update(dict.fromkeys(node.ending_here, node))
         return [(node, group) for group in by_next.values()]
 
-    def take_similar(self, probe: int) -> list[int]:
-        """Remove and return the stored sets whose Jaccard similarity with set ``probe`` suffices."""
+    def similar(self, probe: int) -> list[int]:
+        """The stored sets whose Jaccard similarity with set ``probe`` suffices."""
         mask, size, percent = self._masks[probe], self._sizes[probe], self._percent
-        taken, pending = [], [(self._top, 0)]
+        found, pending = [], [(self._top, 0)]
         for parent, overlap_above in pending:
-            parent.children = [child for child in parent.children if child.n_stored]
             for node in parent.children:
                 overlap = overlap_above + (mask & node.edge).bit_count()
                 at_best = overlap + min((mask >> node.end).bit_count(), node.most_remaining)
                 if 100 * at_best < percent * (size + max(node.smallest_size - at_best, 0)):
                     continue
-                for member in list(node.ending_here):
+                for member in node.ending_here:
                     if 100 * overlap >= percent * (size + self._sizes[member] - overlap):
-                        taken.append(member)
-                        _remove(node, member)
+                        found.append(member)
                 pending.append((node, overlap))
-        return taken
+        return found
+
+    def __contains__(self, member: int) -> bool:
+        return member in self._ends
+
+    def remove(self, member: int) -> None:
+        """Take a set out of the tree, with the edges that lead only to it. It can still probe."""
+        node = self._ends.pop(member)
+        node.ending_here.remove(member)
+        while node.parent and not (node.ending_here or node.children):
+            node.parent.children.remove(node)
+            node = node.parent
+
+
+def all_links(
+    elements: Sequence[np.ndarray], sizes: Sequence[int], min_percent: int
+) -> Iterator[tuple[int, int]]:
+    """Every similar pair of sets once, the lower index first."""
+    tree = PrefixTree(elements, sizes, min_percent)
+    for probe in range(len(sizes)):
+        tree.remove(probe)
+        yield from ((probe, found) for found in tree.similar(probe))
 
 
 def spanning_links(
     elements: Sequence[np.ndarray], sizes: Sequence[int], min_percent: int
 ) -> Iterator[tuple[int, int]]:
     """Similar pairs of sets, just enough of them to connect all that any similar pairs connect."""
-    tree, reached = PrefixTree(elements, sizes, min_percent), set()
-    for root in range(len(sizes)):
-        frontier = [] if root in reached else [root]
+    tree = PrefixTree(elements, sizes, min_percent)
+    for root in (member for member in range(len(sizes)) if member in tree):
+        tree.remove(root)
+        frontier = [root]
         for probe in frontier:
-            for found in tree.take_similar(probe):
-                if found != probe:
-                    frontier.append(found)
-                    yield probe, found
-        reached.update(frontier)
-
-
-def _remove(node: _Node | None, member: int) -> None:
-    node.ending_here.remove(member)
-    while node:
-        node.n_stored -= 1
-        node = node.parent
+            for found in tree.similar(probe):
+                tree.remove(found)
+                frontier.append(found)
+                yield probe, found
 
 
 def _lowest_bit(mask: int) -> int:

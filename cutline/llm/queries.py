@@ -5,7 +5,6 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality
 """
 
 import os
-import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +84,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text with surrogates in place of its personal data and secrets.
 
-    The key is read from ``$CUTLINE_SURROGATE_KEY``. Without it, each run draws a key of its own.
+    The key is read from ``$CUTLINE_SURROGATE_KEY``. Without it, it is derived from the corpus.
     """
-    key = os.environ.get(KEY_VARIABLE, "").encode() or secrets.token_bytes()
+    key = os.environ.get(KEY_VARIABLE, "").encode() or None
     return pii.replace_private_data(read(spark, data_dir), key).selectExpr(
         "doc_id", "text", "bigint(size(replaced)) AS n_replaced"
     )
@@ -137,3 +136,20 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_model_scores,
+        deduplicated_lines,
+        jaccard_components,
+        packed_sequences,
+        toxicity_scores,
+        pseudonymised_texts,
+        stored_tokens,
+        benchmark_contamination,
+        quality_verdicts,
+        deduplicated_substrings,
+    )
+}

@@ -44,7 +44,9 @@ def logits(weights: Weights, inputs: np.ndarray) -> np.ndarray:
     return weights["output"] @ pooled + weights["bias"]
 
 
-def gradients(weights: Weights, inputs: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
+def gradients(
+    weights: Weights, inputs: np.ndarray, labels: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """The gradients of the mean logistic loss, for the weights and for the inputs."""
     tapes = [], []
     states = _states(weights, inputs, tapes)

@@ -62,7 +62,7 @@ def remove_repeats(
         spans = _Search(min_bytes, shard_bytes, keep).repeated_spans(texts, min_bytes // 2)
         lists = spans.groupBy("doc").agg(F.expr("collect_set(struct(start, end)) AS spans"))
         marked = texts.join(corpus.keep_result(lists), "doc", "left")
-    schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: int, end: int>>, kept binary"
+    schema = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     result = corpus.map_batches(marked, _cut_out, schema)
     return result.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -118,25 +118,34 @@ def _cut_fragments(texts: DataFrame, width: int, slack: int) -> DataFrame:
     def cut(batches: corpus.Batches) -> Iterator[corpus.Columns]:
         for batch in corpus.slices(batches, _CACHED_BYTES):
             data, offsets = bytes_of(batch["text"])
-            hashes = window_hashes(data, width - slack).view(np.int64)
-            anchors = slide(hashes, slack + 1, np.minimum)
-            if not len(anchors):
-                continue
-            starts = np.union1d(np.flatnonzero(run_starts(anchors)), offsets[offsets < len(anchors)])
-            row = np.searchsorted(offsets, starts, "right") - 1
-            stops = np.minimum(np.append(starts[1:], len(anchors)), offsets[row + 1] - width + 1)
-            # In periodic text an anchor never changes, so runs are cut to a bounded length.
-            run, starts, n_windows = chop(starts, np.maximum(stops - starts, 0), width)
-            row, anchors, n_hashes = row[run], anchors[starts], n_windows + slack
-            is_use = hashes[ranges(starts, n_hashes)] == anchors.repeat(n_hashes)
-            uses = np.add.reduceat(is_use, offsets_of(n_hashes)[:-1], dtype=np.int64)
-            place = batch["doc"].take(row), starts - offsets[row], n_windows + width - 1
-            yield *place, anchors, uses * batch["copies"].to_numpy()[row]
+            # A longer text is taken in overlapping parts.
+            for first in range(0, len(data) - width + 1, _CACHED_BYTES):
+                part = data[first : first + _CACHED_BYTES + width - 1]
+                row, starts, *rest, uses = _fragments_of(part, offsets - first, width, slack)
+                place = batch["doc"].take(row), first + starts - offsets[row]
+                yield *place, *rest, uses * batch["copies"].to_numpy()[row]
 
     schema = f"{_doc_field(texts)}, offset int, length int, anchor bigint, uses bigint"
     return corpus.map_batches(texts, cut, schema)
 
 
+def _fragments_of(
+    data: np.ndarray, offsets: np.ndarray, width: int, slack: int
+) -> list[np.ndarray]:
+    """The row, start, length and anchor of each fragment, and how often it holds the anchor."""
+    hashes = window_hashes(data, width - slack).view(np.int64)
+    anchors = slide(hashes, slack + 1, np.minimum)
+    starts = np.union1d(np.flatnonzero(run_starts(anchors)), offsets.clip(0, len(anchors)))[:-1]
+    row = np.searchsorted(offsets, starts, "right") - 1
+    stops = np.minimum(np.append(starts[1:], len(anchors)), offsets[row + 1] - width + 1)
+    # In periodic text an anchor never changes, so runs are cut to a bounded length.
+    run, starts, n_windows = chop(starts, np.maximum(stops - starts, 0), width)
+    anchors, n_hashes = anchors[starts], n_windows + slack
+    is_use = hashes[ranges(starts, n_hashes)] == anchors.repeat(n_hashes)
+    uses = np.add.reduceat(is_use, offsets_of(n_hashes)[:-1], dtype=np.int64)
+    return [row[run], starts, n_windows + width - 1, anchors, uses]
+
+
 def _fetch_fragments(texts: DataFrame) -> DataFrame:
     def fetch(batches: corpus.Batches) -> Iterator[corpus.Columns]:
         for batch in corpus.slices(batches):

@@ -119,8 +119,9 @@ def train_classifier(texts: pa.Array, labels: np.ndarray, settings: Settings) ->
     known, (rows, windows) = model._known(words), _windows(words, settings)
     optimiser = recurrent.Adam(weights, settings.learning_rate)
     balanced = np.where(labels, 0.5 / labels.sum(), 0.5 / (~labels).sum())
+    strongest_evidence = known.sums(vectors)[windows, 0].max(axis=1)
     for done in range(settings.passes):
-        suspicion = model._logits(known, windows) if done else known.sums(vectors)[windows, 0].max(1)
+        suspicion = model._logits(known, windows) if done else strongest_evidence
         worst = windows[np.lexsort([-suspicion, rows])[run_starts(rows)]]
         for _ in range(settings.steps_per_pass):
             batch = random.choice(len(labels), settings.batch_size, p=balanced)
@@ -138,7 +139,8 @@ def _learn(
 ) -> None:
     codes, places = np.unique(windows.T, return_inverse=True)
     used = known.of(codes)
-    found, d_inputs = recurrent.gradients(model.weights, used.sums(model.vectors)[places].mT, labels)
+    inputs = used.sums(model.vectors)[places].mT
+    found, d_inputs = recurrent.gradients(model.weights, inputs, labels)
     optimiser.step(found)
     for column, d_column in zip(model.vectors.T, d_inputs.swapaxes(0, 1)):
         steps = -model.settings.vector_rate * np.bincount(places.ravel(), d_column.ravel())
@@ -165,7 +167,8 @@ def _choose_features(words: Words, labels: np.ndarray, most: int) -> tuple[np.nd
         np.add.at(n_positive, uses[labels[rows][uses >> 32]] & 0xFFFFFFFF, 1.0)
     chosen = np.argsort(-n_texts, kind="stable")[:most]
     chosen = chosen[n_texts[chosen] >= _MIN_TEXTS_PER_FEATURE]
-    n_texts, n_positive, usual = n_texts[chosen], n_positive[chosen], labels.sum() / (len(labels) + 1)
+    n_texts, n_positive = n_texts[chosen], n_positive[chosen]
+    usual = labels.sum() / (len(labels) + 1)
     # The lower end of Wilson's interval at three standard errors.
     spread = 3 * np.sqrt(n_positive * (1 - n_positive / n_texts) + 9 / 4)
     at_least = (n_positive + 9 / 2 - spread) / (n_texts + 9)

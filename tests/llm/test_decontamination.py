@@ -66,5 +66,6 @@ def test_each_suffix_gets_its_longest_match_of_all_shards(spark):
 
 def test_only_contaminated_rows_are_dropped(spark):
     rows = [(1, "the answer is 42"), (1, "no answer"), (None, "Answer: is"), (None, "x"), (2, None)]
-    kept = decontamination.drop_contaminated(table(spark, rows), table(spark, [(1, "answer is")], ITEMS))
+    items = table(spark, [(1, "answer is")], ITEMS)
+    kept = decontamination.drop_contaminated(table(spark, rows), items)
     assert_same_rows(kept, [(*rows[at], *CLASHING) for at in (1, 3, 4)])

@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import permutations
 
 import pyarrow as pa
 import pytest
@@ -22,11 +23,15 @@ from tests.llm.texts import (
 )
 
 
-def plain_components(rows, n, percent):
-    sets = [
+def plain_sets(rows, n):
+    return [
         {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
         for words in (words_of(text) for _, text in rows)
     ]
+
+
+def plain_components(rows, n, percent):
+    sets = plain_sets(rows, n)
     groups = groups_of(sets, lambda a, b: a and 100 * len(a & b) >= percent * len(a | b))
     ids = [(group, row[0]) for group, row in zip(groups, rows) if row[0] is not None]
     lowest = dict(sorted(ids, reverse=True))
@@ -52,6 +57,21 @@ def test_groups_are_those_of_all_pairs(spark, as_if_large, n, percent, slice_wei
     assert_same_rows(found, plain_components(rows, n, percent))
 
 
+def test_every_link_can_be_listed_and_counted(spark):
+    rows = [*near_copies(), (500, None)]
+    sets = {doc_id: own for (doc_id, _), own in zip(rows, plain_sets(rows, 5))}
+    class_of = {doc_id: min(n for n in sets if sets[n] == own) for doc_id, own in sets.items()}
+    links = [
+        (a, b)
+        for a, b in permutations(sets, 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    pairs, members = jaccard_join.similar_pairs(table(spark, rows), slice_weight=16)
+    assert_same_rows(pairs, {(class_of[a], class_of[b]) for a, b in links if sets[a] != sets[b]})
+    n_links = Counter(doc_id for doc_id, _ in links)
+    assert_same_rows(members, [(doc_id, class_of[doc_id], n_links[doc_id]) for doc_id in sets])
+
+
 def test_groups_of_the_sample(spark, sample_dir):
     expected = plain_components(sample_rows(sample_dir, "documents", "doc_id", "text"), 3, 90)
     assert_same_rows(queries.jaccard_components(spark, sample_dir).drop("n_members"), expected)
@@ -130,9 +150,9 @@ def plain_substring_dedup(rows, width):
 @pytest.mark.parametrize("width, shard_bytes", [(400, 1 << 20), (64, 500)])
 def test_exactly_the_repeated_bytes_are_removed(spark, as_if_large, width, shard_bytes):
     plain = re.sub("[éß]", "e", prose(1, 400))
-    passages = [plain[: width - 1], plain[-width:], prose(2, 150), plain[500 : 500 + width * 3 // 4]]
+    passages = [plain[: width - 1], plain[-width:], prose(2, 150), plain[500:][: width * 3 // 4]]
     texts = [f"{prose(n, n)}{chr(33 + n)}{passages[n % 4]}{chr(33 + n)}{n}" for n in range(60)]
-    periodic = ["q" * width, "r" * (width + 1), "st" * 3000, prose(3, 90) * 2]
+    periodic = ["q" * width, "r" * (width + 1), "st" * 999, prose(3, 90) * 2, prose(4, 25_000) * 2]
     rows = list(enumerate(texts + periodic)) + odd_rows()
     result = substring_dedup.remove_repeats(table(spark, rows), width, shard_bytes).collect()
     found = [(r.doc_id, r.n_bytes, list(map(tuple, r.removed)), bytes(r.kept)) for r in result]

@@ -72,7 +72,8 @@ def test_suffixes_are_sorted_and_ranked_to_a_depth(texts, depth):
 @given(texts_of(["a", "ab" * 9, *(prose(seed, 12) for seed in range(4))]), st.integers(1, 200))
 def test_the_parse_gives_the_suffix_order_and_all_repeats(texts, width):
     data, offsets = bytes_of(pa.array(texts, pa.string()))
-    starts = [at for first, stop in itertools.pairwise(offsets) for at in range(first, stop - width + 1)]
+    bounds = itertools.pairwise(offsets)
+    starts = [at for first, stop in bounds for at in range(first, stop - width + 1)]
     windows = {at: data[at : at + width].tobytes() for at in starts}
     order = prefix_free.order_suffixes(data, offsets, width).positions
     assert [windows[at] for at in order] == sorted(windows.values())

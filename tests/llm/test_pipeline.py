@@ -7,19 +7,7 @@ from cutline.llm import queries
 from cutline.sources.tables import table_uri
 from tests.llm.texts import edited, odd_rows, prose, table
 
-QUERIES = [
-    queries.language_model_scores,
-    queries.deduplicated_lines,
-    queries.jaccard_components,
-    queries.packed_sequences,
-    queries.toxicity_scores,
-    queries.pseudonymised_texts,
-    queries.stored_tokens,
-    queries.benchmark_contamination,
-    queries.quality_verdicts,
-    queries.deduplicated_substrings,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.JOBS.values(), corpus_pipeline.run]
 
 
 def data_folder(spark, folder, docs, labels=(), benchmark=()):
@@ -69,7 +57,8 @@ def test_each_stage_removes_what_it_should_and_no_more(spark, tmp_path):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         after = spark.read.parquet(str(tmp_path / "out" / name))
         assert after.dtypes == before.dtypes
-        lost.append({n for (n,) in before.select("doc_id").exceptAll(after.select("doc_id")).collect()})
+        gone = before.select("doc_id").exceptAll(after.select("doc_id"))
+        lost.append({row.doc_id for row in gone.collect()})
         before = after
     assert lost == [set(range(0, 200, 4)), {301, 1007}, {302}, {304}]
     shortened = before.where("doc_id = 303").first()

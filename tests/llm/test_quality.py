@@ -27,7 +27,8 @@ def test_without_labels_only_the_base_rule_applies(spark):
     texts = [prose(3, 19), prose(3, 20), at_the_limit, "a " * 9, "x\n \n \nx\nx \nX", "#|é " * 3]
     rows = list(enumerate(texts)) + odd_rows()
     docs = table(spark, [(*row, None) for row in rows], DOCS)
-    verdicts, certificates = quality.judge_quality(docs, table(spark, [(1, None), (None, 1)], LABELS))
+    labels = table(spark, [(1, None), (None, 1)], LABELS)
+    verdicts, certificates = quality.judge_quality(docs, labels)
     expected = [(*base, not base[-1]) for base in (plain_base(*row) for row in rows)]
     assert_same_rows(verdicts.select(*BASE, "base_failed", "kept"), expected)
     assert certificates.isEmpty()
@@ -38,7 +39,8 @@ def test_the_sample_keeps_its_good_documents(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     assert_same_rows(verdicts.select(*BASE, "base_failed"), [plain_base(*row) for row in rows])
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
-    good = [row.kept for row in verdicts.where("NOT base_failed").collect() if labels.get(row.doc_id)]
+    judged = verdicts.where("NOT base_failed").collect()
+    good = [row.kept for row in judged if labels.get(row.doc_id)]
     assert sum(good) >= 0.95 * len(good)
 
 
@@ -51,7 +53,8 @@ def test_cutoffs_are_certified_for_each_stratum_that_has_the_labels(spark, as_if
             has_symbols = is_junk or (lang == "code" and n % 7 == 0)
             rows.append((n, prose(n, 60).replace(" ", "## " if has_symbols else " "), lang))
             labels += [(n, int(not is_junk))] * (n % 2 * 2)
-    verdicts, certified = quality.judge_quality(table(spark, rows, DOCS), table(spark, labels, LABELS))
+    docs = table(spark, rows, DOCS)
+    verdicts, certified = quality.judge_quality(docs, table(spark, labels, LABELS))
 
     certificates = {row.stratum: row for row in certified.collect()}
     for lang in ("prose", None):

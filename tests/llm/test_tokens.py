@@ -72,7 +72,7 @@ def test_any_token_of_a_store_can_be_read_on_its_own(spark, settings, tmp_path):
     assert Counter((row.doc_id, bytes(row.token_ids)) for row in stored) == Counter(expected)
     assert [row.doc_id for row in stored] == [None, None, *sorted(n for n, _ in rows if n)]
 
-    stream = [(t, row.doc_id) for row in stored for t in np.frombuffer(row.token_ids, "<u4").tolist()]
+    stream = [(token, n) for n, _, ids in stored for token in np.frombuffer(ids, "<u4").tolist()]
     inside = [*range(0, len(stream), 97), len(stream) - 1, 0]
     positions = table(spark, [(at,) for at in [*inside, -1, len(stream), None]], "position bigint")
     assert_same_rows(token_store.tokens_at(positions, folder), [(at, *stream[at]) for at in inside])

@@ -16,10 +16,11 @@ def insulting(seed, n_before, n_after, ending=""):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 90) if n % 4 else insulting(n, n % 70, 30, prose(n, 1))) for n in range(240)]
+    texts = [prose(n, 90) if n % 4 else insulting(n, n % 70, 30, prose(n, 1)) for n in range(240)]
+    docs = table(spark, [*enumerate(texts), *odd_rows()])
     labels = [(n, int(n % 4 == 0)) for n in range(240)]
     labels += [(0, 0), (1, None), (None, 1), (1001, 1), (1002, 0), (1007, 0), (5000, 1)]
-    return toxicity.fit_toxicity_model(table(spark, rows + odd_rows()), table(spark, labels, LABELS))
+    return toxicity.fit_toxicity_model(docs, table(spark, labels, LABELS))
 
 
 def test_an_insult_is_found_at_any_place_and_in_an_unseen_form(model):
