@@ -54,9 +54,9 @@ def assign_surrogates(entities: DataFrame, key: bytes, keep: corpus.Keep) -> Dat
     originals, given = waiting.selectExpr("kind", "identity AS surrogate"), []
     for attempt in count():
         taken = reduce(DataFrame.union, (each.drop("identity") for each in given), originals)
-        free = _proposals(waiting, key, attempt).join(taken, ["kind", "surrogate"], "left_anti")
-        winners = free.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity"))
-        given.append(keep(winners))
+        by_value = _proposals(waiting, key, attempt).groupBy("kind", "surrogate")
+        winners = by_value.agg(F.min("identity").alias("identity"))
+        given.append(keep(winners.join(taken, ["kind", "surrogate"], "left_anti")))
         waiting = keep(waiting.join(given[-1], _ENTITY, "left_anti"))
         if waiting.isEmpty():
             return reduce(DataFrame.union, given)

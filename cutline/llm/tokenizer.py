@@ -24,6 +24,7 @@ _REMEMBERED_BYTES = 32 << 20
 _END_OF_CYRILLIC = 0x500
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_TAG = re.compile(r"[<\[][^\s,.]*")
 _PROBE = "It's 3.50, or so.\nTwo  spaces \n\n and\ttabs... (a, b) café, naïve. 你好 x\n"
 
 
@@ -55,9 +56,10 @@ class Encoder:
         self._plain_word = re.compile(f" ?[a{''.join(letters)}]+")
         self._forget()
         # A tokenizer that looks across spaces or punctuation is given whole texts.
-        self._may_cut = True
+        self._may_cut = all(_TAG.fullmatch(t.content) and not (t.lstrip or t.rstrip) for t in added)
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._may_cut = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
+        self._may_cut &= self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
+        self._forget()
 
     def __reduce__(self):
         return type(self), (self._definition, self._end_id)

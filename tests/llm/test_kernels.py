@@ -58,6 +58,13 @@ def test_ids_are_those_of_the_library(name, texts):
     assert rows(*encoder.encode(pa.array(texts, pa.string()))) == expected
 
 
+def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
+    library = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    library.add_tokens(["New York"])
+    ids, _ = Encoder(library.to_str(), 7).encode(pa.array(["in New York"]))
+    assert ids.tolist() == library.encode("in New York").ids + [7]
+
+
 @unhurried
 @given(texts_of(["a", "b", "abab" * 3]), st.integers(1, 60))
 def test_suffixes_are_sorted_and_ranked_to_a_depth(texts, depth):
