@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import regex
 
 from cutline.llm.names import FAMILY_NAMES, GIVEN_NAMES, TITLES
+from cutline.llm.surrogates import luhn_remainder
 
 
 class Mention(NamedTuple):
@@ -95,20 +96,24 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, list[Mention]]]:
             for (kind, pattern), is_cued in zip(patterns, has_cue)
             if is_cued
             for match in pattern.finditer(text)
-            for mention in (_name_parts(match) if kind == "person" else [_mention(kind, match)])
+            for mention in _mentions(kind, match)
         ]
         if found:
             yield row, _without_overlaps([*found, *_later_uses_of_names(text, found)])
 
 
-def _mention(kind: str, match: regex.Match) -> Mention:
+def _mentions(kind: str, match: regex.Match) -> list[Mention]:
+    if kind == "person":
+        return list(_name_parts(match))
     written, digits = match[0], regex.sub("[^0-9]", "", match[0])
+    if kind == "card" and luhn_remainder(digits):
+        return []
     if kind == "phone":
         # The last ten digits are the same with and without a country code.
         identity = digits[-min(10, len(digits) - written.startswith("+")) :]
     else:
         identity = {"card": digits, "ssn": digits, "secret": written}.get(kind, written.lower())
-    return Mention(*match.span(), kind, "", identity)
+    return [Mention(*match.span(), kind, "", identity)]
 
 
 def _name_parts(match: regex.Match) -> Iterator[Mention]:

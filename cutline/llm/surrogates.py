@@ -68,9 +68,9 @@ def _email(random: Random, address: str) -> str:
 
 
 def _card(random: Random, digits: str) -> str:
-    """Of the same network, and valid exactly if the original is."""
+    """Of the same network, and with a valid check digit."""
     body = digits[0] + _same_shape(random, digits[1:-1])
-    return f"{body}{(luhn_remainder(digits) - luhn_remainder(body + '0')) % 10}"
+    return f"{body}{-luhn_remainder(body + '0') % 10}"
 
 
 def _resident_id(random: Random, number: str) -> str:
