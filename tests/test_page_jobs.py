@@ -1,3 +1,5 @@
+import pytest
+
 from cutline.plans import crawl, score_pages
 from cutline.sinks.destination import Destination
 from cutline.sources.documents import PAGES
