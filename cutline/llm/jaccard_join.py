@@ -38,7 +38,7 @@ from cutline.llm.linking import (
     with_component,
 )
 from cutline.llm.prefix_tree import all_links, spanning_links
-from cutline.llm.words import Words
+from cutline.llm.words import Words, word_hashes
 from cutline.operators.skew import lookup
 from cutline.sizing import task_count
 
@@ -134,9 +134,9 @@ def _link_sets(join: Callable, min_percent: int, sets: list[dict]) -> Iterator[t
 
 def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct shingles of a block, each set as indexes into them, and its offsets."""
-    n_words = np.diff(words.offsets)
+    n_words, of_words = np.diff(words.offsets), word_hashes(words.vocabulary)[words.codes]
     # Zeros after each text make its first window whole even if it has fewer than n words.
-    padded = np.insert(words.vocabulary_hashes()[words.codes], words.offsets[1:].repeat(n - 1), 0)
+    padded = np.insert(of_words, words.offsets[1:].repeat(n - 1), 0)
     n_windows = np.maximum(n_words - n + 1, n_words > 0)
     starts = ranges(words.offsets[:-1] + (n - 1) * np.arange(len(n_words)), n_windows)
     hashes = (window_hashes(padded, n)[starts] >> (64 - _HASH_BITS)).view(np.int64)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cutline.llm.arrays import list_rows, mix, offsets_of, owners, ranges, run_starts, stretches
-from cutline.llm.words import ASCII_PUNCTUATION_AND_SPACE, Words, split_words
+from cutline.llm.words import ASCII_PUNCTUATION_AND_SPACE, Words, split_words, word_hashes
 
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]+"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
@@ -49,7 +49,7 @@ def fingerprints(words: Words) -> np.ndarray:
     would flip bits in proportion to the root of ``s``, too many for a short line. So each vote has
     a weight from a heavy-tailed distribution, which makes it proportional to ``s`` itself.
     """
-    hashes = words.vocabulary_hashes()
+    hashes = word_hashes(words.vocabulary)
     signs = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).view(np.int8) * 2 - 1
     votes = _weights().take(mix(hashes) % _WEIGHT_ROWS, axis=0)
     votes *= signs

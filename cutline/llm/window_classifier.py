@@ -23,7 +23,7 @@ from cutline.llm.arrays import (
     stretches,
     window_hashes,
 )
-from cutline.llm.words import Words, split_words
+from cutline.llm.words import Words, split_words, word_hashes
 
 _SEPARATORS = b" \t\n\v\f\r,.;:?\"()[]{}"
 _GRAM_SIZES = (3, 5)
@@ -184,7 +184,7 @@ def _feature_hashes(words: Words) -> _Features:
     letters, offsets = bytes_of(words.vocabulary)
     bounded = np.insert(letters, offsets.repeat(2)[1:-1], 0)
     starts, lengths = offsets[:-1] + 2 * np.arange(len(offsets) - 1), np.diff(offsets)
-    kinds = [(np.ones_like(lengths), words.vocabulary_hashes())]
+    kinds = [(np.ones_like(lengths), word_hashes(words.vocabulary))]
     for size in _GRAM_SIZES:
         counts = np.maximum(lengths + 3 - size, 0)
         kinds.append((counts, window_hashes(bounded, size)[ranges(starts, counts)]))

@@ -19,11 +19,6 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word. Unlike its code, it is the same in every batch."""
-        words = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
     def sums(self, per_distinct_word: np.ndarray) -> np.ndarray:
         """Each text's sum of a figure that is given for every word of the vocabulary."""
         values = np.append(per_distinct_word[self.codes], 0)
@@ -43,3 +38,9 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     letters = np.frombuffer(raw.translate(None, separators), np.uint8)
     words = binary_rows(letters, offsets_of(lasts - firsts + 1)).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(firsts, offsets))
+
+
+def word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. Unlike its code, it is the same in every batch."""
+    words = vocabulary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
