@@ -45,8 +45,6 @@ from cutline.sizing import task_count
 _HASH_BITS = 56
 _SHINGLES_PER_COUNTER = 1 << 20
 _SHINGLES_PER_WEIGHT = 2048
-# Two seeds give each set two differently cut slices, which is enough to connect the slices.
-_SEEDS = 2
 
 
 def similar_groups(
@@ -64,7 +62,8 @@ def similar_groups(
         sets = _ordered_sets(docs, n, min_percent, keep)
         candidates = sets.where("node IS NOT NULL")
         linker = partial(_link_sets, spanning_links, min_percent)
-        components = link_within_buckets(*_bucketed(candidates, keep), linker, slice_weight, keep)
+        members, payloads = _bucketed(candidates, min_percent, keep)
+        components = link_within_buckets(members, payloads, linker, slice_weight, keep)
 
         linked = keep(with_component(candidates.select("doc", "n_shingles", "node"), components))
         groups = linked.groupBy("component").agg(
@@ -98,7 +97,8 @@ def similar_pairs(
         sets = _ordered_sets(docs, n, min_percent, keep)
         candidates = sets.where("node IS NOT NULL")
         linker = partial(_link_sets, all_links, min_percent)
-        links = all_links_within_buckets(*_bucketed(candidates, keep), linker, slice_weight, keep)
+        bucketed = _bucketed(candidates, min_percent, keep)
+        links = all_links_within_buckets(*bucketed, linker, slice_weight, keep)
         class_id = F.min(corpus.id_order())["doc"]["doc_id"].alias("class_id")
         classes = keep(candidates.groupBy("node").agg(class_id, F.count("*").alias("size")))
         both_ways = keep(links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)"))
@@ -115,14 +115,23 @@ def similar_pairs(
         return tuple(map(corpus.keep_result, results))
 
 
-def _bucketed(candidates: DataFrame, keep: corpus.Keep) -> tuple[DataFrame, DataFrame]:
-    """The members and the payloads that ``linking`` needs of the distinct sets."""
+def _bucketed(
+    candidates: DataFrame, min_percent: int, keep: corpus.Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The members and the payloads that ``linking`` needs of the distinct sets.
+
+    A pair need only meet at its first common element. A set therefore stays out of a bucket if what
+    remains of it from there on is too little even for the bucket's smallest set.
+    """
     distinct = keep(candidates.drop("doc").dropDuplicates(["node"]))
-    members = distinct.select("*", F.posexplode("prefix").alias("place", "bucket")).selectExpr(
-        "bucket",
-        "node",
-        f"1 + n_shingles DIV {_SHINGLES_PER_WEIGHT} AS weight",
-        f"place < {_SEEDS} AS is_seed",
+    placed = distinct.select("*", F.posexplode("prefix").alias("place", "bucket"))
+    n_left = F.expr("length(shared) DIV 8 - place AS n_left")
+    placed = keep(placed.select("bucket", "node", "n_shingles", n_left))
+    smallest = keep(placed.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")))
+    members = keep(
+        lookup(placed, smallest, ["bucket"], "inner")
+        .where(f"100 * n_left >= {min_percent} * (n_shingles + smallest - n_left)")
+        .selectExpr("bucket", "node", f"1 + n_shingles DIV {_SHINGLES_PER_WEIGHT} AS weight")
     )
     return members, distinct.selectExpr("node", "struct(shared, n_shingles) AS payload")
 

@@ -128,7 +128,7 @@ def _with_close_partner(lines: DataFrame, max_hamming: int) -> DataFrame:
     bucketed = lines.select(F.explode(F.array(*keys)).alias("bucket"), "node", "simhash")
     in_order = bucketed.repartitionByRange("bucket", "node").sortWithinPartitions("bucket")
     members = corpus.map_batches(in_order, screen, "bucket bigint, node binary")
-    return members.selectExpr("*", "1 AS weight", "true AS is_seed")
+    return members.withColumn("weight", F.lit(1))
 
 
 def _screen(buckets: np.ndarray, simhashes: np.ndarray, max_hamming: int) -> np.ndarray:

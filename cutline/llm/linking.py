@@ -3,9 +3,11 @@
 A bucket of near copies may hold a third of the corpus, so its pairs are never listed. A task takes
 a group of members of bounded weight and gives only enough links to connect those that are similar.
 
-1. Each bucket is cut into slices, and each slice is linked within itself. A member falls into
-   different slices in its different buckets, so a crowd of near copies becomes one component.
-2. A bucket that still spans several components is settled exactly: every slice of the members
+1. Near copies meet in many buckets. Buckets with the same least member are merged, so that they
+   travel about once and not once for each.
+2. A bucket too heavy for one group is cut into slices in two different ways, and each slice is
+   linked within itself. The slices overlap, so a crowd of near copies becomes one component.
+3. A cut bucket that still spans several components is settled exactly: every slice of those
    outside its heaviest component meets every other slice. Pairs within that component are skipped,
    because they could link nothing new.
 """
@@ -35,14 +37,18 @@ def link_within_buckets(
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is linked with a lower one, however indirectly.
 
-    ``members`` has ``bucket``, a binary ``node``, its ``weight``, and ``is_seed``, which says
-    whether it is in the first step. ``payloads`` has each ``node`` and a struct ``payload``.
-    The result depends neither on the seeds nor on ``slice_weight``.
+    ``members`` has ``bucket``, a binary ``node`` and its ``weight``. ``payloads`` has each ``node``
+    and a struct ``payload``. The result does not depend on ``slice_weight``.
     """
-    slices = _slices(members.where("is_seed"), slice_weight, keep)
-    components = connected_components(_links(slices, payloads, linker))
-    tiles = keep(_tiles(with_component(members, components), slice_weight, keep))
-    if tiles.isEmpty():
+    merged = _merged(members, keep)
+    sizes = merged.groupBy("bucket").agg(F.ceil(F.sum("weight") / slice_weight).alias("n_slices"))
+    heavy = keep(sizes.where("n_slices > 1"))
+    sized = lookup(merged, heavy, ["bucket"])
+    components = connected_components(_links(_slices(sized), payloads, linker))
+    if heavy.isEmpty():
+        return components
+    cut = keep(with_component(keep(sized.dropna()), components))
+    if (tiles := keep(_tiles(cut, slice_weight, keep))).isEmpty():
         return components
     return connected_components(_links(tiles, payloads, linker).union(components))
 
@@ -51,7 +57,7 @@ def all_links_within_buckets(
     members: DataFrame, payloads: DataFrame, linker: Linker, slice_weight: int, keep: corpus.Keep
 ) -> DataFrame:
     """The distinct ``src`` and ``dst`` that ``linker`` gives when all members of a bucket meet."""
-    apart = members.withColumns({"component": F.col("node"), "is_seed": F.lit(False)})
+    apart = _merged(members, keep).withColumn("component", F.col("node"))
     return _links(_tiles(apart, slice_weight, keep), payloads, linker).distinct()
 
 
@@ -61,37 +67,26 @@ def with_component(df: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _slices(seeds: DataFrame, slice_weight: int, keep: corpus.Keep) -> DataFrame:
-    sizes = seeds.groupBy("bucket").agg(
-        F.count("*").alias("n_members"),
-        F.ceil(F.sum("weight") / slice_weight).alias("n_slices"),
-        F.bit_xor(F.xxhash64("node")).alias("membership"),
-    )
-    distinct = sizes.where("n_members > 1").groupBy("membership", "n_members", "n_slices")
-    buckets = keep(distinct.agg(F.min("bucket").alias("bucket")).select("bucket", "n_slices"))
-    return lookup(seeds, buckets, ["bucket"], "inner").selectExpr(
-        "xxhash64(bucket, pmod(xxhash64(bucket, node), n_slices)) AS group", "node"
+def _merged(members: DataFrame, keep: corpus.Keep) -> DataFrame:
+    buckets = members.groupBy("bucket").agg(
+        F.min(F.xxhash64("node")).alias("least"), F.count("*").alias("n_members")
     )
+    renamed = lookup(members, keep(buckets.where("n_members > 1")), ["bucket"], "inner")
+    return keep(renamed.selectExpr("least AS bucket", "node", "weight").distinct())
+
+
+def _slices(members: DataFrame) -> DataFrame:
+    in_slice = "way -> xxhash64(bucket, way, pmod(xxhash64(bucket, way, node), n_slices))"
+    groups = f"if(n_slices IS NULL, array(bucket), transform(array(1, 2), {in_slice}))"
+    return members.selectExpr(f"explode({groups}) AS group", "node")
 
 
 def _tiles(members: DataFrame, slice_weight: int, keep: corpus.Keep) -> DataFrame:
-    members = keep(members)
-    parts = members.groupBy("bucket", "component").agg(
-        F.sum("weight").alias("weight"),
-        F.every("is_seed").alias("is_seed"),
-        F.bit_xor(F.xxhash64("node")).alias("membership"),
-    )
+    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     unsettled = (
         parts.groupBy("bucket")
-        .agg(
-            F.expr("max(struct(weight, component)) AS main"),
-            F.sum("weight").alias("total"),
-            F.every("is_seed").alias("is_seed"),
-            F.bit_xor("membership").alias("membership"),
-        )
-        .where(f"main.weight < total AND (total > {slice_weight} OR NOT is_seed)")
-        .groupBy("membership", "main", "total")
-        .agg(F.min("bucket").alias("bucket"))
+        .agg(F.expr("max(struct(weight, component)) AS main"), F.sum("weight").alias("total"))
+        .where("main.weight < total")
         .selectExpr(
             "bucket",
             "main.component AS main",
