@@ -11,6 +11,7 @@ from cutline.llm.words import ASCII_PUNCTUATION_AND_SPACE, Words, split_words, w
 
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]+"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_MINOR_SHARE = 0.2
 _WEIGHT_ROWS = 4096
 _WORDS_AT_ONCE = 4096
 
@@ -53,7 +54,7 @@ def fingerprints(words: Words) -> np.ndarray:
     signs = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).view(np.int8) * 2 - 1
     votes = _weights().take(mix(hashes) % _WEIGHT_ROWS, axis=0)
     votes *= signs
-    uses = np.sort(owners(words.offsets) << 32 | words.codes)
+    uses = np.sort(np.delete(owners(words.offsets) << 32 | words.codes, _minor_numbers(words)))
     uses = uses[run_starts(uses)]
     codes, offsets = uses & 0xFFFFFFFF, offsets_of(np.bincount(uses >> 32))
     is_set = np.empty((len(offsets) - 1, 64), bool)
@@ -64,6 +65,16 @@ def fingerprints(words: Words) -> np.ndarray:
     return np.packbits(is_set).view(np.int64)
 
 
+def _minor_numbers(words: Words) -> np.ndarray:
+    """The places of numbers in lines that are mostly text. Dates and counters get no vote."""
+    is_number = pc.ascii_is_decimal(words.vocabulary.cast(pa.large_string()))
+    places = np.flatnonzero(is_number.to_numpy(zero_copy_only=False)[words.codes])
+    rows = np.searchsorted(words.offsets, places, "right") - 1
+    lengths = pc.binary_length(words.vocabulary).to_numpy()
+    n_digits = np.bincount(rows, lengths[words.codes[places]])
+    return places[n_digits[rows] <= _MINOR_SHARE * words.sums(lengths + 1)[rows]]
+
+
 def _weights() -> np.ndarray:
     counter = np.arange(_WEIGHT_ROWS * 64, dtype=np.uint64).reshape(-1, 64)
     uniform = (mix(mix(counter)) >> 52).astype(np.int32) + 1

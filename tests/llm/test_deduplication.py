@@ -135,6 +135,14 @@ def test_case_and_punctuation_do_not_hide_a_repeated_line(spark):
     assert_same_rows(kept, [(*row, *CLASHING) for row in expected])
 
 
+def test_dates_and_counters_do_not_hide_a_repeated_line_but_figures_count(spark):
+    notice = "Copyright {} Example Press, all rights reserved"
+    pages = "\n".join(map(notice.format, range(1000, 4000))) + "\nthe end" * 100_000
+    rows = [(1, f"{notice.format(2023)}\ntotal 12 340"), (2, "total 12 341"), (3, pages)]
+    report = line_dedup.line_report(table(spark, rows))
+    assert_same_rows(report.select("doc_id", "text"), [*rows[:2], (3, "the end")])
+
+
 def plain_substring_dedup(rows, width):
     texts = [(text or "").encode() for _, text in rows]
     counts = Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
