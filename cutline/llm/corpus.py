@@ -4,6 +4,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
@@ -116,6 +117,17 @@ def map_batches(df: DataFrame, work: Work, schema: str) -> DataFrame:
     return df.mapInArrow(in_task, schema)
 
 
+def map_text(work: Callable[[pa.Array], np.ndarray], data_type: str, max_bytes: int) -> Column:
+    """A value for each row's ``text``, from work that takes at most ``max_bytes`` at a time."""
+
+    @F.arrow_udf(data_type)
+    def in_slices(texts: pa.Array) -> pa.Array:
+        batches = slices([pa.record_batch({"text": texts})], max_bytes)
+        return pa.array(np.concatenate([work(batch["text"]) for batch in batches]))
+
+    return in_slices(text())
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size along with its classes, which executors may not have."""
 

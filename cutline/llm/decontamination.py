@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutline.llm import corpus
@@ -133,9 +134,24 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    return corpus.without_documents(docs, find_leaks(docs, benchmark, window))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = DEFAULT_BLOCK_BYTES
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which ``find_leaks`` would find nothing."""
+    for done, shared in enumerate(_broadcast_blocks(benchmark, window, block_bytes)):
+        docs = (corpus.keep_result(docs) if done else docs).where(~_has_leak(shared))
+    return docs
+
+
+def _has_leak(shared: Broadcast) -> Column:
+    def in_shard(texts: pa.Array) -> np.ndarray:
+        shard = _words(texts)
+        order, _, _, low, high = _match_suffixes(shard, shared.value.words, shared.value.shortest)
+        opened, closed = (np.bincount(at, minlength=len(order) + 1) for at in (low, high))
+        starts = order[np.flatnonzero(np.cumsum(opened - closed))]
+        return np.bincount(owners(shard.offsets)[starts], minlength=len(texts)) > 0
+
+    return corpus.map_text(in_shard, "boolean", _SHARD_BYTES)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -151,17 +167,10 @@ def _search(
     schema: str,
 ) -> DataFrame:
     """What ``report`` makes of each shard's matches of ``min_words``, or of a whole item."""
-    if min_words < 1:
-        raise ValueError("a match must have at least one word")
-    texts, items = corpus.texts_of(docs, corpus.doc()), benchmark.select("item_id", corpus.text())
-    schema = f"doc {corpus.DOC}, item_id {dict(items.dtypes)['item_id']}, {schema}"
-
-    def search_block(block: DataFrame) -> DataFrame:
-        ids, item_texts = (column.combine_chunks() for column in block.distinct().toArrow().columns)
-        words = _words(item_texts)
-        shortest = np.minimum(np.diff(words.offsets), min_words)
-        shared = corpus.broadcast(docs.sparkSession, _Items(ids, words, shortest))
+    texts = corpus.texts_of(docs, corpus.doc())
+    schema = f"doc {corpus.DOC}, item_id {dict(benchmark.dtypes)['item_id']}, {schema}"
 
+    def search_block(shared: Broadcast) -> DataFrame:
         def search_shards(batches: corpus.Batches) -> Iterator[corpus.Columns]:
             for batch in corpus.slices(batches, _SHARD_BYTES):
                 shard = _words(batch["text"])
@@ -172,13 +181,24 @@ def _search(
         shared.destroy()
         return stored
 
-    n_bytes = items.selectExpr("zeroifnull(sum(octet_length(text) + 16))").first()[0]
-    n_blocks = n_bytes // block_bytes + 1
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    blocks = (items.where(block_of == block) for block in range(n_blocks))
+    blocks = _broadcast_blocks(benchmark, min_words, block_bytes)
     return reduce(DataFrame.union, map(search_block, blocks))
 
 
+def _broadcast_blocks(benchmark: DataFrame, min_words: int, size: int) -> Iterator[Broadcast]:
+    """The ``_Items`` of one block after another, each with about ``size`` bytes of text at most."""
+    if min_words < 1:
+        raise ValueError("a match must have at least one word")
+    items = benchmark.select("item_id", corpus.text())
+    n_blocks = items.selectExpr("zeroifnull(sum(octet_length(text) + 16))").first()[0] // size + 1
+    for number in range(n_blocks):
+        block = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {number}").distinct()
+        ids, texts = (column.combine_chunks() for column in block.toArrow().columns)
+        words = _words(texts)
+        shortest = np.minimum(np.diff(words.offsets), min_words)
+        yield corpus.broadcast(benchmark.sparkSession, _Items(ids, words, shortest))
+
+
 def _match_suffixes(shard: Words, items: Words, shortest: np.ndarray) -> _Matches:
     """Narrow every item suffix's stretch of the shard's suffix array, word by word.
 

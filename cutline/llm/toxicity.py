@@ -4,8 +4,6 @@ The network is trained on the submitting machine, on a sample of bounded size, a
 Scoring is a column expression and shuffles nothing.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,13 +50,7 @@ def fit_toxicity_model(
 def toxicity_score(spark: SparkSession, model: WindowClassifier) -> Column:
     """The chance, from 0 to 1, that a row's ``text`` is toxic. A text without words scores 0."""
     shared = corpus.broadcast(spark, model)
-
-    @F.arrow_udf("double")
-    def score_windows(texts: pa.Array) -> pa.Array:
-        batches = corpus.slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
-        return pa.array(np.concatenate([shared.value.scores(each["text"]) for each in batches]))
-
-    return score_windows(corpus.text())
+    return corpus.map_text(lambda texts: shared.value.scores(texts), "double", _SLICE_BYTES)
 
 
 def score_toxicity(docs: DataFrame, model: WindowClassifier) -> DataFrame:

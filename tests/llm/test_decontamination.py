@@ -44,6 +44,8 @@ def test_hits_are_those_of_a_search_for_every_window(spark, block_bytes):
     leaks = decontamination.find_leaks(docs, table(spark, items, ITEMS), 10, block_bytes)
     found = [row[:4] for row in decontamination.contamination_report(docs, leaks).collect()]
     assert sorted(found, key=repr) == sorted(plain_report(rows, items), key=repr)
+    kept = decontamination.drop_contaminated(docs, table(spark, items, ITEMS), 10, block_bytes)
+    assert_same_rows(kept.select("doc_id"), [row[:1] for row in found if not row[-1]])
 
 
 def test_hits_in_the_sample(spark, sample_dir):
