@@ -1,13 +1,15 @@
 """Replacing personal data and secrets with made-up values that read like the real ones.
 
 All mentions of a thing, in any document and spelling, get the same surrogate. No two things share
-one, and none gets a value that is found in the corpus.
+one, and none gets a value that is found in the corpus. Only the texts with a mention are stored and
+shuffled. The others are found again by a second scan, and pass straight through.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +32,19 @@ def replace_private_data(docs: DataFrame, key: bytes | None = None) -> DataFrame
     """
     if key == b"":
         raise ValueError("key must not be empty")
-    texts = corpus.texts_of(docs, corpus.doc()).withColumn("text", F.make_valid_utf8("text"))
+    texts = corpus.texts_of(docs, corpus.doc(), F.isnull("text").alias("is_null"))
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
     with corpus.scratch_tables(docs.sparkSession) as keep:
-        mentions = keep(_mentions(texts))
-        key = key or _digest_of_texts(mentions)
+        marked = keep(_with_mentions(texts.drop("is_null")))
+        mentions = keep(marked.select("doc", F.inline("mentions")))
+        key = key or _digest_of_texts(marked)
         entities = mentions.groupBy(*_ENTITY).agg(F.max("style").alias("style"))
         replacements = lookup(mentions, assign_surrogates(entities, key, keep), _ENTITY)
         in_order = F.expr("sort_array(collect_set(struct(start, end, kind, surrogate))) AS edits")
-        edits = corpus.keep_result(replacements.groupBy("doc").agg(in_order))
-    marked = docs.select(corpus.doc(), F.col("text").cast("string")).join(edits, "doc", "left")
-    valid = marked.withColumn("text", F.make_valid_utf8("text"))
-    span = "struct<start: int, end: int, kind: string>"
-    return corpus.map_batches(valid, _rewrite, f"doc_id long, text string, replaced array<{span}>")
+        edits = replacements.groupBy("doc").agg(in_order)
+        rewritten = corpus.keep_result(_rewritten(marked.drop("mentions").join(edits, "doc")))
+    clean = _without_mentions(texts).selectExpr("doc.doc_id", "if(is_null, NULL, text)", "array()")
+    return rewritten.union(clean)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, keep: corpus.Keep) -> DataFrame:
@@ -62,21 +65,29 @@ def assign_surrogates(entities: DataFrame, key: bytes, keep: corpus.Keep) -> Dat
             return reduce(DataFrame.union, given)
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
+def _with_mentions(texts: DataFrame) -> DataFrame:
     def detect(batches: corpus.Batches) -> Iterator[corpus.Columns]:
         for batch in corpus.slices(batches):
-            found = [(row, *each) for row, own in find_mentions(batch["text"]) for each in own]
-            if found:
-                rows, *fields = zip(*found)
-                yield batch["doc"].take(list(rows)), *fields
+            if found := dict(find_mentions(batch["text"])):
+                yield *batch.take(list(found)).columns, list(found.values())
 
-    schema = f"doc {corpus.DOC}, start int, end int, kind string, style string, identity string"
+    mention = "struct<start: int, end: int, kind: string, style: string, identity: string>"
+    schema = f"doc {corpus.DOC}, text string, mentions array<{mention}>"
     return corpus.map_batches(texts, detect, schema)
 
 
-def _digest_of_texts(mentions: DataFrame) -> bytes:
+def _without_mentions(texts: DataFrame) -> DataFrame:
+    def pass_clean(batches: corpus.Batches) -> corpus.Batches:
+        for batch in corpus.slices(batches):
+            found = [row for row, _ in find_mentions(batch["text"])]
+            yield batch.take(np.delete(np.arange(len(batch)), found))
+
+    return texts.mapInArrow(pass_clean, texts.schema)
+
+
+def _digest_of_texts(texts: DataFrame) -> bytes:
     sums = [F.sum(F.xxhash64(F.lit(salt), "doc").cast("decimal(28, 0)")) for salt in range(4)]
-    return " ".join(map(str, mentions.agg(*sums).first())).encode()
+    return " ".join(map(str, texts.agg(*sums).first())).encode()
 
 
 def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
@@ -88,14 +99,15 @@ def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     return corpus.map_batches(entities, propose, "kind string, identity string, surrogate string")
 
 
-def _rewrite(batches: corpus.Batches) -> Iterator[corpus.Columns]:
-    for batch in corpus.slices(batches):
-        clean = batch.filter(batch["edits"].is_null())
-        marked = batch.filter(batch["edits"].is_valid())
-        yield clean["doc"].field("doc_id"), clean["text"], [[]] * len(clean)
-        edits = marked["edits"].to_pylist()
-        texts = list(map(_edited, marked["text"].to_pylist(), edits))
-        yield marked["doc"].field("doc_id"), texts, edits
+def _rewritten(texts: DataFrame) -> DataFrame:
+    def rewrite(batches: corpus.Batches) -> Iterator[corpus.Columns]:
+        for batch in corpus.slices(batches):
+            edits = batch["edits"].to_pylist()
+            edited = list(map(_edited, batch["text"].to_pylist(), edits))
+            yield batch["doc"].field("doc_id"), edited, edits
+
+    span = "struct<start: int, end: int, kind: string>"
+    return corpus.map_batches(texts, rewrite, f"doc_id long, text string, replaced array<{span}>")
 
 
 def _edited(text: str, edits: list[dict]) -> str:
