@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from cutline.llm import packing, queries, token_store
@@ -78,3 +79,22 @@ def test_any_token_of_a_store_can_be_read_on_its_own(spark, settings, tmp_path):
     assert_same_rows(token_store.tokens_at(positions, folder), [(at, *stream[at]) for at in inside])
     with pytest.raises(FileExistsError):
         token_store.write_token_store(table(spark, []), folder, path, end_id=2)
+
+
+def test_a_task_that_is_lost_after_writing_doubles_no_token(spark, tmp_path, monkeypatch):
+    file_writer = token_store.file_writer
+
+    def failing_once(folder):
+        def put(name, content):
+            file_writer(folder)(name, content)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+
+        return put
+
+    monkeypatch.setattr(token_store, "file_writer", failing_once)
+    docs, path = table(spark, [(1, ""), (2, "")]), vocabulary_path(queries.STORE_VOCABULARY)
+    manifest = token_store.write_token_store(docs, str(tmp_path), path, end_id=2)
+    assert len(list(tmp_path.glob("*.dac"))) == 2 * manifest.count()
+    stored = token_store.read_token_store(spark, str(tmp_path))
+    assert_same_rows(stored, [(1, 0, b"\2\0\0\0"), (2, 1, b"\2\0\0\0")])
