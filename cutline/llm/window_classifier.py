@@ -4,6 +4,7 @@ A word's input is the sum of the vectors of its features: the word itself, its s
 of characters, through which an unseen or disguised spelling resembles a known one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ _SEPARATORS = b" \t\n\v\f\r,.;:?\"()[]{}"
 _GRAM_SIZES = (3, 5)
 _STEM_SIZES = range(3, 10)
 _WINDOWS_AT_ONCE = 512
+_BYTES_AT_ONCE = 1 << 20
 _ITEMS_AT_ONCE = 1 << 15
 _MIN_TEXTS_PER_FEATURE = 3
 
@@ -82,15 +84,10 @@ class WindowClassifier(NamedTuple):
         words = _words(texts)
         rows, windows = _windows(words, self.settings)
         scores = np.zeros(len(texts))
-        np.maximum.at(scores, rows, recurrent.sigmoid(self._logits(self._known(words), windows)))
+        logits = self._logits(_known_features(words, self.features), windows)
+        np.maximum.at(scores, rows, recurrent.sigmoid(logits))
         return scores
 
-    def _known(self, words: Words) -> _Features:
-        """The features of the vocabulary, and then those of the blank that fills short windows."""
-        hashes, offsets = _feature_hashes(words)
-        rows = pc.index_in(hashes, pa.array(self.features)).fill_null(-1).to_numpy()
-        return _Features(np.append(rows, np.int32(-1)), np.append(offsets, offsets[-1] + 1))
-
     def _logits(self, known: _Features, windows: np.ndarray) -> np.ndarray:
         inputs, logits = known.sums(self.vectors), np.empty(len(windows))
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
@@ -116,7 +113,7 @@ def train_classifier(texts: pa.Array, labels: np.ndarray, settings: Settings) ->
     if labels.all() or not labels.any():
         weights["bias"] += np.inf if labels.any() else -np.inf
         return model
-    known, (rows, windows) = model._known(words), _windows(words, settings)
+    known, (rows, windows) = _known_features(words, features), _windows(words, settings)
     optimiser = recurrent.Adam(weights, settings.learning_rate)
     balanced = np.where(labels, 0.5 / labels.sum(), 0.5 / (~labels).sum())
     strongest_evidence = known.sums(vectors)[windows, 0].max(axis=1)
@@ -154,13 +151,15 @@ def _choose_features(words: Words, labels: np.ndarray, most: int) -> tuple[np.nd
     That evidence starts off one input. From random vectors alone, a network that sees a few hundred
     long texts learns them by heart before it finds the few words that matter.
     """
-    hashes, offsets = _feature_hashes(words)
-    numbered = pa.array(hashes).dictionary_encode()
-    features, numbers = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+    features = np.empty(0, np.uint64)
+    for hashes, _ in _in_parts(words):
+        features = np.sort(np.concatenate([features, hashes]))
+        features = features[run_starts(features)]
+    numbered = _known_features(words, features)
     n_texts, n_positive = np.zeros((2, len(features)))
     for rows in stretches(words.offsets, _ITEMS_AT_ONCE):
         own = words.offsets[rows.start : rows.stop + 1]
-        used = _Features(numbers, offsets).of(words.codes[own[0] : own[-1]])
+        used = numbered.of(words.codes[own[0] : own[-1]])
         uses = np.sort(owners(used.offsets[own - own[0]]) << 32 | used.values)
         uses = uses[run_starts(uses)]
         np.add.at(n_texts, uses & 0xFFFFFFFF, 1.0)
@@ -176,15 +175,38 @@ def _choose_features(words: Words, labels: np.ndarray, most: int) -> tuple[np.nd
 
 
 def _words(texts: pa.Array) -> Words:
-    return split_words(texts, _SEPARATORS, lower=True)
+    """Splitting takes ten times the text's size in memory, so it is done a little at a time."""
+    pieces = [texts[rows] for rows in stretches(bytes_of(texts)[1], _BYTES_AT_ONCE)] or [texts]
+    parts = [split_words(piece, _SEPARATORS, lower=True) for piece in pieces]
+    coded = [pa.DictionaryArray.from_arrays(part.codes, part.vocabulary) for part in parts]
+    whole = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+    lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+    return Words(whole.dictionary, whole.indices.to_numpy(), offsets_of(lengths))
+
+
+def _known_features(words: Words, features: np.ndarray) -> _Features:
+    """The indexes in ``features``, or -1: of each distinct word, and then of the blank."""
+    value_set, indexes, counts = pa.array(features), [], []
+    for hashes, offsets in _in_parts(words):
+        indexes.append(pc.index_in(hashes, value_set).fill_null(-1).to_numpy())
+        counts.append(np.diff(offsets))
+    values = np.concatenate([*indexes, [-1]], dtype=np.int32)
+    indexes.clear()
+    pa.default_memory_pool().release_unused()
+    return _Features(values, offsets_of(np.concatenate([*counts, [1]])))
+
+
+def _in_parts(words: Words) -> Iterator[_Features]:
+    for first in range(0, len(words.vocabulary), _ITEMS_AT_ONCE):
+        yield _feature_hashes(words.vocabulary.slice(first, _ITEMS_AT_ONCE))
 
 
-def _feature_hashes(words: Words) -> _Features:
+def _feature_hashes(vocabulary: pa.Array) -> _Features:
     """Each word's own hash, its runs of bytes, which may take in its ends, and its stems."""
-    letters, offsets = bytes_of(words.vocabulary)
+    letters, offsets = bytes_of(vocabulary)
     bounded = np.insert(letters, offsets.repeat(2)[1:-1], 0)
     starts, lengths = offsets[:-1] + 2 * np.arange(len(offsets) - 1), np.diff(offsets)
-    kinds = [(np.ones_like(lengths), word_hashes(words.vocabulary))]
+    kinds = [(np.ones_like(lengths), word_hashes(vocabulary))]
     for size in _GRAM_SIZES:
         counts = np.maximum(lengths + 3 - size, 0)
         kinds.append((counts, window_hashes(bounded, size)[ranges(starts, counts)]))
@@ -202,11 +224,11 @@ def _feature_hashes(words: Words) -> _Features:
 
 
 def _windows(words: Words, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows that cover every word: the text of each, and its words' codes."""
+    """Overlapping windows that cover every word: each one's text, and its words or blanks."""
     n_words, overlap = np.diff(words.offsets), settings.window - settings.stride
     rows, starts, _ = chop(
         words.offsets[:-1], np.maximum(n_words - overlap, n_words > 0), settings.stride
     )
-    places = starts[:, None] + np.arange(settings.window)
+    places = np.add.outer(starts, np.arange(settings.window), dtype=np.int32)
     codes = words.codes.take(places, mode="clip")
     return rows, np.where(places < words.offsets[rows + 1, None], codes, len(words.vocabulary))
