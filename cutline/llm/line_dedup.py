@@ -1,31 +1,46 @@
 """Removing lines that nearly repeat another line anywhere in the corpus.
 
-Two normalised lines are linked if their SimHashes differ in few bits and their edit similarity is
-high. Fingerprints that close agree on some whole blocks of bits (Manku, Jain and Das Sarma, 2007),
-so lines are bucketed by every such choice of blocks. Only fingerprints are shuffled for that; the
-text of a line is fetched only once a bucket has shown it a close partner.
+Two normalised lines are linked if their edit similarity is high. Three searches propose the pairs:
+
+- Their SimHashes differ in few bits. Such fingerprints agree on some whole blocks of bits (Manku,
+  Jain and Das Sarma, 2007), so lines are bucketed by every such choice of blocks.
+- They share a MinHash key of their character n-grams, and their sketches do not show it to be
+  chance. This finds most lines with changed or misspelt words, which move a SimHash too far.
+- Both are short and become equal when a few characters are deleted. Short lines have too few
+  n-grams to go by, and this finds every similar pair of them.
+
+In a line of figures the numbers are the content, so the last two searches require equal numbers.
+Only hashes are bucketed; the text of a line is fetched once a bucket has shown it a partner.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cutline.llm import corpus
-from cutline.llm.arrays import owners, remaining, run_starts
+from cutline.llm.arrays import list_rows, owners, remaining, run_starts
 from cutline.llm.edits import are_similar
 from cutline.llm.linking import DEFAULT_SLICE_WEIGHT, link_within_buckets, with_component
-from cutline.llm.simhash import fingerprints, hamming, normalised_lines
+from cutline.llm.minhash import N_BANDS, signatures
+from cutline.llm.simhash import figure_hashes, fingerprints, hamming, normalised_lines
 
 _LINES_PER_BUCKET = 64
 _LARGEST_SCREENED_BUCKET = 8192
 _SCREENED_AT_ONCE = 1 << 18
+_BANDS_AT_ONCE = 8
+_LONGEST_SHORT_LINE = 14
+# Sketches this far apart mean a Jaccard similarity near 0.3, at which few lines share a key anyway.
+_MAX_SKETCH_BITS = 44
+_SKETCH = ["sketch_a", "sketch_b"]
+_SIGNATURE = "figures bigint, bands array<int>, sketch_a bigint, sketch_b bigint"
 
 
 def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
@@ -65,20 +80,28 @@ def repeated_lines(
 
     Lines without letters or digits belong to no group. Returns each ``doc`` that has ``repeated``
     lines, with their numbers from 0, and its count of lines with a word as ``n_worded``.
+    Lines within ``max_hamming`` SimHash bits are always compared; others can be linked as well.
     """
     if not 0 <= max_hamming < 16:
         raise ValueError("max_hamming must be from 0 to 15")
     texts = corpus.texts_of(docs, corpus.doc()).withColumn("text", F.make_valid_utf8("text"))
     with corpus.scratch_tables(docs.sparkSession) as keep:
-        occurrences = keep(_fingerprint_lines(texts))
-        firsts = keep(
-            occurrences.groupBy("node", "simhash")
-            .agg(F.min(corpus.id_order("number")).alias("first"))
-            .select("node", "simhash", "first.doc", "first.number")
-        )
-        members = keep(_with_close_partner(firsts, max_hamming))
-        candidates = keep(_fetch_lines(firsts.join(members, "node", "left_semi"), texts))
-        payloads = candidates.selectExpr("node", "struct(simhash, line) AS payload")
+        with corpus.scratch_tables(docs.sparkSession) as keep_briefly:
+            lines = keep_briefly(_fingerprint_lines(texts))
+            occurrences = keep(lines.select("doc", "number"))
+            traits = lines.drop("doc", "number", "node").columns
+            firsts = keep(
+                lines.groupBy("node")
+                .agg(F.min(corpus.id_order("number")).alias("first"), F.first(F.struct(*traits)))
+                .toDF("node", "first", "traits")
+                .select("node", "first.doc", "first.number", "traits.*")
+            )
+        members = _bucket_members(firsts, max_hamming, min_percent, keep)
+        wanted = firsts.join(members.select("node").distinct(), "node", "left_semi")
+        candidates = keep(_fetch_lines(wanted, texts))
+        sketch = F.array(*_SKETCH).alias("sketch")
+        payload = F.struct("simhash", "figures", "bands", sketch, "line")
+        payloads = candidates.select("node", payload.alias("payload"))
         linker = partial(_link_lines, max_hamming=max_hamming, min_percent=min_percent)
         components = link_within_buckets(members, payloads, linker, slice_weight, keep)
 
@@ -105,33 +128,76 @@ def _fingerprint_lines(texts: DataFrame) -> DataFrame:
     def fingerprint(batches: corpus.Batches) -> Iterator[corpus.Columns]:
         for batch in corpus.slices(batches):
             lines = normalised_lines(batch["text"])
-            digests = list(map(xxh3_128_digest, lines.normal_forms().to_pylist()))
-            yield batch["doc"].take(lines.row), lines.number, digests, fingerprints(lines.words)
+            forms = lines.normal_forms()
+            digests = list(map(xxh3_128_digest, forms.to_pylist()))
+            is_short = pc.less_equal(pc.utf8_length(forms.cast(pa.string())), _LONGEST_SHORT_LINE)
+            signature = _signed(forms, figure_hashes(lines.words))
+            traits = fingerprints(lines.words), pc.if_else(is_short, forms, None), *signature
+            yield batch["doc"].take(lines.row), lines.number, digests, *traits
+
+    schema = f"doc {corpus.DOC}, number int, node binary, simhash bigint, short_line string"
+    return corpus.map_batches(texts, fingerprint, f"{schema}, {_SIGNATURE}")
+
 
-    schema = f"doc {corpus.DOC}, number int, node binary, simhash bigint"
-    return corpus.map_batches(texts, fingerprint, schema)
+def _signed(forms: pa.Array, figures: np.ndarray) -> corpus.Columns:
+    bands, sketches = signatures(forms)
+    return figures, list_rows(bands.ravel(), np.arange(len(bands) + 1) * N_BANDS), *sketches.T
+
+
+def _bucket_members(
+    lines: DataFrame, max_hamming: int, min_percent: int, keep: corpus.Keep
+) -> DataFrame:
+    """The buckets of all three searches. Few keys are shuffled at a time, to spare the disk."""
+    masks = block_masks(lines.count(), max_hamming)
+    blocks = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
+    found = [keep(_with_close_partner(lines, blocks, ["simhash"], max_hamming))]
+    bands = [F.xxhash64(F.lit(band), F.col("bands")[band], "figures") for band in range(N_BANDS)]
+    for first in range(0, N_BANDS, _BANDS_AT_ONCE):
+        keys = bands[first : first + _BANDS_AT_ONCE]
+        found.append(keep(_with_close_partner(lines, keys, _SKETCH, _MAX_SKETCH_BITS)))
+    found.append(keep(_by_remnants(lines, min_percent)))
+    return reduce(DataFrame.union, found).withColumn("weight", F.lit(1))
 
 
-def _with_close_partner(lines: DataFrame, max_hamming: int) -> DataFrame:
-    """The buckets of each line in which another fingerprint is, or may be, close to its own.
+def _by_remnants(lines: DataFrame, min_percent: int) -> DataFrame:
+    """A bucket for all that the allowed deletions can leave of each short line."""
+
+    def keys_of(line: str) -> list[int]:
+        fewest = len(line) - len(line) * (100 - min_percent) // 100
+        remnants = (left for n in range(fewest, len(line) + 1) for left in combinations(line, n))
+        return list({xxh3_64_intdigest("".join(left).encode()) >> 1 for left in remnants})
+
+    def delete(batches: corpus.Batches) -> Iterator[corpus.Columns]:
+        for batch in batches:
+            keys = list(map(keys_of, batch["short_line"].to_pylist()))
+            yield keys, batch["node"], batch["figures"]
+
+    short = lines.select("node", "figures", "short_line").dropna()
+    keyed = corpus.map_batches(short, delete, "keys array<bigint>, node binary, figures bigint")
+    keyed = keyed.withColumn("key", F.explode("keys"))
+    return keyed.select(F.xxhash64("key", "figures").alias("bucket"), "node")
+
+
+def _with_close_partner(
+    lines: DataFrame, keys: Sequence[Column], prints: Sequence[str], max_bits: int
+) -> DataFrame:
+    """The buckets of each line in which another's ``prints`` are, or may be, close to its own.
 
     Ranges spread a crowded bucket over several tasks. What a task cannot see whole, it lets pass.
     """
 
     def screen(batches: corpus.Batches) -> Iterator[corpus.Columns]:
         for batch in corpus.gathered(batches, _SCREENED_AT_ONCE):
-            is_close = _screen(batch["bucket"].to_numpy(), batch["simhash"].to_numpy(), max_hamming)
+            words = [batch[name].to_numpy() for name in prints]
+            is_close = _screen(batch["bucket"].to_numpy(), words, max_bits)
             yield batch.select(["bucket", "node"]).filter(pa.array(is_close)).columns
 
-    masks = block_masks(lines.count(), max_hamming)
-    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
-    bucketed = lines.select(F.explode(F.array(*keys)).alias("bucket"), "node", "simhash")
+    bucketed = lines.select(F.explode(F.array(*keys)).alias("bucket"), "node", *prints)
     in_order = bucketed.repartitionByRange("bucket", "node").sortWithinPartitions("bucket")
-    members = corpus.map_batches(in_order, screen, "bucket bigint, node binary")
-    return members.withColumn("weight", F.lit(1))
+    return corpus.map_batches(in_order, screen, "bucket bigint, node binary")
 
 
-def _screen(buckets: np.ndarray, simhashes: np.ndarray, max_hamming: int) -> np.ndarray:
+def _screen(buckets: np.ndarray, prints: list[np.ndarray], max_bits: int) -> np.ndarray:
     offsets = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
     is_unseen = np.diff(offsets) > _LARGEST_SCREENED_BUCKET
     is_unseen[[0, -1]] = True
@@ -139,10 +205,11 @@ def _screen(buckets: np.ndarray, simhashes: np.ndarray, max_hamming: int) -> np.
     # Rows with the most rows after them in their bucket come first, so each gap takes a prefix.
     n_after = np.where(is_close, 0, remaining(offsets) - 1)
     rows = np.argsort(-n_after, kind="stable")
-    own, n_reaching = simhashes[rows], np.cumsum(np.bincount(n_after)[::-1])[-2::-1]
+    n_reaching = np.cumsum(np.bincount(n_after)[::-1])[-2::-1]
     for gap, count in enumerate(n_reaching.tolist(), 1):
-        distances = hamming(own[:count], simhashes[gap:].take(rows[:count]))
-        close = rows[np.flatnonzero(distances <= max_hamming)]
+        own = rows[:count]
+        distances = sum(hamming(word.take(own), word[gap:].take(own)) for word in prints)
+        close = own[distances <= max_bits]
         is_close[close] = is_close[close + gap] = True
     return is_close
 
@@ -154,23 +221,34 @@ def _fetch_lines(wanted: DataFrame, texts: DataFrame) -> DataFrame:
             row = batch["wanted"].value_parent_indices().to_numpy()
             number, node, simhash = batch["wanted"].flatten().flatten()
             at = np.searchsorted(lines.row << 32 | lines.number, row << 32 | number.to_numpy())
-            yield batch["doc"].take(row), number, node, simhash, lines.normal_forms().take(at)
+            forms = lines.normal_forms().take(at)
+            signature = _signed(forms, figure_hashes(lines.words)[at])
+            yield batch["doc"].take(row), number, node, simhash, forms, *signature
 
     lists = wanted.groupBy("doc").agg(F.expr("collect_list((number, node, simhash)) AS wanted"))
-    schema = f"doc {corpus.DOC}, number int, node binary, simhash bigint, line string"
+    schema = f"doc {corpus.DOC}, number int, node binary, simhash bigint, line string, {_SIGNATURE}"
     return corpus.map_batches(texts.join(lists, "doc"), fetch, schema)
 
 
 def _link_lines(lines: list[dict], max_hamming: int, min_percent: int) -> Iterator[tuple[int, int]]:
     """Search outwards from each line, comparing only with lines that no link has reached yet."""
-    simhashes = np.array([line["simhash"] for line in lines])
+    names = "simhash", "figures", "bands", "sketch"
+    simhashes, figures, bands, sketches = (np.array([line[n] for line in lines]) for n in names)
+    is_short = np.array([len(line["line"]) <= _LONGEST_SHORT_LINE for line in lines])
     is_unreached = np.ones(len(lines), bool)
     for root in range(len(lines)):
         frontier = [root] if is_unreached[root] else []
         is_unreached[root] = False
         for one in frontier:
-            is_close = hamming(simhashes, simhashes[one]) <= max_hamming
-            for other in np.flatnonzero(is_close & is_unreached).tolist():
+            if not len(others := np.flatnonzero(is_unreached)):
+                return
+            # Only pairs that a search proposes count, so it does not matter how groups are cut.
+            is_close = (bands[others] == bands[one]).any(axis=1)
+            is_close &= hamming(sketches[others], sketches[one]).sum(axis=1) <= _MAX_SKETCH_BITS
+            is_close |= is_short[others] & is_short[one]
+            is_close &= figures[others] == figures[one]
+            is_close |= hamming(simhashes[others], simhashes[one]) <= max_hamming
+            for other in others[is_close].tolist():
                 if are_similar(lines[one]["line"], lines[other]["line"], min_percent):
                     is_unreached[other] = False
                     frontier.append(other)

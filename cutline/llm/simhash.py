@@ -65,10 +65,23 @@ def fingerprints(words: Words) -> np.ndarray:
     return np.packbits(is_set).view(np.int64)
 
 
+def figure_hashes(words: Words) -> np.ndarray:
+    """For each row, a hash of its numbers, or 0 if it is mostly text."""
+    places = np.setdiff1d(_numbers(words), _minor_numbers(words), assume_unique=True)
+    sums = np.zeros(len(words.offsets) - 1, np.uint64)
+    hashes = word_hashes(words.vocabulary.take(words.codes[places]))
+    np.add.at(sums, np.searchsorted(words.offsets, places, "right") - 1, hashes)
+    return sums.view(np.int64)
+
+
+def _numbers(words: Words) -> np.ndarray:
+    is_number = pc.ascii_is_decimal(words.vocabulary.cast(pa.large_string()))
+    return np.flatnonzero(is_number.to_numpy(zero_copy_only=False)[words.codes])
+
+
 def _minor_numbers(words: Words) -> np.ndarray:
     """The places of numbers in lines that are mostly text. Dates and counters get no vote."""
-    is_number = pc.ascii_is_decimal(words.vocabulary.cast(pa.large_string()))
-    places = np.flatnonzero(is_number.to_numpy(zero_copy_only=False)[words.codes])
+    places = _numbers(words)
     rows = np.searchsorted(words.offsets, places, "right") - 1
     lengths = pc.binary_length(words.vocabulary).to_numpy()
     n_digits = np.bincount(rows, lengths[words.codes[places]])

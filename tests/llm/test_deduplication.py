@@ -86,12 +86,11 @@ def test_one_document_of_a_group_stays_and_the_threshold_itself_links(spark):
 
 def plain_line_dedup(rows):
     lines = simhash.normalised_lines(pa.array([text for _, text in rows]))
-    forms = list(zip(lines.normal_forms().to_pylist(), simhash.fingerprints(lines.words).tolist()))
+    forms = [form.decode() for form in lines.normal_forms().to_pylist()]
 
-    def are_linked(one, other):
-        first, second = one[0].decode(), other[0].decode()
-        is_close = ((one[1] ^ other[1]) % 2**64).bit_count() <= 3
-        return is_close and 5 * levenshtein(first, second) <= max(len(first), len(second))
+    def are_linked(first, second):
+        allowed = max(len(first), len(second)) // 5
+        return abs(len(first) - len(second)) <= allowed and levenshtein(first, second) <= allowed
 
     places = list(zip(lines.row, lines.number))
     gone = {places[at] for at, group in enumerate(groups_of(forms, are_linked)) if at != group}
@@ -112,6 +111,33 @@ def test_lines_are_removed_as_by_all_pairs(spark, as_if_large, slice_weight):
     assert expected[-1] == rows[-1]
 
 
+def test_lines_with_changed_or_misspelt_words_are_removed_whatever_their_simhash(spark):
+    # The changed words and the misspellings are made up for the test.
+    def misspelt(line, seed, gap):
+        return "".join("q" if (at + seed) % gap == 0 else char for at, char in enumerate(line))
+
+    kinds = [(10, edited, 1), (20, edited, 2), (40, edited, 6), (15, misspelt, 20)]
+    pairs = [
+        (prose(seed, n_words), change(prose(seed, n_words), seed, amount))
+        for seed, (n_words, change, amount) in enumerate(kinds * 60)
+    ]
+    rows = list(enumerate(map("\n".join, pairs)))
+    report = line_dedup.line_report(table(spark, rows))
+    found = {row.doc_id for row in report.where("n_removed > 0").collect()}
+    similar = {row[0] for row in rows if plain_line_dedup([row]) != [row]}
+    assert found <= similar
+    for kind in range(len(kinds)):
+        own = {doc_id for doc_id in similar if doc_id % len(kinds) == kind}
+        assert len(found & own) >= 0.9 * len(own) > 45
+
+
+def test_every_similar_short_line_is_removed(spark):
+    lines = [prose(seed, 3, ["ab", "é", "o", "ba"])[: 3 + seed % 12] for seed in range(200)]
+    rows = list(enumerate(lines))
+    report = line_dedup.line_report(table(spark, rows))
+    assert_same_rows(report.select("doc_id", "text"), plain_line_dedup(rows))
+
+
 def test_most_lines_with_one_changed_word_are_close_and_unrelated_ones_are_not():
     def prints(lines):
         return simhash.fingerprints(simhash.normalised_lines(pa.array(lines)).words)
