@@ -4,14 +4,15 @@ from itertools import accumulate
 from os.path import commonprefix
 
 _ANCHOR_CHARS = 12
+_FEWEST_COLUMNS = 64
 _LONGEST_ALIGNED_WHOLE = 1 << 14
 
 
 def are_similar(first: str, second: str, min_percent: int) -> bool:
     """Whether the edit distance leaves ``min_percent`` of the longer string's length.
 
-    The distance takes quadratic time, so strings of over 16,384 characters are aligned in parts.
-    That can overstate the distance, but never understates it.
+    The answer is exact. The distance takes quadratic time, so quicker alignments are tried first;
+    they can overstate it, and so can only accept a pair.
     """
     longest = max(len(first), len(second))
     allowed = longest * (100 - min_percent) // 100
@@ -21,29 +22,62 @@ def are_similar(first: str, second: str, min_percent: int) -> bool:
         return True
     n_parts = -(-longest // _LONGEST_ALIGNED_WHOLE)
     distances = map(edit_distance, _parts(first, n_parts), _parts(second, n_parts))
-    return all(so_far <= allowed for so_far in accumulate(distances))
+    if n_parts > 1 and all(so_far <= allowed for so_far in accumulate(distances)):
+        return True
+    return edit_distance(first, second, allowed) <= allowed
 
 
 def _parts(text: str, count: int) -> list[str]:
     return [text[len(text) * at // count : len(text) * (at + 1) // count] for at in range(count)]
 
 
-def edit_distance(first: str, second: str) -> int:
-    """The Levenshtein distance, by the bit-vector algorithm of Myers (1999)."""
-    first, second = _differing_parts(first, second)
-    if not first:
-        return len(second)
+def edit_distance(first: str, second: str, limit: int | None = None) -> int:
+    """The Levenshtein distance, or ``limit + 1`` if it is greater than ``limit``.
+
+    The bit-vector algorithm of Myers (1999) runs on a window of rows, which follows the band of
+    diagonals that an alignment within the limit can reach (Ukkonen, 1985).
+    """
+    shorter, longer = sorted(_differing_parts(first, second), key=len)
+    limit = len(longer) if limit is None else limit
+    distance = surplus = len(longer) - len(shorter)
+    slack, step = (limit - surplus) // 2, max(_FEWEST_COLUMNS, limit // 16)
+    places: dict[str, int] = {}
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(shorter), step):
+        if distance > limit:
+            break
+        stop = min(start + step, len(shorter))
+        n_passed = max(start - slack - top, 0)
+        at_top, top = at_top + _climb(rises, falls, n_passed), top + n_passed
+        entering, n_staying = longer[bottom : stop + surplus + slack], bottom - top
+        places = {char: bits >> n_passed for char, bits in places.items()}
+        for char, bits in _places(entering).items():
+            places[char] = places.get(char, 0) | bits << n_staying
+        bottom += len(entering)
+        ones = (1 << bottom - top) - 1
+        rises, falls = rises >> n_passed | ones >> n_staying << n_staying, falls >> n_passed
+        for char in shorter[start:stop]:
+            equal = places.get(char, 0)
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            grows, shrinks = (falls | ones ^ (level | rises)) << 1 | 1, (rises & level) << 1
+            rises, falls = (shrinks | ones ^ (level | grows)) & ones, grows & level & ones
+        at_top += stop - start
+        # This cell is on the diagonal of the last one, and along a diagonal distances never fall.
+        distance = at_top + _climb(rises, falls, stop + surplus - top)
+    return min(distance, limit + 1)
+
+
+def _places(text: str) -> dict[str, int]:
     places: dict[str, int] = {}
-    for at, char in enumerate(first):
+    for at, char in enumerate(text):
         places[char] = places.get(char, 0) | 1 << at
-    ones = (1 << len(first)) - 1
-    rises, falls = ones, 0
-    for char in second:
-        equal = places.get(char, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (shrinks | ~(level | grows)) & ones, grows & level & ones
-    return len(second) + rises.bit_count() - falls.bit_count()
+    return places
+
+
+def _climb(rises: int, falls: int, n_rows: int) -> int:
+    """How much the distance grows over the first rows of the window."""
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
 
 
 def _upper_bound(first: str, second: str) -> int:

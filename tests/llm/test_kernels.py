@@ -138,6 +138,25 @@ def test_edit_similarity_is_exact(texts, percent):
         )
 
 
+@unhurried
+@given(st.integers(0, 999), st.integers(0, 12), st.integers(0, 60), st.integers(0, 60))
+def test_a_limited_distance_is_exact_up_to_its_limit(seed, n_edits, n_moved, n_cut):
+    first, changed = prose(seed, 45), edited(prose(seed, 45), seed, n_edits)
+    second = changed[n_moved + n_cut :] + changed[:n_moved]
+    distance = levenshtein(first, second)
+    for limit in (0, distance // 2, max(distance - 1, 0), distance, distance + 1, 999):
+        assert edits.edit_distance(first, second, limit) == min(distance, limit + 1)
+        assert edits.edit_distance(second, first, limit) == min(distance, limit + 1)
+
+
+@pytest.mark.parametrize("length", [16_000, 100_000])
+def test_shifted_text_is_judged_alike_at_every_length(length):
+    line = prose(1, 20_000)[:length]
+    for percent_moved, is_similar in [(8, True), (12, False)]:
+        cut = length * percent_moved // 100
+        assert edits.are_similar(line, line[cut:] + line[:cut], 80) == is_similar
+
+
 def test_very_long_lines_are_compared_in_bounded_time():
     line = prose(1, 100_000)
     assert edits.are_similar(line, edited(line, 1, 500), 80)
