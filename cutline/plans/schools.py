@@ -22,6 +22,8 @@ from cutline.storage import materialize
 SCHOOL_WORKBOOK = "院校_说明表"
 SCHOOL_TABLE = "school_info"
 SCHOOL_HEADERS = headers_of("school_name", "province", "city", "school_level")
+# One task writes a workbook, so a longer table is cut into several that are written in parallel.
+SCHOOLS_PER_BOOK = 50_000
 
 # The schemes for leading schools, in the order they are printed, with the flag of each.
 _LEVEL_FLAGS = {"985": "is_985", "211": "is_211", "双一流": "is_double_first"}
@@ -51,14 +53,16 @@ def build_school_dimension(listings: DataFrame, scope: Sequence[str] = ()) -> Da
 def school_dimension(
     spark: SparkSession, data_dir: str, *, to: Destination | None = None
 ) -> DataFrame:
-    """Build the school table and publish it as a workbook and as the SQL table ``school_info``."""
+    """Build the school table and publish it as workbooks and as the SQL table ``school_info``."""
     to = to or Destination(spark)
     schools = build_school_dimension(read_table(spark, data_dir, "school_listings"))
     with to.release("school_dimension") as release:
         schools = release.write(schools)
         release.replace_tables({SCHOOL_TABLE: schools})
-        name = F.lit(SCHOOL_WORKBOOK)
-        write_workbooks(schools, release.files, name, ["school_name"], SCHOOL_HEADERS)
+        name, order = F.lit(SCHOOL_WORKBOOK), ["school_name"]
+        write_workbooks(
+            schools, release.files, name, order, SCHOOL_HEADERS, rows_per_book=SCHOOLS_PER_BOOK
+        )
     return schools
 
 

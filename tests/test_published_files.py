@@ -36,6 +36,17 @@ def test_school_workbook_and_table(spark, sample_dir, to):
     assert len(sheet.rows) == n_schools
 
 
+def test_a_long_school_table_goes_on_in_further_workbooks(spark, awkward_dir, tmp_path, to):
+    names = [f"school {n:05d}" for n in range(50_002)]
+    listings = pq.read_table(f"{awkward_dir}/school_listings.parquet").take([0] * len(names))
+    listings = listings.drop_columns("school_name").append_column("school_name", [names])
+    pq.write_table(listings, tmp_path / "school_listings.parquet")
+    schools.school_dimension(spark, str(tmp_path), to=to)
+    sheets = sheets_in(to.files("school_dimension"))
+    n_rows = {name: len(sheet.rows) for name, sheet in sheets.items()}
+    assert n_rows == {"院校_说明表.xlsx": 50_000, "院校_说明表.more/2.xlsx": 2}
+
+
 def test_missing_school_columns_are_named(spark, awkward_dir, tmp_path):
     listings = pq.read_table(f"{awkward_dir}/school_listings.parquet")
     pq.write_table(listings.drop(["school_code", "is_211"]), tmp_path / "school_listings.parquet")
