@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.operators.selection import first_per_key
-from cutline.operators.skew import lookup, pair_join
+from cutline.operators.skew import merge_lookup, pair_join
 from cutline.sizing import spread_if_small
 from cutline.storage import materialize
 
@@ -52,7 +52,7 @@ def _first_look_alikes(typed: DataFrame, listed: DataFrame) -> DataFrame:
     """For each way to blank a typed name, the first listed name that can look the same."""
     (typed_name,), (listed_name,) = typed.columns, listed.columns
     firsts = _blanked(listed).groupBy("_rest").agg(F.min(listed_name).alias(listed_name))
-    found = lookup(_blanked(typed), firsts, ["_rest"], "inner")
+    found = merge_lookup(_blanked(typed), firsts, ["_rest"])
     return _within_reach(found, typed_name, listed_name)
 
 
