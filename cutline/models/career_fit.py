@@ -12,13 +12,12 @@ from cutline.concurrency import run_together
 from cutline.functions.numbers import logistic, total
 from cutline.functions.text import strip_brackets
 from cutline.models.chance import YEARLY_DRIFT
-from cutline.operators.bands import band_join
+from cutline.operators.bands import BLOCK, band_join_in_blocks
 from cutline.operators.selection import top_per_key
 from cutline.operators.skew import lookup, measured, reusable
 from cutline.plans.inputs import BAND, read_latest_requests, read_pool
 from cutline.plans.job_market import valid_surveys
 from cutline.schemas import MARKET, STRENGTHS
-from cutline.sizing import spread_if_small
 from cutline.sources.tables import read_table_if_any
 from cutline.storage import materialize
 
@@ -65,45 +64,81 @@ def career_fit_recommendations(spark: SparkSession, data_dir: str, *, k: int = 5
         for name in ("student_profiles", "filed_choices", "graduate_surveys")
     )
     chosen = lookup(choices.select("student_id", "pool_id"), named, ["pool_id"], "inner")
-    topics = profiles.select("student_id", F.explode("interests").alias("topic"), *_leanings())
-    filed, stated, options = run_together(
+    students, offers = run_together(
         spark,
-        lambda: materialize(chosen.select("student_id", "major_name").distinct()),
-        lambda: materialize(_with_terms(topics, "topic").drop("topic").distinct()),
-        lambda: materialize(_with_peers(_majors_in_band(spark, data_dir, pool), chosen)),
+        lambda: reusable(_students(spark, data_dir, profiles, chosen)),
+        lambda: materialize(_offers(pool, profiles, chosen, surveys)),
     )
-    typical = stated.groupBy("term").agg(*[F.avg(s).alias(f"typical_{s}") for s in STRENGTHS])
-    terms = materialize(lookup(_major_terms(pool), typical, ["term"]))
-    liked = stated.unionByName(_with_terms(filed, "major_name"), allowMissingColumns=True)
-    liked = materialize(liked.selectExpr("student_id", "term", "true AS is_liked").distinct())
-
-    agreement = sum(F.col(s) * F.col(f"typical_{s}") for s in STRENGTHS)
-    scored = (
-        lookup(spread_if_small(options, "student_id"), terms, ["major_name"])
-        .join(liked, ["student_id", "term"], "left")
-        .groupBy(*options.columns)
-        .agg(
-            total(F.when(F.col("is_liked"), F.col("weight"))).alias("interest"),
-            *[total(F.expr(f"weight * typical_{s}")).alias(f"typical_{s}") for s in STRENGTHS],
-        )
-        .join(liked.select("student_id", "is_liked").distinct(), "student_id", "left")
-        .join(profiles.select("student_id", *_leanings()), "student_id", "left")
-        .withColumn("interest", F.when(F.col("is_liked"), F.col("interest")))
-        .withColumn("aptitude", logistic(agreement))
+
+    def add_if_liked(so_far: Column, term: Column) -> Column:
+        return so_far + F.when(F.array_contains("liked", term["term"]), term["weight"]).otherwise(0)
+
+    def aptitude(leanings: Column) -> Column:
+        return logistic(sum(leanings[s] * F.zeroifnull(f"typical_{s}") for s in STRENGTHS))
+
+    # Each side brings all that is known of it, so the many matches are never joined or shuffled.
+    interest = F.zeroifnull(F.aggregate("terms", F.lit(0.0), add_if_liked))
+    margin = F.log(F.max("pool_rank")) - F.log(F.max("student_rank"))
+    own = {
+        "interest": F.when(F.size("liked") > 0, interest),
+        "aptitudes": F.transform("leanings", aptitude),
+        "is_filed": F.array_contains("filed", F.col("major_name")).eqNullSafe(True),
+    }
+    fits = (
+        band_join_in_blocks(students, "student_id", offers)
+        .withColumns(own)
+        .groupBy("student_id", BLOCK, "major_name", "prospects", "peers", *own)
+        .agg(F.count("*").alias("n_programmes"), logistic(margin / YEARLY_DRIFT).alias("chance"))
+        .withColumn("aptitude", F.explode_outer("aptitudes"))
     )
     fit = sum(F.coalesce(name, F.lit(usual)) * weight for name, (weight, usual) in _FIGURES.items())
-    fits = lookup(scored, _prospects(pool, surveys), ["major_name"], count_on=options)
     # Rounding keeps floating-point noise from deciding between equal fits.
     order = [-F.rint(F.col("fit") * 1e9), "major_name"]
     explained = ["n_programmes", *_FIGURES, "fit", "is_filed"]
+    best = top_per_key(fits.withColumn("fit", fit), ["student_id", BLOCK], order, k, "list_pos")
+    return best.select("student_id", "list_pos", "major_name", *explained)
+
+
+def _students(
+    spark: SparkSession, data_dir: str, profiles: DataFrame, chosen: DataFrame
+) -> DataFrame:
+    """Each student's band, with their ``leanings``, ``filed`` majors and ``liked`` terms."""
+    stated = profiles.groupBy("student_id").agg(
+        F.flatten(F.collect_list("interests")).alias("interests"),
+        F.collect_list(F.struct(*_leanings())).alias("leanings"),
+    )
+    filed = chosen.groupBy("student_id").agg(F.collect_set("major_name").alias("filed"))
+    texts = F.flatten(F.array_compact(F.array("interests", "filed")))
+    wordings = F.filter(F.transform(texts, _wording), lambda wording: wording != "")
     return (
-        top_per_key(fits.withColumn("fit", fit), ["student_id"], order, k, "list_pos")
-        .join(filed.withColumn("is_filed", F.lit(True)), filed.columns, "left")
-        .select("student_id", "list_pos", "major_name", *explained)
-        .fillna(False, ["is_filed"])
+        read_latest_requests(spark, data_dir, "student_rank", *BAND)
+        .join(stated, "student_id", "left")
+        .join(filed, "student_id", "left")
+        .withColumn("liked", F.array_distinct(F.flatten(F.transform(wordings, _terms))))
+        .drop("interests")
     )
 
 
+def _offers(
+    pool: DataFrame, profiles: DataFrame, chosen: DataFrame, surveys: DataFrame
+) -> DataFrame:
+    """The programmes with their major's ``terms``, typical leanings, prospects and peers."""
+    topics = profiles.select("student_id", F.explode("interests").alias("topic"), *_leanings())
+    stated = _with_terms(topics, "topic").drop("topic").distinct()
+    typical = measured(stated.groupBy("term").agg(*[F.avg(s).alias(s) for s in STRENGTHS]))
+    majors = (
+        lookup(_major_terms(pool), typical, ["term"])
+        .groupBy("major_name")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("terms"),
+            *[total(F.col("weight") * F.col(s)).alias(f"typical_{s}") for s in STRENGTHS],
+        )
+        .join(_prospects(pool, surveys), "major_name", "full")
+    )
+    programmes = _with_peers(pool.select(*MARKET, "major_name", "pool_rank"), chosen)
+    return lookup(programmes, materialize(majors), ["major_name"], count_on=pool)
+
+
 def _leanings() -> list[Column]:
     """How far each mark lies above the middle of the scale; all null if no mark is on the scale."""
     given = (F.col("strengths")[name] for name in STRENGTHS)
@@ -112,11 +147,11 @@ def _leanings() -> list[Column]:
     return [F.coalesce(mark, middle).alias(name) for name, mark in zip(STRENGTHS, marks)]
 
 
-def _with_peers(options: DataFrame, chosen: DataFrame) -> DataFrame:
+def _with_peers(programmes: DataFrame, chosen: DataFrame) -> DataFrame:
     major = [*MARKET, "major_name"]
     share = F.count("*") / (F.count("*") + _NOTABLE_CHOICES)
     peers = chosen.groupBy(major).agg(share.alias("peers"))
-    return lookup(reusable(options), measured(peers), major).fillna(0, ["peers"]).drop(*MARKET)
+    return lookup(programmes, measured(peers), major).fillna(0, ["peers"])
 
 
 def _prospects(pool: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -124,7 +159,7 @@ def _prospects(pool: DataFrame, surveys: DataFrame) -> DataFrame:
     in_work = (employed / (F.sum("graduates") + _UNKNOWN_GRADUATES)).alias("in_work")
     surveyed = valid_surveys(surveys).groupBy("major_name").agg(in_work)
     both = surveyed.join(market_prospects(pool), "major_name", "full")
-    return materialize(both.selectExpr("major_name", "coalesce(in_work, prospects) AS prospects"))
+    return both.selectExpr("major_name", "coalesce(in_work, prospects) AS prospects")
 
 
 def market_prospects(pool: DataFrame) -> DataFrame:
@@ -140,20 +175,6 @@ def market_prospects(pool: DataFrame) -> DataFrame:
     return majors.agg(logistic(premium / _CLEAR_PREMIUM).alias("prospects"))
 
 
-def _majors_in_band(spark: SparkSession, data_dir: str, pool: DataFrame) -> DataFrame:
-    """The majors on each student's current shortlist, with the student's ``chance`` for each."""
-    students = read_latest_requests(spark, data_dir, "student_rank", *BAND)
-    margin = F.log(F.max("pool_rank")) - F.log(F.max("student_rank"))
-    return (
-        band_join(students, "student_id", pool.select(*MARKET, "major_name", "pool_rank"))
-        .groupBy("student_id", *MARKET, "major_name")
-        .agg(
-            F.count("*").alias("n_programmes"),
-            logistic(margin / YEARLY_DRIFT).alias("chance"),
-        )
-    )
-
-
 def _major_terms(pool: DataFrame) -> DataFrame:
     """The terms of each major's name, with weights that add up to 1.
 
@@ -168,11 +189,16 @@ def _major_terms(pool: DataFrame) -> DataFrame:
 
 
 def _with_terms(df: DataFrame, text: str) -> DataFrame:
-    """One row per ``term``, a pair of neighbouring characters: Chinese does not space its words."""
-    cleaned = df.withColumn("_text", F.trim(strip_brackets(F.col(text)))).where("_text != ''")
-    located = cleaned.withColumn("_at", F.explode(_term_starts(F.col("_text"))))
-    return located.select(*df.columns, F.substr("_text", F.col("_at"), F.lit(2)).alias("term"))
+    """One row per ``term`` of the column ``text``."""
+    worded = df.withColumn("_wording", _wording(F.col(text))).where("_wording != ''")
+    return worded.select(*df.columns, F.explode(_terms(F.col("_wording"))).alias("term"))
+
+
+def _wording(text: Column) -> Column:
+    return F.trim(strip_brackets(text))
 
 
-def _term_starts(text: Column) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1)))
+def _terms(wording: Column) -> Column:
+    """A term is a pair of neighbouring characters: Chinese does not space its words."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(wording) - 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.substr(wording, start, F.lit(2)))

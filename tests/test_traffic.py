@@ -33,3 +33,8 @@ def test_each_band_finds_all_its_matches_in_one_task(spark, either_size):
 def test_charts_are_drawn_where_they_are_matched(spark, settings, tmp_path):
     job = JOBS["chart_images"]
     assert_matches_stay_in_place(spark, settings, tmp_path, job, N_STUDENTS)
+
+
+def test_majors_are_scored_where_they_are_matched(spark, settings, tmp_path):
+    job = JOBS["career_fit_recommendations"]
+    assert_matches_stay_in_place(spark, settings, tmp_path, job, 5 * N_STUDENTS)
