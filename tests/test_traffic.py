@@ -5,7 +5,7 @@ import random
 from cutline.jobs import JOBS
 from cutline.operators.bands import band_join_in_blocks
 from tests.comparison import assert_same_rows, rows_of
-from tests.traffic import N_STUDENTS, assert_matches_stay_in_place
+from tests.traffic import N_MATCHES, N_STUDENTS, assert_matches_stay_in_place
 
 
 def test_each_band_finds_all_its_matches_in_one_task(spark, either_size):
@@ -38,3 +38,8 @@ def test_charts_are_drawn_where_they_are_matched(spark, settings, tmp_path):
 def test_majors_are_scored_where_they_are_matched(spark, settings, tmp_path):
     job = JOBS["career_fit_recommendations"]
     assert_matches_stay_in_place(spark, settings, tmp_path, job, 5 * N_STUDENTS)
+
+
+def test_shortlists_from_plans_are_numbered_where_they_are_matched(spark, settings, tmp_path):
+    job = JOBS["cohort_shortlists_from_plans"]
+    assert_matches_stay_in_place(spark, settings, tmp_path, job, N_MATCHES)
