@@ -54,6 +54,8 @@ def write_workbooks(
     row_id: Column | None = None,
     rows_per_book: int = MAX_DATA_ROWS,
     longest: int | None = None,
+    is_row: Column | None = None,
+    is_gathered: bool = False,
 ) -> DataFrame:
     """Write the rows of each ``name`` to ``<name>.xlsx``, and return the manifest of the files.
 
@@ -62,20 +64,22 @@ def write_workbooks(
     each of these is a task's work of its own, so a long series is written in parallel.
 
     ``name`` is also evaluated on the rows of ``always``, and those workbooks are written even if
-    they hold only the header. ``longest`` is an upper bound on the rows of one name, if the caller
-    knows one, which saves counting them.
+    they hold only the header. So are those of the rows of ``df`` for which ``is_row`` is false.
+    ``longest`` is an upper bound on the rows of one name, if the caller knows one, which saves
+    counting them. ``is_gathered`` promises that the rows of each name are in one partition.
     """
     if not 1 <= rows_per_book <= MAX_DATA_ROWS:
         raise ValueError(f"rows_per_book must be from 1 to {MAX_DATA_ROWS}")
-    rows = df.withColumns({"_series": name, "_is_row": F.lit(True)})
+    rows = df.withColumns({"_series": name, "_is_row": F.lit(True) if is_row is None else is_row})
     too_long = rows.groupBy("_series").count().where(F.col("count") > rows_per_book)
     suffix = F.lit(".xlsx")
     if (longest is None or longest > rows_per_book) and not too_long.isEmpty():
-        rows = with_position(rows, ["_series"], order, "_position")
+        rows, is_gathered = with_position(rows, ["_series"], order, "_position"), False
         book_no = F.ceil(F.col("_position") / rows_per_book)
         suffix = F.when(book_no > 1, F.concat(F.lit(".more/"), book_no, suffix)).otherwise(suffix)
     if always is not None:
         rows = rows.unionByName(always.select(name.alias("_series")), allowMissingColumns=True)
+        is_gathered = False
 
     cells = [
         _cell(F.col(column), isinstance(df.schema[column].dataType, NumericType))
@@ -89,6 +93,7 @@ def write_workbooks(
         part=F.when(F.col("_is_row"), F.concat(*cells)),
         assemble=partial(_pack_under, header),
         part_id=row_id,
+        is_gathered=is_gathered,
     )
 
 

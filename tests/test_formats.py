@@ -1,3 +1,5 @@
+import io
+import zipfile
 from xml.sax.saxutils import escape
 
 import pytest
@@ -94,3 +96,19 @@ def test_a_sheet_longer_than_one_read_is_read_whole():
     values = list(range(5000))
     rows = read_first_sheet(made_up.workbook([[value, f"text {value}"] for value in values]))
     assert [row.cells for row in rows] == [[str(value), f"text {value}"] for value in values]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 1000])
+def test_a_short_workbook_is_the_same_archive_without_being_zipped_anew(monkeypatch, n_rows):
+    with monkeypatch.context() as patch:
+        patch.delattr(zipfile, "ZipFile")
+        body = pack_workbook(b"<c><v>%d</v></c>" % n for n in range(n_rows))
+    packed, again = zipfile.ZipFile(io.BytesIO(body)), io.BytesIO()
+    *fixed, sheet = packed.namelist()
+    with zipfile.ZipFile(again, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
+        for name in fixed:
+            package.writestr(zipfile.ZipInfo(name), packed.read(name))
+        with package.open(sheet, "w", force_zip64=True) as part:
+            part.write(packed.read(sheet))
+    assert body == again.getvalue()
+    assert [row.cells for row in read_first_sheet(body)] == [[str(n)] for n in range(n_rows)]

@@ -43,3 +43,8 @@ def test_majors_are_scored_where_they_are_matched(spark, settings, tmp_path):
 def test_shortlists_from_plans_are_numbered_where_they_are_matched(spark, settings, tmp_path):
     job = JOBS["cohort_shortlists_from_plans"]
     assert_matches_stay_in_place(spark, settings, tmp_path, job, N_MATCHES)
+
+
+def test_workbooks_are_written_where_they_are_matched(spark, settings, tmp_path):
+    job = JOBS["student_workbook_export"]
+    assert_matches_stay_in_place(spark, settings, tmp_path, job, N_STUDENTS)
