@@ -48,3 +48,7 @@ def test_shortlists_from_plans_are_numbered_where_they_are_matched(spark, settin
 def test_workbooks_are_written_where_they_are_matched(spark, settings, tmp_path):
     job = JOBS["student_workbook_export"]
     assert_matches_stay_in_place(spark, settings, tmp_path, job, N_STUDENTS)
+
+
+def test_shortlists_are_numbered_where_they_are_matched(spark, settings, tmp_path):
+    assert_matches_stay_in_place(spark, settings, tmp_path, JOBS["cohort_shortlists"], N_MATCHES)
