@@ -6,11 +6,11 @@ Candidates are checked exactly by joins, and no set is ever gathered into one ro
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutline.operators.skew import lookup, pair_join
-from cutline.sizing import spread
+from cutline.sizing import costly_task_count
 from cutline.storage import materialize
 
 # Sets may be this alike by mere chance. A band gets more hashes as the sets grow in number, so that
@@ -19,6 +19,11 @@ _CHANCE_SIMILARITY = 0.2
 _LEAST_HASHES_PER_BAND = 5
 _MISS_RATE_AT_THRESHOLD = 0.005
 
+_MEMBERS_PER_PART = 1000
+_BUCKETS_PER_TASK = 250_000
+# Each member of a set flips one bit of these words.
+_PARITIES = ["low_parity", "high_parity"]
+
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """Pairs of sets of at least ``min_size`` members with a similarity of at least ``threshold``.
@@ -31,10 +36,10 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
         raise ValueError("threshold must lie between 0 and 1")
     members = materialize(members.select("set_id", "member").distinct())
     sets = materialize(_with_representatives(members, min_size))
-    representatives = sets.where("set_id = representative").select("set_id", "size")
+    representatives = sets.where("set_id = representative").drop("representative")
     distinct_members = lookup(members, representatives, ["set_id"], "inner")
 
-    candidates = materialize(_candidates(distinct_members, representatives.count(), threshold))
+    candidates = materialize(_candidates(distinct_members, representatives, threshold))
     close = _measured(candidates, members).where(F.col("similarity") >= threshold)
     equal = sets.where("set_id != representative").selectExpr(
         "representative AS a", "representative AS b", "size AS n_shared", "1D AS similarity"
@@ -54,11 +59,16 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
 
 def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
-    """Each set's ``size`` and the lowest id among the sets equal to it."""
+    """Each set's ``size`` and parities, and the lowest id among the sets equal to it."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (-1, -2)]
+    bit = f"int(pmod(xxhash64(member), {64 * len(_PARITIES)}))"
+    parities = [
+        F.expr(f"bit_xor(if({bit} DIV 64 = {at}, shiftleft(1L, {bit} % 64), 0L)) AS {word}")
+        for at, word in enumerate(_PARITIES)
+    ]
     sets = (
         members.groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
+        .agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"), *parities)
         .where(F.col("size") >= min_size)
     )
     content = ["size", "fingerprint"]
@@ -66,31 +76,50 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
     return lookup(sets, lowest, content).drop("fingerprint")
 
 
-def _candidates(members: DataFrame, n_sets: int, threshold: float) -> DataFrame:
-    """Pairs that agree in a whole band and whose sizes allow the similarity."""
-    n_hashes = max(_LEAST_HASHES_PER_BAND, int(math.log(n_sets + 1, 1 / _CHANCE_SIMILARITY)))
-    bands = math.ceil(math.log(_MISS_RATE_AT_THRESHOLD, 1 - threshold**n_hashes))
-    lowest = [F.min(F.xxhash64("band", F.lit(row), "hash")) for row in range(n_hashes)]
-    hashed = members.select("set_id", "size", F.xxhash64("member").alias("hash"))
-    buckets = materialize(
-        spread(hashed, "set_id", _part_of_large_set())
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64("band", *lowest).alias("bucket"))
+def _candidates(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that agree in a whole band, and whose sizes and parities allow the similarity."""
+    buckets = materialize(_shared_buckets(members, sets.count(), threshold))
+    traits = ["size", *_PARITIES]
+    described = buckets.join(sets, "set_id")
+    first, second = (
+        described.selectExpr("bucket", f"set_id {side}", *[f"{t} {t}_{side}" for t in traits])
+        for side in "ab"
     )
-    first, second = (buckets.selectExpr("bucket", f"set_id {s}", f"size size_{s}") for s in "ab")
+    # Two sets differ in a parity bit only if one of them has a member that the other lacks.
+    fewest_apart = sum(F.bit_count(F.expr(f"{word}_a ^ {word}_b")) for word in _PARITIES)
+    both = F.col("size_a") + F.col("size_b")
     return (
         pair_join(first, second, ["bucket"], "a")
         .where("a < b")
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
-        .drop("bucket")
+        .where((both - fewest_apart) / (both + fewest_apart) >= threshold)
+        .select("a", "size_a", "b", "size_b")
         .distinct()
     )
 
 
-def _part_of_large_set() -> Column:
-    """Keeps an ordinary set in one task and deals a large one out in parts of about 1000."""
-    return F.pmod("hash", F.ceil(F.col("size") / 1000))
+def _shared_buckets(members: DataFrame, n_sets: int, threshold: float) -> DataFrame:
+    """Each ``bucket`` of a band that holds several sets, with every ``set_id`` in it."""
+    n_hashes = max(_LEAST_HASHES_PER_BAND, int(math.log(n_sets + 1, 1 / _CHANCE_SIMILARITY)))
+    bands = math.ceil(math.log(_MISS_RATE_AT_THRESHOLD, 1 - threshold**n_hashes))
+    lowest = [F.min(F.xxhash64("band", F.lit(row), "hash")) for row in range(n_hashes)]
+    hashed = materialize(members.select("set_id", "size", F.xxhash64("member").alias("hash")))
+    tasks = max(costly_task_count(hashed), n_sets * bands // _BUCKETS_PER_TASK)
+
+    def buckets_of(some: DataFrame, *parts: Column) -> DataFrame:
+        return (
+            some.repartition(tasks, "set_id", *parts)
+            .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+            .groupBy("set_id", "band")
+            .agg(F.xxhash64("band", *lowest).alias("bucket"))
+        )
+
+    # An ordinary set is hashed in one task, so that its many minima need no shuffle.
+    n_parts = F.ceil(F.col("size") / _MEMBERS_PER_PART)
+    large = buckets_of(hashed.where(n_parts > 1), F.pmod("hash", n_parts))
+    buckets = buckets_of(hashed.where(n_parts == 1)).union(large).repartition(tasks, "bucket")
+    counted = buckets.withColumn("n_sets", F.count("*").over(Window.partitionBy("bucket")))
+    return counted.where("n_sets > 1").select("bucket", "set_id")
 
 
 def _measured(candidates: DataFrame, members: DataFrame) -> DataFrame:
