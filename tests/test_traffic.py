@@ -52,3 +52,8 @@ def test_workbooks_are_written_where_they_are_matched(spark, settings, tmp_path)
 
 def test_shortlists_are_numbered_where_they_are_matched(spark, settings, tmp_path):
     assert_matches_stay_in_place(spark, settings, tmp_path, JOBS["cohort_shortlists"], N_MATCHES)
+
+
+def test_reports_are_rendered_where_they_are_matched(spark, settings, tmp_path):
+    job = JOBS["student_html_reports"]
+    assert_matches_stay_in_place(spark, settings, tmp_path, job, N_STUDENTS)
