@@ -57,3 +57,8 @@ def test_shortlists_are_numbered_where_they_are_matched(spark, settings, tmp_pat
 def test_reports_are_rendered_where_they_are_matched(spark, settings, tmp_path):
     job = JOBS["student_html_reports"]
     assert_matches_stay_in_place(spark, settings, tmp_path, job, N_STUDENTS)
+
+
+def test_major_ranks_are_averaged_where_they_are_matched(spark, settings, tmp_path):
+    job = JOBS["cohort_major_ranks"]
+    assert_matches_stay_in_place(spark, settings, tmp_path, job, N_MATCHES)
