@@ -41,9 +41,9 @@ def wide_cohort(folder) -> str:
         folder,
         programme_pool=pool,
         student_requests=requests,
-        admission_plans=[dict(row, **place, exam_year=2024) for row in pool],
-        cutoff_scores=[dict(row, **place, exam_year=2023, cutoff_score=600) for row in pool],
-        score_ranks=[dict(market, exam_year=2023, score=600, score_rank=70)],
+        admission_plans=[dict(row, **place, exam_year=2023) for row in pool],
+        cutoff_scores=[dict(row, **place, exam_year=2022, cutoff_score=600) for row in pool],
+        score_ranks=[dict(market, exam_year=2022, score=600, score_rank=70)],
         school_listings=[],
         score_pages=[],
     )
