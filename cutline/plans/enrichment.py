@@ -123,12 +123,17 @@ def read_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured(build_school_dimension(read_table(spark, data_dir, "school_listings")))
 
 
-def enrich(plans: DataFrame, data_dir: str) -> DataFrame:
-    """Add the school, and last year's cutoffs and ranks, to plan rows that have a ``track``."""
+def enrich(plans: DataFrame, data_dir: str, in_years: Column | None = None) -> DataFrame:
+    """Add the school, and last year's cutoffs and ranks, to plan rows that have a ``track``.
+
+    ``in_years`` is a condition on the plans' ``exam_year``, if only some years are wanted.
+    """
     spark = plans.sparkSession
-    names = reusable(plans.select(*MARKET_YEAR, *PROGRAMME))
     cutoffs = read_last_years(spark, data_dir, "cutoff_scores")
     ranks = read_last_years(spark, data_dir, "score_ranks")
+    if in_years is not None:
+        plans, cutoffs, ranks = (table.where(in_years) for table in (plans, cutoffs, ranks))
+    names = reusable(plans.select(*MARKET_YEAR, *PROGRAMME))
     ranked = join_cutoff(plans, cutoffs, ranks, MARKET_YEAR, names)
     return join_school(ranked, read_schools(spark, data_dir), names=names)
 

@@ -4,8 +4,10 @@ import random
 
 from cutline.jobs import JOBS
 from cutline.operators.bands import band_join_in_blocks
-from tests.comparison import assert_same_rows, rows_of
-from tests.traffic import N_MATCHES, N_STUDENTS, assert_matches_stay_in_place
+from cutline.sizing import HOT_KEY_ROWS
+from tests import made_up
+from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
+from tests.traffic import N_MATCHES, N_STUDENTS, assert_matches_stay_in_place, traffic, wide_cohort
 
 
 def test_each_band_finds_all_its_matches_in_one_task(spark, either_size):
@@ -62,3 +64,29 @@ def test_reports_are_rendered_where_they_are_matched(spark, settings, tmp_path):
 def test_major_ranks_are_averaged_where_they_are_matched(spark, settings, tmp_path):
     job = JOBS["cohort_major_ranks"]
     assert_matches_stay_in_place(spark, settings, tmp_path, job, N_MATCHES)
+
+
+def test_a_crowded_market_does_not_make_all_programmes_move_twice(spark, as_if_large, settings):
+    settings(HOT_KEY_ROWS, "100")
+    asked = spark.range(200).selectExpr("id", "id % 1 AS key", "0 AS rank_lo", "400 AS rank_hi")
+    offered = spark.range(20_000).selectExpr("id DIV 100 AS key", "double(id % 100) AS rank")
+    matches = band_join_in_blocks(asked, "id", offered, ["key"], "rank")
+    with traffic(spark) as moved:
+        assert matches.toArrow().num_rows == 200 * 100
+    assert 20_000 < moved["rows"] < 21_000
+
+
+def test_cutoffs_of_years_without_requests_are_neither_moved_nor_stored(
+    spark, as_if_large, tmp_path
+):
+    name, folder = "cohort_shortlists_from_plans", wide_cohort(tmp_path)
+    cutoffs = made_up.read_rows(folder, "cutoff_scores")
+    history = [dict(row, exam_year=year) for row in cutoffs for year in range(2000, 2023)]
+    costs = []
+    for rows in (cutoffs, history):
+        made_up.write_tables(tmp_path, cutoff_scores=rows)
+        with traffic(spark) as moved:
+            lists = JOBS[name](spark, folder)
+        costs.append((moved["rows"], moved["stored"]))
+    assert_matches_definition(lists, folder, name)
+    assert costs[0] == costs[1]

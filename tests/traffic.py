@@ -12,7 +12,7 @@ N_MATCHES = N_STUDENTS * N_PROGRAMMES
 
 @contextmanager
 def traffic(spark):
-    """Give a counter, which afterwards has the ``rows`` and ``bytes`` that were shuffled."""
+    """Give a counter of the ``rows`` and ``bytes`` that were shuffled and the rows ``stored``."""
     context, moved = spark._jsc.sc(), Counter()
 
     def newest_stages():
@@ -25,6 +25,7 @@ def traffic(spark):
     yield moved
     for stage in takewhile(lambda stage: stage.stageId() > before, newest_stages()):
         moved.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+        moved.update(stored=stage.outputRecords())
 
 
 def wide_cohort(folder) -> str:
