@@ -25,7 +25,14 @@ from cutline.operators.skew import (
     surely_fits_broadcast,
 )
 from cutline.schemas import MARKET
-from cutline.sizing import costly_task_count, hot_key_rows, is_small, spread_if_small
+from cutline.sizing import (
+    DEFAULT_HOT_KEY_ROWS,
+    costly_task_count,
+    hot_key_rows,
+    is_small,
+    spread,
+    spread_if_small,
+)
 from cutline.storage import materialize
 
 BIN = "_bin"
@@ -38,8 +45,10 @@ _BINS_PER_E_FOLD = 64
 
 # In a market up to this size, looking at every programme costs less than moving the matches.
 _LARGEST_WHOLE_MARKET = 4096
-# The lists of this many ordinary bands can be sorted in a task's memory.
-_BANDS_PER_TASK = 20_000
+# This many matches can be sorted in a task's memory.
+_MATCHES_PER_TASK = 400_000
+_ORDINARY_LIST = 20
+_TRIAL_BANDS = 1000
 
 _BEFORE, _PROGRAMMES, _AFTER = 0, 1, 2
 
@@ -98,12 +107,17 @@ def band_join_in_blocks(
     Grouping the matches by ``band_id`` and ``BLOCK`` then takes no shuffle, so only the inputs
     move, however long the lists are. Both inputs are read more than once.
     """
-    if how == "inner" and surely_fits_broadcast(bin_ranks(programmes, rank)):
-        return band_join(bands, band_id, programmes, keys, rank).withColumn(BLOCK, F.lit(0))
-    n_bands = 0 if is_small(bands) else bands.count()
-    tasks = max(costly_task_count(bands), n_bands // _BANDS_PER_TASK)
+    binned, n_bands = bin_ranks(programmes, rank), 0 if is_small(bands) else bands.count()
+    length = _usual_length(bands, band_id, n_bands, programmes, keys, rank)
+    tasks = max(costly_task_count(bands), n_bands * length // _MATCHES_PER_TASK)
+    if how == "inner" and surely_fits_broadcast(binned):
+        dealt = bin_bands(spread(bands, band_id, min_tasks=tasks))
+        matches = dealt.join(F.broadcast(binned), [*keys, BIN]).where(in_band(rank))
+        return matches.drop(BIN).withColumn(BLOCK, F.lit(0))
     bands, programmes = _with_blocks(bands, programmes.dropna(subset=[*keys, rank]), keys, rank)
-    if hot := find_hot_keys(bands, [BLOCK]):
+    # With this weight, a block is hot by default once its matches are too many for a task.
+    weight = length * DEFAULT_HOT_KEY_ROWS // _MATCHES_PER_TASK
+    if n_bands and (hot := find_hot_keys(bands, [BLOCK], weight=str(weight))):
         bands = _in_parts(bands, hot, F.xxhash64(band_id))
         programmes = _in_parts(programmes, hot, F.explode(F.sequence(F.lit(1), "_left_parts")))
     offered = programmes.drop(*keys).withColumnRenamed(BLOCK, "_offered_to")
@@ -115,6 +129,18 @@ def band_join_in_blocks(
     return matches.drop("_offered_to")
 
 
+def _usual_length(
+    bands: DataFrame, band_id: str, n_bands: int, pool: DataFrame, keys: Sequence[str], rank: str
+) -> int:
+    """The matches per band to make room for. A trial of some bands sets only the size of tasks."""
+    if n_bands <= _TRIAL_BANDS:
+        return _ORDINARY_LIST
+    step = -(-n_bands // _TRIAL_BANDS)
+    trial = bands.where(F.xxhash64(band_id) % step == 0).select(*keys, "rank_lo", "rank_hi")
+    matches = pool.join(F.broadcast(trial), list(keys)).where(in_band(rank))
+    return max(matches.count() * step // n_bands, _ORDINARY_LIST)
+
+
 def _with_blocks(
     bands: DataFrame, programmes: DataFrame, keys: Sequence[str], rank: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from cutline.jobs import JOBS
 from cutline.operators.bands import band_join_in_blocks
 from cutline.sizing import HOT_KEY_ROWS
@@ -90,3 +92,16 @@ def test_cutoffs_of_years_without_requests_are_neither_moved_nor_stored(
         costs.append((moved["rows"], moved["stored"]))
     assert_matches_definition(lists, folder, name)
     assert costs[0] == costs[1]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_long_lists_get_more_tasks_instead_of_larger_ones(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    settings(HOT_KEY_ROWS, "4000")
+    asked = spark.range(20_000).selectExpr("id", "id % 200 AS key", "0 AS rank_lo", "499 rank_hi")
+    offered = spark.range(100_000).selectExpr("id % 200 AS key", "double(id DIV 200) AS rank")
+    matches = band_join_in_blocks(asked, "id", offered, ["key"], "rank")
+    tasks = matches.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 20_000 * 500
+    assert max(sizes) <= 1_000_000
