@@ -105,3 +105,17 @@ def test_long_lists_get_more_tasks_instead_of_larger_ones(spark, settings, broad
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 20_000 * 500
     assert max(sizes) <= 1_000_000
+
+
+def test_programmes_that_give_no_bar_are_neither_moved_nor_stored(spark, as_if_large, tmp_path):
+    name, folder = "cohort_major_ranks", wide_cohort(tmp_path)
+    named = made_up.read_rows(folder, "programme_pool")
+    unnamed = [dict(row, pool_id=-1 - row["pool_id"], major_name=None) for row in named]
+    costs = []
+    for rows in (named, named + unnamed):
+        made_up.write_tables(tmp_path, programme_pool=rows)
+        with traffic(spark) as moved:
+            bars = JOBS[name](spark, folder)
+        costs.append((moved["rows"], moved["stored"]))
+    assert_matches_definition(bars, folder, name)
+    assert costs[0] == costs[1]
