@@ -1,10 +1,12 @@
 """Comparing one text with many at once, against comparing them one by one."""
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cutline.llm import edits
-from tests.llm.texts import levenshtein
+from cutline.llm import edits, linking
+from tests.llm.texts import edited, levenshtein, prose
 
 TEXTS = st.text("ab é\0𠀀", max_size=70)
 
@@ -21,3 +23,36 @@ def test_distances_to_many_are_exact_and_never_below_their_bound(text, others):
 def test_counting_characters_tells_repetitive_lines_apart():
     counts = edits.character_counts(["la " * 800, "lakeomf " * 300])
     assert edits.fewest_edits(counts[0], counts[1:]).tolist() == [1500]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(TEXTS, TEXTS, st.integers(0, 70)), min_size=1, max_size=6))
+def test_distances_of_many_pairs_are_exact_up_to_their_limits(cases):
+    texts, others, limits = zip(*cases)
+    expected = [min(levenshtein(text, other), limit + 1) for text, other, limit in cases]
+    assert edits.edit_distances(texts, others, np.array(limits)).tolist() == expected
+
+
+def test_pairs_of_all_lengths_are_judged_together_as_they_are_alone():
+    # The reworded, rotated and partly shared lines are made up for the test.
+    firsts, seconds = [], []
+    for seed, n_words in enumerate([10, 30, 100, 450, 1000] * 6):
+        line, percent = prose(seed, n_words), 3 + seed
+        cut = len(line) * percent // 100
+        reworded = edited(line, seed, n_words * percent // 100)
+        firsts += [line] * 3
+        seconds += [reworded, line[cut:] + line[:cut], prose(99, n_words)[:cut] + line[cut:]]
+    expected = [edits.are_similar(*pair, 80) for pair in zip(firsts, seconds)]
+    assert edits.which_are_similar(firsts, seconds, 80).tolist() == expected
+    assert 20 < sum(expected) < len(expected) - 20
+
+
+def test_groups_are_linked_whole_wherever_batches_end():
+    groups = np.arange(40).repeat(np.arange(1, 41) * 10)
+    nodes = np.arange(len(groups))
+    rows = pa.record_batch({"group": groups, "node": nodes, "payload": nodes})
+    linker = linking.many_groups_at_once(lambda _, offsets: offsets[:-1].repeat(np.diff(offsets)))
+    expected = {pair for pair in zip(groups.searchsorted(groups), nodes) if pair[0] != pair[1]}
+    for size in (97, len(rows)):
+        links = linker(rows[at : at + size] for at in range(0, len(rows), size))
+        assert {pair for a, b in links for pair in zip(a.to_pylist(), b.to_pylist())} == expected
