@@ -201,3 +201,16 @@ def test_repeats_of_the_smallest_sample(spark, sample_dir):
         for doc_id, size, spans, kept in plain_substring_dedup(rows, 400)
     ]
     assert_same_rows(queries.deduplicated_substrings(spark, folder), expected)
+
+
+def test_a_passage_in_two_documents_goes_by_its_bytes_not_its_words(spark, tmp_path):
+    sizes = [300, 399, 400, 600]
+    passages = [prose(size, 300, "abcdefgh")[:size] for size in sizes]
+    assert all(len(passage.split()) > 50 for passage in passages)
+    quotes = [f"{mark}{passage}{mark}" for passage in passages for mark in "#%"] + [""]
+    rows = [(n, f"{prose(n, 80)}{quote}{prose(n + 50, 80)}") for n, quote in enumerate(quotes)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.deduplicated_substrings(spark, str(tmp_path))
+    removed = [0, 0, 0, 0, 400, 400, 600, 600, 0]
+    expected = [(n, len(text.encode()), removed[n]) for n, text in rows]
+    assert_same_rows(report.select("doc_id", "n_bytes", "n_removed"), expected)
